@@ -31,6 +31,11 @@ def titles(movies: DataFrame) -> DataFrame:
     return one_row_per_key(movies.select("movie_id", "title"), "movie_id")
 
 
+def genre_sets(movies: DataFrame) -> DataFrame:
+    """``movie_id`` and its distinct, named ``genres``, one row per movie."""
+    return catalog(movies).select("movie_id", F.array_distinct(named_genres("genres")).alias("genres"))
+
+
 def people(users: DataFrame) -> DataFrame:
     """``user_id``, ``gender`` and ``age``, one row per user."""
     return one_row_per_key(users.select("user_id", "gender", "age"), "user_id")

@@ -1,9 +1,10 @@
 """Text reports and Parquet tables that are written in one go."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally import filesystem
 
@@ -48,3 +49,9 @@ def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFra
     """Write the rows as a Parquet table and return a scan of it."""
     _writer(rows, path, replace).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
+def write_figures(spark: SparkSession, figures: Mapping[str, float | None], path: str) -> None:
+    """Write named numbers as a Parquet table of one row."""
+    columns = [F.lit(value).cast("double").alias(name) for name, value in figures.items()]
+    write_table(spark.range(0, 1, numPartitions=1).select(*columns), path)

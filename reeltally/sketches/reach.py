@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.catalog import named_genres
 from reeltally.functions.dates import month_label, month_number, year_label
-from reeltally.operators.dimensions import catalog
+from reeltally.operators.dimensions import genre_sets
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.ratings import PAIR, usable
@@ -20,8 +19,7 @@ def _rater_sketch() -> Column:
 
 
 def _by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    listed = catalog(movies).select("movie_id", F.array_distinct(named_genres("genres")).alias("genres"))
-    return lookup(usable(ratings, *PAIR), listed, "movie_id").withColumn("genre", F.explode("genres"))
+    return lookup(usable(ratings, *PAIR), genre_sets(movies), "movie_id").withColumn("genre", F.explode("genres"))
 
 
 def approx_movie_reach(ratings: DataFrame) -> DataFrame:

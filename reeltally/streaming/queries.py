@@ -9,6 +9,7 @@ from reeltally.streaming.charts import LeaderLog, TrendingMovies
 from reeltally.streaming.deliveries import DailyTotals, FirstCopies
 from reeltally.streaming.feeds import replay_ratings, replay_text_files
 from reeltally.streaming.job import StreamJob
+from reeltally.streaming.recommendations import FreshRecommendations
 from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.text import LiveWordCount, RatingFileIngest
 from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMovieStats, LiveVoteStats
@@ -78,3 +79,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's ratings into sittings, split by pauses of over half an hour."""
     return _on_ratings(spark, data_dir, RatingSessions)
+
+
+def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep ten recommendations per user fresh, learning about new users and movies as they come."""
+    return _on_ratings(spark, data_dir, FreshRecommendations)
