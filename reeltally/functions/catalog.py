@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import none_if_empty, trim
+from reeltally.functions.text import none_if_empty
 
-GENRE_SEPARATOR = r"\|"
+# A genre between vertical bars, less the padding at its ends, and the year that ends a title.
+GENRE = r"[^|\x00-\x20](?:[^|]*[^|\x00-\x20])?"
 YEAR_AT_END = r"\(([0-9]{4})\)\z"
 
 
@@ -15,8 +16,8 @@ def named_genres(genres: Column | str) -> Column:
 
 
 def parse_genres(field: Column) -> Column:
-    """The genres in a text such as ``Action| Drama``."""
-    return named_genres(F.transform(F.split(field, GENRE_SEPARATOR), trim))
+    """The genres in a text such as ``Action| Drama``, trimmed and without the blank ones."""
+    return F.regexp_extract_all(field, F.lit(GENRE), 0)
 
 
 def release_year(title: Column | str) -> Column:

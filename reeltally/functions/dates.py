@@ -23,11 +23,15 @@ def month_number(time: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
+
+
 def year_label(month: Column) -> Column:
     """``YYYY`` for a month number, null for null."""
-    return F.when(month.isNotNull(), F.format_string("%04d", F.floor(month / 12)))
+    return _digits(F.floor(month / 12), 4)
 
 
 def month_label(month: Column) -> Column:
     """``YYYY-MM`` for a month number, null for null."""
-    return F.when(month.isNotNull(), F.format_string("%04d-%02d", F.floor(month / 12), F.pmod(month, 12) + 1))
+    return F.concat(year_label(month), F.lit("-"), _digits(F.pmod(month, 12) + 1, 2))

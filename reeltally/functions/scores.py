@@ -28,6 +28,17 @@ def is_finite(number: Column) -> Column:
     return number.between(-sys.float_info.max, sys.float_info.max)
 
 
+def if_finite(number: Column) -> Column:
+    """The number, with null in place of NaN and infinities."""
+    return F.when(is_finite(number), number)
+
+
+def half_stars(score: Column) -> Column:
+    """The greatest multiple of 0.5 that isn't above the score."""
+    nearest = F.rint(score * 2) / 2
+    return F.when(nearest > score, nearest - 0.5).otherwise(nearest)
+
+
 def round_score(score: Column) -> Column:
     """Round to two decimals, halves away from zero: 4.125 gives 4.13, and 2.675 gives 2.68.
 
@@ -43,6 +54,11 @@ def score_units(score: Column) -> Column:
     return F.when(whole / UNITS_PER_STAR == score, whole).otherwise(scaled)
 
 
+def own_totals() -> dict[str, Column]:
+    """The columns that make each row's ``rating`` the totals of one rating."""
+    return {"score_units": score_units(F.col("rating")), "rating_count": F.lit(1)}
+
+
 def totals(score: Column | None = None) -> list[Column]:
     """Aggregates that turn scores, by default the ``rating`` column, into totals."""
     score = F.col("rating") if score is None else score

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import is_finite
-
 # Trimming removes the space and every control character below it.
 TRIMMED_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
 
@@ -39,9 +37,8 @@ def words(text: Column | str) -> Column:
 
 
 def parse_decimal(field: Column) -> Column:
-    """An ASCII decimal number as a finite double, else null."""
-    number = field.try_cast("double")
-    return F.when(field.rlike(DECIMAL_NUMBER) & is_finite(number), number)
+    """An ASCII decimal number as a double, else null. One too large for a double is infinite."""
+    return F.when(field.rlike(DECIMAL_NUMBER), field.try_cast("double"))
 
 
 def parse_integer(field: Column) -> Column:

@@ -30,7 +30,8 @@ def _follow(graph: RatingGraph, members: DataFrame, side: str, other_side: str)
     options = links.groupBy(other_side, "community", "share").agg(F.count("*").alias("links"))
     surplus = (F.col("links") - F.col("degree") * F.col("share")).alias("surplus")
     weighed = lookup(options, graph.vertices(other_side), other_side).groupBy(other_side, "degree")
-    return weighed.agg(F.max(F.struct(surplus, "community", "links")).alias("best")).select(other_side, "degree", "best.*")
+    chosen = weighed.agg(F.max(F.struct(surplus, "community", "links")).alias("best"))
+    return chosen.select(other_side, "degree", "best.*")
 
 
 def movie_communities(ratings: DataFrame, *, min_gain: float = 0.005) -> DataFrame:

@@ -43,7 +43,8 @@ def _fold_copies(rated: DataFrame, min_movies: int) -> DataFrame:
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")) for seed in range(2))).alias("fingerprint")
     accounts = rated.groupBy("user_id").agg(F.count("*").alias("size"), fingerprint).where(F.col("size") >= min_movies)
     sets = accounts.groupBy("size", "fingerprint").agg(F.min("user_id").alias("set"), F.count("*").alias("copies"))
-    return lookup(accounts, sets, ["size", "fingerprint"]).select(F.col("user_id").alias("user"), "set", "size", "copies")
+    folded = lookup(accounts, sets, ["size", "fingerprint"])
+    return folded.select(F.col("user_id").alias("user"), "set", "size", "copies")
 
 
 def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:

@@ -2,7 +2,8 @@ WITH RECURSIVE labels(pass, user_id, movie_id, label) AS (
     SELECT DISTINCT 0, user_id, movie_id, movie_id FROM by_both
     UNION ALL
     SELECT pass + 1, user_id, movie_id, lower_label
-    FROM (SELECT *, least(min(label) OVER (PARTITION BY user_id), min(label) OVER (PARTITION BY movie_id)) AS lower_label
+    FROM (SELECT *, least(min(label) OVER (PARTITION BY user_id), min(label) OVER (PARTITION BY movie_id))
+         AS lower_label
           FROM labels)
     QUALIFY bool_or(lower_label < label) OVER ()
 )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import MIN_RATINGS, avg_rating, totals
+from reeltally.functions.scores import MIN_RATINGS, avg_rating
 from reeltally.graph.bipartite import RatingGraph
 from reeltally.operators.joins import lookup
-from reeltally.operators.ratings import PAIR, usable
+from reeltally.operators.ranking import assign_codes
+from reeltally.operators.ratings import PAIR, pair_totals, usable
 from reeltally.scratch import IterationState, materialize
 
 
@@ -17,21 +18,22 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of undirected ``a``-``b`` edges with the ``leader`` that stands for its component.
+    """Each ``node`` of undirected edges between numbers ``a`` and ``b``, with the ``leader`` of its component.
 
-    Every node merges into the neighbour, or itself, with the least hash, and the edges are rewritten
-    between the leaders. The graph shrinks by a constant factor each time, so the number of passes
-    grows with the logarithm of its size, not with the length of its chains.
+    Every node merges into the least of its neighbours and itself, and the edges are rewritten between
+    the leaders. Every other pass compares the numbers, which ends the work quickly if hubs have low
+    ones. The passes in between compare hashes, which shrinks any graph by a constant factor. So the
+    number of passes grows with the logarithm of the graph's size, not with the length of its chains.
     """
     state = IterationState(edges.sparkSession, "edges")
     edges = state.save(edges.select("a", "b").distinct())
     levels = []
     while not levels or not edges.isEmpty():
-        lesser_end = F.least(*(F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("id")) for end in "ab"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("offer"))
-        leaders = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("leader")), "leaders")
-        levels.append(leaders)
-        merged = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a <> b")
+        a, b = (F.xxhash64(F.lit(len(levels)), end) if len(levels) % 2 else F.col(end) for end in "ab")
+        leader = F.min_by(F.when(a < b, F.col("a")).otherwise(F.col("b")), F.least(a, b)).alias("leader")
+        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        levels.append(materialize(ends.groupBy("node").agg(leader), "leaders"))
+        merged = _renamed(_renamed(edges, "a", levels[-1]), "b", levels[-1]).where("a <> b")
         edges = state.save(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     components = levels.pop()
     while levels:
@@ -42,19 +44,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
     """Each rated movie's island: the movies joined to it by chains of shared raters, and their raters.
 
-    Linking a user's movies to just one of them connects the same movies as linking them all to one
-    another. An island is named after its smallest ``movie_id``.
+    Linking a user's movies to just one of them, the most rated, connects the same movies as linking
+    them all to one another. An island is named after its smallest ``movie_id``.
     """
     rated = usable(ratings, *PAIR).select(*PAIR)
-    homes = materialize(rated.groupBy("user_id").agg(F.min("movie_id").alias("node")), "homes")
-    leaders = connected_components(lookup(rated, homes, "user_id").select("movie_id", "node").toDF("a", "b"))
-    movies = materialize(leaders.join(homes.groupBy("node").count(), "node", "left"), "components")
+    nodes = assign_codes(rated.groupBy("movie_id").count(), [F.desc("count"), "movie_id"], "node").drop("count")
+    links = lookup(rated, nodes, "movie_id")
+    homes = materialize(links.groupBy("user_id").agg(F.min("node").alias("home")), "homes")
+    leaders = connected_components(lookup(links, homes, "user_id").select("node", "home").toDF("a", "b"))
+    residents = homes.groupBy(F.col("home").alias("node")).count()
+    movies = materialize(nodes.join(leaders, "node").join(residents, "node", "left"), "components")
     islands = movies.groupBy("leader").agg(
-        F.min("node").alias("component_id"),
+        F.min("movie_id").alias("component_id"),
         F.count("*").alias("component_movies"),
         F.sum("count").alias("component_users"),
     )
-    return lookup(movies, islands, "leader").select(F.col("node").alias("movie_id"), *islands.columns[1:])
+    return lookup(movies, islands, "leader").select("movie_id", *islands.columns[1:])
 
 
 def dense_rating_core(ratings: DataFrame, *, minimum: int = MIN_RATINGS) -> DataFrame:
@@ -65,11 +70,12 @@ def dense_rating_core(ratings: DataFrame, *, minimum: int = MIN_RATINGS) -> Data
     in_core = F.col("partners") >= minimum
     partners = F.count_if(in_core).alias("partners")
     core_totals = [F.sum(F.when(in_core, F.col(name))).alias(name) for name in ("score_units", "rating_count")]
-    with RatingGraph(usable(ratings, *PAIR).groupBy(*PAIR).agg(*totals())) as graph:
+    with RatingGraph(pair_totals(ratings)) as graph:
         movies = graph.vertices("movie_id", F.count("*").alias("partners"))
         size, last_size = movies.where(in_core).count(), None
         while size != last_size:
             users = graph.to_users(movies.select("movie_id", "degree", "partners"), partners)
             movies = graph.state.save(graph.to_movies(users, partners, *core_totals))
             size, last_size = movies.where(in_core).count(), size
-    return movies.where(in_core).select("movie_id", F.col("partners").alias("core_raters"), "rating_count", avg_rating())
+    core = movies.where(in_core)
+    return core.select("movie_id", F.col("partners").alias("core_raters"), "rating_count", avg_rating())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_label, month_number
-from reeltally.functions.scores import exact_mean, is_finite
+from reeltally.functions.scores import exact_mean, if_finite
 from reeltally.ingest.ledger import SEED_VERSION, FileLedger
 from reeltally.sinks.versioned import AppendTable
 from reeltally.sources.parsing import classify_ratings, loaded
@@ -30,12 +30,11 @@ class RatingHistory:
 
     def monthly_summary(self) -> DataFrame:
         """Per month: the rows it was seeded with, those added from files, and their mean rating."""
-        rating = F.col("rating")
         months = self.table.read().groupBy("rating_month")
         return months.agg(
             F.count_if(F.isnull("file_name")).alias("stored_rows"),
             F.count("file_name").alias("added_rows"),
-            exact_mean(F.when(is_finite(rating), rating)).alias("avg_rating"),
+            exact_mean(if_finite(F.col("rating"))).alias("avg_rating"),
         )
 
     def _append_lines(self, lines: DataFrame, version: int) -> None:

@@ -30,11 +30,12 @@ class StoredMovieStats:
         """Each movie's count and mean at version ``since`` and now, and whether it has newly enough ratings."""
 
         def stats(totals: DataFrame, when: str) -> DataFrame:
-            return totals.select("movie_id", F.col("rating_count").alias(f"count_{when}"), mean_of().alias(f"avg_{when}"))
+            return totals.select("movie_id", "rating_count", mean_of()).toDF("movie_id", f"count_{when}", f"avg_{when}")
 
         before, after = stats(self.table.read(before=since + 1), "before"), stats(self.table.read(), "after")
         crossed = (F.col("count_before") < min_ratings) & (F.col("count_after") >= min_ratings)
-        return before.join(after, "movie_id", "right").fillna({"count_before": 0}).withColumn("newly_qualified", crossed)
+        both = before.join(after, "movie_id", "right").fillna({"count_before": 0})
+        return both.withColumn("newly_qualified", crossed)
 
     def _add_lines(self, lines: DataFrame, version: int) -> None:
         self.table.accumulate(movie_totals(parse_ratings(lines), rounded=True), version)

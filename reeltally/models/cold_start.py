@@ -1,4 +1,4 @@
-"""Whether a user will like a movie, judged from attributes alone, for newcomers on either side."""
+"""Whether a user will like a movie, told from attributes alone, for newcomers on either side."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import named_genres, release_decade
 from reeltally.models.holdout import hold_out
-from reeltally.models.neighbours import viewing_history
 from reeltally.operators.dimensions import catalog, labelled_audiences
 from reeltally.operators.joins import lookup
-from reeltally.operators.ratings import PAIR
+from reeltally.operators.ratings import PAIR, viewing_history
 from reeltally.scratch import materialize
 
 FEATURE_SLOTS = 1 << 14

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.demographics import age_band_labels
 from reeltally.functions.scores import MIN_RATINGS
-from reeltally.operators.cooccurrence import with_history_size
 from reeltally.operators.dimensions import audiences, genre_sets
 from reeltally.operators.joins import lookup
-from reeltally.operators.ratings import rated_pairs
+from reeltally.operators.ratings import rated_pairs, with_history_size
 from reeltally.scratch import materialize
 
 # A movie's mix of age bands is pulled toward the overall mix as if by this many further raters.

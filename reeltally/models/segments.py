@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.dimensions import genre_sets
+from reeltally.operators.dimensions import explode_genres, genre_sets
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import rated_pairs
 from reeltally.scratch import materialize
@@ -14,14 +14,12 @@ from reeltally.scratch import materialize
 
 def taste_profiles(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     """Each user's ``profile``: the shares of the genres, in name order, among the distinct movies they rated."""
-    listings = genre_sets(movies).select("movie_id", F.explode("genres").alias("genre"))
-    genres = F.lit(sorted(listings.agg(F.collect_set("genre")).first()[0])).cast("array<string>")
-    per_genre = lookup(rated_pairs(ratings), listings, "movie_id").groupBy("user_id", "genre").count()
-    per_user = per_genre.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("counts"), F.sum("count").alias("total")
-    )
-    shares = F.transform(genres, lambda genre: F.zeroifnull(F.col("counts")[genre]) / F.col("total"))
-    return per_user.select("user_id", shares.alias("profile"))
+    listed = genre_sets(movies).withColumn("genre_count", F.size("genres")).where("genre_count > 0")
+    genres = sorted(row.genre for row in explode_genres(listed).select("genre").distinct().collect())
+    flags = {f"lists_{index}": F.array_contains("genres", genre).cast("int") for index, genre in enumerate(genres)}
+    shares = F.array(*(F.sum(flag) / F.sum("genre_count") for flag in flags)).cast("array<double>")
+    flagged = lookup(rated_pairs(ratings), listed.withColumns(flags), "movie_id")
+    return flagged.groupBy("user_id").agg(shares.alias("profile"))
 
 
 def user_taste_clusters(ratings: DataFrame, *, movies: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:

@@ -1,14 +1,34 @@
-"""Spreading small inputs over the cluster before work that is heavy per row."""
+"""Spreading rows over the cluster before work that is heavy per row."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores. Large inputs pass unchanged."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(_cores(scan)) if scan.rdd.getNumPartitions() < _cores(scan) else scan
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def piece_count(rows: DataFrame, work: int, work_per_piece: int) -> int:
+    """Into how many pieces the work on the rows is cut: enough to bound each, and equally many per core."""
+    return max(ceil(work / work_per_piece / _cores(rows)), 1) * _cores(rows)
+
+
+def partitions_for(rows: DataFrame, pieces: int) -> int:
+    """One partition per piece of work, up to what the session gives a shuffle or the cluster can run at once."""
+    return min(pieces, max(shuffle_partitions(rows), _cores(rows)))
+
+
+def deal(rows: DataFrame, column: str, pieces: int) -> DataFrame:
+    """Partition by a column that numbers the pieces from 0. Unlike hashing, this leaves no partition empty."""
+    return rows.repartitionById(partitions_for(rows, pieces), column)

@@ -31,15 +31,18 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: in
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def assign_codes(rows: DataFrame, order: Order, name: str = "code") -> DataFrame:
+    """A written table of the rows, each with a distinct number that rises, with gaps, in an order without ties."""
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in an order that has no ties.
 
     The rows are sorted by range and written with their position inside their partition. Adding the
     sizes of the earlier partitions, one number per partition, gives the overall position.
     """
-    slot = F.monotonically_increasing_id()
-    placed = materialize(rows.orderBy(*order).withColumn(name, slot), "numbered")
-    placed = placed.withColumn("sorted_partition", F.shiftright(name, ROW_BITS))
+    placed = assign_codes(rows, order, name).withColumn("sorted_partition", F.shiftright(name, ROW_BITS))
     sizes = dict(sorted(placed.groupBy("sorted_partition").count().collect()))
     firsts = accumulate(sizes.values(), initial=1)
     shifts = [first - (partition << ROW_BITS) for partition, first in zip(sizes, firsts)]

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import LIKED_FROM, added_totals, exact_mean, is_finite, round_score, totals
+from reeltally.functions.scores import LIKED_FROM, added_totals, is_finite, mean_of, round_score, totals
 from reeltally.operators.dimensions import explode_genres, one_row_per_key
+from reeltally.operators.joins import lookup
 
 PAIR = ("user_id", "movie_id")
 
@@ -31,9 +32,14 @@ def movie_totals(ratings: DataFrame, *, rounded: bool = False) -> DataFrame:
     return usable(ratings, "movie_id").groupBy("movie_id").agg(*totals(score))
 
 
-def genre_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Totals per ``genre``. Ratings are summed per movie first, so only movies are joined and exploded."""
-    return explode_genres(movie_totals(ratings).join(catalog, "movie_id")).groupBy("genre").agg(*added_totals())
+def genre_totals(per_movie: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Totals per ``genre`` from totals per movie, so that only movies are joined and exploded, not ratings."""
+    return explode_genres(per_movie.join(catalog, "movie_id")).groupBy("genre").agg(*added_totals())
+
+
+def pair_totals(ratings: DataFrame) -> DataFrame:
+    """Totals per ``user_id`` and ``movie_id``."""
+    return usable(ratings, *PAIR).groupBy(*PAIR).agg(*totals())
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -48,7 +54,18 @@ def liked_pairs(ratings: DataFrame) -> DataFrame:
 
 def mean_votes(ratings: DataFrame) -> DataFrame:
     """One ``vote`` per user and movie: the mean of that user's ratings of it."""
-    return usable(ratings, *PAIR).groupBy(*PAIR).agg(exact_mean(F.col("rating")).alias("vote"))
+    return pair_totals(ratings).select(*PAIR, mean_of().alias("vote"))
+
+
+def viewing_history(ratings: DataFrame) -> DataFrame:
+    """Each rated ``user_id`` and ``movie_id`` once, and whether any of its ratings says ``liked``."""
+    return usable(ratings, *PAIR).groupBy(*PAIR).agg(F.max(F.col("rating") >= LIKED_FROM).alias("liked"))
+
+
+def with_history_size(pairs: DataFrame, *user_aggregates: Column) -> DataFrame:
+    """Add ``history_size``, the user's number of rows, and any other aggregates over those rows."""
+    per_user = pairs.groupBy("user_id").agg(F.count("*").alias("history_size"), *user_aggregates)
+    return lookup(pairs, per_user, "user_id")
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

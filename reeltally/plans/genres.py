@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import named_genres
-from reeltally.functions.scores import MIN_RATINGS, added_totals, avg_rating
+from reeltally.functions.scores import MIN_RATINGS, added_totals, avg_rating, half_stars
 from reeltally.operators.dimensions import catalog, explode_genres
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import best_rated_first, top_per_group
 from reeltally.operators.ratings import genre_totals, movie_totals, usable
 
 
+def genre_means(per_movie: DataFrame, *, movies: DataFrame) -> DataFrame:
+    """:func:`genre_rating_stats` from totals that come in a few rows per movie."""
+    return genre_totals(per_movie, catalog(movies)).select("genre", avg_rating(), "rating_count")
+
+
 def genre_rating_stats(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     """Mean and number of ratings of every rated genre. The mean is over ratings, not over movies."""
-    return genre_totals(ratings, catalog(movies)).select("genre", avg_rating(), "rating_count")
+    return genre_means(movie_totals(ratings), movies=movies)
 
 
 def top_movies_per_genre(
@@ -28,9 +33,7 @@ def top_movies_per_genre(
 
 def genre_rating_histogram(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     """Each genre's number and share of ratings per half star, scores being cut downward."""
-    rating = F.col("rating")
-    nearest = F.rint(rating * 2) / 2
-    stars = F.when(nearest > rating, nearest - 0.5).otherwise(nearest).alias("stars")
+    stars = half_stars(F.col("rating")).alias("stars")
     per_movie = usable(ratings, "movie_id").groupBy("movie_id", stars).count()
     bars = explode_genres(lookup(per_movie, catalog(movies), "movie_id"))
     bars = bars.groupBy("genre", "stars").agg(F.sum("count").alias("rating_count"))

@@ -26,14 +26,19 @@ def _title_or_id() -> Column:
     return F.coalesce(none_if_empty("title"), "movie_id")
 
 
+def movie_means(per_movie: DataFrame, *, movies: DataFrame) -> DataFrame:
+    """:func:`movie_rating_stats` from one row of totals per rated movie."""
+    stats = per_movie.join(titles(movies), "movie_id", "full")
+    return stats.select("movie_id", "title", avg_rating(), F.zeroifnull("rating_count").alias("rating_count"))
+
+
 def movie_rating_stats(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     """Mean and number of ratings of every movie that is catalogued or rated.
 
     Each rating is first cut to two decimals. An unrated movie has a null mean, and an uncatalogued
     one a null title.
     """
-    stats = movie_totals(ratings, rounded=True).join(titles(movies), "movie_id", "full")
-    return stats.select("movie_id", "title", avg_rating(), F.zeroifnull("rating_count").alias("rating_count"))
+    return movie_means(movie_totals(ratings, rounded=True), movies=movies)
 
 
 def best_of(stats: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:

@@ -72,6 +72,11 @@ def top_movies_per_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.top_movies_per_audience(**read_tables(spark, data_dir, "ratings", "movies", "users"))
 
 
+def audience_balanced_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean reweighted to the genders and ages of all raters."""
+    return audiences.audience_balanced_ratings(**read_tables(spark, data_dir, "ratings", "users"))
+
+
 def gender_gap_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far men and women disagree on each movie, and how sure that is."""
     return audiences.gender_gap_movies(**read_tables(spark, data_dir, "ratings", "users"))
@@ -112,6 +117,11 @@ def suspicious_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return raters.suspicious_raters(**read_tables(spark, data_dir, "ratings"))
 
 
+def vetted_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie's mean shifts with one vote per user and none from suspicious accounts."""
+    return raters.vetted_movie_stats(**read_tables(spark, data_dir, "ratings"))
+
+
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's rating volume and mean month by month."""
     return trends.genre_monthly_trend(**read_tables(spark, data_dir, "ratings", "movies"))

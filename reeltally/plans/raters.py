@@ -9,7 +9,7 @@ from reeltally.functions.scores import MIN_RATINGS, avg_rating, exact_mean, samp
 from reeltally.operators.dimensions import catalog
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.ratings import PAIR, usable
+from reeltally.operators.ratings import PAIR, current_ratings, movie_totals, usable
 
 
 def user_rating_profiles(ratings: DataFrame, *, users: DataFrame) -> DataFrame:
@@ -93,3 +93,16 @@ def suspicious_raters(ratings: DataFrame, *, streak: int = 10, seconds: int = 60
         (F.count("repeating") > 0).alias("repeat_voter"),
     )
     return flags.where("one_score or too_fast or repeat_voter")
+
+
+def vetted_movie_stats(ratings: DataFrame) -> DataFrame:
+    """Each rated movie's plain mean beside one that is hard to manipulate, and the ``shift`` between them.
+
+    The vetted mean takes each user's current rating once, and nothing from :func:`suspicious_raters`.
+    """
+    votes = lookup(current_ratings(ratings), suspicious_raters(ratings), "user_id", "left_anti")
+    vetted = votes.groupBy("movie_id")
+    vetted = vetted.agg(F.count("*").alias("vetted_count"), exact_mean(F.col("rating")).alias("vetted_avg"))
+    plain = movie_totals(ratings).select("movie_id", "rating_count", avg_rating())
+    both = plain.join(vetted, "movie_id", "left").fillna({"vetted_count": 0})
+    return both.withColumn("shift", F.col("vetted_avg") - F.col("avg_rating"))

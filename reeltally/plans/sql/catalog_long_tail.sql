@@ -1,5 +1,6 @@
 WITH stats AS (
-    SELECT movie_id, count(rating) AS n, sum(rating) AS total FROM catalog LEFT JOIN by_movie USING (movie_id) GROUP BY ALL
+    SELECT movie_id, count(rating) AS n, sum(rating) AS total
+    FROM catalog LEFT JOIN by_movie USING (movie_id) GROUP BY ALL
 ), grouped AS (
     SELECT *, 1 + 20 * (row_number() OVER (ORDER BY n DESC, movie_id) - 1) // count(*) OVER () AS g FROM stats
 )

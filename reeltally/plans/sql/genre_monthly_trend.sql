@@ -2,7 +2,8 @@ WITH monthly AS (
     SELECT genre, month_start, count(*) AS n, sum(rating) AS total
     FROM by_movie JOIN listings USING (movie_id) WHERE rated_at IS NOT NULL GROUP BY ALL
 ), apart AS (
-    SELECT now.*, past.n AS past_n, past.total AS past_total, date_diff('month', past.month_start, now.month_start) AS back
+    SELECT now.*, past.n AS past_n, past.total AS past_total,
+           date_diff('month', past.month_start, now.month_start) AS back
     FROM monthly now JOIN monthly past USING (genre)
 )
 SELECT genre, strftime(month_start, '%Y-%m') AS rating_month, n AS rating_count, total / n AS avg_rating,

@@ -39,7 +39,7 @@ def input_line_audit(
     return verdicts.groupBy("input", "file_name", "verdict").agg(F.count("*").alias("line_count"))
 
 
-def misplaced_input_check(*, ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+def misplaced_files(*, ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Tell what most lines of each file look like, and flag the files handed to another input.
 
     The arguments are tables of lines. A users file passed as movies would otherwise load without
@@ -61,3 +61,10 @@ def misplaced_input_check(*, ratings: DataFrame, movies: DataFrame, users: DataF
     return per_file.select(
         "input", "file_name", "line_count", looks_like.alias("looks_like"), misplaced.alias("misplaced")
     )
+
+
+def misplaced_input_check(spark: SparkSession, *, ratings: Paths, movies: Paths, users: Paths) -> DataFrame:
+    """Find the text files that were handed to the wrong input."""
+    return misplaced_files(
+        ratings=read_lines(spark, ratings), movies=read_lines(spark, movies), users=read_lines(spark, users)
+    )

@@ -18,7 +18,7 @@ def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def misplaced_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived files that were handed to the wrong input."""
     lines = {name: read_table(spark, data_dir, LINE_TABLES[name]) for name in files.INPUTS}
-    return files.misplaced_input_check(**lines)
+    return files.misplaced_files(**lines)
 
 
 def rating_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,13 @@ def rating_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the unknown, unused, repeated and conflicting movie and user ids."""
     return tables.key_integrity_report(**read_tables(spark, data_dir, "ratings", "movies", "users"))
+
+
+def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ratings that each breakdown leaves out, by reason."""
+    return tables.report_exclusions(**read_tables(spark, data_dir, "ratings", "movies", "users"))
+
+
+def batch_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each batch's scores lie from those of the batches before it."""
+    return tables.batch_score_drift(read_table(spark, data_dir, "ratings"))

@@ -1,9 +1,13 @@
-"""Checks of the typed tables. Unlike the analyses, these count every row, usable or not."""
+"""Checks of the typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import is_finite
+from reeltally.functions.scores import added_totals, avg_rating, half_stars, if_finite, mean_of, totals
+from reeltally.operators.dimensions import audiences, genre_sets
+from reeltally.operators.joins import lookup
+from reeltally.operators.ratings import usable
+from reeltally.scratch import materialize
 from reeltally.sources.parsing import RATING_COLUMNS
 from reeltally.sources.tables import check_schema
 
@@ -15,7 +19,7 @@ def rating_table_audit(ratings: DataFrame) -> DataFrame:
     ``ValueError`` first if the table's columns aren't those of a ratings table.
     """
     check_schema(ratings, "ratings")
-    finite = F.when(is_finite(F.col("rating")), F.col("rating"))
+    finite = if_finite(F.col("rating"))
     measures = ratings.groupBy("batch_no").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("user_id")).alias("no_user"),
@@ -57,3 +61,60 @@ def key_integrity_report(ratings: DataFrame, *, movies: DataFrame, users: DataFr
     ``repeated`` (listed in several equal rows) or ``conflicting`` (listed in rows that differ).
     """
     return _key_problems(ratings, movies, "movies", "movie_id").union(_key_problems(ratings, users, "users", "user_id"))
+
+
+def report_exclusions(ratings: DataFrame, *, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Why the breakdowns by movie, genre, gender and age band rest on different numbers of ratings.
+
+    For each ``breakdown``, every rating row has one ``outcome``: the first reason that keeps it out of
+    the means, or ``counted``. An outcome's mean rating shows whether leaving it out tilts the result.
+    """
+    has_gender, has_age, has_genres = F.col("has_gender"), F.col("has_age"), F.col("has_genres")
+    raters = audiences(users).withColumns({"has_gender": F.isnotnull("gender"), "has_age": F.isnotnull("age_band")})
+    listed = genre_sets(movies).withColumn("has_genres", F.zeroifnull(F.size("genres")) > 0)
+    score = if_finite(F.col("rating"))
+    cells = lookup(ratings, raters, "user_id", "left")
+    cells = cells.groupBy("movie_id", has_gender, has_age, score.isNull().alias("unscored"))
+    cells = cells.agg(F.count("*").alias("row_count"), *totals(score)).join(listed, "movie_id", "left")
+
+    unusable = F.when(F.col("unscored"), "bad_rating").when(F.isnull("movie_id"), "no_movie")
+    uncatalogued = unusable.when(has_genres.isNull(), "unknown_movie")
+    reasons = {
+        "movie": unusable,
+        "genre": uncatalogued.when(~has_genres, "no_genre"),
+        "gender": unusable.when(has_gender.isNull(), "unknown_user").when(~has_gender, "other_gender"),
+        "age_band": uncatalogued.when(has_age.isNull(), "unknown_user").when(~has_age, "no_age"),
+    }
+    outcomes = [
+        F.struct(F.lit(breakdown).alias("breakdown"), reason.otherwise("counted").alias("outcome"))
+        for breakdown, reason in reasons.items()
+    ]
+    per_outcome = cells.select("*", F.inline(F.array(*outcomes))).groupBy("breakdown", "outcome")
+    stats = per_outcome.agg(F.sum("row_count").alias("row_count"), *added_totals())
+    return stats.select("breakdown", "outcome", "row_count", avg_rating())
+
+
+def batch_score_drift(ratings: DataFrame) -> DataFrame:
+    """How each batch's scores differ from those of all batches before it, to notice a changed scale or source.
+
+    ``mean_shift`` is the difference of the means. ``moved_share`` is the fraction of the batch's ratings
+    that would have to move to another half star to match the earlier distribution. Both are null for the
+    first batch. The windows see one row per batch, however many ratings there are.
+    """
+    count = F.col("rating_count")
+    stars = half_stars(F.col("rating")).alias("stars")
+    bars = materialize(usable(ratings).groupBy("batch_no", stars).agg(*totals()), "score_bars")
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    batches = bars.groupBy("batch_no").agg(*added_totals())
+    batches = batches.select(
+        "batch_no",
+        count.alias("batch_count"),
+        avg_rating(),
+        (mean_of() - mean_of(F.sum("score_units").over(earlier), F.sum(count).over(earlier))).alias("mean_shift"),
+        F.sum(count).over(earlier).alias("earlier_count"),
+    )
+    earlier_share = F.zeroifnull(F.sum(count).over(earlier.partitionBy("stars"))) / F.col("earlier_count")
+    excess = F.col("excess")
+    compared = bars.join(batches, "batch_no").withColumn("excess", count / F.col("batch_count") - earlier_share)
+    per_batch = compared.groupBy("batch_no", F.col("batch_count").alias("rating_count"), "avg_rating", "mean_shift")
+    return per_batch.agg(F.sum(F.when(excess < 0, 0.0).otherwise(excess)).alias("moved_share"))

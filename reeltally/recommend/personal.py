@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from reeltally.functions.scores import MIN_RATINGS, avg_rating
 from reeltally.operators.cooccurrence import shared_raters
 from reeltally.operators.dimensions import audiences
-from reeltally.operators.joins import lookup
-from reeltally.operators.ranking import best_rated_first, number_within, top_per_group
-from reeltally.operators.ratings import PAIR, usable
+from reeltally.operators.ranking import best_rated_first, number_within
+from reeltally.operators.ratings import PAIR, usable, viewing_history, with_history_size
 from reeltally.operators.unseen import first_unseen
+from reeltally.operators.voting import ballots_from, best_voted
 from reeltally.plans.audiences import AUDIENCE, audience_movie_totals
-from reeltally.recommend.related import stored_likes
+from reeltally.scratch import materialize
 
 
 def also_liked_recommendations(
@@ -21,23 +21,22 @@ def also_liked_recommendations(
 
     Every liked movie votes for its closest ``neighbours`` with the number of fans they share.
     """
-    likes = stored_likes(ratings)
-    overlaps = shared_raters(likes, min_common)
-    closest = top_per_group(overlaps, ["movie_id"], [F.desc("common"), "other_movie_id"], neighbours)
-    ballots = closest.groupBy("movie_id").agg(F.collect_list(F.struct("other_movie_id", "common")).alias("ballot"))
-    votes = lookup(likes, ballots, "movie_id").select("user_id", F.inline("ballot").alias("movie_id", "common"))
-    scores = votes.groupBy(*PAIR).agg(F.sum("common").alias("score"))
-    unseen = scores.join(usable(ratings, *PAIR), list(PAIR), "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "movie_id"], count)
-    return best.select("user_id", "place", "movie_id", "score")
+    history = materialize(with_history_size(viewing_history(ratings), F.count_if("liked").alias("likes")), "history")
+    history = history.withColumn("weight", F.col("liked").cast("double"))
+    overlaps = shared_raters(history.where("liked").withColumn("history_size", F.col("likes")), min_common)
+    related = overlaps.select("movie_id", F.col("other_movie_id").alias("candidate"), F.col("common").alias("strength"))
+    best = best_voted(history, materialize(ballots_from(related, neighbours), "ballots"), count)
+    return best.withColumn("score", F.col("score").cast("bigint"))
 
 
 def audience_recommendations(
     ratings: DataFrame, *, users: DataFrame, count: int = 5, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
     """For each user with a gender and an age, rater or not, the unseen movies that their peers rate best."""
-    members = audiences(users).dropna()
+    seen = usable(ratings, *PAIR).select(*PAIR)
+    activity = seen.groupBy("user_id").agg(F.count("*").alias("history_size"))
+    members = materialize(audiences(users).dropna().join(activity, "user_id", "left").fillna(0), "members")
     stats = audience_movie_totals(ratings, members).where(F.col("rating_count") >= min_ratings)
     ranking = number_within(stats.select(*AUDIENCE, "movie_id", avg_rating()), AUDIENCE, best_rated_first(), "rank")
-    picks = first_unseen(members, ranking, usable(ratings, *PAIR).select(*PAIR), count, AUDIENCE)
+    picks = first_unseen(members, ranking, seen, count, AUDIENCE)
     return picks.select("user_id", "place", "movie_id", F.col("avg_rating").alias("audience_avg"))

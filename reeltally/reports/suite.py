@@ -1,5 +1,6 @@
-"""All six reports in one run that can be started again after a stop."""
+"""All six reports in one run that reads the rating files once, and can be started again after a stop."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,27 @@ from pyspark.sql import functions as F
 
 from reeltally import filesystem
 from reeltally.concurrency import side_by_side
-from reeltally.reports import jobs
-from reeltally.sources.text_files import Paths, as_list
+from reeltally.functions.scores import added_totals, round_score, totals
+from reeltally.operators.dimensions import audiences
+from reeltally.operators.joins import lookup
+from reeltally.plans.audiences import AUDIENCE, age_band_means, gender_means
+from reeltally.plans.genres import genre_means
+from reeltally.plans.movies import best_of, movie_means
+from reeltally.reports import layouts
+from reeltally.reports.jobs import word_count_report
+from reeltally.scratch import materialized
+from reeltally.sinks.files import write_report
+from reeltally.sources.parsing import MOVIE_COLUMNS, RATING_COLUMNS, classify_ratings, loaded, read_movies, read_users
+from reeltally.sources.text_files import Paths, as_list, read_lines
+
+RATING_REPORTS = (
+    "movie_rating_report",
+    "top_movie_report",
+    "genre_rating_report",
+    "gender_rating_report",
+    "age_band_rating_report",
+)
+WORD_REPORT = "word_count_report"
 
 
 def _require_inputs(spark: SparkSession, **inputs: Paths) -> None:
@@ -22,6 +42,42 @@ def _require_inputs(spark: SparkSession, **inputs: Paths) -> None:
         raise FileNotFoundError(f"missing input ({', '.join(missing)})")
 
 
+def _summarize(spark: SparkSession, ratings: Paths, users: Paths) -> DataFrame:
+    """All that the rating reports need from the rating files, in a few rows per movie.
+
+    Next to the plain totals, ``complete`` holds those of the rounded ratings of lines with all their fields.
+    """
+    rated = loaded(classify_ratings(read_lines(spark, ratings)))
+    raters = audiences(read_users(spark, users)).withColumn("listed", F.lit(True))
+    complete = F.when(F.col("field_count") >= len(RATING_COLUMNS), round_score(F.col("rating")))
+    cells = lookup(rated, raters, "user_id", "left").groupBy("movie_id", "listed", *AUDIENCE)
+    return cells.agg(*totals(), F.struct(*totals(complete)).alias("complete"))
+
+
+def _rating_reports(summary: DataFrame, movies: Paths) -> Mapping[str, DataFrame]:
+    catalog = read_movies(summary.sparkSession, movies)
+    complete = summary.select("movie_id", "complete.*").where("rating_count > 0")
+    stats = movie_means(
+        complete.groupBy("movie_id").agg(*added_totals()),
+        movies=read_movies(summary.sparkSession, movies, min_fields=len(MOVIE_COLUMNS)),
+    )
+    reports = (
+        layouts.movie_lines(stats),
+        layouts.top_movie_lines(best_of(stats)),
+        layouts.genre_lines(genre_means(summary, movies=catalog)),
+        layouts.gender_lines(gender_means(summary.where("listed"), movies=catalog)),
+        layouts.age_band_lines(age_band_means(summary, movies=catalog)),
+    )
+    return dict(zip(RATING_REPORTS, reports))
+
+
+def _write_rating_reports(summary: DataFrame, movies: Paths, output: str, names: Sequence[str]) -> None:
+    with materialized(summary, "rating_summary") as stored:
+        reports = _rating_reports(stored, movies)
+        writes = [partial(write_report, reports[name], f"{output}/{name}", replace=True) for name in names]
+        side_by_side(summary.sparkSession, writes)
+
+
 def _measure(spark: SparkSession, report: str, folder: str) -> DataFrame:
     return spark.read.text(filesystem.literal(folder), lineSep="\n").agg(
         F.lit(report).alias("report"),
@@ -39,14 +95,11 @@ def all_reports_run(
     the others are written afresh, side by side.
     """
     _require_inputs(spark, ratings=ratings, movies=movies, users=users, text=text)
-    reports = {
-        "movie_rating_report": partial(jobs.movie_rating_report, ratings=ratings, movies=movies),
-        "top_movie_report": partial(jobs.top_movie_report, ratings=ratings, movies=movies),
-        "genre_rating_report": partial(jobs.genre_rating_report, ratings=ratings, movies=movies),
-        "gender_rating_report": partial(jobs.gender_rating_report, ratings=ratings, movies=movies, users=users),
-        "age_band_rating_report": partial(jobs.age_band_rating_report, ratings=ratings, movies=movies, users=users),
-        "word_count_report": partial(jobs.word_count_report, text=text),
-    }
-    unfinished = [name for name in reports if not filesystem.is_complete(spark, f"{output}/{name}")]
-    side_by_side(spark, [partial(reports[name], spark, output=f"{output}/{name}", replace=True) for name in unfinished])
-    return reduce(DataFrame.union, (_measure(spark, name, f"{output}/{name}") for name in reports))
+    steps = []
+    if unfinished := [name for name in RATING_REPORTS if not filesystem.is_complete(spark, f"{output}/{name}")]:
+        steps.append(partial(_write_rating_reports, _summarize(spark, ratings, users), movies, output, unfinished))
+    if not filesystem.is_complete(spark, f"{output}/{WORD_REPORT}"):
+        steps.append(partial(word_count_report, spark, text=text, output=f"{output}/{WORD_REPORT}", replace=True))
+    side_by_side(spark, steps)
+    sizes = [_measure(spark, name, f"{output}/{name}") for name in (*RATING_REPORTS, WORD_REPORT)]
+    return reduce(DataFrame.union, sizes)

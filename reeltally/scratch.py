@@ -39,6 +39,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = filesystem.locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
@@ -49,6 +54,16 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return _write_and_read(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str = "table") -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table lasts only as long as the ``with`` block."""
+    folder = work_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, f"{folder}/rows")
+    finally:
+        _remove(rows.sparkSession, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached inside a ``with`` block. Lost blocks are recomputed from their lineage."""
@@ -71,6 +86,5 @@ class IterationState:
         self._generation += 1
         saved = _write_and_read(rows, f"{self._folder}/{self._generation}")
         if self._generation > 2:
-            system, outdated = filesystem.locate(self._spark, f"{self._folder}/{self._generation - 2}")
-            system.delete(outdated, True)
+            _remove(self._spark, f"{self._folder}/{self._generation - 2}")
         return saved

@@ -69,8 +69,9 @@ movie_verdicts AS (
     SELECT file_name, line LIKE '%,%,%' AS has_genre_field, f[1] AS movie_id,
            regexp_replace(regexp_extract(line, CASE WHEN has_genre_field THEN ',(.*),' ELSE ',(.*)' END, 1),
                           '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS title,
-           regexp_extract_all(CASE WHEN has_genre_field THEN regexp_extract(line, '[^,]*$') ELSE '' END,
-                              '[^|\x00-\x20](?:[^|]*[^|\x00-\x20])?') AS genres,
+           [regexp_replace(g, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+            FOR g IN string_split(string_split(line, ',')[-1], '|')
+            IF has_genre_field AND regexp_matches(g, '[^\x00-\x20]')] AS genres,
            CASE WHEN line = '' THEN 'blank'
                 WHEN line LIKE 'movieId%' OR line LIKE 'MovieID%' THEN 'header'
                 WHEN line NOT LIKE '%,%' THEN 'too_few_fields' ELSE 'ok' END AS verdict

@@ -1,6 +1,6 @@
 """Text reports and Parquet tables that are written in one go."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -36,13 +36,12 @@ def _writer(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
     return rows.write.mode("overwrite" if replace else "errorifexists").options(**filesystem.MARK_SUCCESS)
 
 
-def write_report(report: DataFrame, path: str, *, order_by: Sequence[str], replace: bool = False) -> None:
-    """Write the ``report_line`` column as text files.
+def write_report(report: DataFrame, path: str, *, replace: bool = False) -> None:
+    """Write the ``report_line`` column as text files, in the order of the report's first column, its key.
 
-    The sort is by range, so many tasks write, and the files in name order give the lines in
-    ``order_by`` order.
+    The sort is by range, so many tasks write, and the files in name order give the lines in key order.
     """
-    _writer(report.orderBy(*order_by).select("report_line"), path, replace).text(path)
+    _writer(report.orderBy(report.columns[0]).select("report_line"), path, replace).text(path)
 
 
 def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that take appends and upserts without ever showing a half-finished write.
 
 Every write goes to a new folder ``commit=<version>-<kind>-<attempt>`` and counts from the moment
-Spark marks that folder complete. Nothing is renamed, overwritten or removed, so:
+Spark marks that folder complete. Nothing is renamed or overwritten, so:
 
 * a stopped write leaves the table as it was, on object stores too;
 * writing a version that exists does nothing, which makes retries and replayed batches harmless;
@@ -42,6 +42,7 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self._own_commits: list[Commit] = []
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished writes, oldest first; with ``before``, only those of lower versions."""
@@ -68,13 +69,13 @@ class VersionedTable:
             return
         folder = f"{self.path}/commit={version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
+        self._own_commits.append(Commit(version, kind, folder))
 
     def _scan(self, commits: Sequence[Commit], extra_columns: str = "") -> DataFrame:
         """The rows of the commits, with a ``commit`` column that sorts in version order."""
         schema = f"{self.schema}, {extra_columns} commit string"
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(filesystem.literal(commit.folder) for commit in commits))
 
@@ -102,14 +103,25 @@ class KeyedTable(VersionedTable):
     """A table with one row per non-null key.
 
     An upsert writes only the rows that changed, and readers lay those over the last snapshot. After
-    ``compact_after`` upserts a new snapshot is written, which keeps reading cheap.
+    ``compact_after`` upserts a new snapshot is written, which keeps reading cheap. With ``prune``, the
+    object then removes those :meth:`superseded` folders that it wrote itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        *,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        prune: bool = False,
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.values = [column for column in self.columns if column not in self.keys]
         self.compact_after = compact_after
+        self.prune = prune
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows, one per key, the whole content of the table."""
@@ -122,9 +134,14 @@ class KeyedTable(VersionedTable):
         _, changes = self._in_force()
         if len(changes) >= self.compact_after:
             self.replace(self.read(), changes[-1].version)
+            if self.prune:
+                self._remove_own_superseded()
 
     def accumulate(self, increments: DataFrame, version: int) -> None:
         """Add the increments, one row per key, to the values stored before ``version``."""
+        if not self.commits(before=version):
+            self.upsert(increments, version)
+            return
         with cached(increments.select(*self.columns)) as added:
             stored = self.read(before=version, matching=added.select(*self.keys))
             sums = [F.sum(column).alias(column) for column in self.values]
@@ -136,11 +153,16 @@ class KeyedTable(VersionedTable):
         ``matching`` holds some of the key columns and limits the result to their values. It applies
         before versions are reconciled, so looking up a small batch shuffles only the rows it hits.
         """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         snapshot, changes = self._in_force(before)
-        stored, changed = self._scan(snapshot), self._scan(changes, f"{DELETED} boolean,")
-        if matching is not None:
-            stored, changed = (rows.join(matching, matching.columns, "left_semi") for rows in (stored, changed))
-        untouched = stored.join(changed, self.keys, "left_anti")
+        stored = wanted(self._scan(snapshot))
+        if not changes:
+            return stored.select(*self.columns)
+        changed = wanted(self._scan(changes, f"{DELETED} boolean,"))
+        untouched = stored.join(changed, self.keys, "left_anti") if snapshot else stored
         if len(changes) > 1:
             newest = F.max_by(F.struct(*self.values, DELETED), "commit").alias("newest")
             changed = changed.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
@@ -151,6 +173,19 @@ class KeyedTable(VersionedTable):
         commits = [commit for commit in self.commits() if (commit.version, commit.kind) == (version, CHANGES)]
         return self._scan(commits, f"{DELETED} boolean,").where(~F.col(DELETED)).select(*self.columns)
 
+    def superseded(self) -> list[Commit]:
+        """The commits before the last snapshot but one. Only reads of versions that old need their folders."""
+        commits = self.commits()
+        snapshots = [commit for commit in commits if commit.kind == SNAPSHOT]
+        return commits[: commits.index(snapshots[-2])] if len(snapshots) > 1 else []
+
+    def _remove_own_superseded(self) -> None:
+        outdated = {(commit.version, commit.kind) for commit in self.superseded()}
+        for commit in [own for own in self._own_commits if (own.version, own.kind) in outdated]:
+            system, location = filesystem.locate(self.spark, commit.folder)
+            system.delete(location, True)
+            self._own_commits.remove(commit)
+
     def _in_force(self, before: int | None = None) -> tuple[list[Commit], list[Commit]]:
         """The last snapshot, as a list of at most one, and the upserts that followed it."""
         snapshot, changes = [], []

@@ -41,7 +41,9 @@ def sample_genre_scores(ratings: DataFrame, *, movies: DataFrame, sample_size: i
     return lined_up.dropna(subset="rating_count").select("genre", "rating", "rating_count")
 
 
-def sampled_genre_ratings(ratings: DataFrame, *, movies: DataFrame, sample_size: int = 2_000, seed: int = 0) -> DataFrame:
+def sampled_genre_ratings(
+    ratings: DataFrame, *, movies: DataFrame, sample_size: int = 2_000, seed: int = 0
+) -> DataFrame:
     """Each genre's mean rating in a sample, with its standard error. A small genre is used whole."""
     rating, used = F.col("rating"), F.count("*")
     variance_of_mean = F.zeroifnull(sample_variance(rating)) * (1 / used - 1 / F.col("rating_count"))

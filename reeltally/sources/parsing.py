@@ -2,7 +2,7 @@
 
 Each input has three layers:
 
-* ``classify_*`` keeps every line and adds the typed columns and a ``verdict``;
+* ``classify_*`` keeps every line and adds the typed columns, a ``field_count`` and a ``verdict``;
 * ``parse_*`` keeps the typed columns of the lines that load;
 * ``read_*`` does that for text files.
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import parse_genres
+from reeltally.functions.scores import is_finite
 from reeltally.functions.text import (
     none_if_empty,
     parse_decimal,
@@ -40,73 +41,75 @@ MOVIE_COLUMNS = ("movie_id", "title", "genres")
 USER_COLUMNS = ("user_id", "gender", "age", "occupation", "zip_code")
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator.
+def _split_lines(lines: DataFrame, split: Callable[[str], Column]) -> DataFrame:
+    """Add the trimmed ``line`` and its ``fields``."""
+    return lines.withColumn("line", trim("line_text")).withColumn("fields", split("line"))
 
-    Spark would copy a plain projection into every filter above it and so parse each line several
-    times. It doesn't push filters through a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
 
+def _field(index: int) -> Column:
+    return trim(F.get("fields", index))
 
-def _split_lines(
-    lines: DataFrame, split: Callable[[Column], Column], min_fields: int, header_prefixes: Sequence[str]
-) -> DataFrame:
-    """Add ``fields``, and the ``verdict`` of lines that fail before any field is read."""
-    line = trim("line_text")
-    fields = split(line)
+
+def _early_verdict(min_fields: int, header_prefixes: Sequence[str]) -> Column:
+    """An open ``when`` chain with the verdicts of lines that fail before any field is read."""
+    line = F.col("line")
     verdict = F.when(line == "", "blank")
     for prefix in header_prefixes:
         verdict = verdict.when(line.startswith(prefix), "header")
-    return _computed_once(lines, fields=fields, verdict=verdict.when(F.size(fields) < min_fields, "too_few_fields"))
+    return verdict.when(F.size("fields") < min_fields, "too_few_fields")
 
 
-def _field(index: int) -> Column:
-    return trim(F.get("fields", index))
+def _classified(rows: DataFrame, kept: Sequence[str], checked: Sequence[Column], typed: dict[str, Column]) -> DataFrame:
+    """The ``kept`` columns, the ``checked`` ones that decide a line's fate, and the other ``typed`` ones.
 
-
-def _conclude(rows: DataFrame, verdict: Column) -> DataFrame:
-    return rows.withColumn("verdict", F.coalesce("verdict", verdict)).drop("fields")
+    The fields pass through a one-row generator. Spark would copy a plain projection into every filter
+    above it and so parse each line several times, but it doesn't push filters through a generator.
+    The ``typed`` columns come after it, so those that a job doesn't use cost nothing.
+    """
+    once = rows.select(*kept, F.inline(F.array(F.struct("fields", *checked))))
+    return once.withColumns({"field_count": F.size("fields"), **typed}).drop("fields")
 
 
 def classify_ratings(
     lines: DataFrame, *, min_fields: int = 3, header_prefixes: Sequence[str] = USER_HEADERS
 ) -> DataFrame:
     """Read ``user, movie, rating, epoch seconds``. The rating must be finite; a bad time is null."""
-    rows = _computed_once(
-        _split_lines(lines, split_fields, min_fields, header_prefixes), rating=parse_decimal(_field(2))
-    ).withColumns({"user_id": _field(0), "movie_id": _field(1), "rated_at": parse_epoch_seconds(_field(3))})
-    return _conclude(rows, F.when(F.col("rating").isNull(), "bad_rating").otherwise("ok"))
+    score = F.col("score")
+    rows = _split_lines(lines, split_fields).withColumn("score", _field(2)).withColumn("score", parse_decimal(score))
+    verdict = _early_verdict(min_fields, header_prefixes).when(is_finite(score), "ok").otherwise("bad_rating")
+    typed = {"user_id": _field(0), "movie_id": _field(1), "rated_at": parse_epoch_seconds(_field(3))}
+    return _classified(rows, lines.columns, [verdict.alias("verdict"), score.alias("rating")], typed)
 
 
 def classify_movies(
     lines: DataFrame, *, min_fields: int = 2, header_prefixes: Sequence[str] = MOVIE_HEADERS
 ) -> DataFrame:
     """Read ``movie, title, genres``. The title reaches to the last comma, so it may hold commas."""
-    rows = _split_lines(lines, lambda line: F.split(line, ","), min_fields, header_prefixes)
+    rows = _split_lines(lines, lambda line: F.split(line, ","))
+    verdict = _early_verdict(min_fields, header_prefixes).otherwise("ok")
     inner_fields = F.size("fields") - 2
     typed = {
         "movie_id": _field(0),
         "title": trim(F.array_join(F.slice("fields", 2, F.greatest(inner_fields, F.lit(1))), ",")),
         "genres": parse_genres(F.when(inner_fields > 0, F.element_at("fields", -1)).otherwise("")),
     }
-    return _conclude(rows.withColumns(typed), F.lit("ok"))
+    return _classified(rows, lines.columns, [verdict.alias("verdict")], typed)
 
 
 def classify_users(
     lines: DataFrame, *, min_fields: int = 2, header_prefixes: Sequence[str] = USER_HEADERS
 ) -> DataFrame:
     """Read ``user, gender, age, occupation, zip code``. A user whose age can't be read still loads."""
+    age = F.col("age")
+    rows = _split_lines(lines, split_fields).withColumn("age", parse_integer(_field(2)))
+    verdict = _early_verdict(min_fields, header_prefixes).when(age.isNull(), "no_age").otherwise("ok")
     typed = {
         "user_id": _field(0),
         "gender": _field(1),
-        "age": parse_integer(_field(2)),
         "occupation": none_if_empty(_field(3)),
         "zip_code": none_if_empty(_field(4)),
     }
-    rows = _split_lines(lines, split_fields, min_fields, header_prefixes).withColumns(typed)
-    return _conclude(rows, F.when(F.col("age").isNull(), "no_age").otherwise("ok"))
+    return _classified(rows, lines.columns, [verdict.alias("verdict"), age], typed)
 
 
 def loaded(classified: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ lets many tasks write one large file; all of its parts are read under that one n
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +15,6 @@ Paths = str | Sequence[str]
 PARTS_PREFIX = "file_name="
 EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# By default a stream skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-
 
 def as_list(paths: Paths) -> list[str]:
     """One path or several as a list."""
@@ -24,33 +22,41 @@ def as_list(paths: Paths) -> list[str]:
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    """Undo percent escapes. Few names hold any, and decoding is slow, so the others bypass it."""
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def _file_name() -> Column:
-    """The name of the text file that a scanned row comes from."""
-    last_two = _unescape(F.substring_index("_metadata.file_path", "/", -2))
+    """The name of the text file that a scanned row comes from.
+
+    The path is escaped as a URI, and a name in a folder of parts once more as a partition value.
+    """
+    last_two = F.substring_index("_metadata.file_path", "/", -2)
     folder = F.substring_index(last_two, "/", 1)
     return (
         F.when(folder == PARTS_PREFIX + EMPTY_PARTITION_VALUE, "")
-        .when(folder.startswith(PARTS_PREFIX), _unescape(F.substr(folder, F.lit(len(PARTS_PREFIX) + 1))))
-        .otherwise(F.substring_index(last_two, "/", -1))
+        .when(folder.startswith(PARTS_PREFIX), _unescape(_unescape(F.substring_index(folder, "=", -1))))
+        .otherwise(_unescape(F.substring_index(last_two, "/", -1)))
         .alias("file_name")
     )
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of files, folders and glob patterns together. Lines may end in LF or CRLF."""
-    scan = spark.read.text(as_list(paths), recursiveFileLookup=True)
+def named_lines(scan: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text`` from a batch or streaming scan of text files."""
     return scan.select(_file_name(), F.col("value").alias("line_text"))
 
 
-def stream_lines(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that appear in a watched folder."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, recursiveFileLookup=True).select(_file_name(), F.col("value").alias("line_text"))
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The lines of files, folders and glob patterns together. Lines may end in LF or CRLF.
+
+    Raises ``FileNotFoundError`` if a path matches nothing.
+    """
+    try:
+        return named_lines(spark.read.text(as_list(paths), recursiveFileLookup=True))
+    except AnalysisException as problem:
+        if problem.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"missing input {problem.getMessageParameters()['path']}") from None
+        raise
 
 
 def list_file_names(spark: SparkSession, paths: Paths) -> DataFrame:

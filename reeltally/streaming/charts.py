@@ -51,7 +51,8 @@ class LeaderLog(StreamJob):
         per_batch = per_batch.where("batch_no >= since and (until is null or batch_no < until)")
         merit = F.when(F.col("rating_count") >= self.min_ratings, F.struct(-F.col("avg_rating"), "movie_id"))
         leader = F.min_by(F.struct("movie_id", "avg_rating", "rating_count"), merit).alias("leader")
-        return per_batch.groupBy("batch_no").agg(F.count(merit).alias("qualified_movies"), leader).select("*", "leader.*")
+        announced = per_batch.groupBy("batch_no").agg(F.count(merit).alias("qualified_movies"), leader)
+        return announced.select("*", "leader.*")
 
     def result(self) -> DataFrame:
         return self.leaders.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.sinks.versioned import AppendTable, KeyedTable
+from reeltally.sources.streams import stream_ratings
 
 
 class StreamJob(ABC):
@@ -16,6 +17,9 @@ class StreamJob(ABC):
     are skipped and the rest are made from the same inputs, so no row is lost or doubled.
     """
 
+    # How the job reads a watched folder, and the unchanging tables that its constructor takes by name.
+    source = staticmethod(stream_ratings)
+    fixed_tables: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,7 +49,7 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys=keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys=keys, prune=True)
 
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)

@@ -15,9 +15,9 @@ from reeltally.streaming.text import LiveWordCount, RatingFileIngest
 from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMovieStats, LiveVoteStats
 
 
-def _on_ratings(spark: SparkSession, data_dir: str, job_class: type[StreamJob], *fixed_tables: str) -> DataFrame:
+def _on_ratings(spark: SparkSession, data_dir: str, job_class: type[StreamJob]) -> DataFrame:
     folder = work_folder(spark, job_class.__name__)
-    job = job_class(spark, f"{folder}/job", **read_tables(spark, data_dir, *fixed_tables))
+    job = job_class(spark, f"{folder}/job", **read_tables(spark, data_dir, *job_class.fixed_tables))
     return replay_ratings(read_table(spark, data_dir, "ratings"), job, f"{folder}/inbox")
 
 
@@ -38,17 +38,17 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's mean and count up to date."""
-    return _on_ratings(spark, data_dir, LiveMovieStats, "movies")
+    return _on_ratings(spark, data_dir, LiveMovieStats)
 
 
 def stream_genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each genre's mean and count up to date."""
-    return _on_ratings(spark, data_dir, LiveGenreStats, "movies")
+    return _on_ratings(spark, data_dir, LiveGenreStats)
 
 
 def stream_audience_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's ratings by gender and age band up to date."""
-    return _on_ratings(spark, data_dir, LiveAudienceStats, "users")
+    return _on_ratings(spark, data_dir, LiveAudienceStats)
 
 
 def stream_current_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:

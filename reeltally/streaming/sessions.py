@@ -52,7 +52,8 @@ class RatingSessions(StreamJob):
             F.collect_list(F.when(F.col("stored") & (start != first_start), start)).alias("swallowed"),
         )
         keys = F.explode(F.array_append("swallowed", first_start))
-        return sessions.where("not untouched").withColumn("session_start", keys).withColumn(DELETED, start != first_start)
+        changed = sessions.where("not untouched").withColumn("session_start", keys)
+        return changed.withColumn(DELETED, start != first_start)
 
     def result(self) -> DataFrame:
         return self.table.read().select("user_id", "session_start", "session_end", "rating_count", avg_rating())

@@ -7,12 +7,15 @@ from reeltally.functions.scores import exact_mean
 from reeltally.plans.words import word_count
 from reeltally.scratch import cached
 from reeltally.sources.parsing import classify_ratings, loaded, refused
+from reeltally.sources.streams import stream_lines
 from reeltally.streaming.job import AggregatingJob, StreamJob
 
 
 class RatingFileIngest(StreamJob):
     """Appends the rows of arriving rating files to a typed table, and their malformed lines to a quarantine."""
 
+    source = staticmethod(stream_lines)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ratings = self._append_table(
@@ -44,6 +47,8 @@ class RatingFileIngest(StreamJob):
 class LiveWordCount(AggregatingJob):
     """Keeps the count of every word in the arriving text files."""
 
+    source = staticmethod(stream_lines)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = self._keyed_table("words", "word string, word_count bigint", "word")

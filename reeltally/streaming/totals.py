@@ -16,6 +16,8 @@ from reeltally.streaming.job import AggregatingJob, StreamJob
 class LiveMovieStats(AggregatingJob):
     """Keeps each rated movie's mean and count, ratings being cut to two decimals."""
 
+    fixed_tables = ("movies",)
+
     def __init__(self, spark: SparkSession, folder: str, *, movies: DataFrame):
         super().__init__(spark, folder)
         self.titles = titles(movies)
@@ -32,13 +34,15 @@ class LiveMovieStats(AggregatingJob):
 class LiveGenreStats(StreamJob):
     """Keeps each genre's mean and count. A micro-batch is summed per movie before it meets the catalogue."""
 
+    fixed_tables = ("movies",)
+
     def __init__(self, spark: SparkSession, folder: str, *, movies: DataFrame):
         super().__init__(spark, folder)
         self.catalog = materialize(catalog(movies).drop("title"), "catalog")
         self.table = self._keyed_table("genres", f"genre string, {TOTALS_SCHEMA}", "genre")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.table.accumulate(genre_totals(batch, self.catalog), version)
+        self.table.accumulate(genre_totals(movie_totals(batch), self.catalog), version)
 
     def result(self) -> DataFrame:
         return self.table.read().select("genre", avg_rating(), "rating_count")
@@ -51,6 +55,8 @@ class LiveAudienceStats(StreamJob):
     partition of a very active account.
     """
 
+    fixed_tables = ("users",)
+
     def __init__(self, spark: SparkSession, folder: str, *, users: DataFrame):
         super().__init__(spark, folder)
         self.raters = materialize(labelled_audiences(users), "raters")
