@@ -14,8 +14,12 @@ def statement_names() -> list[str]:
     return sorted(path.stem for path in PACKAGE.glob("*/sql/*.sql"))
 
 
+def with_shared_views(query: str) -> str:
+    """A query that uses the shared views as a complete statement, over tables named as in a data folder."""
+    return f"{(PACKAGE / 'shared_views.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def statement(name: str) -> str:
-    """The complete statement for a query, over tables named as in a data folder."""
+    """The complete statement for a query."""
     (path,) = PACKAGE.glob(f"*/sql/{name}.sql")
-    shared = (PACKAGE / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_shared_views(path.read_text(encoding="utf-8"))

@@ -1,21 +1,28 @@
-"""Finding the ready-made queries: the public functions of each package's ``queries`` module."""
+"""The ready-made queries: the public functions of each package's ``queries`` module."""
 
-import importlib
 import inspect
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.graph import queries as graph
+from reeltally.ingest import queries as ingest
+from reeltally.models import queries as models
+from reeltally.plans import queries as plans
+from reeltally.quality import queries as quality
+from reeltally.recommend import queries as recommend
+from reeltally.reports import queries as reports
+from reeltally.sketches import queries as sketches
+from reeltally.streaming import queries as streaming
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every function of ``(spark, data_dir)`` by name, package by package."""
-    found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    return {
+        name: function
+        for module in (reports, plans, ingest, quality, streaming, sketches, recommend, graph, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

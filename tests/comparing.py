@@ -2,11 +2,13 @@
 
 import math
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reeltally.equivalent_sql import with_shared_views
 from reeltally.sources.tables import SCHEMAS, table_path
 
 
@@ -18,6 +20,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return (3, [_sort_key(item) for item in value])
@@ -65,3 +73,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     got, wanted = ([(field.name, _type_name(field.type)) for field in table.schema] for table in (actual, expected))
     assert got == wanted, f"got columns {got}, expected {wanted}"
     assert_rows(actual, rows_of(expected))
+
+
+def examine(result: DataFrame, sql: str, data_dir: str) -> SimpleNamespace:
+    """The columns of a DuckDB query, as arrays, in which the Spark result is the table ``result``."""
+    with duckdb_over(data_dir) as connection:
+        connection.register("result", result.toArrow())
+        columns = connection.sql(with_shared_views(sql)).to_arrow_table()
+    return SimpleNamespace(**{name: columns[name].to_numpy() for name in columns.column_names})

@@ -32,7 +32,7 @@ COLUMNS = {
 }
 
 # The last two sort one way by UTF-8 bytes and the other way by UTF-16 units.
-ODD_IDS = ["", "007", "user42", "tv:93", "a b", "～", "\U0001f3ac"]
+ODD_IDS = ["", "007", "user42", "tv:93", "a b", "\uff5e", "\U0001f3ac"]
 
 
 def at(seconds: float) -> datetime:
@@ -117,7 +117,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     users = [(user, *map(rng.choice, (genders, ages, jobs, zip_codes))) for user in user_ids]
 
     plain = [f"{rng.randrange(1, 12)},{rng.randrange(1, 12)},{rng.randrange(1, 11) / 2},17{n:08}" for n in range(90)]
-    scores = ["n/a", "NaN", "Infinity", "1e999", "4.0d", "4F", "+4.", "-.5", "4e0", ".", "0x1p2", "2.675", "٤", ""]
+    scores = ["n/a", "NaN", "Infinity", "1e999", "4.0d", "4F", "+4.", "-.5", "4e0", ".", "0x1p2", "2.675", "\u0664", ""]
     times = ["", " ", "0", "-5", "9999999999", "1700000000000", "today", "17.0"]
     broken = ["", " \t\r", ",,,", "1,2", "1,2,4.0,", "1,2,4.0,,9", "1;2;4.0;5", ",,3.5,1", "user42,tv:93,4,1"]
     bad_ages = ["n/a", "25.0", "+25", "-3", "2147483648", "0000000000017", " "]
@@ -125,7 +125,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "ratings": awkward_ratings(),
         "movies": movies,
         "users": [*users, *users[:5]],
-        "documents": list(enumerate([None, "", " \n", "a b\na\tA\r\na.", "a b\na\tA\r\na.", "x\vy z\fend"])),
+        "documents": list(enumerate([None, "", " \n", "a b\na\tA\r\na.", "a b\na\tA\r\na.", "x\vy\xa0z\fend"])),
         "rating_lines": _archived(
             {
                 "plain.txt": ["userId,movieId,rating,timestamp", *plain, " UserID, MovieID"],
@@ -158,7 +158,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "text_lines": _archived(
             {
                 "a.txt": ["the cat\tThe  cat.", "", " the\fend \r"],
-                "b.txt": ["x\vy z the", "café café %s", " ".join(ODD_IDS), "long " * 3_000],
+                "b.txt": ["x\vy\xa0z the", "caf\xe9 cafe\u0301 %s", " ".join(ODD_IDS), "long " * 3_000],
             }
         ),
     }
