@@ -16,6 +16,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one plain file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import every_slice, lookup, own_slice, slice_count
-from reeltally.operators.ranking import number_within
 from reeltally.operators.ratings import rated_pairs
+from reeltally.operators.users import number_per_user, per_user
 from reeltally.scratch import materialize
 
 # Prefixes are lengthened until similar sets must meet this often, which weeds out chance meetings.
@@ -47,12 +47,18 @@ def _fold_copies(rated: DataFrame, min_movies: int) -> DataFrame:
     return folded.select(F.col("user_id").alias("user"), "set", "size", "copies")
 
 
+def _rarest_first(rated: DataFrame, sets: DataFrame) -> DataFrame:
+    """The movies of each ``set``, with their ``place`` from the least to the most rated."""
+    popularity = rated.groupBy("movie_id").agg(F.count("*").alias("popularity"))
+    elements = lookup(lookup(rated, sets.selectExpr("set as user_id", "size"), "user_id"), popularity, "movie_id")
+    ordered = number_per_user(elements, ["popularity", "movie_id"], probe=rated)
+    return ordered.selectExpr("user_id as set", "size", "movie_id", "place")
+
+
 def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of sets, smaller first, that meet early enough and often enough to be able to qualify."""
-    popularity = elements.groupBy("movie_id").agg(F.count("*").alias("popularity"))
-    ordered = number_within(lookup(elements, popularity, "movie_id"), ["set"], ["popularity", "movie_id"])
     reach = F.col("size") - F.col("place") + MEETINGS
-    prefixes = ordered.withColumn("reach", reach).where(reach >= _ceil_share(F.col("size"), threshold))
+    prefixes = elements.withColumn("reach", reach).where(reach >= _ceil_share(F.col("size"), threshold))
     prefixes = prefixes.select("movie_id", "set", "size", "reach")
     short_prefixes = prefixes.where(F.col("reach") >= _ceil_share(F.col("size"), 2 * threshold / (1 + threshold)))
     crowds = short_prefixes.groupBy("movie_id").agg(F.count("*").alias("crowd"))
@@ -80,10 +86,10 @@ def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -
 def lookalike_raters(ratings: DataFrame, *, min_similarity: float = 0.7, min_movies: int = 10) -> DataFrame:
     """All pairs of accounts with ``min_movies`` whose sets of movies have at least that Jaccard similarity."""
     threshold = Fraction(str(min_similarity))
-    rated = materialize(rated_pairs(ratings), "rated")
+    rated = materialize(per_user(ratings, rated_pairs), "rated")
     accounts = materialize(_fold_copies(rated, min_movies), "accounts")
     sets = accounts.where(F.col("user") == F.col("set")).drop("user")
-    elements = lookup(rated.withColumnRenamed("user_id", "set"), sets.drop("copies"), "set")
+    elements = materialize(_rarest_first(rated, sets), "elements")
 
     similar = _verified(_candidates(elements, threshold), elements, threshold)
     similar = similar.union(sets.where(F.col("copies") > 1).select("set", "set", "size", F.lit(1.0)))

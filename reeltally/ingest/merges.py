@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.dimensions import one_row_per_key
 from reeltally.operators.ratings import PAIR, RECENCY, current_ratings
-from reeltally.scratch import cached, materialize
+from reeltally.scratch import materialize
 from reeltally.sinks.versioned import KeyedTable
 from reeltally.sources.tables import SCHEMAS
 
@@ -71,21 +71,13 @@ def merge_profiles(table: KeyedTable, users: DataFrame) -> DataFrame:
     )
 
 
-def newer_than_stored(latest: DataFrame, table: KeyedTable, *, before: int | None = None) -> DataFrame:
-    """The rows of ``latest``, one per user and movie, that beat the stored ones.
+def merge_current_ratings(table: KeyedTable, ratings: DataFrame, version: int | None = None) -> None:
+    """Merge ratings so that the latest per user and movie stands, in whatever order batches come.
 
-    ``replaced_rating`` is the stored rating that each supersedes, null for a first one.
+    If the table has a column ``replaced_rating``, it gets the rating that a row superseded, null for a first one.
     """
-    recency = F.struct(*RECENCY)
-    stored = table.read(before=before, matching=latest.select(*PAIR)).select(*PAIR, recency.alias("stored"))
-    newer = latest.join(stored, list(PAIR), "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
-    return newer.select(*latest.columns, F.col("stored.rating").alias("replaced_rating"))
-
-
-def merge_current_ratings(table: KeyedTable, ratings: DataFrame) -> None:
-    """Merge ratings so that the latest per user and movie stands, in whatever order batches come."""
-    if not table.commits():
-        table.replace(current_ratings(ratings))
-        return
-    with cached(current_ratings(ratings)) as latest:
-        table.upsert(newer_than_stored(latest, table))
+    recency, stored_recency = F.struct(*RECENCY), F.col("stored")
+    with table.compare(current_ratings(ratings), before=version) as (latest, stored):
+        compared = latest.join(stored.select(*PAIR, recency.alias("stored")), list(PAIR), "left")
+        newer = compared.where(stored_recency.isNull() | (recency > stored_recency))
+        table.upsert(newer.withColumn("replaced_rating", stored_recency["rating"]), version)

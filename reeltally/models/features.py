@@ -1,0 +1,29 @@
+"""Genres as numeric columns, for the models that add them up per user."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reeltally.operators.dimensions import explode_genres, genre_sets
+from reeltally.scratch import materialize
+
+
+class Genre(NamedTuple):
+    """A genre of the catalogue, how many movies list it, and the column that flags them."""
+
+    name: str
+    movie_count: int
+    flag: str
+
+
+def genre_flags(movies: DataFrame) -> tuple[list[Genre], DataFrame]:
+    """The catalogue's genres in name order, and each ``movie_id`` that has any with a flag, 0 or 1, for each.
+
+    The genres are a fixed vocabulary, so their number doesn't grow with the catalogue.
+    """
+    listed = materialize(genre_sets(movies).where(F.size("genres") > 0), "genres")
+    counts = sorted(explode_genres(listed).groupBy("genre").count().collect())
+    genres = [Genre(name, count, f"lists_{index}") for index, (name, count) in enumerate(counts)]
+    flags = [F.array_contains("genres", genre.name).cast("int").alias(genre.flag) for genre in genres]
+    return genres, listed.select("movie_id", F.size("genres").alias("genre_count"), *flags)

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.demographics import age_band_labels
 from reeltally.functions.scores import MIN_RATINGS
-from reeltally.operators.dimensions import audiences, genre_sets
+from reeltally.models.features import genre_flags
+from reeltally.operators.dimensions import audiences
 from reeltally.operators.joins import lookup
-from reeltally.operators.ratings import rated_pairs, with_history_size
-from reeltally.scratch import materialize
+from reeltally.operators.ratings import rated_pairs
+from reeltally.operators.users import stored_history, with_user_aggregates
+
+# A rater's genre shares are damped as if by this many further movies without a genre.
+GENRE_SMOOTHING = 3
 
 # A movie's mix of age bands is pulled toward the overall mix as if by this many further raters.
 AGE_SMOOTHING = 20
@@ -22,39 +26,34 @@ AGE_SMOOTHING = 20
 def suggest_movie_genres(ratings: DataFrame, *, movies: DataFrame, min_raters: int = MIN_RATINGS) -> DataFrame:
     """For each movie with enough raters, the genre that those raters favour in their other movies.
 
-    A rater's say doesn't grow with the length of their history. If none of them rated another movie
-    with a genre, the genre that most other movies list is suggested.
+    A rater's say doesn't grow with the length of their history. In a tie, as when none of them rated
+    another movie with a genre, the genre that most other movies list is suggested.
     """
-    history = materialize(with_history_size(rated_pairs(ratings)), "history")
-    listed = materialize(genre_sets(movies), "genres")
-    labelled = lookup(history, listed, "movie_id", "left")
-    elsewhere = F.col("count") - F.zeroifnull(F.array_contains("genres", F.col("genre")).cast("int"))
-
-    tastes = labelled.select("user_id", F.explode("genres").alias("genre")).groupBy("user_id", "genre").count()
-    tastes = tastes.groupBy("user_id").agg(F.collect_list(F.struct("genre", "count")).alias("taste"))
-    votes = lookup(labelled, tastes, "user_id").select("*", F.inline("taste")).where(elsewhere > 0)
-    # Votes are whole millionths, so that their sum and any tie don't depend on the order of the rows.
-    say = F.ceil(1e6 * elsewhere / (F.col("history_size") + 3))
-    tallies = votes.groupBy("movie_id", "genre").agg(F.sum(say).alias("votes"))
-    favoured = tallies.groupBy("movie_id").agg(F.min(F.struct(-F.col("votes"), "genre"))["genre"].alias("favoured"))
-
-    listings = listed.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    all_genres = listings.agg(F.collect_list(F.struct("genre", "count"))).scalar()
-    own = F.coalesce("genres", F.array())
-    others = F.transform(
-        "all_genres",
-        lambda entry: F.struct(
-            (entry["count"] - F.array_contains(own, entry["genre"]).cast("int")).alias("count"),
-            entry["genre"].alias("genre"),
-        ),
+    genres, flags = genre_flags(movies)
+    history = with_user_aggregates(
+        ratings,
+        lambda rows: lookup(rated_pairs(rows), flags, "movie_id", "left").fillna(0),
+        history_size=F.count("*"),
+        **{f"user_{genre.flag}": F.sum(genre.flag) for genre in genres},
     )
-    commonest = F.array_max(F.filter(others, lambda entry: entry["count"] > 0))["genre"]
-
-    rated = history.groupBy("movie_id").count().where(F.col("count") >= min_raters)
-    known = rated.join(listed, "movie_id", "left").join(favoured, "movie_id", "left")
-    return known.withColumn("all_genres", all_genres).select(
-        "movie_id", (F.size(own) > 0).alias("has_genres"), F.coalesce("favoured", commonest).alias("suggested_genre")
+    # Votes are whole millionths, so that their sum and any tie don't depend on the order of the rows.
+    history = history.withColumn("say", F.ceil(1e6 / (F.col("history_size") + GENRE_SMOOTHING)))
+    options = [
+        F.struct(
+            F.expr(f"sum((user_{genre.flag} - {genre.flag}) * say)"),
+            F.expr(f"{genre.movie_count} - max({genre.flag})"),
+            F.lit(genre.name),
+        )
+        for genre in genres
+    ]
+    per_movie = history.groupBy("movie_id").agg(
+        F.count("*").alias("raters"),
+        (F.max("genre_count") > 0).alias("has_genres"),
+        F.array(*options).cast("array<struct<votes: bigint, other_movies: bigint, genre: string>>").alias("options"),
     )
+    best = F.array_max(F.filter("options", lambda option: option["other_movies"] > 0))["genre"]
+    well_rated = per_movie.where(F.col("raters") >= min_raters)
+    return well_rated.select("movie_id", "has_genres", best.alias("suggested_genre"))
 
 
 def estimate_age_band(ratings: DataFrame, *, users: DataFrame, min_movies: int = MIN_RATINGS) -> DataFrame:
@@ -64,7 +63,7 @@ def estimate_age_band(ratings: DataFrame, *, users: DataFrame, min_movies: int =
     """
     bands = age_band_labels()
     stated = audiences(users).select("user_id", F.col("age_band").alias("stated_band"))
-    history = materialize(lookup(with_history_size(rated_pairs(ratings)), stated, "user_id", "left"), "history")
+    history = stored_history(ratings, lambda rows: lookup(rated_pairs(rows), stated, "user_id", "left"))
     in_band = [F.col("stated_band").eqNullSafe(band).cast("int") for band in bands]
     per_band = F.array(*(F.sum(member) for member in in_band))
     mixes = history.groupBy("movie_id").agg(per_band.alias("movie_mix"))

@@ -6,20 +6,22 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.dimensions import explode_genres, genre_sets
+from reeltally.models.features import genre_flags
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import rated_pairs
+from reeltally.operators.users import per_user
 from reeltally.scratch import materialize
 
 
 def taste_profiles(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     """Each user's ``profile``: the shares of the genres, in name order, among the distinct movies they rated."""
-    listed = genre_sets(movies).withColumn("genre_count", F.size("genres")).where("genre_count > 0")
-    genres = sorted(row.genre for row in explode_genres(listed).select("genre").distinct().collect())
-    flags = {f"lists_{index}": F.array_contains("genres", genre).cast("int") for index, genre in enumerate(genres)}
-    shares = F.array(*(F.sum(flag) / F.sum("genre_count") for flag in flags)).cast("array<double>")
-    flagged = lookup(rated_pairs(ratings), listed.withColumns(flags), "movie_id")
-    return flagged.groupBy("user_id").agg(shares.alias("profile"))
+    genres, flags = genre_flags(movies)
+    shares = F.array(*(F.expr(f"sum({genre.flag}) / sum(genre_count)") for genre in genres)).cast("array<double>")
+
+    def profiles(rows: DataFrame) -> DataFrame:
+        return lookup(rated_pairs(rows), flags, "movie_id").groupBy("user_id").agg(shares.alias("profile"))
+
+    return per_user(ratings, profiles)
 
 
 def user_taste_clusters(ratings: DataFrame, *, movies: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:

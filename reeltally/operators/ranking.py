@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +42,10 @@ def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame
     The rows are sorted by range and written with their position inside their partition. Adding the
     sizes of the earlier partitions, one number per partition, gives the overall position.
     """
-    placed = assign_codes(rows, order, name).withColumn("sorted_partition", F.shiftright(name, ROW_BITS))
-    sizes = dict(sorted(placed.groupBy("sorted_partition").count().collect()))
-    firsts = accumulate(sizes.values(), initial=1)
-    shifts = [first - (partition << ROW_BITS) for partition, first in zip(sizes, firsts)]
-    offsets = pa.table({"sorted_partition": pa.array(list(sizes), pa.int64()), "shift": pa.array(shifts, pa.int64())})
-    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "sorted_partition")
-    return numbered.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
+    placed, partition = assign_codes(rows, order, name), F.shiftright(name, ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return placed.withColumn(name, F.lit(np.fromiter(firsts, np.int64))[partition] + F.col(name) % (1 << ROW_BITS))
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str = "place") -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.scores import LIKED_FROM, added_totals, is_finite, mean_of, round_score, totals
 from reeltally.operators.dimensions import explode_genres, one_row_per_key
-from reeltally.operators.joins import lookup
 
 PAIR = ("user_id", "movie_id")
 
@@ -62,17 +61,17 @@ def viewing_history(ratings: DataFrame) -> DataFrame:
     return usable(ratings, *PAIR).groupBy(*PAIR).agg(F.max(F.col("rating") >= LIKED_FROM).alias("liked"))
 
 
-def with_history_size(pairs: DataFrame, *user_aggregates: Column) -> DataFrame:
-    """Add ``history_size``, the user's number of rows, and any other aggregates over those rows."""
-    per_user = pairs.groupBy("user_id").agg(F.count("*").alias("history_size"), *user_aggregates)
-    return lookup(pairs, per_user, "user_id")
-
-
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """The latest usable rating per user and movie. A rating without a time is the oldest."""
     return one_row_per_key(usable(ratings).select(*PAIR, "rating", "rated_at", "batch_no"), PAIR, RECENCY)
 
 
+def newest_batches(ratings: DataFrame, count: int) -> list[int]:
+    """The ``count`` highest values of ``batch_no``, in rising order."""
+    numbers = ratings.select("batch_no").distinct().orderBy(F.desc("batch_no"))
+    return sorted(row.batch_no for row in numbers.take(count))
+
+
 def last_batch(ratings: DataFrame) -> int | None:
     """The highest ``batch_no``, or None for an empty table."""
     return ratings.agg(F.max("batch_no")).first()[0]

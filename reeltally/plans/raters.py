@@ -10,6 +10,7 @@ from reeltally.operators.dimensions import catalog
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import PAIR, current_ratings, movie_totals, usable
+from reeltally.operators.users import per_user
 
 
 def user_rating_profiles(ratings: DataFrame, *, users: DataFrame) -> DataFrame:
@@ -35,10 +36,13 @@ def user_favorite_genres(
 ) -> DataFrame:
     """Each user's best-rated genres among those they rated often enough."""
     listed = catalog(movies).select("movie_id", named_genres("genres").alias("genres"))
-    by_genre = lookup(usable(ratings, *PAIR), listed, "movie_id").withColumn("genre", F.explode("genres"))
-    stats = by_genre.groupBy("user_id", "genre").agg(*totals())
-    contenders = stats.where(F.col("rating_count") >= min_ratings).select("*", avg_rating())
-    best = top_per_group(contenders, ["user_id"], [F.desc("avg_rating"), "genre"], count)
+
+    def favorites(rated: DataFrame) -> DataFrame:
+        stats = rated.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre").agg(*totals())
+        contenders = stats.where(F.col("rating_count") >= min_ratings).select("*", avg_rating())
+        return top_per_group(contenders, ["user_id"], [F.desc("avg_rating"), "genre"], count)
+
+    best = per_user(lookup(usable(ratings, *PAIR), listed, "movie_id"), favorites, probe=ratings)
     return best.select("user_id", "place", "genre", "avg_rating", "rating_count")
 
 

@@ -7,8 +7,9 @@ from reeltally.functions.scores import MIN_RATINGS, avg_rating
 from reeltally.operators.cooccurrence import shared_raters
 from reeltally.operators.dimensions import audiences
 from reeltally.operators.ranking import best_rated_first, number_within
-from reeltally.operators.ratings import PAIR, usable, viewing_history, with_history_size
+from reeltally.operators.ratings import PAIR, usable, viewing_history
 from reeltally.operators.unseen import first_unseen
+from reeltally.operators.users import stored_history
 from reeltally.operators.voting import ballots_from, best_voted
 from reeltally.plans.audiences import AUDIENCE, audience_movie_totals
 from reeltally.scratch import materialize
@@ -21,7 +22,7 @@ def also_liked_recommendations(
 
     Every liked movie votes for its closest ``neighbours`` with the number of fans they share.
     """
-    history = materialize(with_history_size(viewing_history(ratings), F.count_if("liked").alias("likes")), "history")
+    history = stored_history(ratings, viewing_history, likes=F.count_if("liked"))
     history = history.withColumn("weight", F.col("liked").cast("double"))
     overlaps = shared_raters(history.where("liked").withColumn("history_size", F.col("likes")), min_common)
     related = overlaps.select("movie_id", F.col("other_movie_id").alias("candidate"), F.col("common").alias("strength"))

@@ -24,7 +24,7 @@ def check_output(rows: DataFrame, path: str, *, replace: bool) -> None:
     if not replace:
         raise FileExistsError(f"output path {path} already exists")
     names = [status.getPath().getName() for status in system.listStatus(location)]
-    if system.getFileStatus(location).isFile() or not all(name.startswith(WRITTEN_BY_SPARK) for name in names):
+    if system.isFile(location) or not all(name.startswith(WRITTEN_BY_SPARK) for name in names):
         raise FileExistsError(f"output path {path} holds something other than earlier output")
     folder = system.makeQualified(location).toUri().getPath() + "/"
     if any(unquote(urlparse(source).path).startswith(folder) for source in rows.inputFiles()):

@@ -11,7 +11,8 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,9 +103,9 @@ class AppendTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table with one row per non-null key.
 
-    An upsert writes only the rows that changed, and readers lay those over the last snapshot. After
-    ``compact_after`` upserts a new snapshot is written, which keeps reading cheap. With ``prune``, the
-    object then removes those :meth:`superseded` folders that it wrote itself.
+    The first write is a snapshot. Later upserts write only the rows that changed, and readers lay those
+    over it. After ``compact_after`` upserts a new snapshot is written, which keeps reading cheap. With
+    ``prune``, the object then removes those :meth:`superseded` folders that it wrote itself.
     """
 
     def __init__(
@@ -129,8 +130,11 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or update the rows, one per key. Those with a true ``deleted`` column remove their key."""
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        self._write(rows.select(*self.columns, deleted), version, CHANGES)
+        rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        if not self.commits(before=version):
+            self.replace(rows.where(~F.col(DELETED)), version)
+            return
+        self._write(rows.select(*self.columns, DELETED), version, CHANGES)
         _, changes = self._in_force()
         if len(changes) >= self.compact_after:
             self.replace(self.read(), changes[-1].version)
@@ -139,11 +143,7 @@ class KeyedTable(VersionedTable):
 
     def accumulate(self, increments: DataFrame, version: int) -> None:
         """Add the increments, one row per key, to the values stored before ``version``."""
-        if not self.commits(before=version):
-            self.upsert(increments, version)
-            return
-        with cached(increments.select(*self.columns)) as added:
-            stored = self.read(before=version, matching=added.select(*self.keys))
+        with self.compare(increments.select(*self.columns), before=version) as (added, stored):
             sums = [F.sum(column).alias(column) for column in self.values]
             self.upsert(added.union(stored).groupBy(*self.keys).agg(*sums), version)
 
@@ -162,16 +162,27 @@ class KeyedTable(VersionedTable):
         if not changes:
             return stored.select(*self.columns)
         changed = wanted(self._scan(changes, f"{DELETED} boolean,"))
-        untouched = stored.join(changed, self.keys, "left_anti") if snapshot else stored
+        untouched = stored.join(changed, self.keys, "left_anti")
         if len(changes) > 1:
             newest = F.max_by(F.struct(*self.values, DELETED), "commit").alias("newest")
             changed = changed.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return untouched.select(*self.columns).union(changed.where(~F.col(DELETED)).select(*self.columns))
 
+    @contextmanager
+    def compare(
+        self, rows: DataFrame, *, on: Sequence[str] = (), before: int | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows, and the stored rows with the same key, or the same part ``on`` of it.
+
+        Both derive from the rows, so unless the table is still empty, those are cached inside the ``with`` block.
+        """
+        with cached(rows) if self.commits(before) else nullcontext():
+            yield rows, self.read(before=before, matching=rows.select(*(on or self.keys)))
+
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or updated."""
-        commits = [commit for commit in self.commits() if (commit.version, commit.kind) == (version, CHANGES)]
-        return self._scan(commits, f"{DELETED} boolean,").where(~F.col(DELETED)).select(*self.columns)
+        commits = [commit for commit in self.commits() if commit.version == version]
+        return self._scan(commits[:1], f"{DELETED} boolean,").where(f"{DELETED} is not true").select(*self.columns)
 
     def superseded(self) -> list[Commit]:
         """The commits before the last snapshot but one. Only reads of versions that old need their folders."""

@@ -78,8 +78,7 @@ class TrendingMovies(AggregatingJob):
         return counts.select(utc_date("window.start").alias("period_start"), "movie_id", "rating_count", avg_rating())
 
     def write_changes(self, changed: DataFrame, version: int) -> None:
-        with cached(self._top(changed).drop("place")) as risers:
-            listed = self.table.read(before=version, matching=risers.select("period_start")).drop("place")
+        with self.table.compare(self._top(changed), on=["period_start"], before=version) as (risers, listed):
             latest = one_row_per_key(risers.unionByName(listed), ["period_start", "movie_id"], ["rating_count"])
             self.table.upsert(self._top(latest), version)
 

@@ -27,7 +27,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan, whose output reaches :meth:`write_batch`."""
+        """The streaming part of the plan, whose output reaches :meth:`write_batch`. Only this can prune the scan."""
         return stream
 
     @abstractmethod

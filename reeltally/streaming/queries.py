@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.scratch import work_folder
 from reeltally.sources.archive import unpack
-from reeltally.sources.tables import read_table, read_tables
+from reeltally.sources.tables import read_tables, table_path
 from reeltally.streaming.charts import LeaderLog, TrendingMovies
 from reeltally.streaming.deliveries import DailyTotals, FirstCopies
 from reeltally.streaming.feeds import replay_ratings, replay_text_files
@@ -18,7 +18,7 @@ from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMo
 def _on_ratings(spark: SparkSession, data_dir: str, job_class: type[StreamJob]) -> DataFrame:
     folder = work_folder(spark, job_class.__name__)
     job = job_class(spark, f"{folder}/job", **read_tables(spark, data_dir, *job_class.fixed_tables))
-    return replay_ratings(read_table(spark, data_dir, "ratings"), job, f"{folder}/inbox")
+    return replay_ratings(spark, table_path(data_dir, "ratings"), job, f"{folder}/inbox")
 
 
 def _on_files(spark: SparkSession, data_dir: str, job_class: type[StreamJob], files: str) -> DataFrame:

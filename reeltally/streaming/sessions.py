@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import MICROS_PER_SECOND
 from reeltally.functions.scores import TOTALS_SCHEMA, added_totals, avg_rating, totals
 from reeltally.operators.ratings import usable
-from reeltally.scratch import cached
 from reeltally.sinks.versioned import DELETED
 from reeltally.streaming.job import StreamJob
 
@@ -32,8 +31,7 @@ class RatingSessions(StreamJob):
         slots = batch.groupBy("user_id", F.floor(F.unix_seconds("rated_at") / self.gap_seconds)).agg(
             F.min("rated_at").alias("session_start"), F.max("rated_at").alias("session_end"), *totals()
         )
-        with cached(slots.select(*self.table.columns)) as arrived:
-            stored = self.table.read(before=version, matching=arrived.select("user_id"))
+        with self.table.compare(slots.select(*self.table.columns), on=["user_id"], before=version) as (arrived, stored):
             spans = arrived.withColumn("stored", F.lit(False)).union(stored.withColumn("stored", F.lit(True)))
             self.table.upsert(self._changes(spans), version)
 

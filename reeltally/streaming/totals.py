@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating, score_units
-from reeltally.ingest.merges import newer_than_stored
+from reeltally.ingest.merges import merge_current_ratings
 from reeltally.operators.dimensions import catalog, labelled_audiences, titles
-from reeltally.operators.ratings import PAIR, current_ratings, genre_totals, movie_totals
+from reeltally.operators.ratings import PAIR, genre_totals, movie_totals
 from reeltally.plans.audiences import AUDIENCE, audience_movie_totals
-from reeltally.scratch import cached, materialize
+from reeltally.scratch import materialize
 from reeltally.sources.tables import SCHEMAS
 from reeltally.streaming.job import AggregatingJob, StreamJob
 
@@ -41,6 +41,9 @@ class LiveGenreStats(StreamJob):
         self.catalog = materialize(catalog(movies).drop("title"), "catalog")
         self.table = self._keyed_table("genres", f"genre string, {TOTALS_SCHEMA}", "genre")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("movie_id", "rating")
+
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.table.accumulate(genre_totals(movie_totals(batch), self.catalog), version)
 
@@ -63,6 +66,9 @@ class LiveAudienceStats(StreamJob):
         schema = f"movie_id string, gender string, age_band string, {TOTALS_SCHEMA}"
         self.table = self._keyed_table("audiences", schema, "movie_id", *AUDIENCE)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*PAIR, "rating")
+
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.table.accumulate(audience_movie_totals(batch, self.raters), version)
 
@@ -83,8 +89,7 @@ class LiveVoteStats(StreamJob):
         self.table = self._keyed_table("movies", f"movie_id string, {TOTALS_SCHEMA}", "movie_id")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        with cached(current_ratings(batch)) as latest:
-            self.votes.upsert(newer_than_stored(latest, self.votes, before=version), version)
+        merge_current_ratings(self.votes, batch, version)
         replaced = F.col("replaced_rating")
         changed = self.votes.upserted(version).groupBy("movie_id")
         movement = changed.agg(

@@ -8,14 +8,14 @@ from math import hypot
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators import users
 from reeltally.operators.cooccurrence import shared_raters
 from reeltally.operators.dimensions import catalog, explode_genres, one_row_per_key
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import number_rows, number_within
-from reeltally.operators.ratings import with_history_size
+from reeltally.operators.ratings import rated_pairs
 from reeltally.operators.unseen import first_unseen
 from reeltally.operators.voting import ballots_from, best_voted
-from reeltally.scratch import materialize
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import ODD_IDS, frame, table
 
@@ -35,8 +35,8 @@ def histories() -> dict[str, dict[str, float]]:
 
 @pytest.fixture(scope="module")
 def entries(spark, histories):
-    users, movies, weights = zip(*((user, *item) for user, history in histories.items() for item in history.items()))
-    return materialize(with_history_size(frame(spark, user_id=users, movie_id=movies, weight=weights)))
+    raters, movies, weights = zip(*((user, *item) for user, history in histories.items() for item in history.items()))
+    return users.stored_history(frame(spark, user_id=raters, movie_id=movies, weight=weights), lambda pairs: pairs)
 
 
 def test_the_greatest_row_of_a_key_counts(spark):
@@ -69,6 +69,18 @@ def test_rows_are_numbered_across_partitions(spark, configure):
     assert_rows(per_group, [(n, n - 19 if n >= 20 else n + 1) for n in range(500)])
 
 
+def test_a_busy_user_stays_spread_and_counts_in_full(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ratings = spark.range(150_000).selectExpr(
+        "if(id % 3 = 0, 'busy', string(id % 300)) as user_id", "string(id) as movie_id", "4d as rating"
+    )
+    assert users.busiest_users(ratings) == ["busy"]
+    tasks = users.per_user(ratings, rated_pairs).select("user_id", F.spark_partition_id()).distinct()
+    assert_rows(tasks.groupBy("user_id").count().where("count > 1"), [("busy", 3)])
+    sizes = users.stored_history(ratings, rated_pairs).groupBy("history_size").count()
+    assert_rows(sizes, [(50_000, 50_000), (500, 100_000)])
+
+
 @pytest.mark.parametrize(
     ("limits", "wanted"),
     [
@@ -121,11 +133,11 @@ def test_unseen_movies_are_found_however_far_down(spark, count):
         "repeats": [1, 1, 3, 149],
         "everything": list(ranks),
     }
-    users, movies = zip(*((user, f"m{rank}") for user, taken in seen.items() for rank in taken))
+    raters, movies = zip(*((user, f"m{rank}") for user, taken in seen.items() for rank in taken))
     picks = first_unseen(
         frame(spark, user_id=seen, history_size=map(len, seen.values())),
         frame(spark, movie_id=[f"m{rank}" for rank in ranks], rank=ranks),
-        frame(spark, user_id=users, movie_id=movies),
+        frame(spark, user_id=raters, movie_id=movies),
         count,
     )
     expected = [

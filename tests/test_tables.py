@@ -49,11 +49,11 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
 def test_pruning_bounds_a_table_and_spares_what_other_runs_wrote(spark, tmp_path):
     keyed(spark, tmp_path).accumulate(frame(spark, key="a", total=[1]), 0)
     table = keyed(spark, tmp_path, compact_after=2, prune=True)
-    for version in (1, 2, 3, 4, 5, 5):
+    for version in (1, 2, 3, 4, 5, 6, 6):
         table.accumulate(frame(spark, key="ab", total=[1, version]), version)
-    assert_rows(table.read(), [("a", 6), ("b", 15)])
-    assert_rows(table.read(before=5), [("a", 5), ("b", 10)])
-    assert [commit.version for commit in table.commits()] == [0, 3, 4, 5, 5]
+    assert_rows(table.read(), [("a", 7), ("b", 21)])
+    assert_rows(table.read(before=6), [("a", 6), ("b", 15)])
+    assert [commit.version for commit in table.commits()] == [0, 4, 5, 6, 6]
     assert [commit.version for commit in table.superseded()] == [0]
 
 
