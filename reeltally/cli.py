@@ -11,12 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.ingest import loads, updates
+from reeltally.models.selection import select_rating_model
 from reeltally.quality.files import input_line_audit, misplaced_input_check
 from reeltally.registry import all_queries
 from reeltally.reports import jobs as reports
 from reeltally.reports.suite import all_reports_run
 from reeltally.session import build_session
 from reeltally.sinks.files import write_table
+from reeltally.sources.tables import read_table
 from reeltally.streaming.service import JOBS, watch
 
 
@@ -26,6 +28,11 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
     return write_table(result, output, replace=replace) if output else result
 
 
+def train_rating_model(spark: SparkSession, *, data: str, output: str) -> DataFrame:
+    """Compare settings of the rating predictor on the newest batches, and save the best model."""
+    return select_rating_model(read_table(spark, data, "ratings"), model_path=output)
+
+
 # Commands whose product is what they write, and commands whose result is also shown.
 QUIET_COMMANDS = (
     reports.movie_rating_report,
@@ -42,7 +49,7 @@ QUIET_COMMANDS = (
     updates.update_history,
     updates.update_movie_stats,
 )
-SHOWING_COMMANDS = (all_reports_run, input_line_audit, misplaced_input_check, query, watch)
+SHOWING_COMMANDS = (all_reports_run, input_line_audit, misplaced_input_check, query, watch, train_rating_model)
 
 _PATHS = {"nargs": "+", "metavar": "PATH"}
 OPTIONS = {

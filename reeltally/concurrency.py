@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,8 +12,8 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Call the actions in threads and return their results in order.
 
     All of them run to their end before the first failure is raised. They keep the caller's job
-    group and scheduler pool.
+    group, scheduler pool and scope for intermediate tables.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]

@@ -10,6 +10,9 @@ from reeltally.operators.ratings import PAIR, liked_pairs, mean_votes, usable
 # This many passes are chained in one plan before the values are written and the lineage is cut.
 PASSES_PER_CHECKPOINT = 3
 
+# Next to absurdly large scores, doubles can't resolve steps below this share of the largest bias.
+RELATIVE_NOISE = 1e-12
+
 
 def _is_checkpoint(done: int, passes: int) -> bool:
     return (passes - done) % PASSES_PER_CHECKPOINT == 0
@@ -68,13 +71,14 @@ def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, to
         step, turn = F.col("step"), F.col("step") - F.col("last_step")
         weight = F.col("rating_count") + penalty
         overshoot = F.try_divide(F.sum(weight * step * turn), F.sum(weight * turn * turn))
+        beyond_noise = F.max(F.abs(step)) - RELATIVE_NOISE * F.max(F.abs("fit"))
         unknown = F.lit(None).cast("double")
         movies = graph.vertices("movie_id").withColumns({"bias": F.lit(0.0), "last_fit": unknown, "last_step": unknown})
         while True:
             refitted = graph.to_movies(graph.to_users(movies, *fit), *fit).withColumnRenamed("bias", "fit")
             movies = movies.join(refitted.drop("degree"), "movie_id").withColumn("step", F.col("fit") - F.col("bias"))
             movies = graph.state.save(movies)
-            largest_step, mix = movies.agg(F.zeroifnull(F.max(F.abs(step))), F.zeroifnull(overshoot)).first()
+            largest_step, mix = movies.agg(F.zeroifnull(beyond_noise), F.zeroifnull(overshoot)).first()
             if not largest_step > tolerance:
                 break
             extrapolated = F.col("fit") - F.zeroifnull(mix * (F.col("fit") - F.col("last_fit")))

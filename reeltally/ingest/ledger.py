@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally import filesystem
 from reeltally.sinks.versioned import AppendTable, VersionedTable
-from reeltally.sources.text_files import Paths, list_file_names, read_lines
+from reeltally.sources.text_files import Paths, list_files, read_lines
 
 # The version of a table's first content. Deliveries are numbered after it.
 SEED_VERSION = 0
@@ -32,13 +33,13 @@ class FileLedger:
     def load_new_files(self, paths: Paths, write: Callable[[DataFrame, int], None]) -> list[str]:
         """Call ``write(lines, version)`` with the files that aren't loaded yet, and return their names.
 
-        Known files are dropped from the listing, so they aren't even opened.
+        A file is known by its name alone, in whichever folder it lies. Known files aren't even opened.
         """
         spark = self._table.spark
-        unknown = list_file_names(spark, paths).join(self.loaded_files(), "file_name", "left_anti").toArrow()
-        names = sorted(unknown["file_name"].to_pylist())
-        if names:
+        offered = list_files(spark, paths).groupBy("file_name").agg(F.min("path").alias("path"))
+        new = offered.join(self.loaded_files(), "file_name", "left_anti").toArrow()
+        if new.num_rows:
             version = max(SEED_VERSION + 1, self._table.next_version(), self._entries.next_version())
-            self._entries.append(spark.createDataFrame(unknown).withColumn("version", F.lit(version)), version)
-            write(read_lines(spark, paths).where(F.col("file_name").isin(names)), version)
-        return names
+            self._entries.append(spark.createDataFrame(new).withColumn("version", F.lit(version)), version)
+            write(read_lines(spark, [filesystem.literal(path) for path in new["path"].to_pylist()]), version)
+        return sorted(new["file_name"].to_pylist())

@@ -14,7 +14,8 @@ from reeltally.models.features import genre_flags
 from reeltally.operators.dimensions import audiences
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import rated_pairs
-from reeltally.operators.users import stored_history, with_user_aggregates
+from reeltally.operators.users import per_user, stored_history
+from reeltally.scratch import materialize
 
 # A rater's genre shares are damped as if by this many further movies without a genre.
 GENRE_SMOOTHING = 3
@@ -30,30 +31,25 @@ def suggest_movie_genres(ratings: DataFrame, *, movies: DataFrame, min_raters: i
     another movie with a genre, the genre that most other movies list is suggested.
     """
     genres, flags = genre_flags(movies)
-    history = with_user_aggregates(
-        ratings,
-        lambda rows: lookup(rated_pairs(rows), flags, "movie_id", "left").fillna(0),
-        history_size=F.count("*"),
-        **{f"user_{genre.flag}": F.sum(genre.flag) for genre in genres},
-    )
-    # Votes are whole millionths, so that their sum and any tie don't depend on the order of the rows.
-    history = history.withColumn("say", F.ceil(1e6 / (F.col("history_size") + GENRE_SMOOTHING)))
+    history = materialize(per_user(ratings, rated_pairs), "history")
+    # A say is in whole millionths, so that sums of votes and any ties don't depend on the order of the rows.
+    say = F.ceil(1e6 / (F.count("*") + GENRE_SMOOTHING)).alias("say")
+    tastes = lookup(history, flags, "movie_id", "left").fillna(0).groupBy("user_id")
+    tastes = tastes.agg(say, *(F.sum(genre.flag).alias(genre.flag) for genre in genres))
+    votes = [F.expr(f"sum({genre.flag} * say) as votes_{genre.flag}") for genre in genres]
+    per_movie = lookup(history, tastes, "user_id").groupBy("movie_id")
+    per_movie = per_movie.agg(F.count("*").alias("raters"), F.sum("say").alias("say"), *votes)
+
     options = [
         F.struct(
-            F.expr(f"sum((user_{genre.flag} - {genre.flag}) * say)"),
-            F.expr(f"{genre.movie_count} - max({genre.flag})"),
-            F.lit(genre.name),
+            F.expr(f"votes_{genre.flag} - {genre.flag} * say"), genre.movie_count - F.col(genre.flag), F.lit(genre.name)
         )
         for genre in genres
     ]
-    per_movie = history.groupBy("movie_id").agg(
-        F.count("*").alias("raters"),
-        (F.max("genre_count") > 0).alias("has_genres"),
-        F.array(*options).cast("array<struct<votes: bigint, other_movies: bigint, genre: string>>").alias("options"),
-    )
-    best = F.array_max(F.filter("options", lambda option: option["other_movies"] > 0))["genre"]
-    well_rated = per_movie.where(F.col("raters") >= min_raters)
-    return well_rated.select("movie_id", "has_genres", best.alias("suggested_genre"))
+    options = F.array(*options).cast("array<struct<votes: bigint, other_movies: bigint, genre: string>>")
+    best = F.array_max(F.filter(options, lambda option: option["other_movies"] > 0))["genre"]
+    known = per_movie.where(F.col("raters") >= min_raters).join(flags, "movie_id", "left").fillna(0)
+    return known.select("movie_id", (F.col("genre_count") > 0).alias("has_genres"), best.alias("suggested_genre"))
 
 
 def estimate_age_band(ratings: DataFrame, *, users: DataFrame, min_movies: int = MIN_RATINGS) -> DataFrame:

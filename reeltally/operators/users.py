@@ -42,23 +42,23 @@ def per_user(rows: DataFrame, step: Step, *, for_busy: Step | None = None, probe
     return step(rows.where(~is_busy).repartition("user_id")).unionByName((for_busy or step)(rows.where(is_busy)))
 
 
-def with_user_aggregates(rows: DataFrame, step: Step, **aggregates: Column) -> DataFrame:
-    """The rows that a per-user step gives, each with the named aggregates over its user's rows."""
-
-    def by_window(own: DataFrame) -> DataFrame:
-        user = Window.partitionBy("user_id")
-        return step(own).withColumns({name: aggregate.over(user) for name, aggregate in aggregates.items()})
+def stored_history(ratings: DataFrame, to_pairs: Step, **aggregates: Column) -> DataFrame:
+    """A written table of the pairs of user and movie that ``to_pairs`` gives.
 
-    def by_join(own: DataFrame) -> DataFrame:
-        busy = step(own).groupBy("user_id").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return step(own).join(F.broadcast(busy), "user_id")
+    Each pair gets its user's number of pairs as ``history_size``, and the named aggregates over them.
+    """
+    aggregates["history_size"] = F.count("*")
 
-    return per_user(rows, by_window, for_busy=by_join)
+    def by_window(rows: DataFrame) -> DataFrame:
+        user = Window.partitionBy("user_id")
+        return to_pairs(rows).withColumns({name: aggregate.over(user) for name, aggregate in aggregates.items()})
 
+    def by_join(rows: DataFrame) -> DataFrame:
+        busy = to_pairs(rows).groupBy("user_id").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        # There is one row per busy user, and busiest_users bounds their number.
+        return to_pairs(rows).join(F.broadcast(busy), "user_id")
 
-def stored_history(ratings: DataFrame, to_pairs: Step, **aggregates: Column) -> DataFrame:
-    """A written table of the pairs of user and movie, with the user's ``history_size`` and any other aggregates."""
-    return materialize(with_user_aggregates(ratings, to_pairs, history_size=F.count("*"), **aggregates), "history")
+    return materialize(per_user(ratings, by_window, for_busy=by_join), "history")
 
 
 def number_per_user(rows: DataFrame, order: Order, *, probe: DataFrame | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.demographics import gender_code
 from reeltally.functions.text import trim
+from reeltally.scratch import materialize
 from reeltally.sinks.files import write_table
-from reeltally.sources.parsing import classify_movies, classify_ratings, classify_users, refused
+from reeltally.sources.parsing import classify_movies, classify_ratings, classify_users, keep_refused_text, refused
 from reeltally.sources.text_files import Paths, read_lines
 
 INPUTS = ("ratings", "movies", "users")
@@ -35,6 +36,7 @@ def input_line_audit(
         movies=classify_movies(read_lines(spark, movies)),
         users=classify_users(read_lines(spark, users)),
     )
+    verdicts = materialize(keep_refused_text(verdicts), "verdicts")
     write_table(refused(verdicts), quarantine, replace=replace)
     return verdicts.groupBy("input", "file_name", "verdict").agg(F.count("*").alias("line_count"))
 

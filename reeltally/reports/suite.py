@@ -16,7 +16,7 @@ from reeltally.plans.genres import genre_means
 from reeltally.plans.movies import best_of, movie_means
 from reeltally.reports import layouts
 from reeltally.reports.jobs import word_count_report
-from reeltally.scratch import materialized
+from reeltally.scratch import materialize, scope
 from reeltally.sinks.files import write_report
 from reeltally.sources.parsing import MOVIE_COLUMNS, RATING_COLUMNS, classify_ratings, loaded, read_movies, read_users
 from reeltally.sources.text_files import Paths, as_list, read_lines
@@ -47,7 +47,7 @@ def _summarize(spark: SparkSession, ratings: Paths, users: Paths) -> DataFrame:
 
     Next to the plain totals, ``complete`` holds those of the rounded ratings of lines with all their fields.
     """
-    rated = loaded(classify_ratings(read_lines(spark, ratings)))
+    rated = loaded(classify_ratings(read_lines(spark, ratings, named=False)))
     raters = audiences(read_users(spark, users)).withColumn("listed", F.lit(True))
     complete = F.when(F.col("field_count") >= len(RATING_COLUMNS), round_score(F.col("rating")))
     cells = lookup(rated, raters, "user_id", "left").groupBy("movie_id", "listed", *AUDIENCE)
@@ -72,8 +72,8 @@ def _rating_reports(summary: DataFrame, movies: Paths) -> Mapping[str, DataFrame
 
 
 def _write_rating_reports(summary: DataFrame, movies: Paths, output: str, names: Sequence[str]) -> None:
-    with materialized(summary, "rating_summary") as stored:
-        reports = _rating_reports(stored, movies)
+    with scope(summary.sparkSession):
+        reports = _rating_reports(materialize(summary, "rating_summary"), movies)
         writes = [partial(write_report, reports[name], f"{output}/{name}", replace=True) for name in names]
         side_by_side(summary.sparkSession, writes)
 

@@ -2,14 +2,15 @@
 
 Jobs cut their lineage by writing Parquet there. Unlike cached blocks, such a table survives the
 loss of an executor, and its true size lets Spark decide whether it may be broadcast. Each piece
-of work gets a new folder with a random name. Only those folders are ever removed, at the latest
-when the application ends.
+of work gets a new folder with a random name. Only those folders are ever removed: at the end
+of a :func:`scope`, or else when the application ends.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from reeltally import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -31,17 +34,32 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
-    folder = f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Make a new, empty folder that lasts as long as the current scope, or else as the application."""
+    parent = _scope_folder.get()
+    folder = f"{parent or shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     system, location = filesystem.locate(spark, folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if parent is None:
+        system.deleteOnExit(location)
     return folder
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
     system, location = filesystem.locate(spark, own_folder)
     system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """The intermediate tables made in this ``with`` block are removed at its end. For work that is repeated."""
+    folder = work_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove(spark, folder)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -54,16 +72,6 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return _write_and_read(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
 
 
-@contextmanager
-def materialized(rows: DataFrame, purpose: str = "table") -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the table lasts only as long as the ``with`` block."""
-    folder = work_folder(rows.sparkSession, purpose)
-    try:
-        yield _write_and_read(rows, f"{folder}/rows")
-    finally:
-        _remove(rows.sparkSession, folder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached inside a ``with`` block. Lost blocks are recomputed from their lineage."""

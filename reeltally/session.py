@@ -1,6 +1,6 @@
 """A Spark session with the settings this library is tuned for.
 
-The jobs run on any session. These defaults only make them faster or quieter.
+The jobs give the same results on any session. These defaults only make them faster or quieter.
 """
 
 from collections.abc import Mapping
@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split the partitions of hot keys, and join without sorting where every partition is measured to fit.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Passes and micro-batches repeat the same plans, so their generated code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -122,6 +122,11 @@ def refused(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("verdict").isin(*REFUSED))
 
 
+def keep_refused_text(classified: DataFrame) -> DataFrame:
+    """All classified lines, with ``line_text`` only on the malformed ones. In that form they are cheap to keep."""
+    return classified.withColumn("line_text", F.when(F.col("verdict").isin(*REFUSED), F.col("line_text")))
+
+
 def parse_ratings(lines: DataFrame, **rules) -> DataFrame:
     """Typed ratings from lines. ``rules`` are the options of :func:`classify_ratings`."""
     return loaded(classify_ratings(lines, **rules)).select(*RATING_COLUMNS)
@@ -139,14 +144,14 @@ def parse_users(lines: DataFrame, **rules) -> DataFrame:
 
 def read_ratings(spark: SparkSession, paths: Paths, **rules) -> DataFrame:
     """Typed ratings from any number of text shards."""
-    return parse_ratings(read_lines(spark, paths), **rules)
+    return parse_ratings(read_lines(spark, paths, named=False), **rules)
 
 
 def read_movies(spark: SparkSession, paths: Paths, **rules) -> DataFrame:
     """Typed movies from text files."""
-    return parse_movies(read_lines(spark, paths), **rules)
+    return parse_movies(read_lines(spark, paths, named=False), **rules)
 
 
 def read_users(spark: SparkSession, paths: Paths, **rules) -> DataFrame:
     """Typed users from text files."""
-    return parse_users(read_lines(spark, paths), **rules)
+    return parse_users(read_lines(spark, paths, named=False), **rules)

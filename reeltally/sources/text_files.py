@@ -21,48 +21,54 @@ def as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _scan(spark: SparkSession, paths: Paths, file_format: str) -> DataFrame:
+    try:
+        return spark.read.load(as_list(paths), file_format, recursiveFileLookup=True)
+    except AnalysisException as problem:
+        if problem.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"missing input {problem.getMessageParameters()['path']}") from None
+        raise
+
+
 def _unescape(text: Column) -> Column:
     """Undo percent escapes. Few names hold any, and decoding is slow, so the others bypass it."""
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
-def _file_name() -> Column:
-    """The name of the text file that a scanned row comes from.
+def _with_file_name(scan: DataFrame, column: str) -> DataFrame:
+    """A scan's column, the ``file_name`` of each row, and whether that file is a folder of parts (``in_parts``).
 
-    The path is escaped as a URI, and a name in a folder of parts once more as a partition value.
+    The scanned path is escaped as a URI, and a name in a folder of parts once more as a partition value.
     """
-    last_two = F.substring_index("_metadata.file_path", "/", -2)
-    folder = F.substring_index(last_two, "/", 1)
-    return (
-        F.when(folder == PARTS_PREFIX + EMPTY_PARTITION_VALUE, "")
-        .when(folder.startswith(PARTS_PREFIX), _unescape(_unescape(F.substring_index(folder, "=", -1))))
-        .otherwise(_unescape(F.substring_index(last_two, "/", -1)))
-        .alias("file_name")
-    )
+    folder, name, in_parts = F.col("folder"), F.col("name"), F.col("in_parts")
+    rows = scan.select(column, F.substring_index("_metadata.file_path", "/", -2).alias("name"))
+    rows = rows.withColumn("folder", F.substring_index(name, "/", 1))
+    rows = rows.withColumn("in_parts", folder.startswith(PARTS_PREFIX))
+    escaped = F.when(in_parts, F.substring_index(folder, "=", -1)).otherwise(F.substring_index(name, "/", -1))
+    rows = rows.withColumn("name", escaped).withColumn("name", _unescape(name))
+    file_name = F.when(~in_parts, name).when(name == EMPTY_PARTITION_VALUE, "").otherwise(_unescape(name))
+    return rows.select(column, file_name.alias("file_name"), in_parts)
 
 
 def named_lines(scan: DataFrame) -> DataFrame:
     """``file_name`` and ``line_text`` from a batch or streaming scan of text files."""
-    return scan.select(_file_name(), F.col("value").alias("line_text"))
+    return _with_file_name(scan, "value").select("file_name", F.col("value").alias("line_text"))
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of files, folders and glob patterns together. Lines may end in LF or CRLF.
+def read_lines(spark: SparkSession, paths: Paths, *, named: bool = True) -> DataFrame:
+    """The lines of files, folders and glob patterns together, with their ``file_name`` if ``named``.
 
-    Raises ``FileNotFoundError`` if a path matches nothing.
+    Lines may end in LF or CRLF. Raises ``FileNotFoundError`` if a path matches nothing.
     """
-    try:
-        return named_lines(spark.read.text(as_list(paths), recursiveFileLookup=True))
-    except AnalysisException as problem:
-        if problem.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"missing input {problem.getMessageParameters()['path']}") from None
-        raise
+    scan = _scan(spark, paths, "text")
+    return named_lines(scan) if named else scan.toDF("line_text")
 
 
-def list_file_names(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The distinct ``file_name`` values under the paths, found without opening any file."""
-    listing = spark.read.format("binaryFile").load(as_list(paths), recursiveFileLookup=True)
-    return listing.select(_file_name()).distinct()
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_name`` and ``path`` of each text file under the paths, found without opening any."""
+    files = _with_file_name(_scan(spark, paths, "binaryFile"), "path")
+    path = F.when(F.col("in_parts"), F.regexp_replace("path", r"/[^/]*\z", "")).otherwise(F.col("path"))
+    return files.select("file_name", path.alias("path")).distinct()
 
 
 def restore_files(archived_lines: DataFrame, folder: str) -> str:

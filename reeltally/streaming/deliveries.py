@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import day_number, month_number, utc_date
 from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating, totals
 from reeltally.operators.ratings import PAIR, is_usable, usable
-from reeltally.scratch import cached
+from reeltally.scratch import materialize
 from reeltally.sources.parsing import RATING_COLUMNS
 from reeltally.sources.tables import SCHEMAS
 from reeltally.streaming.job import StreamJob
@@ -71,13 +71,15 @@ class FirstCopies(StreamJob):
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         identity, recognisable = list(RATING_COLUMNS), is_usable(*PAIR, "rated_at")
+        month = month_number("rated_at")
         self.set_aside.append(batch.where(~recognisable), version)
-        distinct = batch.where(recognisable).groupBy(identity).agg(F.min("batch_no").alias("batch_no"))
-        with cached(distinct.withColumn("month", month_number("rated_at"))) as arrived:
-            months = arrived.agg(F.collect_set("month")).first()[0]
+        first_copies = batch.where(recognisable).groupBy(identity).agg(F.min("batch_no").alias("batch_no"))
+        if self.passed.commits(before=version):
+            arrived = materialize(first_copies, "arrived")
+            months = arrived.agg(F.collect_set(month)).first()[0]
             stored = self.passed.read(before=version).where(F.col("month").isin(months))
             first_copies = arrived.join(stored.join(arrived, identity, "left_semi"), identity, "left_anti")
-            self.passed.append(first_copies.sortWithinPartitions("month"), version)
+        self.passed.append(first_copies.withColumn("month", month).sortWithinPartitions("month"), version)
 
     def result(self) -> DataFrame:
         return self.passed.read().drop("month")

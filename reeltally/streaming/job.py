@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.scratch import scope
 from reeltally.sinks.versioned import AppendTable, KeyedTable
 from reeltally.sources.streams import stream_ratings
 
@@ -40,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the options of ``DataStreamWriter.trigger``."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -48,6 +49,10 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def _process(self, batch: DataFrame, version: int) -> None:
+        with scope(self.spark):
+            self.write_batch(batch, version)
+
     def _keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys=keys, prune=True)
 

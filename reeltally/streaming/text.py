@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.scores import exact_mean
 from reeltally.plans.words import word_count
 from reeltally.scratch import cached
-from reeltally.sources.parsing import classify_ratings, loaded, refused
+from reeltally.sources.parsing import classify_ratings, keep_refused_text, loaded, refused
 from reeltally.sources.streams import stream_lines
 from reeltally.streaming.job import AggregatingJob, StreamJob
 
@@ -24,7 +24,7 @@ class RatingFileIngest(StreamJob):
         self.quarantine = self._append_table("quarantine", "file_name string, verdict string, line_text string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return classify_ratings(stream)
+        return keep_refused_text(classify_ratings(stream))
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         with cached(batch) as lines:

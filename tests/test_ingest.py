@@ -57,6 +57,7 @@ def test_each_file_is_appended_once_wherever_a_run_stops(spark, tmp_path, write,
     with stopped_at_write(write, committed=committed):
         updates.update_history(spark, ratings=str(inbox), table=str(folder))
     write_text(inbox / "b.txt", [f"1,1,2,{FEBRUARY}", "1,1,5"])
+    write_text(inbox / "sent again" / "a.txt", [f"1,1,4,{JANUARY}", f"1,1,4,{JANUARY}", "broken"])
     months = updates.update_history(spark, ratings=str(inbox), table=str(folder))
 
     assert_rows(months, [("2023-01", 1, 2, 3.0), ("2023-02", 0, 1, 2.0), ("unknown", 1, 1, 5.0)])

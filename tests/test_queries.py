@@ -18,6 +18,7 @@ ROWS_WITHOUT_DATA = {
     "unusable": {
         "all_reports_run": 6,
         "approx_movie_reach": 1,
+        "cold_start_like_model": 1,
         "movie_communities": 1,
         "movie_rater_bias_fit": 2,
         "rating_model_selection": 6,

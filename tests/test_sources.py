@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reeltally import filesystem
 from reeltally.sources import parsing
 from reeltally.sources.tables import check_schema
-from reeltally.sources.text_files import list_file_names, read_lines, restore_files
+from reeltally.sources.text_files import list_files, read_lines, restore_files
 from tests.comparing import assert_rows
 from tests.made_up import frame, table, write_text
 
@@ -41,7 +42,9 @@ def test_file_names_survive_escaping(spark, tmp_path):
     write_text(tmp_path / "x y+%41=.txt", ["loose"])
     restored = [(name, text) for name, _, text in lines]
     assert_rows(read_lines(spark, str(tmp_path)), [*restored, ("x y+%41=.txt", "loose")])
-    assert_rows(list_file_names(spark, str(tmp_path)), [(name,) for name in [*names, "x y+%41=.txt"]])
+    listed = dict(list_files(spark, str(tmp_path)).collect())
+    assert listed.keys() == {*names, "x y+%41=.txt"}
+    assert read_lines(spark, [filesystem.literal(path) for path in listed.values()]).count() == len(lines) + 1
 
 
 def test_rating_verdicts(spark):

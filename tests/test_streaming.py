@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from reeltally.equivalent_sql import statement
+from reeltally.sources.tables import table_path
+from reeltally.streaming.charts import LeaderLog
 from reeltally.streaming.deliveries import DailyTotals, FirstCopies
+from reeltally.streaming.feeds import replay_ratings
 from reeltally.streaming.recommendations import FreshRecommendations
 from reeltally.streaming.service import watch
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -81,6 +84,16 @@ def test_no_text_file_counts_twice(spark, folders, tmp_path, job, lines, query):
     assert_matches_sql(feed.run(), statement(query), folders["awkward"])
 
 
+def test_a_stopped_replay_goes_on(spark, folders, tmp_path):
+    def replay():
+        job = LeaderLog(spark, f"{tmp_path}/job")
+        return replay_ratings(spark, table_path(folders["awkward"], "ratings"), job, f"{tmp_path}/inbox", deliveries=3)
+
+    with stopped_at_write(4, committed=False):
+        replay()
+    assert_matches_sql(replay(), statement("stream_top_movie"), folders["awkward"])
+
+
 def test_a_late_rating_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, "sessions")
     feed.deliver([rating(1, 1, 1.0, 0), rating(1, 1, 2.0, 3_600), rating(1, 1, 5.0, 5_401)])

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from reeltally import scratch
+from reeltally.concurrency import side_by_side
 from reeltally.sinks.versioned import AppendTable, KeyedTable
 from tests.comparing import assert_rows
 from tests.made_up import frame
@@ -62,6 +63,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_tables_only(spark):
+    earlier = scratch.materialize(spark.range(1))
+    before = set(Path(scratch.shared_root(spark)).iterdir())
+    with scratch.scope(spark):
+        (copy,) = side_by_side(spark, [lambda: scratch.materialize(earlier)])
+        assert_rows(copy, [(0,)])
+    assert set(Path(scratch.shared_root(spark)).iterdir()) == before
+    assert_rows(earlier, [(0,)])
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
