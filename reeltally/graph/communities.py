@@ -15,21 +15,25 @@ log = logging.getLogger(__name__)
 UNIVERSAL_SHARE = 0.004
 
 
-def _seed_users(graph: RatingGraph) -> DataFrame:
+def _seed_users(graph: RatingGraph, movies: DataFrame) -> DataFrame:
     """Start each user in the community of their best-known movie, universal hits aside."""
     degree = F.col("degree")
     appeal = F.when(degree <= UNIVERSAL_SHARE * graph.link_count, degree).otherwise(-degree)
     favourite = F.max(F.struct(appeal, "movie_id"))["movie_id"]
-    return graph.to_users(graph.vertices("movie_id"), F.xxhash64(favourite).alias("community"))
+    return graph.to_users(movies, F.xxhash64(favourite).alias("community"))
 
 
-def _follow(graph: RatingGraph, members: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Put each vertex of ``other_side`` in the community where it has the most links beyond chance."""
+def _follow(graph: RatingGraph, members: DataFrame, followers: DataFrame) -> DataFrame:
+    """Put each follower in the community where it has the most links to members beyond chance.
+
+    One table holds users and the other movies. Each begins with their id, and has their ``degree``.
+    """
+    side, other_side = members.columns[0], followers.columns[0]
     shares = members.groupBy("community").agg((F.sum("degree") / graph.link_count).alias("share"))
     links = graph.spread(lookup(members, shares, "community"), side)
     options = links.groupBy(other_side, "community", "share").agg(F.count("*").alias("links"))
     surplus = (F.col("links") - F.col("degree") * F.col("share")).alias("surplus")
-    weighed = lookup(options, graph.vertices(other_side), other_side).groupBy(other_side, "degree")
+    weighed = lookup(options, followers.select(other_side, "degree"), other_side).groupBy(other_side, "degree")
     chosen = weighed.agg(F.max(F.struct(surplus, "community", "links")).alias("best"))
     return chosen.select(other_side, "degree", "best.*")
 
@@ -46,14 +50,15 @@ def movie_communities(ratings: DataFrame, *, min_gain: float = 0.005) -> DataFra
     raters who belong to it.
     """
     with RatingGraph(rated_pairs(ratings)) as graph:
-        users, modularity = graph.state.save(_seed_users(graph)), 0.0
+        movies = graph.state.save(graph.vertices("movie_id"))
+        users, modularity = graph.state.save(_seed_users(graph, movies)), 0.0
         while True:
-            movies = graph.state.save(_follow(graph, users, "user_id", "movie_id"))
+            movies = graph.state.save(_follow(graph, users, movies))
             reached = movies.agg(F.zeroifnull(F.sum("surplus") / F.sum("degree"))).first()[0]
             log.info("modularity %.4f", reached)
             if reached - modularity <= min_gain:
                 break
-            users, modularity = graph.state.save(_follow(graph, movies, "movie_id", "user_id")), reached
+            users, modularity = graph.state.save(_follow(graph, movies, users)), reached
     communities = movies.groupBy("community").agg(
         F.min(F.struct(-F.col("degree"), "movie_id"))["movie_id"].alias("community_id"),
         F.count("*").alias("community_movies"),

@@ -1,15 +1,36 @@
-"""The shape of the rating network: its islands and its dense core."""
+"""The islands of the rating network."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import MIN_RATINGS, avg_rating
-from reeltally.graph.bipartite import RatingGraph
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import assign_codes
-from reeltally.operators.ratings import PAIR, pair_totals, usable
+from reeltally.operators.ratings import PAIR, usable
 from reeltally.scratch import IterationState, materialize
 
+# Tasks get the batch function with the job, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the one with the least key among those that its batch of edges connects it to."""
+    for batch in batches:
+        end_keys = np.concatenate([batch["key_a"], batch["key_b"]])
+        keys, firsts, ends = np.unique(end_keys, return_index=True, return_inverse=True)
+        nodes = np.concatenate([batch["a"], batch["b"]])[firsts]
+        (a, b), root = np.split(ends, 2), np.arange(len(keys))
+        while np.any(root[a] != root[b]):
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while np.any(root != root[root]):
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root], "key": keys[root]})
+
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
@@ -18,21 +39,21 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of undirected edges between numbers ``a`` and ``b``, with the ``leader`` of its component.
+    """Each ``node`` of undirected edges between 64-bit numbers ``a`` and ``b``, with its component's ``leader``.
 
-    Every node merges into the least of its neighbours and itself, and the edges are rewritten between
-    the leaders. Every other pass compares the numbers, which ends the work quickly if hubs have low
-    ones. The passes in between compare hashes, which shrinks any graph by a constant factor. So the
-    number of passes grows with the logarithm of the graph's size, not with the length of its chains.
+    In a pass, every node merges into the best leader it is offered, and the edges are rewritten between
+    the leaders. The first pass prefers low numbers, which does nearly all the work if hubs have those.
+    Later passes prefer low hashes, which shrinks any graph by a constant factor; xxhash64 never gives two
+    such numbers the same value. So the number of passes grows with the logarithm of the graph's size,
+    not with the length of its chains.
     """
     state = IterationState(edges.sparkSession, "edges")
     edges = state.save(edges.select("a", "b").distinct())
     levels = []
     while not levels or not edges.isEmpty():
-        a, b = (F.xxhash64(F.lit(len(levels)), end) if len(levels) % 2 else F.col(end) for end in "ab")
-        leader = F.min_by(F.when(a < b, F.col("a")).otherwise(F.col("b")), F.least(a, b)).alias("leader")
-        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-        levels.append(materialize(ends.groupBy("node").agg(leader), "leaders"))
+        keys = {f"key_{end}": F.xxhash64(F.lit(len(levels)), end) if levels else F.col(end) for end in "ab"}
+        offers = edges.withColumns(keys).mapInArrow(_offer_leaders, "node bigint, leader bigint, key bigint")
+        levels.append(materialize(offers.groupBy("node").agg(F.min_by("leader", "key").alias("leader")), "leaders"))
         merged = _renamed(_renamed(edges, "a", levels[-1]), "b", levels[-1]).where("a <> b")
         edges = state.save(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     components = levels.pop()
@@ -60,22 +81,3 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
         F.sum("count").alias("component_users"),
     )
     return lookup(movies, islands, "leader").select("movie_id", *islands.columns[1:])
-
-
-def dense_rating_core(ratings: DataFrame, *, minimum: int = MIN_RATINGS) -> DataFrame:
-    """Movie means within the core: the largest set in which every movie and user has ``minimum`` partners.
-
-    Users and movies with too few partners left are peeled off in turn until no movie drops out.
-    """
-    in_core = F.col("partners") >= minimum
-    partners = F.count_if(in_core).alias("partners")
-    core_totals = [F.sum(F.when(in_core, F.col(name))).alias(name) for name in ("score_units", "rating_count")]
-    with RatingGraph(pair_totals(ratings)) as graph:
-        movies = graph.vertices("movie_id", F.count("*").alias("partners"))
-        size, last_size = movies.where(in_core).count(), None
-        while size != last_size:
-            users = graph.to_users(movies.select("movie_id", "degree", "partners"), partners)
-            movies = graph.state.save(graph.to_movies(users, partners, *core_totals))
-            size, last_size = movies.where(in_core).count(), size
-    core = movies.where(in_core)
-    return core.select("movie_id", F.col("partners").alias("core_raters"), "rating_count", avg_rating())

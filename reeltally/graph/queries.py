@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.graph import communities, lookalikes, scores, structure
+from reeltally.graph import communities, components, core, lookalikes, scores
 from reeltally.sources.tables import read_table
 
 
@@ -23,12 +23,12 @@ def movie_random_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Islands of movies that share no raters with the rest."""
-    return structure.rating_graph_components(read_table(spark, data_dir, "ratings"))
+    return components.rating_graph_components(read_table(spark, data_dir, "ratings"))
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie means among the movies and users that all have at least 5 partners."""
-    return structure.dense_rating_core(read_table(spark, data_dir, "ratings"))
+    return core.dense_rating_core(read_table(spark, data_dir, "ratings"))
 
 
 def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:

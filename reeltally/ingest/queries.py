@@ -9,27 +9,27 @@ from reeltally.ingest.history import RatingHistory
 from reeltally.ingest.movie_stats import StoredMovieStats
 from reeltally.operators.ratings import last_batch
 from reeltally.scratch import work_folder
-from reeltally.sources.archive import unpack
+from reeltally.sources.archive import unpacked
 from reeltally.sources.parsing import parse_movies, parse_users
 from reeltally.sources.tables import read_table, read_tables
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived rating files into a typed table."""
-    folder = work_folder(spark, "load_ratings")
-    return loads.load_ratings(spark, **unpack(spark, data_dir, folder, "ratings"), output=f"{folder}/table")
+    with unpacked(spark, data_dir, "ratings") as paths:
+        return loads.load_ratings(spark, **paths, output=f"{work_folder(spark, 'ratings')}/table")
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived catalogue files into a typed table."""
-    folder = work_folder(spark, "load_movies")
-    return loads.load_movies(spark, **unpack(spark, data_dir, folder, "movies"), output=f"{folder}/table")
+    with unpacked(spark, data_dir, "movies") as paths:
+        return loads.load_movies(spark, **paths, output=f"{work_folder(spark, 'movies')}/table")
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived user files into a typed table."""
-    folder = work_folder(spark, "load_users")
-    return loads.load_users(spark, **unpack(spark, data_dir, folder, "users"), output=f"{folder}/table")
+    with unpacked(spark, data_dir, "users") as paths:
+        return loads.load_users(spark, **paths, output=f"{work_folder(spark, 'users')}/table")
 
 
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +58,19 @@ def current_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings by month, append the archived rating files, and summarise each month."""
-    folder = work_folder(spark, "history")
-    history = RatingHistory(spark, f"{folder}/table")
+    history = RatingHistory(spark, work_folder(spark, "history"))
     history.seed(read_table(spark, data_dir, "ratings"))
-    history.add_files(unpack(spark, data_dir, folder, "ratings")["ratings"])
+    with unpacked(spark, data_dir, "ratings") as paths:
+        history.add_files(paths["ratings"])
     return history.monthly_summary()
 
 
 def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store per-movie statistics, update them from the archived rating files, and show what moved."""
-    folder = work_folder(spark, "movie_stats")
-    stats = StoredMovieStats(spark, f"{folder}/table")
+    stats = StoredMovieStats(spark, work_folder(spark, "movie_stats"))
     stats.seed(read_table(spark, data_dir, "ratings"))
-    stats.add_files(unpack(spark, data_dir, folder, "ratings")["ratings"])
+    with unpacked(spark, data_dir, "ratings") as paths:
+        stats.add_files(paths["ratings"])
     return stats.movement()
 
 

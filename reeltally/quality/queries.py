@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.quality import files, tables
 from reeltally.scratch import work_folder
-from reeltally.sources.archive import LINE_TABLES, unpack
+from reeltally.sources.archive import LINE_TABLES, unpacked
 from reeltally.sources.tables import read_table, read_tables, table_path
 
 
 def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of the archived files, and quarantine the malformed ones."""
-    folder = work_folder(spark, "line_audit")
-    inputs = unpack(spark, data_dir, folder, *files.INPUTS)
-    return files.input_line_audit(spark, **inputs, quarantine=f"{folder}/quarantine")
+    with unpacked(spark, data_dir, *files.INPUTS) as paths:
+        return files.input_line_audit(spark, **paths, quarantine=f"{work_folder(spark, 'line_audit')}/quarantine")
 
 
 def misplaced_input_check(spark: SparkSession, data_dir: str) -> DataFrame:

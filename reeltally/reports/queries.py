@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.reports import jobs, suite
 from reeltally.scratch import work_folder
-from reeltally.sources.archive import unpack
+from reeltally.sources.archive import unpacked
 
 
 def _run(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], *inputs: str) -> DataFrame:
     folder = work_folder(spark, job.__name__)
-    return job(spark, **unpack(spark, data_dir, folder, *inputs), output=f"{folder}/report", table=f"{folder}/table")
+    with unpacked(spark, data_dir, *inputs) as paths:
+        return job(spark, **paths, output=f"{folder}/report", table=f"{folder}/table")
 
 
 def movie_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,5 @@ def word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all six reports, and list the lines and bytes of each."""
-    folder = work_folder(spark, "all_reports_run")
-    inputs = unpack(spark, data_dir, folder, "ratings", "movies", "users", "text")
-    return suite.all_reports_run(spark, **inputs, output=f"{folder}/reports")
+    with unpacked(spark, data_dir, "ratings", "movies", "users", "text") as paths:
+        return suite.all_reports_run(spark, **paths, output=work_folder(spark, "reports"))

@@ -51,17 +51,26 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 
 @contextmanager
-def scope(spark: SparkSession) -> Iterator[None]:
-    """The intermediate tables made in this ``with`` block are removed at its end. For work that is repeated."""
-    folder = work_folder(spark, "scope")
-    outer = _scope_folder.set(folder)
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed at the end of the ``with`` block."""
+    folder = work_folder(spark, purpose)
     try:
-        yield
+        yield folder
     finally:
-        _scope_folder.reset(outer)
         _remove(spark, folder)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """The intermediate tables made in this ``with`` block are removed at its end."""
+    with temporary_folder(spark, "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))

@@ -1,20 +1,25 @@
 """Unpacking the text files that a data folder keeps as tables of lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from reeltally.concurrency import side_by_side
+from reeltally.scratch import temporary_folder
 from reeltally.sources.tables import read_table
 from reeltally.sources.text_files import restore_files
 
 LINE_TABLES = {"ratings": "rating_lines", "movies": "movie_lines", "users": "user_lines", "text": "text_lines"}
 
 
-def unpack(spark: SparkSession, data_dir: str, folder: str, *inputs: str) -> dict[str, str]:
-    """Restore the named inputs as text files under ``folder``, and return their paths by name."""
-    restores = [
-        partial(restore_files, read_table(spark, data_dir, LINE_TABLES[name]), f"{folder}/input/{name}")
-        for name in inputs
-    ]
-    return dict(zip(inputs, side_by_side(spark, restores)))
+@contextmanager
+def unpacked(spark: SparkSession, data_dir: str, *inputs: str) -> Iterator[dict[str, str]]:
+    """The named inputs as folders of text files, which last as long as the ``with`` block."""
+    with temporary_folder(spark, "files") as folder:
+        restores = [
+            partial(restore_files, read_table(spark, data_dir, LINE_TABLES[name]), f"{folder}/{name}")
+            for name in inputs
+        ]
+        yield dict(zip(inputs, side_by_side(spark, restores)))

@@ -28,6 +28,9 @@ class LeaderLog(StreamJob):
         schema = "batch_no int, qualified_movies bigint, movie_id string, avg_rating double, rating_count bigint"
         self.leaders = self._keyed_table("leaders", schema, "batch_no")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("movie_id", "rating", "batch_no")
+
     def write_batch(self, batch: DataFrame, version: int) -> None:
         # Unusable rows stay as empty totals, so that a batch of nothing else is still announced.
         score = F.when(is_usable("movie_id"), round_score(F.col("rating")))
@@ -41,14 +44,14 @@ class LeaderLog(StreamJob):
     def _leaders(self, increments: DataFrame, numbers: list[int]) -> DataFrame:
         """The leader after each of the batches ``numbers``, from totals per movie and batch."""
         so_far = Window.partitionBy("movie_id").orderBy("batch_no")
+        position = F.array_position(F.lit(numbers), F.col("batch_no")).cast("int")
+        lasting = F.lead(position, default=len(numbers) + 1).over(so_far) - position
         standings = increments.select(
             "movie_id",
-            F.col("batch_no").alias("since"),
-            F.lead("batch_no").over(so_far).alias("until"),
+            F.slice(F.lit(numbers), position, lasting).alias("holds_for"),
             *(F.sum(column).over(so_far).alias(column) for column in ("score_units", "rating_count")),
         )
-        per_batch = standings.select("*", avg_rating(), F.explode(F.lit(numbers)).alias("batch_no"))
-        per_batch = per_batch.where("batch_no >= since and (until is null or batch_no < until)")
+        per_batch = standings.select("*", avg_rating(), F.explode("holds_for").alias("batch_no"))
         merit = F.when(F.col("rating_count") >= self.min_ratings, F.struct(-F.col("avg_rating"), "movie_id"))
         leader = F.min_by(F.struct("movie_id", "avg_rating", "rating_count"), merit).alias("leader")
         announced = per_batch.groupBy("batch_no").agg(F.count(merit).alias("qualified_movies"), leader)

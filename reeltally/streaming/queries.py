@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.scratch import work_folder
-from reeltally.sources.archive import unpack
+from reeltally.sources.archive import unpacked
 from reeltally.sources.tables import read_tables, table_path
 from reeltally.streaming.charts import LeaderLog, TrendingMovies
 from reeltally.streaming.deliveries import DailyTotals, FirstCopies
@@ -22,8 +22,8 @@ def _on_ratings(spark: SparkSession, data_dir: str, job_class: type[StreamJob])
 
 
 def _on_files(spark: SparkSession, data_dir: str, job_class: type[StreamJob], files: str) -> DataFrame:
-    folder = work_folder(spark, job_class.__name__)
-    return replay_text_files(spark, unpack(spark, data_dir, folder, files)[files], job_class(spark, f"{folder}/job"))
+    with unpacked(spark, data_dir, files) as paths:
+        return replay_text_files(spark, paths[files], job_class(spark, work_folder(spark, job_class.__name__)))
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

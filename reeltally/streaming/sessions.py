@@ -25,7 +25,7 @@ class RatingSessions(StreamJob):
         self.table = self._keyed_table("sessions", schema, "user_id", "session_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable(stream, "user_id", "rated_at")
+        return usable(stream, "user_id", "rated_at").select("user_id", "rating", "rated_at")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         slots = batch.groupBy("user_id", F.floor(F.unix_seconds("rated_at") / self.gap_seconds)).agg(

@@ -9,7 +9,8 @@ import pytest
 from reeltally.equivalent_sql import statement
 from reeltally.graph import bipartite, lookalikes, queries
 from reeltally.graph.communities import movie_communities
-from reeltally.graph.structure import connected_components, dense_rating_core
+from reeltally.graph.components import connected_components
+from reeltally.graph.core import dense_rating_core
 from tests.comparing import assert_matches_sql, assert_rows, examine
 from tests.made_up import rating, table
 
@@ -45,8 +46,9 @@ def test_biases_solve_their_equations(spark, folders, folder):
     assert abs(fit.bias - fit.wanted).max() <= 0.001
 
 
-def test_long_chains_are_joined(spark):
-    edges = spark.range(3_000).where("id <> 999").selectExpr("id as a", "id + 1 as b")
+def test_long_chains_are_joined_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    edges = spark.range(3_000).where("id <> 999").repartition(4).selectExpr("id as a", "id + 1 as b")
     assert_rows(connected_components(edges).groupBy("leader").count().drop("leader"), [(1_000,), (2_001,)])
 
 

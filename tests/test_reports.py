@@ -9,7 +9,7 @@ from reeltally.equivalent_sql import statement
 from reeltally.reports import jobs
 from reeltally.reports.suite import RATING_REPORTS, WORD_REPORT, all_reports_run
 from reeltally.scratch import shared_root
-from reeltally.sources.archive import LINE_TABLES, unpack
+from reeltally.sources.archive import LINE_TABLES, unpacked
 from tests.comparing import assert_rows, query_rows
 from tests.made_up import write_text
 
@@ -199,7 +199,8 @@ def test_a_run_with_a_missing_input_writes_nothing(spark, delivery, tmp_path):
 
 @pytest.mark.parametrize("folder", ["small", "awkward"])
 def test_the_joint_run_writes_what_the_single_reports_do(spark, folders, tmp_path, folder):
-    all_reports_run(spark, **unpack(spark, folders[folder], str(tmp_path), *LINE_TABLES), output=str(tmp_path))
+    with unpacked(spark, folders[folder], *LINE_TABLES) as paths:
+        all_reports_run(spark, **paths, output=str(tmp_path))
     for report in (*RATING_REPORTS, WORD_REPORT):
         expected = query_rows(f"{statement(report)} ORDER BY 1", folders[folder])
         assert written_lines(tmp_path / report) == [row[-1] for row in expected]

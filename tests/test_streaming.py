@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer through stops, and however their input is cut."""
 
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -128,12 +129,16 @@ def test_recommendations_take_in_new_users_and_movies_through_a_stop(spark, tmp_
     feed = Feed(spark, tmp_path, "recommendations")
     feed.deliver([*circle("a", 9, ["a1", "a2"]), *circle("b", 6, ["b1", "b2"])])
     feed.run()
-    job = FreshRecommendations(spark, feed.folder)
     feed.deliver([*circle("b", 5, ["b3"]), rating("newcomer", "b3", 5.0)])
     with stopped_at_write(2, committed=True):
         feed.run()
-
-    picks = rows_of(feed.run().select("user_id", "place", "movie_id"))
-    assert [movie for user, _, movie in picks if user == "newcomer"] == ["b1", "b2", "a1", "a2"]
-    assert [movie for user, _, movie in picks if user == "b0"] == ["a1", "a2"]
-    assert not {"a1", "a2"} & {row.movie_id for row in job.neighbours.upserted(1).collect()}
+    job = FreshRecommendations(spark, feed.folder, max_age=1)
+    job.catch_up(job.source(spark, str(feed.inbox)))
+
+    lists = defaultdict(list)
+    for user, _, movie, _ in rows_of(job.result()):
+        lists[user].append(movie)
+    assert lists["newcomer"] == ["b1", "b2", "a1", "a2"]
+    assert lists["b0"] == ["a1", "a2"]
+    assert lists["b5"] == ["b3", "a1", "a2"]
+    assert_rows(job.neighbours.upserted(1).select("movie_id"), [("b3",)])
