@@ -17,16 +17,20 @@ from reeltally.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-# A user is busy from about this many rows, as estimated from this share of the rows.
+# A user is busy with at least BUSY_FROM rows that also make up a PARTITION_PARTS-th of a shuffle
+# partition. Both are estimated from PROBE_SHARE of the rows.
 BUSY_FROM = 20_000
+PARTITION_PARTS = 8
 PROBE_SHARE = 0.001
 
 
 def busiest_users(rows: DataFrame) -> list[str]:
-    """The busy users, at most one per shuffle partition. Any further one holds less than a partition's share."""
-    counts = rows.select("user_id").sample(PROBE_SHARE, seed=0).dropna().groupBy("user_id").count()
-    busy = counts.where(F.col("count") >= BUSY_FROM * PROBE_SHARE).orderBy(F.desc("count"))
-    return [row.user_id for row in busy.take(shuffle_partitions(rows))]
+    """The busy users. By their definition, there are at most ``PARTITION_PARTS`` per shuffle partition."""
+    parts = PARTITION_PARTS * shuffle_partitions(rows)
+    counts = rows.select("user_id").sample(PROBE_SHARE, seed=0).dropna().rollup("user_id").count()
+    largest = dict(counts.where(F.col("count") >= BUSY_FROM * PROBE_SHARE).orderBy(F.desc("count")).take(parts + 1))
+    total = largest.pop(None, 0)
+    return [user for user, count in largest.items() if count * parts >= total]
 
 
 def per_user(rows: DataFrame, step: Step, *, for_busy: Step | None = None, probe: DataFrame | None = None) -> DataFrame:

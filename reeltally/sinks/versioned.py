@@ -47,13 +47,11 @@ class VersionedTable:
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished writes, oldest first; with ``before``, only those of lower versions."""
-        pattern = f"{filesystem.literal(self.path)}/commit=*/{filesystem.SUCCESS_MARKER}"
-        found = []
-        for marker in filesystem.matches(self.spark, pattern):
-            folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("=")[2].split("-")
-            found.append(Commit(int(version), kind, folder))
-        return sorted(commit for commit in found if before is None or commit.version < before)
+        return [commit for commit in self._find("*") if before is None or commit.version < before]
+
+    def has(self, version: int) -> bool:
+        """Whether the version has been written."""
+        return bool(self._find(f"{version:012d}-*"))
 
     def versions(self) -> set[int]:
         """The version numbers that have been written."""
@@ -63,12 +61,21 @@ class VersionedTable:
         """The number that a write without a version of its own gets."""
         return max(self.versions(), default=-1) + 1
 
+    def _find(self, name_pattern: str) -> list[Commit]:
+        pattern = f"{filesystem.literal(self.path)}/commit={name_pattern}/{filesystem.SUCCESS_MARKER}"
+        found = []
+        for marker in filesystem.matches(self.spark, pattern):
+            folder = marker.rpartition("/")[0]
+            version, kind, _ = folder.rpartition("=")[2].split("-")
+            found.append(Commit(int(version), kind, folder))
+        return sorted(found)
+
     def _write(self, rows: DataFrame, version: int | None, kind: str, partition_by: Sequence[str] = ()) -> None:
-        if version is None:
-            version = self.next_version()
-        elif any((commit.version, commit.kind) == (version, kind) for commit in self.commits()):
+        version = self.next_version() if version is None else version
+        name = f"{version:012d}-{kind}"
+        if self._find(f"{name}-*"):
             return
-        folder = f"{self.path}/commit={version:012d}-{kind}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/commit={name}-{uuid.uuid4().hex}"
         rows.write.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
         self._own_commits.append(Commit(version, kind, folder))
 
@@ -127,6 +134,8 @@ class KeyedTable(VersionedTable):
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows, one per key, the whole content of the table."""
         self._write(rows.select(*self.columns), version, SNAPSHOT)
+        if self.prune:
+            self._remove_own_superseded()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or update the rows, one per key. Those with a true ``deleted`` column remove their key."""
@@ -138,8 +147,6 @@ class KeyedTable(VersionedTable):
         _, changes = self._in_force()
         if len(changes) >= self.compact_after:
             self.replace(self.read(), changes[-1].version)
-            if self.prune:
-                self._remove_own_superseded()
 
     def accumulate(self, increments: DataFrame, version: int) -> None:
         """Add the increments, one row per key, to the values stored before ``version``."""
@@ -181,7 +188,7 @@ class KeyedTable(VersionedTable):
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or updated."""
-        commits = [commit for commit in self.commits() if commit.version == version]
+        commits = self._find(f"{version:012d}-*")
         return self._scan(commits[:1], f"{DELETED} boolean,").where(f"{DELETED} is not true").select(*self.columns)
 
     def superseded(self) -> list[Commit]:

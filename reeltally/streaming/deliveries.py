@@ -27,7 +27,7 @@ class DailyTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, *, open_days: int = 7):
         super().__init__(spark, folder)
         self.open_days = open_days
-        self.clock = self._append_table("clock", "batch_no int, newest_day int")
+        self.clock = self._keyed_table("clock", "batch_no int, newest_day int", "batch_no")
         self.days = self._keyed_table("days", f"rating_day date, {TOTALS_SCHEMA}", "rating_day")
         self.late = self._append_table("late", SCHEMAS["ratings"])
 
@@ -35,7 +35,8 @@ class DailyTotals(StreamJob):
         return usable(stream, "rated_at")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.clock.append(batch.groupBy("batch_no").agg(day_number(F.max("rated_at")).alias("newest_day")), version)
+        readings = self.clock.read(before=version).union(batch.select("batch_no", day_number("rated_at")))
+        self.clock.replace(readings.groupBy("batch_no").agg(F.max("newest_day").alias("newest_day")), version)
         is_late = self._is_late()
         self.late.append(batch.where(is_late), version)
         on_time = batch.where(~is_late).groupBy(utc_date("rated_at").alias("rating_day"))
@@ -43,7 +44,7 @@ class DailyTotals(StreamJob):
 
     def _is_late(self) -> Column:
         """Whether a rating's day was closed when its batch came. The clock has one row per batch."""
-        readings = dict(sorted(self.clock.read().groupBy("batch_no").max("newest_day").collect()))
+        readings = dict(sorted(self.clock.read().collect()))
         first_open_days = [day - self.open_days for day in accumulate(readings.values(), max)]
         first_open_day = F.map_from_arrays(
             F.lit(list(readings)[1:]).cast("array<int>"), F.lit(first_open_days[:-1]).cast("array<int>")

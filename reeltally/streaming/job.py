@@ -67,7 +67,7 @@ class AggregatingJob(StreamJob):
     table: KeyedTable
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        if version in self.table.versions():
+        if self.table.has(version):
             # The table is up to date, but the state store only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

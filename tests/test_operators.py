@@ -8,7 +8,7 @@ from math import hypot
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.operators import users
+from reeltally.operators import cooccurrence, users, voting
 from reeltally.operators.cooccurrence import shared_raters
 from reeltally.operators.dimensions import catalog, explode_genres, one_row_per_key
 from reeltally.operators.joins import lookup
@@ -85,12 +85,15 @@ def test_a_busy_user_stays_spread_and_counts_in_full(spark, configure):
     ("limits", "wanted"),
     [
         pytest.param({}, None, id="defaults"),
-        pytest.param({"tile_work": 400}, None, id="sliced hits"),
-        pytest.param({"history_chunk": 8}, None, id="long histories"),
-        pytest.param({"tile_work": 900, "history_chunk": 5}, ["7", "3", ""], id="some movies"),
+        pytest.param({"TILE_WORK": 400}, None, id="sliced hits"),
+        pytest.param({"HISTORY_CHUNK": 8}, None, id="chunked histories"),
+        pytest.param({"HISTORY_CHUNK": 8, "SET_ASIDE_FACTOR": 0.23}, None, id="some accounts set aside"),
+        pytest.param({"TILE_WORK": 900, "HISTORY_CHUNK": 5, "SET_ASIDE_FACTOR": 0}, ["7", "3", ""], id="some movies"),
     ],
 )
-def test_shared_raters_equal_brute_force(spark, histories, entries, limits, wanted):
+def test_shared_raters_equal_brute_force(spark, histories, entries, monkeypatch, limits, wanted):
+    for name, value in limits.items():
+        monkeypatch.setattr(cooccurrence, name, value)
     weights, products = defaultdict(list), defaultdict(list)
     for history in histories.values():
         for movie, weight in history.items():
@@ -101,13 +104,14 @@ def test_shared_raters_equal_brute_force(spark, histories, entries, limits, want
     expected = [
         (*facts[first], *facts[second], len(values), sum(values))
         for (first, second), values in products.items()
-        if len(values) >= 6 and (wanted is None or first in wanted)
+        if len(values) >= 6 and (wanted is None or first in wanted or second in wanted)
     ]
-    assert_rows(shared_raters(entries, 6, of=wanted and frame(spark, movie_id=wanted), **limits), expected)
+    assert_rows(shared_raters(entries, 6, involving=wanted and frame(spark, movie_id=wanted)), expected)
 
 
 @pytest.mark.parametrize("long_history", [0, 8, 1_000], ids=["shuffled", "mixed", "in memory"])
-def test_votes_equal_brute_force(spark, histories, entries, long_history):
+def test_votes_equal_brute_force(spark, histories, entries, monkeypatch, long_history):
+    monkeypatch.setattr(voting, "LONG_HISTORY", long_history)
     rng = random.Random(5)
     related = [(movie, candidate, rng.randrange(1, 4)) for movie in MOVIES[3:] for candidate in rng.sample(MOVIES, 4)]
     expected = []
@@ -120,7 +124,7 @@ def test_votes_equal_brute_force(spark, histories, entries, long_history):
         expected += [(user, place, *pick) for place, pick in enumerate(best, 1)]
     movies, candidates, strengths = zip(*related)
     ballots = ballots_from(frame(spark, movie_id=movies, candidate=candidates, strength=strengths), 4)
-    assert_rows(best_voted(entries, ballots, 3, long_history=long_history), expected)
+    assert_rows(best_voted(entries, ballots, 3), expected)
 
 
 @pytest.mark.parametrize("count", [3, 40])

@@ -141,4 +141,4 @@ def test_recommendations_take_in_new_users_and_movies_through_a_stop(spark, tmp_
     assert lists["newcomer"] == ["b1", "b2", "a1", "a2"]
     assert lists["b0"] == ["a1", "a2"]
     assert lists["b5"] == ["b3", "a1", "a2"]
-    assert_rows(job.neighbours.upserted(1).select("movie_id"), [("b3",)])
+    assert_rows(job.neighbours.upserted(1).select("movie_id"), [("b1",), ("b2",), ("b3",)])
