@@ -11,9 +11,10 @@ from reeltally.sources.parsing import RATING_COLUMNS
 
 def enrich_ratings(ratings: DataFrame, *, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Every finite rating exactly once, with title, genres, gender and age band where they are known."""
-    with_movie = lookup(usable(ratings), catalog(movies), "movie_id", "left")
-    with_rater = lookup(with_movie, audiences(users), "user_id", "left")
-    return with_rater.select(*RATING_COLUMNS, "title", "genres", "gender", "age_band")
+    # Titles and genres are wide, so they come last and aren't shuffled along with the ratings.
+    with_rater = lookup(usable(ratings), audiences(users), "user_id", "left")
+    with_movie = lookup(with_rater, catalog(movies), "movie_id", "left")
+    return with_movie.select(*RATING_COLUMNS, "title", "genres", "gender", "age_band")
 
 
 def publish_enriched_ratings(ratings: DataFrame, *, movies: DataFrame, users: DataFrame, output: str) -> DataFrame:

@@ -21,8 +21,8 @@ def _with_attributes(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     """The rated pairs of listed users and movies, with gender, age band and the movie's ``traits``."""
     genres = F.sort_array(F.array_distinct(F.coalesce(named_genres("genres"), F.array())))
     traits = F.concat(F.array(F.lit(""), release_decade("title")), genres).alias("traits")
-    with_movie = lookup(viewing_history(ratings), catalog(movies).select("movie_id", traits), "movie_id")
-    return lookup(with_movie, labelled_audiences(users), "user_id")
+    with_rater = lookup(viewing_history(ratings), labelled_audiences(users), "user_id")
+    return lookup(with_rater, catalog(movies).select("movie_id", traits), "movie_id")
 
 
 def _terms() -> Column:

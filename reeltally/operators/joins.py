@@ -14,12 +14,12 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution splits a join only if both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. A table that was just grouped by the key, or a
-    grouping by the key afterwards, would silently prevent that. Joining on the key's hash as well
-    gives the join a partitioning of its own, so it can always be split.
+    grouping by the key afterwards, would silently prevent that. Joining on one bit of the key's hash
+    as well gives the join a partitioning of its own, so it can always be split.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    return facts.select("*", key_hash).join(table.select("*", key_hash), ["key_hash", *keys], how).drop("key_hash")
+    key_bit = (F.xxhash64(*keys) < 0).alias("key_bit")
+    return facts.select("*", key_bit).join(table.select("*", key_bit), [*keys, "key_bit"], how).drop("key_bit")
 
 
 def slice_count(size: Column, rows_per_slice: int) -> Column:
