@@ -12,7 +12,7 @@ A table has one writer at a time.
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally import filesystem
-from reeltally.scratch import cached
+from reeltally.scratch import materialize, scope
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -181,9 +181,11 @@ class KeyedTable(VersionedTable):
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The rows, and the stored rows with the same key, or the same part ``on`` of it.
 
-        Both derive from the rows, so unless the table is still empty, those are cached inside the ``with`` block.
+        Both derive from the rows, so unless the table is still empty, those are written out for the length
+        of the ``with`` block. A cache would keep every shuffle partition, and the upsert would write a file for each.
         """
-        with cached(rows) if self.commits(before) else nullcontext():
+        with scope(self.spark):
+            rows = materialize(rows, "arrived") if self.commits(before) else rows
             yield rows, self.read(before=before, matching=rows.select(*(on or self.keys)))
 
     def upserted(self, version: int) -> DataFrame:

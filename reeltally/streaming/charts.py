@@ -8,7 +8,7 @@ from reeltally.functions.scores import MIN_RATINGS, TOTALS_SCHEMA, added_totals,
 from reeltally.operators.dimensions import one_row_per_key
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import is_usable, usable
-from reeltally.scratch import cached
+from reeltally.scratch import materialize
 from reeltally.streaming.job import AggregatingJob, StreamJob
 
 # Time windows are counted from 1970-01-01, a Thursday.
@@ -34,12 +34,11 @@ class LeaderLog(StreamJob):
     def write_batch(self, batch: DataFrame, version: int) -> None:
         # Unusable rows stay as empty totals, so that a batch of nothing else is still announced.
         score = F.when(is_usable("movie_id"), round_score(F.col("rating")))
-        with cached(batch.groupBy("movie_id", "batch_no").agg(*totals(score))) as arrived:
-            numbers = sorted(arrived.agg(F.collect_set("batch_no")).first()[0])
-            if numbers:
-                earlier = self.totals.read(before=version).withColumn("batch_no", F.lit(numbers[0]))
-                self.leaders.upsert(self._leaders(arrived.unionByName(earlier), numbers), version)
-                self.totals.accumulate(arrived.dropna().groupBy("movie_id").agg(*added_totals()), version)
+        arrived = materialize(batch.groupBy("movie_id", "batch_no").agg(*totals(score)), "arrived")
+        if numbers := sorted(arrived.agg(F.collect_set("batch_no")).first()[0]):
+            earlier = self.totals.read(before=version).withColumn("batch_no", F.lit(numbers[0]))
+            self.leaders.upsert(self._leaders(arrived.unionByName(earlier), numbers), version)
+            self.totals.accumulate(arrived.dropna().groupBy("movie_id").agg(*added_totals()), version)
 
     def _leaders(self, increments: DataFrame, numbers: list[int]) -> DataFrame:
         """The leader after each of the batches ``numbers``, from totals per movie and batch."""

@@ -47,6 +47,15 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_small_upsert_is_one_file_however_many_shuffle_partitions(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    table = keyed(spark, tmp_path)
+    counts = spark.range(2_000).selectExpr("string(id div 2) as key").groupBy("key").count().toDF("key", "total")
+    for version in (0, 1):
+        table.accumulate(counts, version)
+    assert len(list(tmp_path.rglob("part-*"))) == 2
+
+
 def test_pruning_bounds_a_table_and_spares_what_other_runs_wrote(spark, tmp_path):
     keyed(spark, tmp_path).accumulate(frame(spark, key="a", total=[1]), 0)
     table = keyed(spark, tmp_path, compact_after=2, prune=True)
