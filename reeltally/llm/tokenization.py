@@ -9,11 +9,15 @@ those of encoding the whole text. The spelling of a special token inside a text
 import json
 import os
 import string
+from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reeltally.llm.batches import (
@@ -33,6 +37,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The tokenizer is fastest when it gets about this many bytes per call.
 CALL_BYTES = 2048
 
+# Stretches that are surely a single pre-token: Latin or Cyrillic letters, maybe after a space.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+\z"
+
+# Byte-level models spell printable Latin-1 bytes as themselves, and the others with the characters from U+0100.
+_UNPRINTABLE = np.array([not chr(byte).isprintable() or byte == 0x20 for byte in range(256)])
+BYTE_SPELLINGS = np.where(_UNPRINTABLE, 0xFF + np.cumsum(_UNPRINTABLE), np.arange(256)).astype("<u2")
+
 BYTE_CLASSES = (
     WHITESPACE,
     (string.ascii_letters + string.digits).encode(),
@@ -99,16 +110,24 @@ class Encoder:
         self._memo = WordMemo(self._encode_new)
 
     def _encode_new(self, stretches: pa.Array) -> pa.Array:
-        _, byte_bounds = flat_bytes(stretches)
-        spelled = stretches.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        found = [np.zeros(0, self._id_type)]
-        for call in portions(np.diff(byte_bounds), CALL_BYTES):
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [spelled[call].tolist()], is_pretokenized=True, add_special_tokens=False
-            )
-            found.append(np.array(encoding.ids, self._id_type))
-        ids = np.concatenate(found)
-        return lists(np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds), ids)
+        is_plain = pc.match_substring_regex(stretches.cast(pa.large_string()), PLAIN_WORD)
+        words, others = stretches.filter(is_plain), stretches.filter(pc.invert(is_plain))
+        ids = np.fromiter(chain(self._word_ids(words), self._other_ids(others)), self._id_type)
+        _, byte_bounds = flat_bytes(pa.concat_arrays([words, others]))
+        encoded = lists(np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds), ids)
+        return encoded.take(pc.inverse_permutation(pc.array_sort_indices(is_plain, "descending").cast(pa.int64())))
+
+    def _word_ids(self, words: pa.Array) -> Iterator[int]:
+        """Single pre-tokens go straight to the tokenizer's model, which takes less than half the time."""
+        data, bounds = flat_bytes(words)
+        spelled = np.insert(BYTE_SPELLINGS[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+        return map(attrgetter("id"), chain.from_iterable(map(self._tokenizer.model.tokenize, spelled)))
+
+    def _other_ids(self, stretches: pa.Array) -> Iterator[int]:
+        texts = stretches.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        for call in portions(pc.binary_length(stretches).to_numpy(), CALL_BYTES):
+            options = {"is_pretokenized": True, "add_special_tokens": False}
+            yield from self._tokenizer.encode_batch_fast([texts[call].tolist()], **options)[0].ids
 
     def _stretch_ids(self, data: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         coded = byte_strings(data, cuts).dictionary_encode()
