@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.llm.bloom import mark_maybe_among
 from reeltally.llm.corpus import IDENTITY, identity, without
 from reeltally.operators.joins import lookup
 from reeltally.scratch import materialize
@@ -22,9 +23,6 @@ from reeltally.scratch import materialize
 # Runs of letters, marks and digits, so that case, punctuation and line breaks hide nothing.
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The Bloom filter has at most two to this power rows of 64 bits.
-FILTER_BITS = 22
-
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -84,15 +82,6 @@ def _surroundings(rule: OverlapRule) -> Column:
     return F.array(*(_word_at(offset) for offset in range(-rule.reach, rule.window)))
 
 
-def _maybe_among(positions: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """All positions whose seed is one of the items', and very few others."""
-    row = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
-    bloom = item_seeds.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))
-    passes = (row == F.col("filter_row")) & (F.bitwise_not("filter_bits").bitwiseAND(bits) == 0)
-    return positions.join(F.broadcast(bloom), passes)
-
-
 def _fewest_substitutions(rule: OverlapRule) -> Column:
     """Over the windows around a hit that keep the rule. Null if none does."""
     length = F.least(F.size(F.array_compact("item_words")), F.lit(rule.window))
@@ -118,8 +107,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     passages = seeded.groupBy("seed", _surroundings(rule).alias("item_words"))
     item_seeds = materialize(passages.agg(F.min("item_id").alias("item_id")), "seeds")
 
-    positions = _maybe_among(_seeds(documents.select(*identity(), "text"), rule), item_seeds)
-    candidates = positions.select(*IDENTITY, "position", "seed", _surroundings(rule).alias("own_words"))
+    positions = mark_maybe_among(_seeds(documents.select(*identity(), "text"), rule), item_seeds, "seed")
+    candidates = positions.where("maybe").select(*IDENTITY, "position", "seed", _surroundings(rule).alias("own_words"))
     hits = lookup(candidates, item_seeds, "seed").withColumn("substitutions", _fewest_substitutions(rule))
     verified = F.when(F.col("substitutions").isNotNull(), F.col("position"))
     evidence = hits.groupBy(IDENTITY).agg(

@@ -8,16 +8,20 @@ A text's *key* is a 64-bit hash. The index is a folder of two Parquet tables:
   in their bytes form a chain, numbered in ``link``.
 
 Every bucket, a range of keys, has one owner task. It sorts what it gets by key and compares the bytes, so a
-collision of keys never merges two texts. Texts are shuffled just that once. The copies of a text that would
-swamp its owner are merged beforehand, in the tasks that read them.
+collision of keys never merges two texts. A text that is alone with its key has nothing to be compared with,
+so only its hashes are sent. The copies of a text that would swamp its owner are merged beforehand, in the
+tasks that read them.
 """
 
+from functools import reduce
 from math import ceil, log2
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.filesystem import literal
+from reeltally.llm.bloom import mark_maybe_among
 from reeltally.llm.corpus import IDENTITY, identity, kept_once, seniority
 from reeltally.operators.joins import lookup
 from reeltally.scratch import materialize, work_folder
@@ -38,8 +42,10 @@ ENTRIES = (
 
 
 def normalized_text() -> Column:
-    """``text`` with one space for each run of ASCII whitespace. The pattern skips the runs that already are one."""
-    return F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"\s(?:\s+|(?<! ))", " ")
+    """``text`` with one space for each run of ASCII whitespace. Most texts get there without the slow pattern."""
+    joined = F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit("\n"), F.lit(" "))
+    irregular = reduce(or_, (joined.contains(space) for space in ("  ", "\t", "\r", "\x0b", "\x0c")))
+    return F.when(irregular, F.regexp_replace(joined, r"\s(?:\s+|(?<! ))", " ")).otherwise(joined)
 
 
 def _leading_bits(count: int) -> Column:
@@ -108,9 +114,42 @@ def _split_overfull(directory: Directory, loads: DataFrame, total: int, capacity
         directory.split(depth, prefix)
 
 
+def _keyed(identified: DataFrame, key_bits: int) -> DataFrame:
+    key = F.xxhash64("text").bitwiseAND(F.lit(-1 << (64 - key_bits)).cast("bigint"))
+    normalized = identified.select(*IDENTITY, normalized_text().alias("text"))
+    return normalized.withColumns({"key": key, "digest": F.unhex(F.sha2("text", 256))})
+
+
+def _size() -> Column:
+    return (F.octet_length("text").cast("bigint") + ROW_BYTES).alias("size")
+
+
+def _with_contested_texts(members: DataFrame, identified: DataFrame, contested: DataFrame, key_bits: int) -> DataFrame:
+    """Every row once, with its ``text`` at least if its key is contested."""
+    wanted = materialize(lookup(members, contested, "key", "left_semi").select("text_hash").distinct(), "contested")
+    fetched = _keyed(mark_maybe_among(identified, wanted, "text_hash").where("maybe"), key_bits)
+    alone = mark_maybe_among(members, wanted, "text_hash").where("NOT maybe")
+    return fetched.unionByName(alone, allowMissingColumns=True)
+
+
+def _claim(is_new: bool, keeper: Column) -> Column:
+    return F.struct(F.lit(is_new).alias("is_new"), keeper.alias("keeper")).alias("claim")
+
+
+def _new_rows(keyed: DataFrame) -> DataFrame:
+    return keyed.select("key", "text", "digest", _claim(True, seniority()), F.lit(1).cast("bigint").alias("group_size"))
+
+
+def _earlier_rows(spark: SparkSession, folder: str) -> DataFrame:
+    entries = read_entries(spark, folder)
+    if not entries.where("text IS NULL").isEmpty():
+        raise ValueError(f"the index in {folder} was built without store_texts")
+    return entries.select("key", "text", "digest", _claim(False, F.col("keeper")), "group_size")
+
+
 def _merge_equal(rows: DataFrame, *group: str) -> DataFrame:
     merged = [F.min("claim").alias("claim"), F.sum("group_size").alias("group_size")]
-    return rows.groupBy(*group, "key", "text").agg(*merged)
+    return rows.groupBy(*group, "key", "text", "digest").agg(*merged)
 
 
 def _merge_hot(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
@@ -129,7 +168,7 @@ def _write_buckets(rows: DataFrame, directory: Directory, folder: str) -> None:
         "key",
         F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text")).alias("link"),
         "text",
-        F.unhex(F.sha2("text", 256)).alias("digest"),
+        "digest",
         "claim.keeper",
         "group_size",
         "bucket",
@@ -141,6 +180,7 @@ def find_exact_copies(
     documents: DataFrame,
     *,
     folder: str | None = None,
+    store_texts: bool = False,
     earlier_index: str | None = None,
     bucket_bytes: int = 64 << 20,
     key_bits: int = 64,
@@ -151,33 +191,31 @@ def find_exact_copies(
     id stays, and a null id only if there is no other. Rows repeated in both id and text share their verdict.
     Other columns are ignored, and an empty table gives no rows.
 
-    The index goes to ``folder``, by default a work folder, in buckets of up to ``bucket_bytes``. It takes in the
-    entries of ``earlier_index``, whose documents stay before all new ones. Keys of fewer ``key_bits`` only
-    make longer chains; an earlier index must have as many.
+    The index goes to ``folder``, by default a work folder, in buckets for up to ``bucket_bytes`` of text. With
+    ``store_texts`` it has the bytes of all texts, and can be a later call's ``earlier_index``, whose documents
+    stay before all new ones. Keys of fewer ``key_bits`` only make longer chains; an earlier index must have as many.
     """
     spark = documents.sparkSession
     folder = folder or work_folder(spark, "exact-index")
-    key = F.xxhash64("text").bitwiseAND(F.lit(-1 << (64 - key_bits)).cast("bigint"))
-    keyed = documents.select(*identity(), normalized_text().alias("text")).withColumn("key", key)
-    size = (F.octet_length("text").cast("bigint") + ROW_BYTES).alias("size")
-    members = materialize(keyed.select(*IDENTITY, "key", size, F.unhex(F.sha2("text", 256)).alias("digest")), "keys")
-
-    def claim(is_new: bool, keeper: Column) -> Column:
-        return F.struct(F.lit(is_new).alias("is_new"), keeper.alias("keeper")).alias("claim")
-
-    rows = keyed.select("key", "text", claim(True, seniority()), F.lit(1).cast("bigint").alias("group_size"))
+    identified = documents.select(*identity(), "text")
+    members = materialize(_keyed(identified, key_bits).select(*IDENTITY, "key", "digest", _size()), "keys")
     sizes, directory = members.select("key", "size"), Directory([0])
     if earlier_index:
-        earlier, directory = read_entries(spark, earlier_index), Directory.read(spark, earlier_index)
-        rows = rows.union(earlier.select("key", "text", claim(False, F.col("keeper")), "group_size"))
-        sizes = sizes.union(earlier.select("key", size))
+        earlier, directory = _earlier_rows(spark, earlier_index), Directory.read(spark, earlier_index)
+        sizes = sizes.union(earlier.select("key", _size()))
 
-    loads = materialize(sizes.groupBy("key").agg(F.max("size").alias("stored"), F.sum("size").alias("sent")), "loads")
-    stored, sent = (total or 0 for total in loads.agg(F.sum("stored"), F.sum("sent")).first())
+    weights = F.max("size").alias("stored"), (F.sum("size") - F.max("size")).alias("surplus")
+    loads = materialize(sizes.groupBy("key").agg(*weights), "loads")
+    stored, surplus = (total or 0 for total in loads.agg(F.sum("stored"), F.sum("surplus")).first())
     capacity = min(bucket_bytes, stored // spark.sparkContext.defaultParallelism + 1)
     _split_overfull(directory, loads, stored, capacity)
-    hot_keys = loads.where(F.col("sent") - F.col("stored") > max(capacity // 4, sent // MAX_HOT_KEYS))
-    _write_buckets(_merge_hot(rows, hot_keys), directory, folder)
+
+    if store_texts:
+        rows = _new_rows(_keyed(identified, key_bits))
+    else:
+        rows = _new_rows(_with_contested_texts(members, identified, loads.where("surplus > 0"), key_bits))
+    hot_keys = loads.where(F.col("surplus") > max(capacity // 4, surplus // MAX_HOT_KEYS))
+    _write_buckets(_merge_hot(rows.union(earlier) if earlier_index else rows, hot_keys), directory, folder)
 
     entries = read_entries(spark, folder).select("key", "digest", "keeper", "group_size")
     return lookup(members, entries, ["key", "digest"]).select(
