@@ -4,6 +4,8 @@ Groups that lie one after another in an array, such as the words of each text, a
 *bounds*: group ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +19,21 @@ SLICE_BYTES = 4 << 20
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
+# Options of glibc's mallopt: how much free memory it keeps, and from what size it maps an allocation by itself.
+TRIM_THRESHOLD, MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Let this worker keep some freed memory.
+
+    Every batch needs the same large arrays again. By default they go back to the operating system, and on
+    virtual machines, faulting their pages in anew can cost more than the work on them.
+    """
+    if sys.platform == "linux" and (mallopt := getattr(ctypes.CDLL(None), "mallopt", None)):
+        mallopt(TRIM_THRESHOLD, 256 << 20)
+        mallopt(MMAP_THRESHOLD, 32 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of groups of these sizes."""
@@ -48,6 +65,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``limit`` bytes of ``text``. Texts stay whole."""
+    reuse_freed_memory()
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
@@ -105,12 +123,13 @@ class Words(NamedTuple):
 def find_words(data: np.ndarray, text_bounds: np.ndarray, separators: bytes = WHITESPACE) -> Words:
     """The longest runs of bytes other than ``separators`` within each text."""
     inside = classify(data, separators) == 0
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[text_bounds] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    sizes = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
-    coded = byte_strings(data[inside], bounds_of(sizes)).dictionary_encode()
+    is_cut = np.ones(len(data) + 1, bool)
+    np.not_equal(inside[1:], inside[:-1], out=is_cut[1:-1])
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = np.flatnonzero(inside[cuts[:-1]])
+    starts, sizes = cuts[words], np.diff(cuts)[words]
+    coded = byte_strings(data, cuts).take(words).dictionary_encode()
     return Words(coded.dictionary, coded.indices.to_numpy(), starts, sizes, np.searchsorted(starts, text_bounds))
 
 

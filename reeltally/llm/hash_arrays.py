@@ -3,7 +3,7 @@
 A table is a folder with one Arrow file per shard. In a shard the hashes are sorted, and an index finds the
 short run of those with given leading bits, so these bits needn't be stored. With 32 stored bits per hash,
 about one lookup in 300 million finds a wrong entry; with 64, none does. Each entry has a short code for its
-counts, since most entries share the same few.
+row of counts, since most entries share the same few. Code 0 is the row of zeros.
 """
 
 from collections.abc import Sequence
@@ -49,14 +49,25 @@ def write_shard(table_uri: str, shard: int, hashes: np.ndarray, counts: Sequence
     arrays = {
         "run_bounds": narrowed(bounds_of(np.bincount(runs, minlength=1 << run_bits))),
         "rests": rests,
-        "codes": narrowed(codes),
-        **{f"counts_{number}": narrowed(column[examples]) for number, column in enumerate(counts)},
+        "codes": narrowed(codes + 1),
+        "counts": narrowed(np.column_stack([np.insert(column[examples], 0, 0) for column in counts]).ravel()),
     }
     row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
     with publish(f"{table_uri}/{shard}.arrow") as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write_batch(row)
 
 
+def _search(hashes: np.ndarray, bounds: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bisect the runs of all hashes at once. Returns a place for each, and whether it is there."""
+    run, rest = _run_and_rest(hashes, (len(bounds) - 1).bit_length() - 1, rests.dtype)
+    first, last = bounds.take(run).astype(np.int64), bounds[1:].take(run).astype(np.int64) - 1
+    place = np.minimum(first, last)
+    for bit in reversed(range(int((last - place).max()).bit_length())):
+        step = np.minimum(last - place, 1 << bit)
+        place += step * (rests.take(place + step) <= rest)
+    return place, (first <= last) & (rests.take(place) == rest)
+
+
 class HashArrays:
     """A task's view of a written table. All tasks of a machine share the mapped pages."""
 
@@ -75,27 +86,19 @@ class HashArrays:
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Values of a shard's first column, and how many entries have each. A value may be listed repeatedly."""
-        _, _, codes, counts, *_ = self._arrays(shard)
-        return counts.astype(np.int64), np.bincount(codes, minlength=len(counts))
+        _, _, codes, counts = self._arrays(shard)
+        return counts[:: self._columns].astype(np.int64), np.bincount(codes, minlength=len(counts) // self._columns)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A row per column with the counts of these hashes, zero for unknown ones."""
-        found = np.zeros((self._columns, len(hashes)), np.int64)
         shards = narrowed(hashes % self._shards)
         order = np.argsort(shards, kind="stable")
-        for start, stop in pairwise(run_bounds(shards[order])):
-            asked = order[start:stop]
-            bounds, rests, codes, *counts = self._arrays(int(shards[asked[0]]))
-            if not len(rests):
-                continue
-            run, rest = _run_and_rest(hashes[asked], (len(bounds) - 1).bit_length() - 1, rests.dtype)
-            first, last = bounds[run].astype(np.int64), bounds[run + 1].astype(np.int64) - 1
-            place = np.minimum(first, last)
-            for bit in reversed(range(int((last - place).max()).bit_length())):
-                further = np.minimum(place + (1 << bit), last)
-                place += (further - place) * (rests[further] <= rest)
-            known = np.flatnonzero((first <= last) & (rests[place] == rest))
-            asked, code = asked[known], codes[place[known]].astype(np.int64)
-            for row, column in zip(found, counts):
-                row[asked] = column[code]
-        return found
+        asked, found = hashes[order], np.zeros((len(hashes), self._columns), np.int64)
+        for start, stop in pairwise(run_bounds(shards[order]).tolist()):
+            bounds, rests, codes, counts = self._arrays(int(shards[order[start]]))
+            if len(rests):
+                places, known = _search(asked[start:stop], bounds, rests)
+                found[start:stop] = counts.reshape(-1, self._columns).take(codes.take(places) * known, axis=0)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return found.take(back, axis=0).T

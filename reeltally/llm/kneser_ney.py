@@ -11,7 +11,7 @@ any other store the arrays are read again for every batch, which suits only smal
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -86,10 +86,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, np.insert(words.codes, words.bounds[1:], len(hashes) - 1), words.bounds + np.arange(len(texts) + 1)
 
 
-def _with_start_marks(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _with_start_marks(ids: np.ndarray, bounds: np.ndarray, order: int, mark: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with a full context of start marks before each text, and where the ids are now."""
     places = np.arange(len(ids)) + (owners(bounds) + 1) * (order - 1)
-    marked = np.full(places[-1] + 1, START_ID, ids.dtype)
+    marked = np.full(places[-1] + 1, mark, ids.dtype)
     marked[places] = ids
     return marked, places
 
@@ -167,7 +167,7 @@ def train_language_model(
         for batch in text_slices(batches, shard_bytes):
             hashes, codes, bounds = _tokens(batch["text"])
             _, ids = vocabulary.look_up(hash_rows([hashes]))
-            marked, places = _with_start_marks(narrowed(ids)[codes], bounds, order)
+            marked, places = _with_start_marks(narrowed(ids)[codes], bounds, order, START_ID)
             words = [marked[places - back] for back in reversed(range(order))]
             yield to_blocks(Counts(words, [np.ones(len(places), np.uint8)]), shards)
 
@@ -191,22 +191,29 @@ def train_language_model(
     return model
 
 
-def _probabilities(model: LanguageModel, tables: list[HashArrays], ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Interpolate upwards from the uniform distribution. An n-gram's entry is also the next token's context."""
-    marked, places = _with_start_marks(ids, bounds, model.order)
-    hashes = np.zeros(len(marked), np.uint64)
-    chances = np.full(len(ids), 1 / (model.vocabulary_size + 1))
-    total, *followers = model.empty_context
-    for table, discounts in zip(tables[1:], model.discounts):
-        hashes = scramble(np.roll(hashes, 1) + marked)
-        counts, *context = table.look_up(hashes)
-        count = counts[places]
-        kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-        freed = sum(discount * number for discount, number in zip(discounts, followers))
-        np.divide(kept + freed * chances, total, out=chances, where=total > 0)
-        if context:
-            total, *followers = (column[places - 1] for column in context)
-    return chances
+def _interpolated(counts: np.ndarray, context: Sequence, discounts: list[float], lower: np.ndarray) -> np.ndarray:
+    """The discounted share of each count, with what the discounts free spread as by the ``lower`` order."""
+    total, *followers = context
+    kept = counts - np.take([0, *discounts], counts, mode="clip")
+    freed = sum(discount * number for discount, number in zip(discounts, followers))
+    return (kept + (freed + (total == 0)) * lower) / np.maximum(total, 1)
+
+
+def _probabilities(
+    model: LanguageModel, tables: list[HashArrays], ids: np.ndarray, codes: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Those of the tokens ``ids[codes]``. An n-gram's entry is also the context of the token after it."""
+    marked, places = _with_start_marks(codes, bounds, model.order, mark=len(ids))
+    ids = np.append(ids, START_ID).astype(np.uint64)
+    entries = tables[1].look_up(hash_rows([ids]))
+    chances = _interpolated(entries[0], model.empty_context, model.discounts[0], 1 / (model.vocabulary_size + 1))
+    hashes, ids, chances = (values.take(marked) for values in (hash_rows([ids]), ids, chances))
+    entries = entries.take(marked, axis=1)
+    for table, discounts in zip(tables[2:], model.discounts[1:]):
+        hashes = scramble(np.roll(hashes, 1) + ids)
+        contexts, entries = entries[1:, :-1], table.look_up(hashes)
+        chances[1:] = _interpolated(entries[0, 1:], contexts, discounts, chances[1:])
+    return chances[places]
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -226,7 +233,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             by_token = {
                 "n_known": np.sign(counts)[codes],
                 "base_score": np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)[codes],
-                "score": np.log10(_probabilities(model, tables, narrowed(ids)[codes], bounds)),
+                "score": np.log10(_probabilities(model, tables, ids, codes, bounds)),
             }
             sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in by_token.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums})

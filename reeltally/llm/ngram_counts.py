@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import bounds_of, run_bounds
+from reeltally.llm.batches import bounds_of, reuse_freed_memory, run_bounds
 from reeltally.llm.hash_arrays import hash_rows, narrowed
 from reeltally.operators.layout import deal
 
@@ -86,6 +86,7 @@ def add_up(
     """Call ``finish(shard, hashes, sums)`` for every shard, even an empty one, and return its results as blocks."""
 
     def reduce(group: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         passed_on = finish(group["shard"][0].as_py(), *from_blocks(group.drop_null(), words, counts))
         return pa.Table.from_batches([to_blocks(rows, shards) for rows in passed_on], BLOCK_TYPES)
 

@@ -24,6 +24,7 @@ from reeltally.llm.batches import (
     lists,
     owners,
     portions,
+    reuse_freed_memory,
     run_bounds,
     scramble,
 )
@@ -98,6 +99,7 @@ def text_features() -> Column:
 
     @F.arrow_udf("array<float>")
     def measure(texts: pa.Array) -> pa.Array:
+        reuse_freed_memory()
         rows = np.empty((len(texts), FEATURE_COUNT), np.float32)
         for part in portions(np.diff(flat_bytes(texts)[1]), SLICE_BYTES):
             rows[part] = measure_texts(texts[part])
