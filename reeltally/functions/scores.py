@@ -3,8 +3,9 @@
 Adding doubles such as 4.13 gives slightly different sums under different partitionings, which
 breaks ties at random and can flip a printed digit. Ratings are therefore added as whole numbers
 of ten-thousandths of a star ("units"). Such sums are exact up to about 10^11 ratings per group,
-and past that lose precision like any double, without overflowing. The mean is then one division,
-so equal means compare equal.
+and past that lose precision like any double. The mean is then one division, so equal means compare
+equal. Units are kept scaled down by a power of two, which changes no digit of them, so that not even
+sums of the largest finite scores overflow.
 
 A pair of ``score_units`` and ``rating_count`` columns is called *totals*. Totals can be added up
 again, which lets plans aggregate before they join and lets stored results take increments.
@@ -16,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNITS_PER_STAR = 10_000.0
+UNIT_SCALE = 2.0**-64
 TOTALS_SCHEMA = "score_units double, rating_count bigint"
 
 # A movie needs this many ratings to be ranked, and a rating this high means "liked".
@@ -35,8 +37,8 @@ def if_finite(number: Column) -> Column:
 
 def half_stars(score: Column) -> Column:
     """The greatest multiple of 0.5 that isn't above the score."""
-    nearest = F.rint(score * 2) / 2
-    return F.when(nearest > score, nearest - 0.5).otherwise(nearest)
+    nearest = F.rint(score)
+    return F.when(nearest > score, nearest - 0.5).when(score - nearest == 0.5, score).otherwise(nearest)
 
 
 def round_score(score: Column) -> Column:
@@ -48,10 +50,9 @@ def round_score(score: Column) -> Column:
 
 
 def score_units(score: Column) -> Column:
-    """A score in units: a whole number if the score has at most four decimals."""
-    scaled = score * UNITS_PER_STAR
-    whole = F.rint(scaled)
-    return F.when(whole / UNITS_PER_STAR == score, whole).otherwise(scaled)
+    """A score in scaled units: a whole number of them if the score has at most four decimals."""
+    whole = F.rint(score * UNITS_PER_STAR)
+    return F.when(whole / UNITS_PER_STAR == score, whole * UNIT_SCALE).otherwise(score * (UNITS_PER_STAR * UNIT_SCALE))
 
 
 def own_totals() -> dict[str, Column]:
@@ -75,7 +76,7 @@ def added_totals() -> list[Column]:
 
 def mean_of(units: Column | str = "score_units", count: Column | str = "rating_count") -> Column:
     """The mean rating behind totals, null without ratings."""
-    return F.try_divide(units, F.try_multiply(count, F.lit(UNITS_PER_STAR)))
+    return F.try_divide(units, F.try_multiply(count, F.lit(UNITS_PER_STAR * UNIT_SCALE)))
 
 
 def avg_rating() -> Column:
