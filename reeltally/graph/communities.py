@@ -11,16 +11,10 @@ from reeltally.operators.ratings import rated_pairs
 
 log = logging.getLogger(__name__)
 
-# A movie with more than this share of all links is watched by everyone, and so a poor seed.
-UNIVERSAL_SHARE = 0.004
 
-
-def _seed_users(graph: RatingGraph, movies: DataFrame) -> DataFrame:
-    """Start each user in the community of their best-known movie, universal hits aside."""
-    degree = F.col("degree")
-    appeal = F.when(degree <= UNIVERSAL_SHARE * graph.link_count, degree).otherwise(-degree)
-    favourite = F.max(F.struct(appeal, "movie_id"))["movie_id"]
-    return graph.to_users(movies, F.xxhash64(favourite).alias("community"))
+def _seed_users(graph: RatingGraph) -> DataFrame:
+    """Start each user with the least hash of their movies: two users start together as likely as those overlap."""
+    return graph.vertices("user_id", F.min(F.xxhash64("movie_id")).alias("community"))
 
 
 def _follow(graph: RatingGraph, members: DataFrame, followers: DataFrame) -> DataFrame:
@@ -51,7 +45,7 @@ def movie_communities(ratings: DataFrame, *, min_gain: float = 0.005) -> DataFra
     """
     with RatingGraph(rated_pairs(ratings)) as graph:
         movies = graph.state.save(graph.vertices("movie_id"))
-        users, modularity = graph.state.save(_seed_users(graph, movies)), 0.0
+        users, modularity = graph.state.save(_seed_users(graph)), 0.0
         while True:
             movies = graph.state.save(_follow(graph, users, movies))
             reached = movies.agg(F.zeroifnull(F.sum("surplus") / F.sum("degree"))).first()[0]

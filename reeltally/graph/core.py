@@ -1,27 +1,51 @@
 """The dense core of the rating network."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import MIN_RATINGS, avg_rating
+from reeltally.functions.scores import MIN_RATINGS, added_totals, avg_rating
 from reeltally.graph.bipartite import RatingGraph
-from reeltally.operators.ratings import pair_totals
+from reeltally.operators.ratings import PAIR, pair_totals
+from reeltally.scratch import IterationState
+
+# The losses of one step are broadcast if no more than this many links have gone.
+BROADCAST_LOSSES = 200_000
+
+
+class _Side:
+    """The users or the movies, each with the number of ``partners`` that it has left."""
+
+    def __init__(self, graph: RatingGraph, key: str, minimum: int):
+        self.key, self._graph, self._leaves = key, graph, F.col("partners") < minimum
+        self._state = IterationState(graph.links.sparkSession, "partners")
+        self.store(graph.vertices(key).withColumn("partners", F.col("degree")))
+
+    def store(self, vertices: DataFrame) -> None:
+        """Write the vertices, and note on the way how many links those with too few partners have."""
+        figures, links = Observation(), F.sum(F.when(self._leaves, F.col("degree"))).alias("links")
+        self.vertices = self._state.save(vertices.observe(figures, links))
+        self.leaving_links = figures.get["links"] or 0
+
+    def peel_from(self, other: "_Side") -> None:
+        """Drop the vertices with too few partners, and subtract their links. No other link is shuffled."""
+        if not self.leaving_links:
+            return
+        losses = self._graph.spread(self.vertices.where(self._leaves), self.key).groupBy(other.key).count()
+        losses = F.broadcast(losses) if self.leaving_links <= BROADCAST_LOSSES else losses
+        remaining = F.col("partners") - F.zeroifnull("count")
+        other.store(other.vertices.join(losses, other.key, "left").withColumn("partners", remaining).drop("count"))
+        self.vertices, self.leaving_links = self.vertices.where(~self._leaves), 0
 
 
 def dense_rating_core(ratings: DataFrame, *, minimum: int = MIN_RATINGS) -> DataFrame:
     """Movie means within the core: the largest set in which every movie and user has ``minimum`` partners.
 
-    Users and movies with too few partners left are peeled off in turn until no movie drops out.
+    Users and movies with too few partners left are peeled off in turn until none is.
     """
-    in_core = F.col("partners") >= minimum
-    partners = F.count_if(in_core).alias("partners")
-    core_totals = [F.sum(F.when(in_core, F.col(name))).alias(name) for name in ("score_units", "rating_count")]
     with RatingGraph(pair_totals(ratings)) as graph:
-        movies = graph.vertices("movie_id", F.count("*").alias("partners"))
-        size, last_size = movies.where(in_core).count(), None
-        while size != last_size:
-            users = graph.to_users(movies.select("movie_id", "degree", "partners"), partners)
-            movies = graph.state.save(graph.to_movies(users, partners, *core_totals))
-            size, last_size = movies.where(in_core).count(), size
-    core = movies.where(in_core)
-    return core.select("movie_id", F.col("partners").alias("core_raters"), "rating_count", avg_rating())
+        users, movies = (_Side(graph, key, minimum) for key in PAIR)
+        while users.leaving_links or movies.leaving_links:
+            users.peel_from(movies)
+            movies.peel_from(users)
+        totals = graph.state.save(graph.to_movies(users.vertices, *added_totals()).where(F.col("degree") >= minimum))
+    return totals.select("movie_id", F.col("degree").alias("core_raters"), "rating_count", avg_rating())

@@ -1,12 +1,14 @@
 """Accounts that rated nearly the same movies, a sign of one person voting under several names.
 
 Accounts with equal sets of movies are folded into one first, so a ring of copies is compared once.
-The rest is a prefix-filter join (Xiao et al., 2008): with each set ordered from its rarest movie to
-its most popular, two similar sets must meet within their first few movies. Hits stand last, so the
-crowd that shares them is never paired up, and yet no qualifying pair is missed.
+The rest is a prefix-filter join (Xiao et al., 2008) on triples of movies (Wang et al., 2016). With each set
+ordered from its rarest movie to its most popular, two similar sets share several of their first few. Those
+are hashed into groups, so few that some group must hold three of the shared ones. Only sets with such a triple
+in common meet, and yet no qualifying pair is missed.
 """
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,11 @@ from reeltally.operators.ratings import rated_pairs
 from reeltally.operators.users import number_per_user, per_user
 from reeltally.scratch import materialize
 
-# Prefixes are lengthened until similar sets must meet this often, which weeds out chance meetings.
-MEETINGS = 3
+# Sets meet on this many movies at once, or on fewer if they may qualify with fewer in common.
+SIGNATURE_MOVIES = 3
+
+# A set is hashed into one group for at least this many movies that it must share, which keeps the groups small.
+SHARED_PER_GROUP = 7
 
 # In a salted join, a row meets about this many rows of its group per task.
 SLICE_ROWS = 1_000
@@ -38,13 +43,24 @@ def _salted_join(left: DataFrame, right: DataFrame, key: str, group_size: str, r
     return lookup(left.withColumn("slice", every_slice(slices)), sliced, [key, "slice"])
 
 
+def _set_hash() -> Column:
+    return F.bit_xor(F.xxhash64(F.lit(0), "movie_id")).alias("hash")
+
+
 def _fold_copies(rated: DataFrame, min_movies: int) -> DataFrame:
-    """Each account with enough movies, the first account (``set``) that has the same ones, and their number."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")) for seed in range(2))).alias("fingerprint")
-    accounts = rated.groupBy("user_id").agg(F.count("*").alias("size"), fingerprint).where(F.col("size") >= min_movies)
-    sets = accounts.groupBy("size", "fingerprint").agg(F.min("user_id").alias("set"), F.count("*").alias("copies"))
-    folded = lookup(accounts, sets, ["size", "fingerprint"])
-    return folded.select(F.col("user_id").alias("user"), "set", "size", "copies")
+    """Each account with enough movies, an account (``set``) that stands for those movies, and how many it stands for.
+
+    Hashes only propose the copies. An account that has any other movie than the proposed one stands for itself.
+    """
+    accounts = rated.groupBy("user_id").agg(F.count("*").alias("size"), _set_hash()).where(F.col("size") >= min_movies)
+    firsts = accounts.groupBy("size", "hash").agg(F.min("user_id").alias("set"))
+    proposed = materialize(lookup(accounts, firsts, ["size", "hash"]).drop("hash"), "copies")
+    claimed = lookup(rated, proposed.where("user_id <> set"), "user_id")
+    unmatched = lookup(claimed, rated.selectExpr("user_id as set", "movie_id"), ["set", "movie_id"], "left_anti")
+    differing = unmatched.selectExpr("user_id", "user_id as own_set").distinct()
+    folded = proposed.join(differing, "user_id", "left")
+    folded = materialize(folded.selectExpr("user_id as user", "coalesce(own_set, set) as set", "size"), "copies")
+    return lookup(folded, folded.groupBy("set").agg(F.count("*").alias("copies")), "set")
 
 
 def _rarest_first(rated: DataFrame, sets: DataFrame) -> DataFrame:
@@ -55,22 +71,54 @@ def _rarest_first(rated: DataFrame, sets: DataFrame) -> DataFrame:
     return ordered.selectExpr("user_id as set", "size", "movie_id", "place")
 
 
-def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets, smaller first, that meet early enough and often enough to be able to qualify."""
-    reach = F.col("size") - F.col("place") + MEETINGS
-    prefixes = elements.withColumn("reach", reach).where(reach >= _ceil_share(F.col("size"), threshold))
-    prefixes = prefixes.select("movie_id", "set", "size", "reach")
-    short_prefixes = prefixes.where(F.col("reach") >= _ceil_share(F.col("size"), 2 * threshold / (1 + threshold)))
-    crowds = short_prefixes.groupBy("movie_id").agg(F.count("*").alias("crowd"))
-    smaller = _suffixed(lookup(short_prefixes, crowds, "movie_id"), "a", "set", "size", "reach")
-    larger = _suffixed(lookup(prefixes, crowds, "movie_id"), "b", "set", "size", "reach")
+def _signatures(elements: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Each set's combinations of ``width`` early movies of one group, and whether they count for it as the smaller.
+
+    Two sets use the number of groups that suits the smaller, so a set is grouped for each size that could match it.
+    """
+    size, groups = F.col("size"), F.expr("shiftleft(1, level)")
+
+    def level_of(own_size: Column) -> Column:
+        return F.floor(F.log2(F.greatest(_ceil_share(own_size, threshold) / SHARED_PER_GROUP, F.lit(1)))).cast("int")
+
+    def is_early(shared: Fraction) -> Column:
+        return F.col("place") <= size - _ceil_share(size, shared) + (width - 1) * groups + 1
+
+    levels = F.sequence(level_of(_ceil_share(size, threshold)), level_of(size))
+    prefixes = elements.withColumn("level", F.explode(levels)).where(is_early(threshold))
+    as_smaller = (F.col("level") == level_of(size)) & is_early(2 * threshold / (1 + threshold))
+    grouped = prefixes.groupBy("set", "size", "level", own_slice(groups, "movie_id"))
+    rows = grouped.agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", as_smaller.alias("as_smaller")))))
+    rows = rows.select("set", "size", F.xxhash64("level").alias("signature"), rows[-1].alias("later"))
+    for _ in range(width):
+        rows = rows.select("set", "size", "signature", "later", F.posexplode("later")).select(
+            "set",
+            "size",
+            F.xxhash64("signature", "col.movie_id").alias("signature"),
+            F.slice("later", F.col("pos") + 2, F.size("later")).alias("later"),
+            "col.as_smaller",
+        )
+    return rows.drop("later")
+
+
+def _meetings(signatures: DataFrame) -> DataFrame:
+    """The pairs of sets with a signature in common that counts for the first as the smaller."""
+    counts = signatures.groupBy("signature").agg(F.count_if("as_smaller").alias("crowd"), F.count("*").alias("sets"))
+    shared = materialize(lookup(signatures, counts.where("crowd > 0 and sets > 1").drop("sets"), "signature"), "shared")
+    smaller, larger = (
+        _suffixed(rows.drop("as_smaller"), side, "set", "size")
+        for side, rows in (("a", shared.where("as_smaller")), ("b", shared))
+    )
+    return _salted_join(larger, smaller, "signature", "crowd", "set_a")
+
 
-    needed = _ceil_share(F.col("size_a") + F.col("size_b"), threshold / (1 + threshold))
+def _candidates(elements: DataFrame, threshold: Fraction, min_movies: int) -> DataFrame:
+    """The pairs of sets, smaller first, that are able to qualify."""
+    width = max(min(SIGNATURE_MOVIES, ceil(threshold * min_movies)), 1)
+    meetings = _meetings(materialize(_signatures(elements, threshold, width), "signatures"))
     in_order = F.expr("size_a < size_b or (size_a = size_b and set_a < set_b)")
-    meetings = _salted_join(larger, smaller, "movie_id", "crowd", "set_a")
-    meetings = meetings.where(in_order & (F.least("reach_a", "reach_b", "size_a") >= needed))
-    counted = meetings.groupBy("set_a", "set_b", "size_a", "size_b").count()
-    return counted.where(F.col("count") >= F.least(F.lit(MEETINGS), needed)).drop("count")
+    possible = meetings.where(in_order & (F.col("size_a") >= _ceil_share(F.col("size_b"), threshold)))
+    return possible.select("set_a", "set_b", "size_a", "size_b").distinct()
 
 
 def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,7 +139,7 @@ def lookalike_raters(ratings: DataFrame, *, min_similarity: float = 0.7, min_mov
     sets = accounts.where(F.col("user") == F.col("set")).drop("user")
     elements = materialize(_rarest_first(rated, sets), "elements")
 
-    similar = _verified(_candidates(elements, threshold), elements, threshold)
+    similar = _verified(_candidates(elements, threshold, min_movies), elements, threshold)
     similar = similar.union(sets.where(F.col("copies") > 1).select("set", "set", "size", F.lit(1.0)))
     similar = lookup(similar, _suffixed(sets.select("set", "copies"), "b", "set"), "set_b")
     with_first = lookup(similar, _suffixed(accounts.select("user", "set"), "a", "user", "set"), "set_a")

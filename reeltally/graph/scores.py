@@ -1,5 +1,7 @@
 """Movie scores that depend on who the raters are, found by alternating between movies and users."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, to
     The biases minimise the squared errors plus ``penalty`` times their own squares. Users and movies
     are fitted in turn until no movie would move by more than ``tolerance``. Each step is extrapolated
     from the last two (Anderson acceleration), since plain alternation crawls when one account casts
-    most of a movie's ratings.
+    most of a movie's ratings. Unless the steps have become shorter than ever, the next one is plain.
     """
     pairs = usable(ratings, *PAIR).groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
     with RatingGraph(pairs) as graph:
@@ -74,13 +76,16 @@ def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, to
         beyond_noise = F.max(F.abs(step)) - RELATIVE_NOISE * F.max(F.abs("fit"))
         unknown = F.lit(None).cast("double")
         movies = graph.vertices("movie_id").withColumns({"bias": F.lit(0.0), "last_fit": unknown, "last_step": unknown})
+        shortest = inf
         while True:
             refitted = graph.to_movies(graph.to_users(movies, *fit), *fit).withColumnRenamed("bias", "fit")
             movies = movies.join(refitted.drop("degree"), "movie_id").withColumn("step", F.col("fit") - F.col("bias"))
             movies = graph.state.save(movies)
-            largest_step, mix = movies.agg(F.zeroifnull(beyond_noise), F.zeroifnull(overshoot)).first()
+            figures = beyond_noise, overshoot, F.sum(weight * step * step)
+            largest_step, mix, length = movies.agg(*map(F.zeroifnull, figures)).first()
             if not largest_step > tolerance:
                 break
+            mix, shortest = (mix, length) if length < shortest else (0.0, shortest)
             extrapolated = F.col("fit") - F.zeroifnull(mix * (F.col("fit") - F.col("last_fit")))
             movies = movies.select("movie_id", "degree", extrapolated, "fit", step)
             movies = movies.toDF("movie_id", "degree", "bias", "last_fit", "last_step")

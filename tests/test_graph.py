@@ -7,17 +7,19 @@ import numpy as np
 import pytest
 
 from reeltally.equivalent_sql import statement
-from reeltally.graph import bipartite, lookalikes, queries
+from reeltally.graph import bipartite, core, lookalikes, queries
 from reeltally.graph.communities import movie_communities
 from reeltally.graph.components import connected_components
 from reeltally.graph.core import dense_rating_core
 from tests.comparing import assert_matches_sql, assert_rows, examine
 from tests.made_up import rating, table
+from tests.measuring import measured
 
 
 @pytest.mark.parametrize("name", ["movie_random_walk_rank", "dense_rating_core"])
 def test_a_catalogue_too_large_to_broadcast_gives_the_same(spark, folders, monkeypatch, configure, name):
     monkeypatch.setattr(bipartite, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(core, "BROADCAST_LOSSES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(getattr(queries, name)(spark, folders["awkward"]), statement(name), folders["awkward"])
 
@@ -55,8 +57,20 @@ def test_long_chains_are_joined_across_batches(spark, configure):
 def test_the_core_is_peeled_to_the_end(spark):
     square = [rating(user, movie, 4.0) for user in "ab" for movie in ("0", "x")]
     tail = [rating(f"tail{step}", step + end, 1.0) for step in range(7) for end in (0, 1, 1)]
-    core = dense_rating_core(table(spark, "ratings", square + tail), minimum=2)
-    assert_rows(core, [("0", 2, 2, 4.0), ("x", 2, 2, 4.0)])
+    found = dense_rating_core(table(spark, "ratings", square + tail), minimum=2)
+    assert_rows(found, [("0", 2, 2, 4.0), ("x", 2, 2, 4.0)])
+
+
+def test_peeling_a_chain_shuffles_only_its_own_links(spark):
+    stable = [rating(f"u{user}", f"m{(user + step) % 2_000}", 4.0) for user in range(2_000) for step in range(5)]
+
+    def shuffled_rows(chain_length: int) -> int:
+        chain = [rating(user, user + step, 1.0) for user in range(chain_length) for step in range(5)]
+        with measured(spark) as work:
+            assert dense_rating_core(table(spark, "ratings", stable + chain)).count() == 2_000
+        return work.shuffled_rows
+
+    assert 0 < shuffled_rows(60) - shuffled_rows(1) < 2_000
 
 
 def test_communities_follow_audiences_despite_a_universal_hit(spark):
@@ -86,3 +100,33 @@ def test_lookalikes_equal_brute_force(spark, monkeypatch, min_similarity):
     ]
     ratings = table(spark, "ratings", [rating(user, movie, 3.0) for user, movies in sets.items() for movie in movies])
     assert_rows(lookalikes.lookalike_raters(ratings, min_similarity=min_similarity, min_movies=3), expected)
+
+
+def test_long_histories_of_different_lengths_equal_brute_force(spark):
+    rng = random.Random(3)
+    sets = {f"u{size:03}": set(rng.sample(range(size + size // 6), size)) for size in range(10, 200, 2)}
+    expected = [
+        (a, b, len(sets[a] & sets[b]), similarity)
+        for a, b in combinations(sets, 2)
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.7
+    ]
+    ratings = table(spark, "ratings", [rating(user, movie, 3.0) for user, movies in sets.items() for movie in movies])
+    assert_rows(lookalikes.lookalike_raters(ratings), expected)
+
+
+def test_sets_whose_hashes_collide_are_not_taken_for_copies(spark):
+    first = "1 2 5 9 15 19 21 22 23 24 27 32 37 39 40 42 43 44 46 48 49 50 53 54 56 57 58 60 62 66 67"
+    second = "69 71 74 76 77 78 82 83 86 87 90 92 93 94 96 97 103 104 105 109 111 113 114 115 117 119 121"
+    second += " 123 125 127 129"
+    sets = {"a": first, "b": second, "c": second}
+    ratings = table(spark, "ratings", [rating(user, movie, 3.0) for user in sets for movie in sets[user].split()])
+    assert ratings.groupBy("user_id").agg(lookalikes._set_hash()).drop("user_id").distinct().count() == 1
+    assert_rows(lookalikes.lookalike_raters(ratings), [("b", "c", 31, 1.0)])
+
+
+def test_a_crowd_around_few_movies_is_hardly_paired_up(spark):
+    rng = random.Random(4)
+    ratings = [rating(user, movie, 3.0) for user in range(2_000) for movie in rng.sample(range(60), 10)]
+    with measured(spark) as work:
+        lookalikes.lookalike_raters(table(spark, "ratings", ratings)).count()
+    assert work.shuffled_rows < 30 * len(ratings)
