@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.demographics import age_band_labels
 from reeltally.functions.scores import MIN_RATINGS
-from reeltally.models.features import genre_flags
-from reeltally.operators.dimensions import audiences
+from reeltally.operators.dimensions import audiences, explode_genres, genre_sets
 from reeltally.operators.joins import lookup
+from reeltally.operators.ranking import number_rows
 from reeltally.operators.ratings import rated_pairs
-from reeltally.operators.users import per_user, stored_history
+from reeltally.operators.users import stored_history
 from reeltally.scratch import materialize
 
 # A rater's genre shares are damped as if by this many further movies without a genre.
@@ -24,32 +24,44 @@ GENRE_SMOOTHING = 3
 AGE_SMOOTHING = 20
 
 
-def suggest_movie_genres(ratings: DataFrame, *, movies: DataFrame, min_raters: int = MIN_RATINGS) -> DataFrame:
+def suggest_movie_genres(
+    ratings: DataFrame, *, movies: DataFrame, min_raters: int = MIN_RATINGS, min_share: float = 0.05
+) -> DataFrame:
     """For each movie with enough raters, the genre that those raters favour in their other movies.
 
-    A rater's say doesn't grow with the length of their history. In a tie, as when none of them rated
-    another movie with a genre, the genre that most other movies list is suggested.
+    A rater backs the genres that make up at least ``min_share`` of their other movies, so only a few however
+    many genres there are. Their say doesn't grow with the length of their history. In a tie, as when none of
+    them rated another movie with a genre, the genre that most other movies list is suggested.
     """
-    genres, flags = genre_flags(movies)
-    history = materialize(per_user(ratings, rated_pairs), "history")
+    listed = materialize(genre_sets(movies).where(F.size("genres") > 0), "genres")
+    history = stored_history(ratings, rated_pairs)
+    times, needed = F.col("count"), (F.col("history_size") - 1) * min_share
+    tastes = explode_genres(lookup(history, listed, "movie_id")).groupBy("user_id", "history_size", "genre").count()
     # A say is in whole millionths, so that sums of votes and any ties don't depend on the order of the rows.
-    say = F.ceil(1e6 / (F.count("*") + GENRE_SMOOTHING)).alias("say")
-    tastes = lookup(history, flags, "movie_id", "left").fillna(0).groupBy("user_id")
-    tastes = tastes.agg(say, *(F.sum(genre.flag).alias(genre.flag) for genre in genres))
-    votes = [F.expr(f"sum({genre.flag} * say) as votes_{genre.flag}") for genre in genres]
-    per_movie = lookup(history, tastes, "user_id").groupBy("movie_id")
-    per_movie = per_movie.agg(F.count("*").alias("raters"), F.sum("say").alias("say"), *votes)
+    say = F.ceil(1e6 / (F.col("history_size") + GENRE_SMOOTHING))
+    backing = tastes.where(times >= needed).select(
+        "user_id",
+        "genre",
+        (times * say).alias("if_unlisted"),
+        F.when(times - 1 >= needed, (times - 1) * say).alias("if_listed"),
+    )
 
-    options = [
-        F.struct(
-            F.expr(f"votes_{genre.flag} - {genre.flag} * say"), genre.movie_count - F.col(genre.flag), F.lit(genre.name)
-        )
-        for genre in genres
-    ]
-    options = F.array(*options).cast("array<struct<votes: bigint, other_movies: bigint, genre: string>>")
-    best = F.array_max(F.filter(options, lambda option: option["other_movies"] > 0))["genre"]
-    known = per_movie.where(F.col("raters") >= min_raters).join(flags, "movie_id", "left").fillna(0)
-    return known.select("movie_id", (F.col("genre_count") > 0).alias("has_genres"), best.alias("suggested_genre"))
+    rated = history.groupBy("movie_id").count().where(times >= min_raters)
+    known = materialize(rated.join(listed, "movie_id", "left").drop("count"), "rated_movies")
+    ranking = number_rows(explode_genres(listed).groupBy("genre").count(), [F.desc("count"), F.desc("genre")])
+    # One of the first n + 1 genres isn't among a movie's n, and beats all later ones that have no votes.
+    fallbacks = known.withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull(F.size("genres")) + 1)))
+    options = lookup(history, backing, "user_id").unionByName(
+        lookup(fallbacks.withColumn("place", F.col("place").cast("bigint")), ranking, "place"), allowMissingColumns=True
+    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("if_listed", "if_unlisted")]
+    options = lookup(lookup(options.groupBy("movie_id", "genre").agg(*sums), ranking, "genre"), known, "movie_id")
+
+    is_own = F.array_contains("genres", F.col("genre")).eqNullSafe(True)
+    votes, other_movies = F.when(is_own, F.col("if_listed")).otherwise(F.col("if_unlisted")), times - is_own.cast("int")
+    best = F.max(F.struct(votes, other_movies, "genre"))["genre"].alias("suggested_genre")
+    suggested = known.join(options.where(other_movies > 0).groupBy("movie_id").agg(best), "movie_id", "left")
+    return suggested.select("movie_id", F.isnotnull("genres").alias("has_genres"), "suggested_genre")
 
 
 def estimate_age_band(ratings: DataFrame, *, users: DataFrame, min_movies: int = MIN_RATINGS) -> DataFrame:

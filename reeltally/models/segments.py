@@ -1,38 +1,63 @@
-"""Segments of users with a similar mix of genres."""
+"""Segments of users with a similar mix of genres. Profiles are sparse, so there may be any number of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from reeltally.models.features import genre_flags
+from reeltally.operators.dimensions import explode_genres, genre_sets
 from reeltally.operators.joins import lookup
-from reeltally.operators.ratings import rated_pairs
+from reeltally.operators.ranking import number_rows
+from reeltally.operators.ratings import PAIR, usable
 from reeltally.operators.users import per_user
 from reeltally.scratch import materialize
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """MLlib has no function for this, but it reads the stored form of its vectors, in which type 0 is sparse."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+
+
 def taste_profiles(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
-    """Each user's ``profile``: the shares of the genres, in name order, among the distinct movies they rated."""
-    genres, flags = genre_flags(movies)
-    shares = F.array(*(F.expr(f"sum({genre.flag}) / sum(genre_count)") for genre in genres)).cast("array<double>")
+    """The share of each genre among the distinct movies that a user rated, genres being numbered in name order.
 
-    def profiles(rows: DataFrame) -> DataFrame:
-        return lookup(rated_pairs(rows), flags, "movie_id").groupBy("user_id").agg(shares.alias("profile"))
+    ``profile`` lists the (``code``, ``share``) of the user's genres, and ``features`` is the same as a vector.
+    """
+    listings = materialize(explode_genres(genre_sets(movies)), "genres")
+    codes = number_rows(listings.select("genre").distinct(), ["genre"]).selectExpr("genre", "int(place - 1) as code")
+    coded = lookup(listings, codes, "genre").groupBy("movie_id").agg(F.collect_list("code").alias("codes"))
 
-    return per_user(ratings, profiles)
+    def profiles(rated: DataFrame) -> DataFrame:
+        once = rated.select(*PAIR, "codes").distinct().withColumn("code", F.explode("codes"))
+        per_user_counts = once.groupBy("user_id", "code").count().groupBy("user_id")
+        counts = F.sort_array(F.collect_list(F.struct("code", "count"))).alias("counts")
+        shares = F.expr("transform(counts, own -> struct(own.code as code, own.count / total as share)) as profile")
+        return per_user_counts.agg(counts, F.sum("count").alias("total")).select("user_id", shares)
+
+    found = per_user(lookup(usable(ratings, *PAIR), coded, "movie_id"), profiles, probe=ratings)
+    return found.withColumn("features", _sparse_vector(codes.count(), F.col("profile.code"), F.col("profile.share")))
 
 
 def user_taste_clusters(ratings: DataFrame, *, movies: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Group the users' genre profiles by k-means. ``distance`` is to the mean profile of the user's cluster."""
+    """Group the users' genre profiles by k-means. ``distance`` is to the mean profile of the user's cluster.
+
+    MLlib draws the first centres per partition, so another partitioning may give other, equally good segments.
+    """
     profiles = materialize(taste_profiles(ratings, movies=movies), "profiles")
     if profiles.isEmpty():
         return profiles.select("user_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster_id").fit(points)
-    assigned = model.transform(points)
-    centres = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(centres), "cluster_id").select("user_id", "cluster_id", distance.alias("distance"))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster_id").fit(profiles)
+    assigned = materialize(model.transform(profiles).drop("features"), "segments")
+    shares = assigned.select("user_id", "cluster_id", F.inline("profile"))
+    sums = shares.groupBy("cluster_id", "code").agg(F.sum("share").alias("total"))
+    centres = sums.join(F.broadcast(assigned.groupBy("cluster_id").count()), "cluster_id")
+    centres = materialize(centres.selectExpr("cluster_id", "code", "total / count as mean"), "centres")
+
+    # The squared distance is the centre's squared length, corrected in the few genres that the user has.
+    lengths = centres.groupBy("cluster_id").agg(F.expr("sum(mean * mean) as length"))
+    own = lookup(shares, centres, ["cluster_id", "code"]).groupBy("user_id", "cluster_id")
+    corrected = own.agg(F.expr("sum(share * (share - 2 * mean)) as change")).join(F.broadcast(lengths), "cluster_id")
+    return corrected.selectExpr("user_id", "cluster_id", "sqrt(greatest(length + change, 0)) as distance")

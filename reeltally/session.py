@@ -1,6 +1,6 @@
 """A Spark session with the settings this library is tuned for.
 
-The jobs give the same results on any session. These defaults only make them faster or quieter.
+No job needs these defaults. They only make the jobs faster or quieter.
 """
 
 from collections.abc import Mapping
