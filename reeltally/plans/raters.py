@@ -1,6 +1,9 @@
 """How single users rate. One account may hold a large share of all ratings, so none is gathered whole."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import named_genres
@@ -9,9 +12,14 @@ from reeltally.functions.scores import MIN_RATINGS, avg_rating, exact_mean, samp
 from reeltally.operators.dimensions import catalog
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.ratings import PAIR, current_ratings, movie_totals, usable
+from reeltally.operators.ratings import PAIR, RECENCY, current_ratings, usable
 from reeltally.operators.users import per_user
 
+# By default, so many ratings within so many seconds are suspicious.
+STREAK, STREAK_SECONDS = 10, 60
+
+IS_SUSPICIOUS = "one_score or too_fast or repeat_voter"
+
 
 def user_rating_profiles(ratings: DataFrame, *, users: DataFrame) -> DataFrame:
     """One row per listed or active user: how much, how generously and over what period they rate."""
@@ -77,26 +85,74 @@ def _fast_raters(counted: DataFrame, streak: int, seconds: int) -> DataFrame:
     return paced.where(F.col("pace") >= streak).select("user_id")
 
 
-def suspicious_raters(ratings: DataFrame, *, streak: int = 10, seconds: int = 60) -> DataFrame:
+def _flags(streak: int, per_account: Callable[[Column], Column] = lambda aggregate: aggregate) -> list[Column]:
+    """Aggregates of an account's rows of evidence, each of which stands for ``ratings`` ratings."""
+    rating_count, commonest = per_account(F.sum("ratings")), per_account(F.max("with_score"))
+    return [
+        rating_count.alias("rating_count"),
+        ((rating_count >= streak) & (commonest * 10 >= rating_count * 9)).alias("one_score"),
+        (per_account(F.count_if("fast")) > 0).alias("too_fast"),
+        (per_account(F.count_if("repeating")) > 0).alias("repeat_voter"),
+    ]
+
+
+def _with_evidence(gathered: DataFrame, streak: int, seconds: int) -> DataFrame:
+    """Ratings that are partitioned by user as rows of evidence. These windows need no further shuffle."""
+    earlier = F.lag("rated_at", streak - 1).over(Window.partitionBy("user_id").orderBy("rated_at"))
+    return gathered.withColumns(
+        {
+            "ratings": F.lit(1),
+            "with_score": F.count("*").over(Window.partitionBy("user_id", "rating")),
+            "fast": F.unix_micros("rated_at") - F.unix_micros(earlier) <= seconds * MICROS_PER_SECOND,
+            "repeating": F.count("*").over(Window.partitionBy(*PAIR)) >= streak,
+        }
+    )
+
+
+def _busy_flags(counted: DataFrame, streak: int, seconds: int) -> DataFrame:
+    """The flags of accounts that are too busy to be gathered, from evidence that is aggregated first."""
+    count = F.count("*")
+    per_score = counted.groupBy("user_id", "rating").agg(count.alias("ratings"), count.alias("with_score"))
+    fast = _fast_raters(counted, streak, seconds).withColumn("fast", F.lit(True))
+    repeating = counted.groupBy(*PAIR).agg((count >= streak).alias("repeating")).where("repeating")
+    evidence = per_score.unionByName(fast, allowMissingColumns=True).unionByName(repeating, allowMissingColumns=True)
+    return evidence.groupBy("user_id").agg(*_flags(streak))
+
+
+def suspicious_raters(ratings: DataFrame, *, streak: int = STREAK, seconds: int = STREAK_SECONDS) -> DataFrame:
     """Accounts that distort the means, with a flag for each way of doing so.
 
     * ``one_score``: at least ``streak`` ratings, nine tenths of them with the same value;
     * ``too_fast``: ``streak`` ratings within ``seconds``;
     * ``repeat_voter``: ``streak`` ratings of one movie.
     """
-    counted = usable(ratings, *PAIR)
-    per_score = counted.groupBy("user_id", "rating").agg(F.count("*").alias("with_score"))
-    fast = _fast_raters(counted, streak, seconds).withColumn("fast", F.lit(True))
-    repeating = counted.groupBy(*PAIR).agg((F.count("*") >= streak).alias("repeating")).where("repeating")
-    evidence = per_score.unionByName(fast, allowMissingColumns=True).unionByName(repeating, allowMissingColumns=True)
-    rating_count = F.sum("with_score")
-    flags = evidence.groupBy("user_id").agg(
-        rating_count.alias("rating_count"),
-        ((rating_count >= streak) & (F.max("with_score") * 10 >= rating_count * 9)).alias("one_score"),
-        (F.count("fast") > 0).alias("too_fast"),
-        (F.count("repeating") > 0).alias("repeat_voter"),
+    flags = per_user(
+        usable(ratings, *PAIR),
+        lambda gathered: _with_evidence(gathered, streak, seconds).groupBy("user_id").agg(*_flags(streak)),
+        for_busy=partial(_busy_flags, streak=streak, seconds=seconds),
+        probe=ratings,
     )
-    return flags.where("one_score or too_fast or repeat_voter")
+    return flags.where(IS_SUSPICIOUS)
+
+
+def _vet_gathered(gathered: DataFrame) -> DataFrame:
+    """Each ``rating``, and the same as ``vote`` if it is the current one of an unsuspicious account."""
+    age = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*map(F.desc, RECENCY)))
+    evidence = _with_evidence(gathered.withColumn("age", age), STREAK, STREAK_SECONDS)
+    flagged = evidence.select("*", *_flags(STREAK, lambda aggregate: aggregate.over(Window.partitionBy("user_id"))))
+    return flagged.selectExpr("movie_id", "rating", f"if(age > 1 or {IS_SUSPICIOUS}, null, rating) as vote")
+
+
+def _unvetted(counted: DataFrame) -> DataFrame:
+    return counted.selectExpr("movie_id", "rating", "double(null) as vote")
+
+
+def _vet_busy(counted: DataFrame) -> DataFrame:
+    """Rows that add up to the same as those of :func:`_vet_gathered`."""
+    counted = materialize(counted, "busy")
+    suspects = _busy_flags(counted, STREAK, STREAK_SECONDS).where(IS_SUSPICIOUS)
+    votes = current_ratings(lookup(counted, materialize(suspects, "suspects"), "user_id", "left_anti"))
+    return _unvetted(counted).union(votes.select("movie_id", F.lit(None), "rating"))
 
 
 def vetted_movie_stats(ratings: DataFrame) -> DataFrame:
@@ -104,9 +160,13 @@ def vetted_movie_stats(ratings: DataFrame) -> DataFrame:
 
     The vetted mean takes each user's current rating once, and nothing from :func:`suspicious_raters`.
     """
-    votes = lookup(current_ratings(ratings), suspicious_raters(ratings), "user_id", "left_anti")
-    vetted = votes.groupBy("movie_id")
-    vetted = vetted.agg(F.count("*").alias("vetted_count"), exact_mean(F.col("rating")).alias("vetted_avg"))
-    plain = movie_totals(ratings).select("movie_id", "rating_count", avg_rating())
-    both = plain.join(vetted, "movie_id", "left").fillna({"vetted_count": 0})
+    counted = usable(ratings, "movie_id")
+    judged = per_user(counted, _vet_gathered, for_busy=_vet_busy, probe=ratings)
+    per_movie = judged.union(_unvetted(counted.where(F.isnull("user_id")))).groupBy("movie_id")
+    both = per_movie.agg(
+        F.count("rating").alias("rating_count"),
+        exact_mean(F.col("rating")).alias("avg_rating"),
+        F.count("vote").alias("vetted_count"),
+        exact_mean(F.col("vote")).alias("vetted_avg"),
+    )
     return both.withColumn("shift", F.col("vetted_avg") - F.col("avg_rating"))

@@ -1,4 +1,8 @@
-"""Distinct raters from HyperLogLog sketches, so that no list of users is ever shuffled."""
+"""Distinct raters from HyperLogLog sketches, which are merged in place of lists of users.
+
+Per movie, only sketches are shuffled. Per genre that holds while the catalogue is small enough to broadcast;
+beyond that, every rating is shuffled once to meet its genres.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,6 +1,13 @@
-"""A preview of the genre report from equally large random samples."""
+"""A preview of the genre report from equally large random samples.
 
-from pyspark.sql import DataFrame, Window
+Every rating draws a random number, and a genre's sample are its ratings with the lowest draws. The genres'
+sizes tell how low a draw must be to stand a chance, so nearly all rows are dropped as they are read.
+"""
+
+from math import sqrt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.scores import exact_mean, sample_variance
@@ -8,37 +15,49 @@ from reeltally.operators.dimensions import catalog, explode_genres
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import usable
+from reeltally.scratch import materialize
+
+# A genre lets through this many standard deviations more than its sample, so that it never runs short.
+SPARE_DEVIATIONS = 10
+
+# The cut-offs of at most this many movies, those of the smallest genres, are broadcast.
+MAX_BROADCAST_CUTOFFS = 200_000
 
-# Drawing this many times the sample size leaves more than enough distinct positions.
-SPARE_DRAWS = 4
 
+def _draw(ratings: DataFrame, seed: int) -> Column:
+    """A number from 0 to 1 that follows from a row's place in its file, or else in its partition.
+
+    Identical rows thus draw independently, and the same files give the same draws however they are split.
+    """
+    try:
+        source = ratings.metadataColumn("_metadata")
+        place = [source["file_name"], source["row_index"]]
+        ratings.select(place)
+    except AnalysisException:
+        place = [F.monotonically_increasing_id()]
+    return (F.xxhash64(F.lit(seed), "movie_id", *place) / 2.0**64 + 0.5).alias("draw")
 
-def _draw_positions(sizes: DataFrame, sample_size: int, seed: int) -> DataFrame:
-    """For each genre, ``sample_size`` distinct random positions below its ``rating_count``, or all of them."""
-    population, draws = F.col("rating_count"), F.lit(SPARE_DRAWS * sample_size)
-    drawn = sizes.withColumn("draw", F.explode(F.sequence(F.lit(0), F.least(population, draws) - 1)))
-    random_position = F.pmod(F.xxhash64(F.lit(seed), "genre", "draw"), population)
-    position = F.when(population <= draws, F.col("draw")).otherwise(random_position).alias("position")
-    shuffled = [F.xxhash64("position", "genre", F.lit(seed)), "position"]
-    return top_per_group(drawn.select("genre", population, position).distinct(), ["genre"], shuffled, sample_size)
+
+def _thinned(drawn: DataFrame, listings: DataFrame) -> DataFrame:
+    """At least the rows whose draw is below a ``cutoff`` of their movie, found without a shuffle."""
+    highest = listings.orderBy(F.desc("cutoff")).limit(MAX_BROADCAST_CUTOFFS)
+    cutoffs = F.broadcast(highest.groupBy("movie_id").agg(F.max("cutoff").alias("cutoff")))
+    cutoff = F.coalesce("cutoff", highest.agg(F.min("cutoff")).scalar())
+    return drawn.join(cutoffs, "movie_id", "left").where(F.col("draw") <= cutoff).drop("cutoff")
 
 
 def sample_genre_scores(ratings: DataFrame, *, movies: DataFrame, sample_size: int = 2_000, seed: int = 0) -> DataFrame:
-    """A simple random sample of each genre's ratings: ``genre``, ``rating`` and the genre's ``rating_count``.
+    """A simple random sample of each genre's ratings: ``genre``, ``rating`` and the genre's ``rating_count``."""
+    counted = usable(ratings, "movie_id")
+    per_movie = counted.groupBy("movie_id").count().join(catalog(movies).drop("title"), "movie_id")
+    listings = materialize(explode_genres(per_movie), "listings")
+    wanted = (sqrt(sample_size) + SPARE_DEVIATIONS / 2) ** 2
+    sizes = listings.groupBy("genre").agg(F.sum("count").alias("rating_count"))
+    listings = lookup(listings.drop("count"), sizes.withColumn("cutoff", wanted / F.col("rating_count")), "genre")
 
-    A genre's ratings are thought of as standing in score order, and positions in that row are drawn.
-    Unlike a coin toss per rating, this gives the exact sample size, treats identical rows as separate
-    ratings, and doesn't depend on how the input is ordered or partitioned.
-    """
-    per_movie = usable(ratings, "movie_id").groupBy("movie_id", "rating").count()
-    scores = explode_genres(lookup(per_movie, catalog(movies), "movie_id"))
-    scores = scores.groupBy("genre", "rating").agg(F.sum("count").alias("count"))
-    first_position = F.sum("count").over(Window.partitionBy("genre").orderBy("rating")) - F.col("count")
-    starts = scores.select("genre", "rating", first_position.alias("position"))
-    drawn = _draw_positions(scores.groupBy("genre").agg(F.sum("count").alias("rating_count")), sample_size, seed)
-    score_at_position = F.max("rating").over(Window.partitionBy("genre").orderBy("position"))
-    lined_up = starts.unionByName(drawn, allowMissingColumns=True).withColumn("rating", score_at_position)
-    return lined_up.dropna(subset="rating_count").select("genre", "rating", "rating_count")
+    survivors = _thinned(counted.select("movie_id", "rating", _draw(counted, seed)), listings)
+    contenders = lookup(survivors, listings, "movie_id").where("draw <= cutoff")
+    return top_per_group(contenders, ["genre"], ["draw"], sample_size).select("genre", "rating", "rating_count")
 
 
 def sampled_genre_ratings(

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators import voting
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans import queries
 from reeltally.plans.audiences import ratings_by_age_band, ratings_by_gender
@@ -63,6 +64,33 @@ def test_the_best_movie_is_found_without_a_global_sort(spark, folders, plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize(("name", "passes"), [("suspicious_raters", 1), ("vetted_movie_stats", 2)])
+def test_accounts_are_judged_in_one_shuffle(spark, folders, configure, plan_of, name, passes):
+    configure(NO_BROADCAST)
+    plan = plan_of(getattr(queries, name)(spark, folders["small"]))
+    assert plan.count("FileScan") == plan.count("Exchange") == passes
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_a_sample_is_thinned_before_any_score_is_shuffled(spark, folders, configure, plan_of):
+    configure(NO_BROADCAST)
+    plan = plan_of(all_queries()["sampled_genre_ratings"](spark, folders["small"]))
+    before_scan = plan[: plan.index("ratings.parquet")]
+    assert plan.count("ratings.parquet") == 1
+    assert re.search(r"Filter .*draw#\d+ <= coalesce\(cutoff", before_scan)
+    assert re.search(r"Exchange hashpartitioning\(movie_id.*\n.*Project .*\n.*Filter .*draw#", before_scan)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [voting.BROADCAST_BYTES, 0])
+def test_voters_are_dealt_into_buckets_once(spark, configure, monkeypatch, plan_of, broadcast_bytes):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(voting, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(9).selectExpr("string(id) as movie_id", "string(id % 2) as user_id", "id as history_size")
+    ballots = voting.ballots_from(rows.selectExpr("movie_id", "user_id as candidate", "1 as strength"), 2)
+    plan = plan_of(voting.best_voted(rows.withColumn("weight", F.lit(1.0)), ballots, 3))
+    assert len(re.findall(r"Exchange .*bucket#", plan)) == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     plan = plan_of(top_per_group(spark.range(9).withColumn("group", F.col("id") % 2), ["group"], ["id"], 3))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reeltally.equivalent_sql import statement, statement_names
-from reeltally.operators import users
+from reeltally.operators import users, voting
 from reeltally.registry import all_queries
 from tests.comparing import assert_matches_sql
 
@@ -52,10 +52,21 @@ def test_estimate_invents_nothing_without_data(results, name, folder):
     assert result.num_rows == ROWS_WITHOUT_DATA[folder].get(name, 0)
 
 
-@pytest.mark.parametrize("name", ["user_favorite_genres", "similar_movies", "approx_lookalike_raters"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "user_favorite_genres",
+        "similar_movies",
+        "approx_lookalike_raters",
+        "suspicious_raters",
+        "vetted_movie_stats",
+        "also_liked_recommendations",
+    ],
+)
 def test_busy_users_and_large_tables_give_the_same(spark, folders, monkeypatch, configure, name):
     monkeypatch.setattr(users, "PROBE_SHARE", 1.0)
     monkeypatch.setattr(users, "BUSY_FROM", 1)
+    monkeypatch.setattr(voting, "BROADCAST_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(QUERIES[name](spark, folders["awkward"]), statement(name), folders["awkward"])
 
