@@ -37,3 +37,9 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The absolute paths that a file name, folder name or glob pattern stands for."""
     system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()

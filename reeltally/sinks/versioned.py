@@ -27,6 +27,11 @@ CHANGES = "changes"
 DELETED = "deleted"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty when it plans."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 class Commit(NamedTuple):
     """One finished write. A snapshot sorts after the changes of the same version, which it includes."""
 
@@ -83,7 +88,7 @@ class VersionedTable:
         """The rows of the commits, with a ``commit`` column that sorts in version order."""
         schema = f"{self.schema}, {extra_columns} commit string"
         if not commits:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(filesystem.literal(commit.folder) for commit in commits))
 
@@ -111,7 +116,8 @@ class KeyedTable(VersionedTable):
     """A table with one row per non-null key.
 
     The first write is a snapshot. Later upserts write only the rows that changed, and readers lay those
-    over it. After ``compact_after`` upserts a new snapshot is written, which keeps reading cheap. With
+    over it. Every ``compact_after`` upserts, a new snapshot is written if the changes have reached a tenth of
+    the old one's size. That keeps reading cheap, and the rewriting in proportion to what has arrived. With
     ``prune``, the object then removes those :meth:`superseded` folders that it wrote itself.
     """
 
@@ -144,8 +150,8 @@ class KeyedTable(VersionedTable):
             self.replace(rows.where(~F.col(DELETED)), version)
             return
         self._write(rows.select(*self.columns, DELETED), version, CHANGES)
-        _, changes = self._in_force()
-        if len(changes) >= self.compact_after:
+        snapshot, changes = self._in_force()
+        if changes and len(changes) % self.compact_after == 0 and 10 * self._bytes(changes) >= self._bytes(snapshot):
             self.replace(self.read(), changes[-1].version)
 
     def accumulate(self, increments: DataFrame, version: int) -> None:
@@ -176,17 +182,15 @@ class KeyedTable(VersionedTable):
         return untouched.select(*self.columns).union(changed.where(~F.col(DELETED)).select(*self.columns))
 
     @contextmanager
-    def compare(
-        self, rows: DataFrame, *, on: Sequence[str] = (), before: int | None = None
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The rows, and the stored rows with the same key, or the same part ``on`` of it.
+    def compare(self, rows: DataFrame, *, before: int | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows, and the stored rows with the same keys.
 
         Both derive from the rows, so unless the table is still empty, those are written out for the length
         of the ``with`` block. A cache would keep every shuffle partition, and the upsert would write a file for each.
         """
         with scope(self.spark):
             rows = materialize(rows, "arrived") if self.commits(before) else rows
-            yield rows, self.read(before=before, matching=rows.select(*(on or self.keys)))
+            yield rows, self.read(before=before, matching=rows.select(*self.keys))
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or updated."""
@@ -199,6 +203,9 @@ class KeyedTable(VersionedTable):
         snapshots = [commit for commit in commits if commit.kind == SNAPSHOT]
         return commits[: commits.index(snapshots[-2])] if len(snapshots) > 1 else []
 
+    def _bytes(self, commits: Sequence[Commit]) -> int:
+        return sum(filesystem.total_bytes(self.spark, commit.folder) for commit in commits)
+
     def _remove_own_superseded(self) -> None:
         outdated = {(commit.version, commit.kind) for commit in self.superseded()}
         for commit in [own for own in self._own_commits if (own.version, own.kind) in outdated]:

@@ -21,6 +21,8 @@ class LeaderLog(StreamJob):
     Ratings must arrive in rising ``batch_no``. A micro-batch may hold several batches, or part of one.
     """
 
+    needs_rising_batches = True
+
     def __init__(self, spark: SparkSession, folder: str, *, min_ratings: int = MIN_RATINGS):
         super().__init__(spark, folder)
         self.min_ratings = max(min_ratings, 1)

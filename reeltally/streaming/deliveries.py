@@ -8,13 +8,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import day_number, month_number, utc_date
+from reeltally.functions.dates import day_number, utc_date
 from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating, totals
 from reeltally.operators.ratings import PAIR, is_usable, usable
-from reeltally.scratch import materialize
 from reeltally.sources.parsing import RATING_COLUMNS
 from reeltally.sources.tables import SCHEMAS
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import RememberingJob, StreamJob, stamped
 
 
 class DailyTotals(StreamJob):
@@ -24,6 +23,8 @@ class DailyTotals(StreamJob):
     without a trace, and would move with the micro-batches rather than with the deliveries.
     """
 
+    needs_rising_batches = True
+
     def __init__(self, spark: SparkSession, folder: str, *, open_days: int = 7):
         super().__init__(spark, folder)
         self.open_days = open_days
@@ -58,29 +59,28 @@ class DailyTotals(StreamJob):
         return days.select("rating_day", "rating_count", avg_rating(), "late_count")
 
 
-class FirstCopies(StreamJob):
+class FirstCopies(RememberingJob):
     """Passes each rating on once, however much later a copy comes. Incomplete rows are set aside.
 
-    A copy can come at any time, so a state store would have to mirror the whole output. The output
-    table is searched instead, in the months that a micro-batch holds ratings of.
+    ``dropDuplicates`` would pass any one of a micro-batch's copies, not that of the lowest ``batch_no``.
     """
 
+    needs_rising_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.passed = self._append_table("ratings", f"{SCHEMAS['ratings']}, month int")
+        self.passed = self._append_table("ratings", SCHEMAS["ratings"])
         self.set_aside = self._append_table("set_aside", SCHEMAS["ratings"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        recognisable = is_usable(*PAIR, "rated_at")
+        copies = stamped(stream.where(recognisable)).groupBy(*RATING_COLUMNS)
+        seen = copies.agg(F.min("batch_no").alias("batch_no"), (F.min("stamp") == F.max("stamp")).alias("passes"))
+        return seen.where("passes").unionByName(stream.where(~recognisable).withColumn("passes", F.lit(False)))
+
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        identity, recognisable = list(RATING_COLUMNS), is_usable(*PAIR, "rated_at")
-        month = month_number("rated_at")
-        self.set_aside.append(batch.where(~recognisable), version)
-        first_copies = batch.where(recognisable).groupBy(identity).agg(F.min("batch_no").alias("batch_no"))
-        if self.passed.commits(before=version):
-            arrived = materialize(first_copies, "arrived")
-            months = arrived.agg(F.collect_set(month)).first()[0]
-            stored = self.passed.read(before=version).where(F.col("month").isin(months))
-            first_copies = arrived.join(stored.join(arrived, identity, "left_semi"), identity, "left_anti")
-        self.passed.append(first_copies.withColumn("month", month).sortWithinPartitions("month"), version)
+        self.set_aside.append(batch.where("not passes"), version)
+        self.passed.append(batch.where("passes"), version)
 
     def result(self) -> DataFrame:
-        return self.passed.read().drop("month")
+        return self.passed.read()

@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.scratch import scope
+from reeltally.scratch import materialize, scope
 from reeltally.sinks.versioned import AppendTable, KeyedTable
 from reeltally.sources.streams import stream_ratings
 
@@ -21,6 +22,7 @@ class StreamJob(ABC):
     # How the job reads a watched folder, and the unchanging tables that its constructor takes by name.
     source = staticmethod(stream_ratings)
     fixed_tables: tuple[str, ...] = ()
+    needs_rising_batches = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -76,3 +78,22 @@ class AggregatingJob(StreamJob):
     def write_changes(self, changed: DataFrame, version: int) -> None:
         """Store the new values of the groups that a micro-batch touched."""
         self.table.upsert(changed, version)
+
+
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add a ``stamp`` that tells micro-batches apart. Spark gives a repeated micro-batch the same time again."""
+    return stream.withColumn("stamp", F.current_timestamp())
+
+
+class RememberingJob(StreamJob):
+    """A job that finds the past of arriving rows in Spark's state store, which reads only their own keys.
+
+    No table of ratings is searched, so a micro-batch costs the same however long the history is.
+    """
+
+    output_mode = "update"
+
+    def _process(self, batch: DataFrame, version: int) -> None:
+        with scope(self.spark):
+            # The state store advances when the batch is computed, which has to happen once and in full.
+            self.write_batch(materialize(batch, "arrived"), version)

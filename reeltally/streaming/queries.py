@@ -12,7 +12,8 @@ from reeltally.streaming.job import StreamJob
 from reeltally.streaming.recommendations import FreshRecommendations
 from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.text import LiveWordCount, RatingFileIngest
-from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMovieStats, LiveVoteStats
+from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMovieStats
+from reeltally.streaming.votes import LiveVoteStats
 
 
 def _on_ratings(spark: SparkSession, data_dir: str, job_class: type[StreamJob]) -> DataFrame:

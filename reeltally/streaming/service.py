@@ -9,7 +9,8 @@ from reeltally.streaming.job import StreamJob
 from reeltally.streaming.recommendations import FreshRecommendations
 from reeltally.streaming.sessions import RatingSessions
 from reeltally.streaming.text import LiveWordCount, RatingFileIngest
-from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMovieStats, LiveVoteStats
+from reeltally.streaming.totals import LiveAudienceStats, LiveGenreStats, LiveMovieStats
+from reeltally.streaming.votes import LiveVoteStats
 
 JOBS: dict[str, type[StreamJob]] = {
     "rating-files": RatingFileIngest,
@@ -28,19 +29,28 @@ JOBS: dict[str, type[StreamJob]] = {
 
 
 def watch(
-    spark: SparkSession, *, job: str, inbox: str, folder: str, data: str | None = None, every: int | None = None
+    spark: SparkSession,
+    *,
+    job: str,
+    inbox: str,
+    folder: str,
+    data: str | None = None,
+    every: int | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Feed a streaming job the files that have arrived in a folder, once or continuously.
 
     The job resumes where it stopped in ``folder``. Jobs that join movies or users take them from the
     tables in ``data``. Without ``every``, the job stops when it has caught up, and returns its result.
+    A micro-batch takes whole files up to ``batch_bytes``, and at least one.
     """
     job_class = JOBS[job]
     if job_class.fixed_tables and data is None:
         raise FileNotFoundError(f"{job} needs a data folder with {' and '.join(job_class.fixed_tables)}")
     running = job_class(spark, folder, **read_tables(spark, data, *job_class.fixed_tables))
+    stream = running.source(spark, inbox, batch_bytes=batch_bytes)
     if every:
-        running.start(running.source(spark, inbox), processingTime=f"{every} seconds").awaitTermination()
+        running.start(stream, processingTime=f"{every} seconds").awaitTermination()
     else:
-        running.catch_up(running.source(spark, inbox))
+        running.catch_up(stream)
     return running.result()

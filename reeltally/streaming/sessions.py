@@ -1,21 +1,69 @@
 """Grouping each user's arriving ratings into sittings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reeltally.functions.dates import MICROS_PER_SECOND
-from reeltally.functions.scores import TOTALS_SCHEMA, added_totals, avg_rating, totals
+from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating, score_units
 from reeltally.operators.ratings import usable
 from reeltally.sinks.versioned import DELETED
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import AggregatingJob
+
+# Ratings that surely share a session: the first and last time, in microseconds, and their totals.
+SPAN = np.dtype([("first", "<i8"), ("last", "<i8"), ("score_units", "<f8"), ("rating_count", "<i8")])
+SPANS = f"user_id string, first bigint, last bigint, {TOTALS_SCHEMA}"
+
+# Tasks get these functions with the job, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _sum_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = [("instant", "min"), ("instant", "max"), ("units", "sum"), ("units", "count")]
+    for batch in batches:
+        slots = pa.table(batch).group_by(["user_id", "slot"], use_threads=False).aggregate(sums)
+        yield from slots.select(["user_id", *map("_".join, sums)]).rename_columns(["user_id", *SPAN.names]).to_batches()
 
 
-class RatingSessions(StreamJob):
+def _joined(spans: np.ndarray, gap: int) -> np.ndarray:
+    """The sessions, in order, that the spans form."""
+    spans = spans[np.argsort(spans["first"])]
+    pauses = spans["first"][1:] - np.maximum.accumulate(spans["last"])[:-1]
+    openings = np.flatnonzero(np.append(True, pauses > gap))
+    sessions = spans[openings]
+    for name, combine in (("last", np.maximum), ("score_units", np.add), ("rating_count", np.add)):
+        sessions[name] = combine.reduceat(spans[name], openings)
+    return sessions
+
+
+def _update_user(user: str, arriving: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
+    """The sessions that hold a new span, and with a count of 0 the stored ones that they swallowed."""
+    sessions = stored = np.frombuffer(state.get[0] if state.exists else b"", SPAN)
+    for rows in arriving:
+        spans = np.rec.fromarrays([rows[name].to_numpy() for name in SPAN.names], SPAN)
+        sessions = _joined(np.concatenate([sessions, spans]), gap)
+    state.update((sessions.tobytes(),))
+    holders = np.searchsorted(sessions["first"], stored["first"], side="right") - 1
+    swallowed = stored[sessions["first"][holders] != stored["first"]]
+    swallowed["rating_count"] = 0
+    untouched = holders[sessions["rating_count"][holders] == stored["rating_count"]]
+    changes = np.concatenate([np.delete(sessions, untouched), swallowed])
+    yield pd.DataFrame({"user_id": user, **{name: changes[name] for name in SPAN.names}})
+
+
+class RatingSessions(AggregatingJob):
     """Keeps a table of sessions: runs of a user's ratings with no pause above ``gap_seconds``.
 
-    A rating of any age may extend a session or join two, so there is no watermark. Ratings are first
-    summed per slot of the gap's length, as those surely share a session. What is sorted per user is
-    thus bounded by the calendar, however much that user rates.
+    A rating of any age may extend a session or join two, so there is no watermark. Spark's state store has each
+    user's sessions, whose number is bounded by the calendar, and reads only those of arriving users. Ratings are
+    first summed per slot of the gap's length, so that a flood from one account reaches its task as a few rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, gap_seconds: int = 1800):
@@ -25,33 +73,23 @@ class RatingSessions(StreamJob):
         self.table = self._keyed_table("sessions", schema, "user_id", "session_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable(stream, "user_id", "rated_at").select("user_id", "rating", "rated_at")
-
-    def write_batch(self, batch: DataFrame, version: int) -> None:
-        slots = batch.groupBy("user_id", F.floor(F.unix_seconds("rated_at") / self.gap_seconds)).agg(
-            F.min("rated_at").alias("session_start"), F.max("rated_at").alias("session_end"), *totals()
+        gap = self.gap_seconds * MICROS_PER_SECOND
+        timed = usable(stream, "user_id", "rated_at").select(
+            "user_id",
+            F.floor(F.unix_seconds("rated_at") / self.gap_seconds).alias("slot"),
+            F.unix_micros("rated_at").alias("instant"),
+            score_units(F.col("rating")).alias("units"),
         )
-        with self.table.compare(slots.select(*self.table.columns), on=["user_id"], before=version) as (arrived, stored):
-            spans = arrived.withColumn("stored", F.lit(False)).union(stored.withColumn("stored", F.lit(True)))
-            self.table.upsert(self._changes(spans), version)
-
-    def _changes(self, spans: DataFrame) -> DataFrame:
-        """The sessions that hold a new span, and deletions of the stored ones that they swallowed."""
-        start, first_start = F.col("session_start"), F.col("first_start")
-        timeline = Window.partitionBy("user_id").orderBy(start)
-        reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.unix_micros(start) - F.unix_micros(reached) <= self.gap_seconds * MICROS_PER_SECOND
-        spans = spans.withColumn("opening", F.when(continues, None).otherwise(start))
-        sessions = spans.withColumn("first_start", F.max("opening").over(timeline)).groupBy("user_id", first_start)
-        sessions = sessions.agg(
-            F.max("session_end").alias("session_end"),
-            *added_totals(),
-            F.bool_and("stored").alias("untouched"),
-            F.collect_list(F.when(F.col("stored") & (start != first_start), start)).alias("swallowed"),
+        per_user = timed.mapInArrow(_sum_slots, SPANS).groupBy("user_id")
+        changes = per_user.applyInPandasWithState(
+            lambda key, arriving, state: _update_user(*key, arriving, state, gap),
+            outputStructType=SPANS,
+            stateStructType="sessions binary",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        keys = F.explode(F.array_append("swallowed", first_start))
-        changed = sessions.where("not untouched").withColumn("session_start", keys)
-        return changed.withColumn(DELETED, start != first_start)
+        times = {"session_start": F.timestamp_micros("first"), "session_end": F.timestamp_micros("last")}
+        return changes.withColumns({**times, DELETED: F.col("rating_count") == 0})
 
     def result(self) -> DataFrame:
         return self.table.read().select("user_id", "session_start", "session_end", "rating_count", avg_rating())

@@ -1,15 +1,12 @@
 """Running means and counts over a stream of ratings. No row is too late for these."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating, score_units
-from reeltally.ingest.merges import merge_current_ratings
+from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating
 from reeltally.operators.dimensions import catalog, labelled_audiences, titles
 from reeltally.operators.ratings import PAIR, genre_totals, movie_totals
 from reeltally.plans.audiences import AUDIENCE, audience_movie_totals
 from reeltally.scratch import materialize
-from reeltally.sources.tables import SCHEMAS
 from reeltally.streaming.job import AggregatingJob, StreamJob
 
 
@@ -74,29 +71,3 @@ class LiveAudienceStats(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read().select("movie_id", *AUDIENCE, "rating_count", avg_rating())
-
-
-class LiveVoteStats(StreamJob):
-    """Keeps movie means with one vote per user, where a newer rating takes the older one out again.
-
-    Each stored vote remembers the rating it replaced, so a movie's totals move by the difference
-    and its other votes are never read.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.votes = self._keyed_table("votes", f"{SCHEMAS['ratings']}, replaced_rating double", *PAIR)
-        self.table = self._keyed_table("movies", f"movie_id string, {TOTALS_SCHEMA}", "movie_id")
-
-    def write_batch(self, batch: DataFrame, version: int) -> None:
-        merge_current_ratings(self.votes, batch, version)
-        replaced = F.col("replaced_rating")
-        changed = self.votes.upserted(version).groupBy("movie_id")
-        movement = changed.agg(
-            F.sum(score_units(F.col("rating")) - F.zeroifnull(score_units(replaced))).alias("score_units"),
-            F.count_if(replaced.isNull()).alias("rating_count"),
-        )
-        self.table.accumulate(movement, version)
-
-    def result(self) -> DataFrame:
-        return self.table.read().select("movie_id", F.col("rating_count").alias("voter_count"), avg_rating())

@@ -14,8 +14,10 @@ from reeltally.streaming.deliveries import DailyTotals, FirstCopies
 from reeltally.streaming.feeds import replay_ratings
 from reeltally.streaming.recommendations import FreshRecommendations
 from reeltally.streaming.service import watch
+from reeltally.streaming.sessions import RatingSessions
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import DAY, NAN, arrow_table, at, awkward_ratings, awkward_tables, rating, write_text
+from tests.measuring import measured
 from tests.stopping import stopped_at_write
 
 # Each job with the query whose statement it must meet, and the number of writes in one micro-batch.
@@ -23,7 +25,7 @@ RATING_JOBS = {
     "movie-stats": ("stream_movie_rating_stats", 1),
     "genre-stats": ("stream_genre_rating_stats", 1),
     "audience-stats": ("stream_audience_ratings", 1),
-    "vote-stats": ("stream_current_movie_stats", 2),
+    "vote-stats": ("stream_current_movie_stats", 1),
     "top-movie": ("stream_top_movie", 2),
     "trending": ("stream_trending_movies", 1),
     "daily-totals": ("stream_daily_ratings_late", 3),
@@ -45,8 +47,11 @@ class Feed:
     def deliver(self, ratings) -> None:
         pq.write_table(arrow_table("ratings", ratings), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
 
-    def run(self):
-        return watch(**self._arguments)
+    def run(self, **options):
+        return watch(**self._arguments, **options)
+
+    def micro_batches(self) -> int:
+        return len(list(Path(self.folder).glob("checkpoint/commits/[0-9]*")))
 
 
 @pytest.mark.parametrize("job", RATING_JOBS)
@@ -132,7 +137,7 @@ def test_recommendations_take_in_new_users_and_movies_through_a_stop(spark, tmp_
     feed.deliver([*circle("b", 5, ["b3"]), rating("newcomer", "b3", 5.0)])
     with stopped_at_write(2, committed=True):
         feed.run()
-    job = FreshRecommendations(spark, feed.folder, max_age=1)
+    job = FreshRecommendations(spark, feed.folder)
     job.catch_up(job.source(spark, str(feed.inbox)))
 
     lists = defaultdict(list)
@@ -142,3 +147,65 @@ def test_recommendations_take_in_new_users_and_movies_through_a_stop(spark, tmp_
     assert lists["b0"] == ["a1", "a2"]
     assert lists["b5"] == ["b3", "a1", "a2"]
     assert_rows(job.neighbours.upserted(1).select("movie_id"), [("b1",), ("b2",), ("b3",)])
+
+
+def test_between_sweeps_a_micro_batch_learns_from_its_own_users(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "recommendations")
+    feed.deliver([rating(f"{name}{user}", f"{name}1", 5.0) for name in "ab" for user in range(100)])
+    feed.run()
+    feed.deliver([*(rating(f"b{user}", "new", 5.0) for user in range(5)), rating("newcomer", "b1", 5.0)])
+    lists = feed.run().where("user_id in ('newcomer', 'b0')").select("user_id", "place", "movie_id")
+    assert_rows(lists, [("newcomer", 1, "new"), ("newcomer", 2, "a1"), ("b0", 1, "a1")])
+    assert FreshRecommendations(spark, feed.folder).sweeps.versions() == {0}
+
+
+@pytest.mark.parametrize("job", ["vote-stats", "first-copies", "sessions", "recommendations"])
+def test_a_micro_batch_reads_no_more_from_a_longer_history(spark, tmp_path, job):
+    def rows_read(users: int) -> int:
+        feed = Feed(spark, tmp_path / str(users), job)
+        feed.deliver([rating(user, (user + n) % 20, 4.0, n * DAY) for user in range(users) for n in range(5)])
+        feed.run()
+        feed.deliver([rating(user, user, 2.0, DAY + 60, batch_no=2) for user in range(10)])
+        with measured(spark) as work:
+            feed.run()
+        return work.read_rows
+
+    assert 0 < rows_read(2_000) <= 1.1 * rows_read(200)
+
+
+@pytest.mark.parametrize("job", ["vote-stats", "sessions"])
+def test_a_backlog_takes_several_micro_batches_and_gives_the_same(spark, folders, tmp_path, job):
+    feed, ratings = Feed(spark, tmp_path, job), awkward_ratings()
+    for part in range(4):
+        feed.deliver(ratings[part::4])
+    assert_matches_sql(feed.run(batch_bytes=1), statement(RATING_JOBS[job][0]), folders["awkward"])
+    assert feed.micro_batches() == 4
+
+
+def test_a_table_beyond_one_micro_batch_is_replayed_in_rising_batches(spark, tmp_path):
+    stored = Feed(spark, tmp_path, "first-copies")
+    for batch_no in (3, 1, 2):
+        stored.deliver([rating(1, 1, 3.0, batch_no=batch_no), rating(2, 1, 3.0, batch_no=4 - batch_no)])
+    job = FirstCopies(spark, stored.folder)
+    passed = replay_ratings(spark, str(stored.inbox), job, f"{tmp_path}/deliveries", batch_bytes=1)
+    assert_rows(passed, [rating(1, 1, 3.0), rating(2, 1, 3.0)])
+    assert stored.micro_batches() >= 3
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_stream_comes_through_a_stop_in_a_compaction(spark, folders, tmp_path, committed):
+    feed, ratings = Feed(spark, tmp_path, "sessions"), awkward_ratings()
+    for part in range(6):
+        feed.deliver(ratings[part::6])
+
+    def run() -> RatingSessions:
+        job = RatingSessions(spark, feed.folder)
+        job.table.compact_after = 2
+        job.catch_up(job.source(spark, str(feed.inbox), batch_bytes=1))
+        return job
+
+    with stopped_at_write(4, committed=committed):
+        run()
+    job = run()
+    assert_matches_sql(job.result(), statement("stream_rating_sessions"), folders["awkward"])
+    assert any(commit.kind == "snapshot" and commit.version > 2 for commit in job.table.commits())
