@@ -48,6 +48,7 @@ QUIET_COMMANDS = (
     updates.update_users,
     updates.update_history,
     updates.update_movie_stats,
+    updates.apply_delivery,
 )
 SHOWING_COMMANDS = (all_reports_run, input_line_audit, misplaced_input_check, query, watch, train_rating_model)
 
@@ -68,6 +69,7 @@ OPTIONS = {
     "inbox": {"help": "folder in which new files appear"},
     "folder": {"help": "the job's own folder, for its tables and its checkpoint"},
     "every": {"type": int, "metavar": "SECONDS", "help": "keep running and look for new files this often"},
+    "batch_bytes": {"type": int, "help": "how much a micro-batch takes at most (default: 64 MiB per core)"},
 }
 
 

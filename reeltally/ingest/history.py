@@ -11,18 +11,34 @@ from reeltally.sources.parsing import classify_ratings, loaded
 from reeltally.sources.tables import SCHEMAS
 from reeltally.sources.text_files import Paths
 
+HISTORY_SCHEMA = f"{SCHEMAS['ratings']}, file_name string, rating_month string"
+
+
+def _with_month(ratings: DataFrame) -> DataFrame:
+    month = F.coalesce(month_label(F.col("month")), F.lit("unknown"))
+    return ratings.withColumn("month", month_number("rated_at")).withColumn("rating_month", month)
+
+
+def seeded_rows(ratings: DataFrame) -> DataFrame:
+    """A typed table, dirty rows included, with the columns of ``HISTORY_SCHEMA``."""
+    return _with_month(ratings.withColumn("file_name", F.lit(None).cast("string")))
+
+
+def delivered_rows(lines: DataFrame) -> DataFrame:
+    """The ratings in named lines, with the columns of ``HISTORY_SCHEMA``."""
+    return _with_month(loaded(classify_ratings(lines)).withColumn("batch_no", F.lit(None).cast("int")))
+
 
 class RatingHistory:
     """Every rating ever received. Rows from files carry their ``file_name``; stored rows are never rewritten."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SCHEMAS['ratings']}, file_name string, rating_month string"
-        self.table = AppendTable(spark, path, schema, partition_by=["rating_month"])
+        self.table = AppendTable(spark, path, HISTORY_SCHEMA, partition_by=["rating_month"])
         self.ledger = FileLedger(self.table)
 
     def seed(self, ratings: DataFrame) -> None:
         """Start the history with a typed table, dirty rows included. A second call does nothing."""
-        self._append(ratings.withColumn("file_name", F.lit(None).cast("string")), SEED_VERSION)
+        self.table.append(seeded_rows(ratings), SEED_VERSION)
 
     def add_files(self, paths: Paths) -> list[str]:
         """Append the rating files whose names are new, and return those names."""
@@ -38,9 +54,4 @@ class RatingHistory:
         )
 
     def _append_lines(self, lines: DataFrame, version: int) -> None:
-        self._append(loaded(classify_ratings(lines)).withColumn("batch_no", F.lit(None).cast("int")), version)
-
-    def _append(self, ratings: DataFrame, version: int) -> None:
-        month = F.coalesce(month_label(F.col("month")), F.lit("unknown"))
-        dated = ratings.withColumn("month", month_number("rated_at")).withColumn("rating_month", month)
-        self.table.append(dated, version)
+        self.table.append(delivered_rows(lines), version)

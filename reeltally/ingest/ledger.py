@@ -1,8 +1,10 @@
 """Taking each delivered text file into a table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import filesystem
@@ -13,6 +15,40 @@ from reeltally.sources.text_files import Paths, list_files, read_lines
 SEED_VERSION = 0
 
 
+def lines_of(spark: SparkSession, exact_paths: Iterable[str]) -> DataFrame:
+    """The named lines of files whose paths are not glob patterns."""
+    return read_lines(spark, [filesystem.literal(path) for path in exact_paths])
+
+
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a number that tells apart different rows, repeats included, in any order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))
+
+
+def _check_copies_agree(spark: SparkSession, copies: dict[str, list[str]]) -> None:
+    """Compare the first copies of all names in one job, then the second ones, and so on."""
+    first_digests = None
+    for turn in zip_longest(*copies.values()):
+        per_file = lines_of(spark, filter(None, turn)).groupBy("file_name")
+        digests = dict(per_file.agg(content_digest("line_text")).collect())
+        first_digests = digests if first_digests is None else first_digests
+        for name, path in zip(copies, turn):
+            if path and digests.get(name) != first_digests.get(name):
+                raise FileExistsError(f"{copies[name][0]} and {path} have the same name but different lines")
+
+
+def new_files(spark: SparkSession, paths: Paths, known: DataFrame) -> pa.Table:
+    """The ``file_name`` and one ``path`` of each offered file whose name isn't among the ``known``.
+
+    Raises ``FileExistsError`` if two new files of one name differ, since only one of them could be loaded.
+    """
+    offered = list_files(spark, paths).join(known, "file_name", "left_anti").groupBy("file_name")
+    new = offered.agg(F.min("path").alias("path"), F.sort_array(F.collect_list("path")).alias("copies")).toArrow()
+    copies = zip(new["file_name"].to_pylist(), new["copies"].to_pylist())
+    _check_copies_agree(spark, {name: own for name, own in copies if len(own) > 1})
+    return new.drop("copies")
+
+
 class FileLedger:
     """The names of the files that a table has taken in.
 
@@ -36,10 +72,9 @@ class FileLedger:
         A file is known by its name alone, in whichever folder it lies. Known files aren't even opened.
         """
         spark = self._table.spark
-        offered = list_files(spark, paths).groupBy("file_name").agg(F.min("path").alias("path"))
-        new = offered.join(self.loaded_files(), "file_name", "left_anti").toArrow()
+        new = new_files(spark, paths, self.loaded_files())
         if new.num_rows:
             version = max(SEED_VERSION + 1, self._table.next_version(), self._entries.next_version())
             self._entries.append(spark.createDataFrame(new).withColumn("version", F.lit(version)), version)
-            write(read_lines(spark, [filesystem.literal(path) for path in new["path"].to_pylist()]), version)
+            write(lines_of(spark, new["path"].to_pylist()), version)
         return sorted(new["file_name"].to_pylist())

@@ -36,19 +36,34 @@ def store_dimension(table: KeyedTable, rows: DataFrame) -> None:
     table.replace(one_row_per_key(rows.select(*table.columns), table.keys))
 
 
-def _merge_dimension(table: KeyedTable, delivery: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
-    """Upsert a delivery and return the merged table with the ``action`` taken on each row.
+def take_delivered(delivered: Column, stored: Column) -> Column:
+    """A delivered value always replaces the stored one."""
+    return delivered
+
+
+def take_filled(delivered: Column, stored: Column) -> Column:
+    """A null or empty value never wipes out a stored one."""
+    return F.when(delivered.cast("string") != "", delivered).otherwise(stored)
+
+
+def decide_merge(current: DataFrame, delivery: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """A written table of each delivered id's merged row and ``action``. The id is the first column of ``current``.
 
     For an id on both sides, ``choose`` picks each value from the delivered and the stored one.
     """
+    key, *columns = current.columns
     delivered, stored, merged = F.col("delivered"), F.col("stored"), F.col("merged")
-    values = F.struct(*table.values)
-    new = one_row_per_key(delivery.select(*table.columns), table.keys).select(*table.keys, values.alias("delivered"))
-    both = new.join(table.read().select(*table.keys, values.alias("stored")), table.keys, "left")
-    chosen = F.struct(*(choose(delivered[column], stored[column]).alias(column) for column in table.values))
+    new = one_row_per_key(delivery.select(key, *columns), key).select(key, F.struct(*columns).alias("delivered"))
+    both = new.join(current.select(key, F.struct(*columns).alias("stored")), key, "left")
+    chosen = F.struct(*(choose(delivered[column], stored[column]).alias(column) for column in columns))
     action = F.when(stored.isNull(), "inserted").when(merged.eqNullSafe(stored), "unchanged").otherwise("updated")
     both = both.withColumn("merged", F.when(stored.isNull(), delivered).otherwise(chosen))
-    decided = materialize(both.select(*table.keys, "merged.*", action.alias("action")), "merge")
+    return materialize(both.select(key, "merged.*", action.alias("action")), "merge")
+
+
+def _merge_dimension(table: KeyedTable, delivery: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """Upsert a delivery and return the merged table with the ``action`` taken on each row."""
+    decided = decide_merge(table.read(), delivery, choose)
     table.upsert(decided.where(F.col("action") != "unchanged"))
     return table.read().join(decided.select(*table.keys, "action"), table.keys, "left").fillna({"action": "retained"})
 
@@ -58,7 +73,7 @@ def merge_catalog(table: KeyedTable, movies: DataFrame) -> DataFrame:
 
     Returns the merged catalogue with an ``action``: inserted, updated, unchanged or retained.
     """
-    return _merge_dimension(table, movies, lambda delivered, stored: delivered)
+    return _merge_dimension(table, movies, take_delivered)
 
 
 def merge_profiles(table: KeyedTable, users: DataFrame) -> DataFrame:
@@ -66,18 +81,12 @@ def merge_profiles(table: KeyedTable, users: DataFrame) -> DataFrame:
 
     Returns the merged users with an ``action``: inserted, updated, unchanged or retained.
     """
-    return _merge_dimension(
-        table, users, lambda delivered, stored: F.when(delivered.cast("string") != "", delivered).otherwise(stored)
-    )
+    return _merge_dimension(table, users, take_filled)
 
 
-def merge_current_ratings(table: KeyedTable, ratings: DataFrame, version: int | None = None) -> None:
-    """Merge ratings so that the latest per user and movie stands, in whatever order batches come.
-
-    If the table has a column ``replaced_rating``, it gets the rating that a row superseded, null for a first one.
-    """
+def merge_current_ratings(table: KeyedTable, ratings: DataFrame) -> None:
+    """Merge ratings so that the latest per user and movie stands, in whatever order batches come."""
     recency, stored_recency = F.struct(*RECENCY), F.col("stored")
-    with table.compare(current_ratings(ratings), before=version) as (latest, stored):
+    with table.compare(current_ratings(ratings)) as (latest, stored):
         compared = latest.join(stored.select(*PAIR, recency.alias("stored")), list(PAIR), "left")
-        newer = compared.where(stored_recency.isNull() | (recency > stored_recency))
-        table.upsert(newer.withColumn("replaced_rating", stored_recency["rating"]), version)
+        table.upsert(compared.where(stored_recency.isNull() | (recency > stored_recency)))

@@ -19,7 +19,9 @@ class StoredMovieStats:
         self.ledger = FileLedger(self.table)
 
     def seed(self, ratings: DataFrame) -> None:
-        """Start from the history's totals, before any delivery. A second call does nothing."""
+        """Start from the history's totals. A second call does nothing; a first one after a delivery is an error."""
+        if self.table.commits() and not self.table.has(SEED_VERSION):
+            raise ValueError(f"{self.table.path} has taken deliveries without a history, and can't be seeded any more")
         self.table.replace(movie_totals(ratings, rounded=True), SEED_VERSION)
 
     def add_files(self, paths: Paths) -> list[str]:

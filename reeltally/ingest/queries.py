@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.ingest import loads, merges
+from reeltally.ingest import loads, merges, updates
 from reeltally.ingest.enrichment import publish_enriched_ratings
 from reeltally.ingest.history import RatingHistory
 from reeltally.ingest.movie_stats import StoredMovieStats
+from reeltally.ingest.store import RatingStore
 from reeltally.operators.ratings import last_batch
 from reeltally.scratch import work_folder
 from reeltally.sources.archive import unpacked
@@ -74,6 +75,14 @@ def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.movement()
 
 
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three tables, take in the archived files as one change, and show the figures before and after."""
+    folder = work_folder(spark, "store")
+    RatingStore(spark, folder).seed(**read_tables(spark, data_dir, "ratings", "movies", "users"))
+    with unpacked(spark, data_dir, "ratings", "movies", "users") as paths:
+        return updates.apply_delivery(spark, **paths, table=folder)
+
+
 def enriched_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ratings with movie and rater attributes as one wide table."""
     tables = read_tables(spark, data_dir, "ratings", "movies", "users")

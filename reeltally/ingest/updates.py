@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.ingest import merges
 from reeltally.ingest.history import RatingHistory
 from reeltally.ingest.movie_stats import StoredMovieStats
+from reeltally.ingest.store import RatingStore
 from reeltally.sources.parsing import read_movies, read_users
 from reeltally.sources.text_files import Paths
 
@@ -36,3 +37,8 @@ def update_movie_stats(spark: SparkSession, *, ratings: Paths, table: str) -> Da
     last_version = stats.table.next_version() - 1
     stats.add_files(ratings)
     return stats.movement(since=last_version)
+
+
+def apply_delivery(spark: SparkSession, *, ratings: Paths, movies: Paths, users: Paths, table: str) -> DataFrame:
+    """Take in rating, movie and user files as one change, and restate the genre, gender and age figures."""
+    return RatingStore(spark, table).apply(ratings=ratings, movies=movies, users=users).read("figures")
