@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 # A task's working arrays are some tens of times as large as the text that it handles at once.
 SLICE_BYTES = 4 << 20
 
+# What a row counts for besides its text, so that empty texts fill a slice too.
+ROW_BYTES = 64
+
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
 # Options of glibc's mallopt: how much free memory it keeps, and from what size it maps an allocation by itself.
@@ -64,11 +67,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``limit`` bytes of ``text``. Texts stay whole."""
+    """Cut and join batches to about ``limit`` bytes of ``text``. Texts stay whole."""
     reuse_freed_memory()
-    for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
-            yield batch[rows]
+    held = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*held, batch]) if held else batch
+        *full, rest = portions(pc.binary_length(joined["text"]).to_numpy() + ROW_BYTES, limit)
+        yield from (joined[rows] for rows in full)
+        held = [joined[rest]]
+    yield from held
 
 
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -5,6 +5,8 @@ add anything, so other columns may have any name. A null text counts as an empty
 or repeated: a verdict finds its document again by the id together with a hash of the text.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ IDENTITY = ["doc_id", "text_hash"]
 # A list of documents, at 16 bytes each, is broadcast up to this length and shuffled beyond it.
 MAX_BROADCAST_DOCUMENTS = 500_000
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 19
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The ``documents``, ``labels`` or ``benchmark`` table of a data folder, with all its columns."""
@@ -32,6 +36,21 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session sets a size of its own.
+
+    By default a batch has up to 64 MB. Buffers of that size aren't pooled, and the worker idles while one fills.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def map_texts(documents: DataFrame, work: Callable, schema: str, keys: Sequence[Column | str] = ()) -> DataFrame:
+    """Run ``work`` on each task's Arrow batches of ``keys``, by default ``doc_id``, and :func:`whole_text`."""
+    limit_arrow_batches(documents.sparkSession)
+    return documents.select(*(keys or [document_id()]), whole_text()).mapInArrow(work, schema)
+
+
 def identity() -> list[Column]:
     """The columns of ``IDENTITY``."""
     return [document_id(), F.xxhash64("text").alias("text_hash")]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reeltally.llm.batches import bounds_of, flat_bytes, owners, portions, ranges
+from reeltally.llm.batches import bounds_of, flat_bytes, owners, portions
 
 # Spelling features are hashed to this many bits. The lexicon's features come after them.
 HASH_BITS = 17

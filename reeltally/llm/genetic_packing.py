@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import text_slices
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import map_texts
 from reeltally.llm.tokenization import Encoder, cut_into_pieces, read_tokenizer
 from reeltally.operators.layout import deal
 from reeltally.operators.ranking import number_rows
@@ -206,7 +206,7 @@ def document_pieces(documents: DataFrame, capacity: int, end_id: int, tokenizer_
                 }
             )
 
-    return documents.select(document_id(), whole_text()).mapInArrow(cut, PIECES)
+    return map_texts(documents, cut, PIECES)
 
 
 def pack_documents(

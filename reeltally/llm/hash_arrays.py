@@ -6,7 +6,7 @@ about one lookup in 300 million finds a wrong entry; with 64, none does. Each en
 row of counts, since most entries share the same few. Code 0 is the row of zeros.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -57,48 +57,56 @@ def write_shard(table_uri: str, shard: int, hashes: np.ndarray, counts: Sequence
         writer.write_batch(row)
 
 
-def _search(hashes: np.ndarray, bounds: np.ndarray, rests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bisect the runs of all hashes at once. Returns a place for each, and whether it is there."""
+def _search(hashes: np.ndarray, bounds: np.ndarray, rests: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The code of each hash, found by bisecting all their runs at once."""
+    if not len(rests):
+        return np.zeros(len(hashes), codes.dtype)
     run, rest = _run_and_rest(hashes, (len(bounds) - 1).bit_length() - 1, rests.dtype)
     first, last = bounds.take(run).astype(np.int64), bounds[1:].take(run).astype(np.int64) - 1
     place = np.minimum(first, last)
     for bit in reversed(range(int((last - place).max()).bit_length())):
         step = np.minimum(last - place, 1 << bit)
         place += step * (rests.take(place + step) <= rest)
-    return place, (first <= last) & (rests.take(place) == rest)
+    return codes.take(place) * ((first <= last) & (rests.take(place) == rest))
 
 
 class HashArrays:
-    """A task's view of a written table. All tasks of a machine share the mapped pages."""
+    """A task's view of a written table. All tasks of a machine share the mapped pages.
 
-    def __init__(self, table_uri: str, shards: int, columns: int):
-        self._uri, self._shards, self._columns = table_uri, shards, columns
+    ``derive`` turns a shard's few different rows of counts into the rows that lookups return.
+    """
+
+    def __init__(self, table_uri: str, shards: int, columns: int, derive: Callable | None = None):
+        self._uri, self._shards, self._columns, self._derive = table_uri, shards, columns, derive
         self._mapped = {}
 
+    def _rows(self, counts: np.ndarray) -> np.ndarray:
+        rows = counts.reshape(-1, self._columns)
+        return self._derive(rows.astype(np.int64)) if self._derive else rows
+
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
         with open_mapped(f"{self._uri}/{shard}.arrow") as source:
-            arrays = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
+            *arrays, counts = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
+        arrays.append(self._rows(counts))
         if isinstance(source, pa.MemoryMappedFile) and len(self._mapped) < MAX_MAPPED_SHARDS:
             self._mapped[shard] = arrays
         return arrays
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Values of a shard's first column, and how many entries have each. A value may be listed repeatedly."""
-        _, _, codes, counts = self._arrays(shard)
-        return counts[:: self._columns].astype(np.int64), np.bincount(codes, minlength=len(counts) // self._columns)
+        _, _, codes, rows = self._arrays(shard)
+        return rows[:, 0].astype(np.int64), np.bincount(codes, minlength=len(rows))
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """A row per column with the counts of these hashes, zero for unknown ones."""
-        shards = narrowed(hashes % self._shards)
+        """The row of each hash. An unknown one has counts of zero."""
+        shards, example = narrowed(hashes % self._shards), self._rows(np.zeros(self._columns, np.int64))
         order = np.argsort(shards, kind="stable")
-        asked, found = hashes[order], np.zeros((len(hashes), self._columns), np.int64)
+        asked, found = hashes[order], np.empty((len(hashes), example.size), example.dtype)
         for start, stop in pairwise(run_bounds(shards[order]).tolist()):
-            bounds, rests, codes, counts = self._arrays(int(shards[order[start]]))
-            if len(rests):
-                places, known = _search(asked[start:stop], bounds, rests)
-                found[start:stop] = counts.reshape(-1, self._columns).take(codes.take(places) * known, axis=0)
+            bounds, rests, codes, rows = self._arrays(int(shards[order[start]]))
+            found[start:stop] = rows.take(_search(asked[start:stop], bounds, rests, codes), axis=0)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return found.take(back, axis=0).T
+        return found.take(back, axis=0)

@@ -11,7 +11,7 @@ any other store the arrays are read again for every batch, which suits only smal
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reeltally.llm.batches import find_words, flat_bytes, owners, scramble, text_slices
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import map_texts
 from reeltally.llm.hash_arrays import HashArrays, hash_rows, narrowed, write_shard
-from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, to_blocks
+from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, finish, to_blocks
 from reeltally.llm.shared_files import folder_uri, new_folder, open_mapped, publish
 from reeltally.operators.layout import piece_count
 from reeltally.scratch import work_folder
@@ -74,8 +74,8 @@ def _columns(table: int, order: int) -> int:
     return 2 if table == VOCABULARY else 1 + CONTEXT_COLUMNS * (table < order)
 
 
-def _tables(uri: str, shards: int, order: int) -> list[HashArrays]:
-    return [HashArrays(f"{uri}/{table}", shards, _columns(table, order)) for table in range(order + 1)]
+def _table(uri: str, shards: int, order: int, table: int, **options) -> HashArrays:
+    return HashArrays(f"{uri}/{table}", shards, _columns(table, order), **options)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,9 +119,9 @@ def _counts_of_counts(spark: SparkSession, uri: str, shards: int, order: int) ->
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for number, table in enumerate(_tables(uri, shards, order)):
-                counts, entries = table.tally(shard)
-                yield pa.record_batch({"table": np.full(len(counts), number), "count": counts, "entries": entries})
+            for table in range(order + 1):
+                counts, entries = _table(uri, shards, order, table).tally(shard)
+                yield pa.record_batch({"table": np.full(len(counts), table), "count": counts, "entries": entries})
 
     tallies = spark.range(shards).mapInArrow(tally, "table bigint, count bigint, entries bigint")
     grouped = tallies.groupBy("table", F.least("count", F.lit(5)))
@@ -150,12 +150,12 @@ def train_language_model(
     A model of no rows gives every token the probability 1. A task handles about ``shard_bytes`` of text at once,
     with some 40 times as much memory; raise it as far as that allows for large corpora.
     """
-    spark, texts = documents.sparkSession, documents.select(whole_text())
+    spark = documents.sparkSession
     folder = folder or work_folder(spark, "language-model")
     uri = new_folder(spark, folder)
     for table in range(order + 1):
         new_folder(spark, f"{folder}/{table}")
-    shards = piece_count(texts, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
+    shards = piece_count(documents, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * shard_bytes):
@@ -163,19 +163,19 @@ def train_language_model(
             yield to_blocks(Counts([hashes], [np.bincount(codes)]), shards)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _tables(uri, shards, order)[VOCABULARY]
+        vocabulary = _table(uri, shards, order, VOCABULARY)
         for batch in text_slices(batches, shard_bytes):
             hashes, codes, bounds = _tokens(batch["text"])
-            _, ids = vocabulary.look_up(hash_rows([hashes]))
+            _, ids = vocabulary.look_up(hash_rows([hashes])).T
             marked, places = _with_start_marks(narrowed(ids)[codes], bounds, order, START_ID)
             words = [marked[places - back] for back in reversed(range(order))]
             yield to_blocks(Counts(words, [np.ones(len(places), np.uint8)]), shards)
 
-    add_up(texts.mapInArrow(count_words, BLOCKS), shards, 1, 1, partial(_store_vocabulary, uri, shards)).count()
-    blocks = texts.mapInArrow(count_ngrams, BLOCKS)
+    finish(add_up(map_texts(documents, count_words, BLOCKS), shards, 1, 1, partial(_store_vocabulary, uri, shards)))
+    blocks = map_texts(documents, count_ngrams, BLOCKS)
     for length in range(order, 0, -1):
         blocks = add_up(blocks, shards, length, _columns(length, order), partial(_store_ngrams, uri))
-    blocks.count()
+    finish(blocks)
 
     totals, entries = (numbers.tolist() for numbers in _counts_of_counts(spark, uri, shards, order))
     model = LanguageModel(
@@ -191,12 +191,17 @@ def train_language_model(
     return model
 
 
-def _interpolated(counts: np.ndarray, context: Sequence, discounts: list[float], lower: np.ndarray) -> np.ndarray:
-    """The discounted share of each count, with what the discounts free spread as by the ``lower`` order."""
-    total, *followers = context
-    kept = counts - np.take([0, *discounts], counts, mode="clip")
-    freed = sum(discount * number for discount, number in zip(discounts, followers))
-    return (kept + (freed + (total == 0)) * lower) / np.maximum(total, 1)
+def _context_terms(statistics: np.ndarray, discounts: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """What a discounted count weighs after each context, and what the lower order does. Unseen contexts pass it on."""
+    total, freed = statistics[..., 0], statistics[..., 1:] @ discounts
+    return 1 / np.maximum(total, 1), (freed + (total == 0)) / np.maximum(total, 1)
+
+
+def _terms(discounts: list[list[float]], counts: np.ndarray) -> np.ndarray:
+    """Rows of counts as the discounted count, under the first discounts, and any context terms, under the second."""
+    own, *higher = discounts
+    kept = counts[:, 0] - np.take([0, *own], counts[:, 0], mode="clip")
+    return np.column_stack([kept, *(_context_terms(counts[:, 1:], higher[0]) if higher else [])])
 
 
 def _probabilities(
@@ -205,14 +210,14 @@ def _probabilities(
     """Those of the tokens ``ids[codes]``. An n-gram's entry is also the context of the token after it."""
     marked, places = _with_start_marks(codes, bounds, model.order, mark=len(ids))
     ids = np.append(ids, START_ID).astype(np.uint64)
-    entries = tables[1].look_up(hash_rows([ids]))
-    chances = _interpolated(entries[0], model.empty_context, model.discounts[0], 1 / (model.vocabulary_size + 1))
-    hashes, ids, chances = (values.take(marked) for values in (hash_rows([ids]), ids, chances))
-    entries = entries.take(marked, axis=1)
-    for table, discounts in zip(tables[2:], model.discounts[1:]):
+    terms = tables[0].look_up(hash_rows([ids]))
+    share, backoff = _context_terms(np.array(model.empty_context), model.discounts[0])
+    chances = terms[:, 0] * share + backoff / (model.vocabulary_size + 1)
+    hashes, ids, chances, terms = (values.take(marked, axis=0) for values in (hash_rows([ids]), ids, chances, terms))
+    for table in tables[1:]:
         hashes = scramble(np.roll(hashes, 1) + ids)
-        contexts, entries = entries[1:, :-1], table.look_up(hashes)
-        chances[1:] = _interpolated(entries[0, 1:], contexts, discounts, chances[1:])
+        (_, share, backoff), terms = terms[:-1].T, table.look_up(hashes)
+        chances[1:] = terms[1:, 0] * share + backoff * chances[1:]
     return chances[places]
 
 
@@ -225,11 +230,13 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _tables(model.uri, model.shards, model.order)
+        table = partial(_table, model.uri, model.shards, model.order)
+        vocabulary = table(VOCABULARY)
+        tables = [table(lower + 1, derive=partial(_terms, model.discounts[lower:])) for lower in range(model.order)]
         smoothed_total = model.tokens + BASELINE_SMOOTHING * (model.vocabulary_size + 1)
         for batch in text_slices(batches):
             hashes, codes, bounds = _tokens(batch["text"])
-            counts, ids = tables[VOCABULARY].look_up(hash_rows([hashes]))
+            counts, ids = vocabulary.look_up(hash_rows([hashes])).T
             by_token = {
                 "n_known": np.sign(counts)[codes],
                 "base_score": np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)[codes],
@@ -238,5 +245,5 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in by_token.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums})
 
-    scores = documents.select(document_id(), whole_text()).mapInArrow(score, SCORES)
+    scores = map_texts(documents, score, SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -28,7 +28,7 @@ from reeltally.llm.batches import (
     run_bounds,
     text_slices,
 )
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import map_texts, whole_text
 from reeltally.llm.crf import Lexicon, Tagger, forward_backward
 from reeltally.scratch import materialize
 
@@ -83,7 +83,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_lexicon(labelled: DataFrame, languages: int, size: int) -> Lexicon:
     """The words that make up at least one ``size``-th of a language, so at most ``size`` of each."""
-    partial = labelled.mapInArrow(_count_words, "label bigint, word string, count bigint")
+    partial = map_texts(labelled, _count_words, "label bigint, word string, count bigint", ["label"])
     counts = materialize(partial.groupBy("label", "word").agg(F.sum("count").alias("count")), "lexicon")
     totals = counts.groupBy("label").agg(F.sum("count").alias("total"))
     multiple = F.col("count") * float(size) / F.col("total")
@@ -99,7 +99,7 @@ def _sample_passages(labelled: DataFrame, document_counts: list[int], limit: int
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     start = 1 + draw % F.greatest(F.length("text") - PASSAGE_CHARACTERS + 1, F.lit(1))
     rank = draw.cast("double") * F.lit(document_counts)[F.col("label").cast("int")]
-    passages = labelled.select(rank.alias("rank"), "label", F.substring("text", start, PASSAGE_CHARACTERS).alias("text"))
+    passages = labelled.withColumns({"rank": rank, "text": F.substring("text", start, PASSAGE_CHARACTERS)})
     return passages.distinct().orderBy("rank", "label").limit(limit).toArrow()
 
 
@@ -185,4 +185,4 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
         memo = WordMemo(potentials)
         return (_label_batch(batch, identifier, memo) for batch in text_slices(batches))
 
-    return documents.select(document_id(), whole_text()).mapInArrow(label, LABELLED)
+    return map_texts(documents, label, LABELLED)

@@ -23,6 +23,8 @@ from reeltally.operators.layout import deal
 BLOCKS = "shard int, size int, widths binary, planes binary"
 BLOCK_TYPES = pa.schema({"shard": pa.int32(), "size": pa.int32(), "widths": pa.binary(), "planes": pa.binary()})
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Counts(NamedTuple):
     """N-grams as one column per word, with columns of counts that add up."""
@@ -41,19 +43,22 @@ class Counts(NamedTuple):
 
 
 def to_blocks(rows: Counts, shards: int) -> pa.RecordBatch:
-    """Merge equal n-grams and pack those of each shard. They are sorted by their first word, to compress well."""
+    """Merge equal n-grams and pack those of each shard. Sorted by first word, only its changed bits are sent."""
     hashes = hash_rows(rows.words)
     order = np.argsort((hashes % shards) << 40 | (rows.words[0].astype(np.uint64) & 0x3FFFFF) << 18 | hashes >> 46)
     hashes = hashes[order]
     bounds = run_bounds(hashes)
     words, counts = rows.merged(order, bounds)
     shard_of = hashes[bounds[:-1]] % shards
+    block_bounds = run_bounds(shard_of)
+    earlier = np.roll(words[0], 1)
+    earlier[block_bounds[:-1]] = 0
 
-    columns = [*words, *counts]
+    columns = [words[0] ^ earlier, *words[1:], *counts]
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
     planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
     compressor, blocks = zstandard.ZstdCompressor(level=1), []
-    for start, stop in pairwise(run_bounds(shard_of).tolist()):
+    for start, stop in pairwise(block_bounds.tolist()):
         stream = compressor.compressobj((stop - start) * len(planes))
         parts = [stream.compress(row[start:stop]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for row in planes]
         packed = b"".join([*parts, stream.flush()])
@@ -73,6 +78,8 @@ def from_blocks(blocks: pa.Table, words: int, counts: int) -> tuple[np.ndarray,
             for byte in range(width):
                 column[start:stop, byte] = next(planes)
     columns = [column.ravel().view(kind) for column, kind in zip(digits, types)]
+    for changes in np.split(columns[0], bounds[1:-1]):
+        np.bitwise_xor.accumulate(changes, out=changes)
     hashes = hash_rows(columns[:words])
     order = np.argsort(hashes)
     hashes = hashes[order]
@@ -81,15 +88,26 @@ def from_blocks(blocks: pa.Table, words: int, counts: int) -> tuple[np.ndarray,
 
 
 def add_up(
-    blocks: DataFrame, shards: int, words: int, counts: int, finish: Callable[[int, np.ndarray, Counts], list[Counts]]
+    blocks: DataFrame, shards: int, words: int, counts: int, store: Callable[[int, np.ndarray, Counts], list[Counts]]
 ) -> DataFrame:
-    """Call ``finish(shard, hashes, sums)`` for every shard, even an empty one, and return its results as blocks."""
+    """Call ``store(shard, hashes, sums)`` for every shard, even an empty one, and return its results as blocks."""
 
     def reduce(group: pa.Table) -> pa.Table:
         reuse_freed_memory()
-        passed_on = finish(group["shard"][0].as_py(), *from_blocks(group.drop_null(), words, counts))
+        passed_on = store(group["shard"][0].as_py(), *from_blocks(group.drop_null(), words, counts))
         return pa.Table.from_batches([to_blocks(rows, shards) for rows in passed_on], BLOCK_TYPES)
 
     every_shard = blocks.sparkSession.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
     dealt = deal(blocks.unionByName(every_shard, allowMissingColumns=True), "shard", shards)
     return dealt.groupBy("shard").applyInArrow(reduce, BLOCKS)
+
+
+def finish(blocks: DataFrame) -> None:
+    """Run a chain of :func:`add_up`, and have Spark free its shuffle files at once rather than at some later time."""
+    settings = blocks.sparkSession.conf
+    earlier = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        blocks.count()
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, earlier)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import text_slices
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import map_texts
 from reeltally.llm.labelers import FOR, KINDS, LABELERS, Candidate, find_candidates
 from reeltally.llm.logistic import fit_logistic, sigmoid
 from reeltally.scratch import materialize
@@ -65,7 +65,7 @@ def vote_on_candidates(documents: DataFrame) -> DataFrame:
             found = [[(*span, _features(text, span)) for span in find_candidates(text)] for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "candidates": pa.array(found, pa.list_(CANDIDATE_TYPE))})
 
-    return documents.select(document_id(), whole_text()).mapInArrow(scan, f"doc_id bigint, candidates {CANDIDATES}")
+    return map_texts(documents, scan, f"doc_id bigint, candidates {CANDIDATES}")
 
 
 def chances_of(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from reeltally.llm.batches import (
     run_bounds,
     scramble,
 )
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import document_id, limit_arrow_batches, whole_text
 from reeltally.llm.logistic import fit_logistic
 from reeltally.operators.joins import lookup
 from reeltally.scratch import materialize
@@ -202,6 +202,7 @@ def fit_quality_model(
 
 def document_features(documents: DataFrame) -> DataFrame:
     """A written table of every row's ``doc_id`` and ``features``."""
+    limit_arrow_batches(documents.sparkSession)
     return materialize(documents.select(document_id(), text_features()), "features")
 
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from reeltally.graph.components import connected_components
 from reeltally.llm.batches import portions, ranges, text_slices
-from reeltally.llm.corpus import IDENTITY, identity, kept_once, seniority, whole_text
+from reeltally.llm.corpus import IDENTITY, identity, kept_once, map_texts, seniority
 from reeltally.operators.joins import every_slice, lookup, own_slice, slice_count
 from reeltally.scratch import materialize
 
@@ -156,8 +156,7 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int) -> DataFrame
             found = [fingerprint(text, shingle_words) for text in batch["text"].cast(pa.binary()).to_pylist()]
             yield batch.select(IDENTITY).append_column("fingerprint", np.array(found, np.uint64).view(np.int64))
 
-    rows = documents.select(*identity(), whole_text())
-    return rows.mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
+    return map_texts(documents, compute, "doc_id bigint, text_hash bigint, fingerprint bigint", identity())
 
 
 def find_near_copies(

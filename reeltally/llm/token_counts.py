@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import bounds_of, owners, ranges, text_slices
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import map_texts
 from reeltally.llm.tokenization import Encoded, Encoder, read_tokenizer
 
 COUNTED = "doc_id bigint, text string, tree binary, n_tokens bigint"
@@ -110,7 +110,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
             trees = [CountTree.over(own) for own in np.split(leaves, bounds[1:-1])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], **_tree_columns(trees)})
 
-    return documents.select(document_id(), whole_text()).mapInArrow(build, COUNTED)
+    return map_texts(documents, build, COUNTED)
 
 
 class _Splice(NamedTuple):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.filesystem import literal
 from reeltally.llm.batches import bounds_of, lists, run_bounds, text_slices
-from reeltally.llm.corpus import document_id, whole_text
+from reeltally.llm.corpus import map_texts
 from reeltally.llm.shared_files import folder_uri, new_folder, open_mapped, publish
 from reeltally.llm.tokenization import Encoder, cut_into_pieces, read_tokenizer
 
@@ -146,7 +146,7 @@ def write_token_shards(
         if held:
             yield _write_shard(uri, pa.array(doc_ids, pa.int64()), token_ids, sequence_length, end_id)
 
-    documents.select(document_id(), whole_text()).mapInArrow(pack, MANIFEST).write.parquet(f"{folder}/manifest")
+    map_texts(documents, pack, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def _read_rows(uri: str, listed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
