@@ -116,9 +116,10 @@ def _ramps(features: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights that rank documents, and the least merit that is accepted."""
+    """Weights that rank documents, and the least merit that is accepted, with the share that lies below it."""
 
     weights: np.ndarray
+    reject_share: float = 0.0
     threshold: float = 0.0
 
     def merit(self, features: Column) -> Column:
@@ -136,12 +137,18 @@ class QualityModel:
         return 1 / (1 + F.exp(self.threshold - merit))
 
 
+def _sample(rows: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` rows, those of the lowest hashes. Tasks send on only the few that stand a chance."""
+    draw = F.xxhash64(*rows.columns)
+    return rows.where((draw / 2.0**64 + 0.5) * rows.count() <= 2 * limit + 100).orderBy(draw).limit(limit)
+
+
 def fit_ranking(features: DataFrame, preferences: DataFrame, max_pairs: int) -> QualityModel:
     """Learn from at most ``max_pairs`` rows of ``winner`` and ``loser`` ids, chosen by hash.
 
     ``features`` has ``doc_id`` and :func:`text_features`. Pairs with an unknown or null id are skipped.
     """
-    sample = preferences.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    sample = _sample(preferences.select("winner", "loser").dropna(), max_pairs)
     pairs = sample.toArrow()
     ids = features.sparkSession.createDataFrame(pairs, sample.schema).select(F.explode(F.array("winner", "loser")))
     wanted = features.join(F.broadcast(ids.toDF("doc_id")), "doc_id", "left_semi")
@@ -154,34 +161,36 @@ def fit_ranking(features: DataFrame, preferences: DataFrame, max_pairs: int) ->
 
 def preferences_from_labels(labelled: DataFrame, max_pairs: int) -> DataFrame:
     """Up to ``max_pairs`` pairs that each prefer a ``good`` document to another, spread evenly over both kinds."""
-    good, bad = (
-        labelled.where(kind).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_pairs).toArrow()["doc_id"]
-        for kind in ("good", "NOT good")
-    )
+    kinds = [labelled.where(kind).select("doc_id") for kind in ("good", "NOT good")]
+    good, bad = (_sample(ids, max_pairs).toArrow()["doc_id"] for ids in kinds)
     count, random = min(len(good) * len(bad), max_pairs), np.random.default_rng(0)
     winners, losers = (random.permutation(np.resize(ids.to_numpy(), count)) for ids in (good, bad))
     return labelled.sparkSession.createDataFrame(pa.table({"winner": winners, "loser": losers}))
 
 
-def quantile_threshold(judged: DataFrame, reject_share: float | None) -> float:
-    """The merit below which ``reject_share`` of all rows lie; equal merits are kept together, and rather accepted.
+class MeritHistogram:
+    """All rows of ``merit`` and ``good``, which is null without a label, counted by step of merit.
 
-    By default it is the quantile that misjudges the fewest rows whose ``good`` isn't null. Merits are bounded by
-    the weights, so their histogram is small for any number of rows.
+    Merits are bounded by the weights, so it is small for any number of rows.
     """
-    cells = judged.groupBy(F.floor(F.col("merit") / MERIT_STEP))
-    histogram = sorted(cells.agg(F.count("*"), F.count_if("good"), F.count_if(~F.col("good"))).collect())
-    if not histogram:
-        return 0.0
-    steps, *counts = np.array(histogram).T
-    rows_below, good_below, bad_below = (np.cumsum(column) - column for column in counts)
-    if reject_share is not None:
-        return float(steps[rows_below <= reject_share * counts[0].sum()][-1] * MERIT_STEP)
-    mistakes = good_below - bad_below
-    best = np.flatnonzero(mistakes == mistakes.min())
-    best = best[best - best[0] == np.arange(len(best))]
-    lowest = steps[best[0] - 1] + 1 if best[0] else steps[0]
-    return float((lowest + steps[best[-1]]) // 2 * MERIT_STEP)
+
+    def __init__(self, rated: DataFrame):
+        cells = rated.groupBy(F.floor(F.col("merit") / MERIT_STEP))
+        histogram = cells.agg(F.count("*"), F.count_if("good"), F.count_if(~F.col("good"))).collect()
+        self._steps, *counts = np.array(sorted(histogram) or [(0, 1, 0, 0)]).T
+        rows_below, good_below, bad_below = (np.cumsum(column) - column for column in counts)
+        self._shares, self._mistakes = rows_below / counts[0].sum(), good_below - bad_below
+
+    def best_reject_share(self) -> float:
+        """The share of all rows whose rejection goes against the fewest labels; the middle one of equally good."""
+        best = np.flatnonzero(self._mistakes == self._mistakes.min())
+        return float(self._shares[best[(len(best) - 1) // 2]])
+
+    def quantile(self, share: float) -> float:
+        """A merit with that share of the rows below it. Equal merits stay together, rather above than below."""
+        above = np.searchsorted(self._shares, share, side="right") - 1
+        gap_start = self._steps[above - 1] + 1 if above else self._steps[0]
+        return float((gap_start + self._steps[above]) / 2 * MERIT_STEP)
 
 
 def fit_quality_model(
@@ -189,15 +198,17 @@ def fit_quality_model(
 ) -> QualityModel:
     """Rank by pairs drawn from ``labels`` of ``doc_id`` and ``quality`` (1 or 0), and set the threshold.
 
+    The threshold is the quantile at ``reject_share``, by default the share that agrees best with the labels.
     Labels that are null, of unknown documents or evenly contradicted are ignored. Without labels of both kinds
     all documents rank equal and are accepted.
     """
     votes = labels.where("quality IN (0, 1)").groupBy(document_id()).agg(F.avg("quality").alias("share"))
     verdicts = votes.where("share <> 0.5").select("doc_id", (F.col("share") > 0.5).alias("good"))
-    judged = materialize(lookup(features, verdicts, "doc_id", "left"), "judged")
-    model = fit_ranking(features, preferences_from_labels(judged, max_pairs), max_pairs)
-    merits = judged.withColumn("merit", model.merit(F.col("features")))
-    return replace(model, threshold=quantile_threshold(merits, reject_share))
+    labelled = materialize(lookup(features, verdicts, "doc_id", "left"), "labelled")
+    model = fit_ranking(features, preferences_from_labels(labelled, max_pairs), max_pairs)
+    histogram = MeritHistogram(labelled.withColumn("merit", model.merit(F.col("features"))))
+    share = histogram.best_reject_share() if reject_share is None else reject_share
+    return replace(model, reject_share=share, threshold=histogram.quantile(share))
 
 
 def document_features(documents: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ import pytest
 from reeltally.llm import queries
 from reeltally.llm.logistic import fit_logistic, sigmoid
 from reeltally.llm.quality import (
+    MeritHistogram,
     document_features,
     drop_low_quality,
     fit_ranking,
     measure_texts,
-    quantile_threshold,
     score_quality,
 )
 from tests.comparing import assert_rows, rows_of
@@ -59,8 +59,8 @@ def test_a_ranking_can_be_learned_from_pairs_alone(spark):
 @pytest.mark.parametrize(("share", "rejected"), [(0.0, 0), (0.25, 2), (0.5, 3), (0.75, 6), (None, 2)])
 def test_the_threshold_is_a_quantile_that_keeps_ties_together(spark, share, rejected):
     merits = [-3.0, -2.0, 0.0, 1.0, 1.0, 1.0, 2.0, 3.0]
-    judged = frame(spark, merit=merits, good=[None, False, True, True, False, True, None, True])
-    threshold = quantile_threshold(judged, share)
+    histogram = MeritHistogram(frame(spark, merit=merits, good=[None, False, True, True, False, True, None, True]))
+    threshold = histogram.quantile(histogram.best_reject_share() if share is None else share)
     assert sum(merit < threshold for merit in merits) == rejected
 
 
