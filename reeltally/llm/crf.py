@@ -77,15 +77,19 @@ def forward_backward(potentials: np.ndarray, bounds: np.ndarray, moves: np.ndarr
     starts = bounds_of(np.bincount(positions))
     slots = starts[positions] + np.argsort(np.argsort(-lengths, kind="stable"))[sequence_of]
     edges = starts.tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    later_positions = range(1, len(edges) - 1)
+
+    def step(position: int) -> tuple[slice, slice]:
+        earlier, start, stop = edges[position - 1 : position + 2]
+        return slice(earlier, earlier + stop - start), slice(start, stop)
 
     laid_out = np.empty_like(potentials)
     laid_out[slots] = potentials
     forward, backward, summing = laid_out.copy(), np.ones_like(laid_out), np.ones_like(moves)
-    for before, now in steps:
+    for before, now in map(step, later_positions):
         weights = forward[before] @ moves * laid_out[now]
         forward[now] = weights / (weights @ summing)
-    for before, now in reversed(steps):
+    for before, now in map(step, reversed(later_positions)):
         weights = (backward[now] * laid_out[now]) @ moves.T
         backward[before] = weights / (weights @ summing)
     return Beliefs(forward.take(slots, axis=0), backward.take(slots, axis=0))

@@ -100,7 +100,7 @@ def _sample_passages(labelled: DataFrame, document_counts: list[int], limit: int
     start = 1 + draw % F.greatest(F.length("text") - PASSAGE_CHARACTERS + 1, F.lit(1))
     rank = draw.cast("double") * F.lit(document_counts)[F.col("label").cast("int")]
     passages = labelled.withColumns({"rank": rank, "text": F.substring("text", start, PASSAGE_CHARACTERS)})
-    return passages.distinct().orderBy("rank", "label").limit(limit).toArrow()
+    return passages.where(F.col("rank") < 2.0**40 * limit).distinct().orderBy("rank", "label").limit(limit).toArrow()
 
 
 def _train(tagger: Tagger, passages: pa.Table, steps: int) -> None:
