@@ -11,8 +11,10 @@ A *genome* is an array with the bin, numbered from 0 without gaps, of each of a
 
 import zlib
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -59,8 +61,7 @@ class Packing(NamedTuple):
 class Island:
     """The genetic operators for one pool of pieces."""
 
-    MAX_INJECTED_BINS = 4
-    MAX_DISSOLVED_BINS = 4
+    MAX_CHANGED_SHARE = 0.1
 
     def __init__(self, lengths: np.ndarray, capacity: int, random: np.random.Generator):
         self.lengths, self.capacity, self.random = lengths.astype(np.int64), capacity, random
@@ -92,27 +93,56 @@ class Island:
         genome[displaced] = chosen
         return self.rated(genome)
 
+    def fill_exactly(self, genome: np.ndarray) -> np.ndarray:
+        """Make full bins of displaced pieces, longest first, wherever one or two others complete it.
+
+        This gives the population well-filled bins that best fit would never find.
+        """
+        waiting, bins = defaultdict(list), count(genome.max() + 1)
+        displaced = self.random.permutation(np.flatnonzero(genome == DISPLACED))
+        for piece, length in zip(displaced.tolist(), self.lengths[displaced].tolist()):
+            waiting[length].append(piece)
+        # Bit sets of the waiting lengths and of the room that each leaves. Length 0 stands for no piece.
+        lengths, rooms = sum(1 << length for length in [0, *waiting]), sum(1 << self.capacity - own for own in waiting)
+
+        def take(length: int) -> int:
+            nonlocal lengths, rooms
+            if len(waiting[length]) == 1:
+                lengths, rooms = lengths ^ 1 << length, rooms ^ 1 << self.capacity - length
+            return waiting[length].pop()
+
+        while longest := lengths.bit_length() - 1:
+            piece, room = take(longest), self.capacity - longest
+            if shorter_parts := lengths & (rooms >> longest) & ((1 << (room + 1) // 2) - 1):
+                shorter = 0 if shorter_parts & 1 else shorter_parts.bit_length() - 1
+                genome[[piece, *map(take, filter(None, [shorter, room - shorter]))]] = next(bins)
+        return genome
+
     def child(self, receiver: Packing, donor: Packing) -> Packing:
         """Inject well-filled bins of the donor whole, remove the receiver's copies of their pieces, and repair.
 
-        The receiver's bins that lose a piece are dissolved. As a mutation, so are a few of its emptier ones.
+        The receiver's bins that lose a piece are dissolved. As a mutation, so are some of its emptier ones.
         """
         well_filled = np.flatnonzero(donor.fills >= donor.fills.mean())
-        injected = np.isin(donor.genome, self.random.choice(well_filled, self._up_to(self.MAX_INJECTED_BINS)))
+        injected = np.isin(donor.genome, self.random.choice(well_filled, self._some_of(len(well_filled))))
         emptiness = (self.capacity - receiver.fills) * self.random.random(len(receiver.fills))
-        dissolved = [*receiver.genome[injected], *np.argsort(-emptiness)[: self._up_to(self.MAX_DISSOLVED_BINS)]]
+        dissolved = [*receiver.genome[injected], *np.argsort(-emptiness)[: self._some_of(len(emptiness))]]
         genome = np.where(np.isin(receiver.genome, dissolved), DISPLACED, receiver.genome)
         genome[injected] = len(receiver.fills) + donor.genome[injected]
-        return self.best_fit(genome, disorder=self.random.choice([0.0, 0.5]))
+        return self.best_fit(self.fill_exactly(genome) if self.random.random() < 0.5 else genome)
+
+    def _some_of(self, bins: int) -> int:
+        """Mostly a few, and at times up to a good share."""
+        return int((4 + bins * self.MAX_CHANGED_SHARE) ** self.random.random())
 
-    def _up_to(self, most: int) -> int:
-        return self.random.integers(1, most + 1)
+    def _founder(self, number: int) -> Packing:
+        """The first is best-fit-decreasing. Later ones start with full bins or disturb the order."""
+        genome = np.full(len(self.lengths), DISPLACED)
+        return self.best_fit(self.fill_exactly(genome) if number % 2 else genome, disorder=0.2 * (number // 2))
 
     def evolve(self, genomes: list[np.ndarray], size: int, children: int) -> list[Packing]:
-        """The population after one epoch, best first. A new one starts from best-fit-decreasing and variations."""
-        population = [self.rated(genome) for genome in genomes] or [
-            self.best_fit(np.full(len(self.lengths), DISPLACED), disorder=0.05 * number**2) for number in range(size)
-        ]
+        """The population after one epoch, best first. Without genomes, a new one is founded."""
+        population = list(map(self.rated, genomes)) or list(map(self._founder, range(size)))
         population = self._fittest(population, size)
         fewest_possible = ceil(self.lengths.sum() / self.capacity)
         for _ in range(children):
