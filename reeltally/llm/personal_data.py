@@ -31,7 +31,7 @@ CANDIDATE_TYPE = pa.struct(
 
 # What is assumed of the labelers' accuracies beforehand, and how many votes that assumption is worth.
 PRIOR_ACCURACIES, PRIOR_VOTES = np.array([0.9, 0.75, 0.8]), 20
-MAX_ROUNDS = 1000
+MAX_ITERATIONS = 1000
 
 # Every trait of a span has one of so many values. Each value of each trait of each kind is one feature.
 TRAITS, TRAIT_VALUES = len(LABELERS) + 4, 5
@@ -76,7 +76,7 @@ def chances_of(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation over counted rows of votes."""
     accuracies = PRIOR_ACCURACIES
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         real = chances_of(votes, accuracies)[:, None]
         right = counts @ ((votes > 0) * real + (votes < 0) * (1 - real))
         estimate = (right + PRIOR_VOTES * PRIOR_ACCURACIES) / (counts @ np.abs(votes) + PRIOR_VOTES)

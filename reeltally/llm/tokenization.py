@@ -115,7 +115,7 @@ class Encoder:
         ids = np.fromiter(chain(self._word_ids(words), self._other_ids(others)), self._id_type)
         _, byte_bounds = flat_bytes(pa.concat_arrays([words, others]))
         encoded = lists(np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds), ids)
-        return encoded.take(pc.inverse_permutation(pc.array_sort_indices(is_plain, "descending").cast(pa.int64())))
+        return encoded.take(np.argsort(pc.array_sort_indices(is_plain, "descending")))
 
     def _word_ids(self, words: pa.Array) -> Iterator[int]:
         """Single pre-tokens go straight to the tokenizer's model, which takes less than half the time."""

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.llm import __main__ as command_line
 from reeltally.llm import queries
 from reeltally.llm.exact_dedup import ROW_BYTES, Directory, drop_exact_copies, find_exact_copies, read_entries
 from reeltally.llm.statements import EXACT_COPIES
@@ -74,3 +75,9 @@ def test_one_whole_row_of_each_text_stays(spark):
 @pytest.mark.parametrize("folder", ["medium", "empty"])
 def test_the_query_equals_its_sql(spark, folders, folder):
     assert_matches_sql(queries.exact_copies(spark, folders[folder]), EXACT_COPIES, folders[folder])
+
+
+def test_the_command_line_writes_the_query(spark, folders, monkeypatch, tmp_path):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["exact-copies", "--data", folders["small"], "--output", f"{tmp_path}/copies"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copies"), EXACT_COPIES, folders["small"])
