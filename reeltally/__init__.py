@@ -1,3 +1,3 @@
 """Movie-rating analytics on Apache Spark: from raw text files to reports, tables and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
