@@ -182,9 +182,9 @@ class MeritHistogram:
         self._shares, self._mistakes = rows_below / counts[0].sum(), good_below - bad_below
 
     def best_reject_share(self) -> float:
-        """The share of all rows whose rejection goes against the fewest labels; the middle one of equally good."""
+        """The share of all rows whose rejection goes against the fewest labels. The widest gap wins a tie."""
         best = np.flatnonzero(self._mistakes == self._mistakes.min())
-        return float(self._shares[best[(len(best) - 1) // 2]])
+        return float(self._shares[best[np.diff(self._steps, prepend=self._steps[0])[best].argmax()]])
 
     def quantile(self, share: float) -> float:
         """A merit with that share of the rows below it. Equal merits stay together, rather above than below."""
