@@ -9,8 +9,8 @@ A text's *key* is a 64-bit hash. The index is a folder of two Parquet tables:
 
 Every bucket, a range of keys, has one owner task. It sorts what it gets by key and compares the bytes, so a
 collision of keys never merges two texts. A text that is alone with its key has nothing to be compared with,
-so only its hashes are sent. The copies of a text that would swamp its owner are merged beforehand, in the
-tasks that read them.
+so, as far as a Bloom filter can tell, only its hashes are sent. The copies of a text that would swamp its
+owner are merged beforehand, in the tasks that read them.
 """
 
 from functools import reduce
@@ -160,14 +160,14 @@ def _merge_hot(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
     return marked.where("hot IS NULL").drop("hot").unionByName(_merge_equal(marked.where("hot")))
 
 
-def _write_buckets(rows: DataFrame, directory: Directory, folder: str) -> None:
+def _write_buckets(rows: DataFrame, directory: Directory, folder: str, store_texts: bool) -> None:
     slots = F.broadcast(directory.write(rows.sparkSession, folder))
     routed = rows.join(slots, _leading_bits(directory.global_depth) == slots["slot"])
     owned = routed.repartitionById(directory.buckets()[-1] + 1, "bucket")
     entries = _merge_equal(owned, "bucket").select(
         "key",
         F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text")).alias("link"),
-        "text",
+        F.when(F.lit(store_texts), F.col("text")).alias("text"),
         "digest",
         "claim.keeper",
         "group_size",
@@ -215,7 +215,7 @@ def find_exact_copies(
     else:
         rows = _new_rows(_with_contested_texts(members, identified, loads.where("surplus > 0"), key_bits))
     hot_keys = loads.where(F.col("surplus") > max(capacity // 4, surplus // MAX_HOT_KEYS))
-    _write_buckets(_merge_hot(rows.union(earlier) if earlier_index else rows, hot_keys), directory, folder)
+    _write_buckets(_merge_hot(rows.union(earlier) if earlier_index else rows, hot_keys), directory, folder, store_texts)
 
     entries = read_entries(spark, folder).select("key", "digest", "keeper", "group_size")
     return lookup(members, entries, ["key", "digest"]).select(

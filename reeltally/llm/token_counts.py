@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import bounds_of, owners, ranges, text_slices
-from reeltally.llm.corpus import map_texts
+from reeltally.llm.corpus import limit_arrow_batches, map_texts
 from reeltally.llm.tokenization import Encoded, Encoder, read_tokenizer
 
 COUNTED = "doc_id bigint, text string, tree binary, n_tokens bigint"
@@ -178,6 +178,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str | None =
         encoder = Encoder(definition)
         return (_edit_batch(batch, encoder) for batch in text_slices(batches))
 
+    limit_arrow_batches(counted.sparkSession)
     rows = counted.select("doc_id", "text", "tree", "n_tokens", edits.cast(EDITS).alias("edits"))
     return rows.mapInArrow(edit, EDITED)
 
