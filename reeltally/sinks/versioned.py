@@ -11,6 +11,7 @@ A table has one writer at a time.
 """
 
 import uuid
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -49,10 +50,16 @@ class VersionedTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._own_commits: list[Commit] = []
+        self._remembered: list[Commit] | None = None
+
+    def take_over(self) -> None:
+        """List the commits once and keep track from then on, as a writer may while it is the only one."""
+        self._remembered = self._find("*")
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished writes, oldest first; with ``before``, only those of lower versions."""
-        return [commit for commit in self._find("*") if before is None or commit.version < before]
+        known = self._find("*") if self._remembered is None else self._remembered
+        return [commit for commit in known if before is None or commit.version < before]
 
     def has(self, version: int) -> bool:
         """Whether the version has been written."""
@@ -83,6 +90,8 @@ class VersionedTable:
         folder = f"{self.path}/commit={name}-{uuid.uuid4().hex}"
         rows.write.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
         self._own_commits.append(Commit(version, kind, folder))
+        if self._remembered is not None:
+            insort(self._remembered, self._own_commits[-1])
 
     def _scan(self, commits: Sequence[Commit], extra_columns: str = "") -> DataFrame:
         """The rows of the commits, with a ``commit`` column that sorts in version order."""
@@ -212,6 +221,8 @@ class KeyedTable(VersionedTable):
             system, location = filesystem.locate(self.spark, commit.folder)
             system.delete(location, True)
             self._own_commits.remove(commit)
+            if self._remembered is not None:
+                self._remembered.remove(commit)
 
     def _in_force(self, before: int | None = None) -> tuple[list[Commit], list[Commit]]:
         """The last snapshot, as a list of at most one, and the upserts that followed it."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.scratch import materialize, scope
-from reeltally.sinks.versioned import AppendTable, KeyedTable
+from reeltally.sinks.versioned import AppendTable, KeyedTable, VersionedTable
 from reeltally.sources.streams import stream_ratings
 
 
@@ -43,6 +43,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the options of ``DataStreamWriter.trigger``."""
+        for table in vars(self).values():
+            if isinstance(table, VersionedTable):
+                table.take_over()
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
