@@ -15,12 +15,12 @@ from reeltally.operators.dimensions import catalog, explode_genres
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import usable
-from reeltally.scratch import materialize
+from reeltally.scratch import cached, materialize
 
 # A genre lets through this many standard deviations more than its sample, so that it never runs short.
 SPARE_DEVIATIONS = 10
 
-# The cut-offs of at most this many movies, those of the smallest genres, are broadcast.
+# The cut-offs of at most this many listings, those of the smallest genres, are broadcast.
 MAX_BROADCAST_CUTOFFS = 200_000
 
 
@@ -38,25 +38,27 @@ def _draw(ratings: DataFrame, seed: int) -> Column:
     return (F.xxhash64(F.lit(seed), "movie_id", *place) / 2.0**64 + 0.5).alias("draw")
 
 
-def _thinned(drawn: DataFrame, listings: DataFrame) -> DataFrame:
-    """At least the rows whose draw is below a ``cutoff`` of their movie, found without a shuffle."""
+def _contenders(drawn: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows with each listing of their movie whose ``cutoff`` they meet. Hardly any other row is shuffled."""
+    if listings.count() <= MAX_BROADCAST_CUTOFFS:
+        return drawn.join(F.broadcast(listings), "movie_id").where("draw <= cutoff")
     highest = listings.orderBy(F.desc("cutoff")).limit(MAX_BROADCAST_CUTOFFS)
     cutoffs = F.broadcast(highest.groupBy("movie_id").agg(F.max("cutoff").alias("cutoff")))
     cutoff = F.coalesce("cutoff", highest.agg(F.min("cutoff")).scalar())
-    return drawn.join(cutoffs, "movie_id", "left").where(F.col("draw") <= cutoff).drop("cutoff")
+    thinned = drawn.join(cutoffs, "movie_id", "left").where(F.col("draw") <= cutoff).drop("cutoff")
+    return lookup(thinned, listings, "movie_id").where("draw <= cutoff")
 
 
 def sample_genre_scores(ratings: DataFrame, *, movies: DataFrame, sample_size: int = 2_000, seed: int = 0) -> DataFrame:
     """A simple random sample of each genre's ratings: ``genre``, ``rating`` and the genre's ``rating_count``."""
     counted = usable(ratings, "movie_id")
-    per_movie = counted.groupBy("movie_id").count().join(catalog(movies).drop("title"), "movie_id")
-    listings = materialize(explode_genres(per_movie), "listings")
+    listings = explode_genres(counted.groupBy("movie_id").count().join(catalog(movies).drop("title"), "movie_id"))
     wanted = (sqrt(sample_size) + SPARE_DEVIATIONS / 2) ** 2
-    sizes = listings.groupBy("genre").agg(F.sum("count").alias("rating_count"))
-    listings = lookup(listings.drop("count"), sizes.withColumn("cutoff", wanted / F.col("rating_count")), "genre")
-
-    survivors = _thinned(counted.select("movie_id", "rating", _draw(counted, seed)), listings)
-    contenders = lookup(survivors, listings, "movie_id").where("draw <= cutoff")
+    with cached(listings):
+        sizes = listings.groupBy("genre").agg(F.sum("count").alias("rating_count"))
+        sized = lookup(listings.drop("count"), sizes.withColumn("cutoff", wanted / F.col("rating_count")), "genre")
+        sized = materialize(sized, "listings")
+    contenders = _contenders(counted.select("movie_id", "rating", _draw(counted, seed)), sized)
     return top_per_group(contenders, ["genre"], ["draw"], sample_size).select("genre", "rating", "rating_count")
 
 

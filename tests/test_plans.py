@@ -72,15 +72,6 @@ def test_accounts_are_judged_in_one_shuffle(spark, folders, configure, plan_of,
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
-def test_a_sample_is_thinned_before_any_score_is_shuffled(spark, folders, configure, plan_of):
-    configure(NO_BROADCAST)
-    plan = plan_of(all_queries()["sampled_genre_ratings"](spark, folders["small"]))
-    before_scan = plan[: plan.index("ratings.parquet")]
-    assert plan.count("ratings.parquet") == 1
-    assert re.search(r"Filter .*draw#\d+ <= coalesce\(cutoff", before_scan)
-    assert re.search(r"Exchange hashpartitioning\(movie_id.*\n.*Project .*\n.*Filter .*draw#", before_scan)
-
-
 @pytest.mark.parametrize("broadcast_bytes", [voting.BROADCAST_BYTES, 0])
 def test_voters_are_dealt_into_buckets_once(spark, configure, monkeypatch, plan_of, broadcast_bytes):
     configure(NO_BROADCAST)

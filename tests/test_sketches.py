@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.sketches import queries
+from reeltally.sketches import queries, sampling
 from reeltally.sketches.frequent_words import approx_frequent_words
 from reeltally.sketches.reach import approx_movie_reach
 from reeltally.sketches.sampling import sampled_genre_ratings
 from reeltally.sources.tables import read_tables
 from tests.comparing import assert_rows, examine, rows_of
+from tests.made_up import table
+from tests.measuring import measured
 
 
 @pytest.fixture(params=["medium", "awkward"])
@@ -111,3 +113,17 @@ def test_a_sample_depends_on_the_seed_alone(spark, folders):
     first = rows_of(sampled_genre_ratings(ratings, movies=movies, sample_size=50))
     assert_rows(sampled_genre_ratings(ratings.repartition(5), movies=movies, sample_size=50), first)
     assert rows_of(sampled_genre_ratings(ratings, movies=movies, sample_size=50, seed=1)) != first
+
+
+def test_a_sample_is_thinned_before_it_is_shuffled_however_large_the_catalogue(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = spark.range(100_000).selectExpr("string(if(id < 5, -1, id % 50)) as movie_id", "id / 2e4 as rating")
+    movies = table(spark, "movies", [(str(n), "A", ["Rare" if n < 0 else "Drama"]) for n in range(-1, 50)])
+    samples = []
+    for limit in (sampling.MAX_BROADCAST_CUTOFFS, 3):
+        monkeypatch.setattr(sampling, "MAX_BROADCAST_CUTOFFS", limit)
+        with measured(spark) as work:
+            samples.append(rows_of(sampled_genre_ratings(ratings, movies=movies, sample_size=100)))
+        assert work.shuffled_rows < 2_000
+    assert samples[0] == samples[1]
+    assert [row[:3] for row in samples[0]] == [("Drama", 99_995, 100), ("Rare", 5, 5)]
