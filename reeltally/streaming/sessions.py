@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,29 @@ from reeltally.streaming.job import AggregatingJob
 SPAN = np.dtype([("first", "<i8"), ("last", "<i8"), ("score_units", "<f8"), ("rating_count", "<i8")])
 SPANS = f"user_id string, first bigint, last bigint, {TOTALS_SCHEMA}"
 
+# Spark converts every column for every user on its own, so a user's spans pass the state function as one value.
+PACKED_SPANS = "user_id string, spans binary"
+
 # Tasks get these functions with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _sum_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = [("instant", "min"), ("instant", "max"), ("units", "sum"), ("units", "count")]
     for batch in batches:
-        slots = pa.table(batch).group_by(["user_id", "slot"], use_threads=False).aggregate(sums)
-        yield from slots.select(["user_id", *map("_".join, sums)]).rename_columns(["user_id", *SPAN.names]).to_batches()
+        slots = pa.table(batch).group_by(["user_id", "slot"], use_threads=False).aggregate(sums).sort_by("user_id")
+        spans = np.rec.fromarrays([slots["_".join(name)].to_numpy() for name in sums], SPAN)
+        users = pc.run_end_encode(slots["user_id"].combine_chunks())
+        packed = [own.tobytes() for own in np.split(np.asarray(spans), users.run_ends.to_numpy()[:-1])]
+        yield pa.record_batch({"user_id": users.values, "spans": packed})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = batch["spans"].to_pylist()
+        spans, counts = np.frombuffer(b"".join(packed), SPAN), [len(own) // SPAN.itemsize for own in packed]
+        users = batch["user_id"].take(np.repeat(np.arange(len(batch)), counts))
+        yield pa.record_batch({"user_id": users, **{name: spans[name] for name in SPAN.names}})
 
 
 def _joined(spans: np.ndarray, gap: int) -> np.ndarray:
@@ -47,15 +62,14 @@ def _update_user(user: str, arriving: Iterator[pd.DataFrame], state: GroupState,
     """The sessions that hold a new span, and with a count of 0 the stored ones that they swallowed."""
     sessions = stored = np.frombuffer(state.get[0] if state.exists else b"", SPAN)
     for rows in arriving:
-        spans = np.rec.fromarrays([rows[name].to_numpy() for name in SPAN.names], SPAN)
-        sessions = _joined(np.concatenate([sessions, spans]), gap)
+        sessions = _joined(np.frombuffer(b"".join([sessions.tobytes(), *rows["spans"]]), SPAN), gap)
     state.update((sessions.tobytes(),))
     holders = np.searchsorted(sessions["first"], stored["first"], side="right") - 1
     swallowed = stored[sessions["first"][holders] != stored["first"]]
     swallowed["rating_count"] = 0
     untouched = holders[sessions["rating_count"][holders] == stored["rating_count"]]
-    changes = np.concatenate([np.delete(sessions, untouched), swallowed])
-    yield pd.DataFrame({"user_id": user, **{name: changes[name] for name in SPAN.names}})
+    changes = np.delete(sessions, untouched).tobytes() + swallowed.tobytes()
+    yield pd.DataFrame(np.array([[user, changes]], object), columns=rows.columns)
 
 
 class RatingSessions(AggregatingJob):
@@ -80,16 +94,16 @@ class RatingSessions(AggregatingJob):
             F.unix_micros("rated_at").alias("instant"),
             score_units(F.col("rating")).alias("units"),
         )
-        per_user = timed.mapInArrow(_sum_slots, SPANS).groupBy("user_id")
+        per_user = timed.mapInArrow(_packed_slots, PACKED_SPANS).groupBy("user_id")
         changes = per_user.applyInPandasWithState(
             lambda key, arriving, state: _update_user(*key, arriving, state, gap),
-            outputStructType=SPANS,
+            outputStructType=PACKED_SPANS,
             stateStructType="sessions binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
         times = {"session_start": F.timestamp_micros("first"), "session_end": F.timestamp_micros("last")}
-        return changes.withColumns({**times, DELETED: F.col("rating_count") == 0})
+        return changes.mapInArrow(_unpacked, SPANS).withColumns({**times, DELETED: F.col("rating_count") == 0})
 
     def result(self) -> DataFrame:
         return self.table.read().select("user_id", "session_start", "session_end", "rating_count", avg_rating())
