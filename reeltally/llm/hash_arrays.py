@@ -2,12 +2,13 @@
 
 A table is a folder with one Arrow file per shard. In a shard the hashes are sorted, and an index finds the
 short run of those with given leading bits, so these bits needn't be stored. With 32 stored bits per hash,
-about one lookup in 300 million finds a wrong entry; with 64, none does. Each entry has a short code for its
-row of counts, since most entries share the same few. Code 0 is the row of zeros.
+about one lookup in 300 million finds a wrong entry; with 64, none does. Entries share a few different rows of
+counts. Those with the commonest row are kept apart as bare hashes, and the others have a short code for theirs.
 """
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,35 +40,59 @@ def _run_and_rest(hashes: np.ndarray, run_bits: int, stored: np.dtype) -> tuple[
     return (hashes >> (64 - run_bits)).astype(np.int64), rest.astype(stored)
 
 
-def write_shard(table_uri: str, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray], stored_bits: int) -> None:
-    """Write the sorted hashes that leave this remainder by the number of shards, with their columns of counts."""
+def _indexed(hashes: np.ndarray, stored_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of the runs of sorted hashes, and the bits of each that are stored."""
     run_bits = max((len(hashes) // HASHES_PER_RUN).bit_length(), 1)
     runs, rests = _run_and_rest(hashes, run_bits, np.dtype(f"uint{stored_bits}"))
-    coded = pa.array(hash_rows(counts)).dictionary_encode()
-    codes, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
-    examples[codes] = np.arange(len(codes))
-    arrays = {
-        "run_bounds": narrowed(bounds_of(np.bincount(runs, minlength=1 << run_bits))),
-        "rests": rests,
-        "codes": narrowed(codes + 1),
-        "counts": narrowed(np.column_stack([np.insert(column[examples], 0, 0) for column in counts]).ravel()),
-    }
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
-    with publish(f"{table_uri}/{shard}.arrow") as stream, pa.ipc.new_file(stream, row.schema) as writer:
-        writer.write_batch(row)
+    return narrowed(bounds_of(np.bincount(runs, minlength=1 << run_bits))), rests
 
 
-def _search(hashes: np.ndarray, bounds: np.ndarray, rests: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The code of each hash, found by bisecting all their runs at once."""
+def _search(hashes: np.ndarray, bounds: np.ndarray, rests: np.ndarray) -> np.ndarray:
+    """The place of each hash, or -1, found by bisecting all their runs at once."""
     if not len(rests):
-        return np.zeros(len(hashes), codes.dtype)
+        return np.full(len(hashes), -1)
     run, rest = _run_and_rest(hashes, (len(bounds) - 1).bit_length() - 1, rests.dtype)
     first, last = bounds.take(run).astype(np.int64), bounds[1:].take(run).astype(np.int64) - 1
     place = np.minimum(first, last)
-    for bit in reversed(range(int((last - place).max()).bit_length())):
+    for bit in reversed(range(int((last - place).max(initial=0)).bit_length())):
         step = np.minimum(last - place, 1 << bit)
         place += step * (rests.take(place + step) <= rest)
-    return codes.take(place) * ((first <= last) & (rests.take(place) == rest))
+    return np.where((first <= last) & (rests.take(place) == rest), place, -1)
+
+
+class _Shard(NamedTuple):
+    """A file's arrays. ``codes`` are places in ``rows``, whose first is zeros; the last code is the usual row's."""
+
+    usual_bounds: np.ndarray
+    usual_rests: np.ndarray
+    bounds: np.ndarray
+    rests: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
+
+    def rows_of(self, hashes: np.ndarray) -> np.ndarray:
+        places = _search(hashes, self.bounds, self.rests)
+        codes, others = self.codes.take(places), np.flatnonzero(places < 0)
+        codes[others[_search(hashes[others], self.usual_bounds, self.usual_rests) < 0]] = 0
+        return self.rows.take(codes, axis=0)
+
+
+def write_shard(table_uri: str, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray], stored_bits: int) -> None:
+    """Write the sorted hashes that leave this remainder by the number of shards, with their columns of counts."""
+    coded = pa.array(hash_rows(counts)).dictionary_encode()
+    codes, examples = coded.indices.to_numpy() + 1, np.zeros(len(coded.dictionary), np.int64)
+    examples[codes - 1] = np.arange(len(codes))
+    usual_code = np.bincount(codes, minlength=1).argmax()
+    is_usual = codes == usual_code
+    arrays = _Shard(
+        *_indexed(hashes[is_usual], stored_bits),
+        *_indexed(hashes[~is_usual], stored_bits),
+        codes=narrowed(np.append(codes[~is_usual], usual_code)),
+        rows=narrowed(np.column_stack([np.insert(column[examples], 0, 0) for column in counts]).ravel()),
+    )
+    row = pa.record_batch([pa.LargeListArray.from_arrays([0, len(part)], part) for part in arrays], _Shard._fields)
+    with publish(f"{table_uri}/{shard}.arrow") as stream, pa.ipc.new_file(stream, row.schema) as writer:
+        writer.write_batch(row)
 
 
 class HashArrays:
@@ -84,20 +109,22 @@ class HashArrays:
         rows = counts.reshape(-1, self._columns)
         return self._derive(rows.astype(np.int64)) if self._derive else rows
 
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard in self._mapped:
-            return self._mapped[shard]
-        with open_mapped(f"{self._uri}/{shard}.arrow") as source:
+    def _shard(self, number: int) -> _Shard:
+        if number in self._mapped:
+            return self._mapped[number]
+        with open_mapped(f"{self._uri}/{number}.arrow") as source:
             *arrays, counts = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
-        arrays.append(self._rows(counts))
+        shard = _Shard(*arrays, self._rows(counts))
         if isinstance(source, pa.MemoryMappedFile) and len(self._mapped) < MAX_MAPPED_SHARDS:
-            self._mapped[shard] = arrays
-        return arrays
+            self._mapped[number] = shard
+        return shard
 
-    def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+    def tally(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """Values of a shard's first column, and how many entries have each. A value may be listed repeatedly."""
-        _, _, codes, rows = self._arrays(shard)
-        return rows[:, 0].astype(np.int64), np.bincount(codes, minlength=len(rows))
+        shard = self._shard(number)
+        entries = np.bincount(shard.codes, minlength=len(shard.rows))
+        entries[shard.codes[-1]] = len(shard.usual_rests)
+        return shard.rows[:, 0].astype(np.int64), entries
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash. An unknown one has counts of zero."""
@@ -105,8 +132,7 @@ class HashArrays:
         order = np.argsort(shards, kind="stable")
         asked, found = hashes[order], np.empty((len(hashes), example.size), example.dtype)
         for start, stop in pairwise(run_bounds(shards[order]).tolist()):
-            bounds, rests, codes, rows = self._arrays(int(shards[order[start]]))
-            found[start:stop] = rows.take(_search(asked[start:stop], bounds, rests, codes), axis=0)
+            found[start:stop] = self._shard(int(shards[order[start]])).rows_of(asked[start:stop])
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return found.take(back, axis=0)
