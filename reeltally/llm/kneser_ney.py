@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -25,7 +26,7 @@ from xxhash import xxh64_intdigest
 from reeltally.llm.batches import find_words, flat_bytes, owners, scramble, text_slices
 from reeltally.llm.corpus import map_texts
 from reeltally.llm.hash_arrays import HashArrays, hash_rows, narrowed, write_shard
-from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, finish, to_blocks
+from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, finish, hop_moduli, to_blocks
 from reeltally.llm.shared_files import folder_uri, new_folder, open_mapped, publish
 from reeltally.operators.layout import piece_count
 from reeltally.scratch import work_folder
@@ -155,12 +156,17 @@ def train_language_model(
     uri = new_folder(spark, folder)
     for table in range(order + 1):
         new_folder(spark, f"{folder}/{table}")
-    shards = piece_count(documents, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    moduli = hop_moduli(piece_count(documents, text_bytes, shard_bytes))
+    shards = moduli[-1]
+
+    def send(rows: Counts) -> pa.RecordBatch:
+        return to_blocks(rows, moduli[0], TaskContext.get().partitionId() * moduli[0] % shards)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * shard_bytes):
             hashes, codes, _ = _tokens(batch["text"])
-            yield to_blocks(Counts([hashes], [np.bincount(codes)]), shards)
+            yield send(Counts([hashes], [np.bincount(codes)]))
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _table(uri, shards, order, VOCABULARY)
@@ -169,7 +175,7 @@ def train_language_model(
             _, ids = vocabulary.look_up(hash_rows([hashes])).T
             marked, places = _with_start_marks(narrowed(ids)[codes], bounds, order, START_ID)
             words = [marked[places - back] for back in reversed(range(order))]
-            yield to_blocks(Counts(words, [np.ones(len(places), np.uint8)]), shards)
+            yield send(Counts(words, [np.ones(len(places), np.uint8)]))
 
     finish(add_up(map_texts(documents, count_words, BLOCKS), shards, 1, 1, partial(_store_vocabulary, uri, shards)))
     blocks = map_texts(documents, count_ngrams, BLOCKS)

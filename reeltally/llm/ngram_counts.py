@@ -3,10 +3,14 @@
 A Spark row would cost several times as much as the text that an n-gram comes from. Tasks therefore merge
 their own counts first and send one compressed block of columns to each shard. An n-gram's shard follows from
 a hash of all its words, so even the most frequent one reaches it only once per block.
+
+With very many shards such blocks would be nearly empty. The counts then travel in hops, each of which settles
+one more digit of the shard's number and merges what has met so far.
 """
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,9 @@ from reeltally.operators.layout import deal
 BLOCKS = "shard int, size int, widths binary, planes binary"
 BLOCK_TYPES = pa.schema({"shard": pa.int32(), "size": pa.int32(), "widths": pa.binary(), "planes": pa.binary()})
 
+# A task's counts are cut into at most this many blocks.
+MAX_FAN_OUT = 256
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,14 +49,25 @@ class Counts(NamedTuple):
         return Counts([column[firsts] for column in self.words], sums)
 
 
-def to_blocks(rows: Counts, shards: int) -> pa.RecordBatch:
-    """Merge equal n-grams and pack those of each shard. Sorted by first word, only its changed bits are sent."""
+def hop_moduli(shards: int) -> list[int]:
+    """After each hop, an n-gram's place agrees with its hash modulo these. The last is ``shards``, rounded up."""
+    moduli = [1]
+    while moduli[-1] < shards:
+        moduli.append(moduli[-1] * min(ceil(shards / moduli[-1]), MAX_FAN_OUT))
+    return moduli[1:] or moduli
+
+
+def to_blocks(rows: Counts, modulus: int, source: int) -> pa.RecordBatch:
+    """Merge equal n-grams and pack them for a hop from the shard ``source``.
+
+    A block is sorted by first word, of which only the changed bits are sent.
+    """
     hashes = hash_rows(rows.words)
-    order = np.argsort((hashes % shards) << 40 | (rows.words[0].astype(np.uint64) & 0x3FFFFF) << 18 | hashes >> 46)
+    order = np.argsort((hashes % modulus) << 40 | (rows.words[0].astype(np.uint64) & 0x3FFFFF) << 18 | hashes >> 46)
     hashes = hashes[order]
     bounds = run_bounds(hashes)
     words, counts = rows.merged(order, bounds)
-    shard_of = hashes[bounds[:-1]] % shards
+    shard_of = hashes[bounds[:-1]] % modulus + (source - source % modulus)
     block_bounds = run_bounds(shard_of)
     earlier = np.roll(words[0], 1)
     earlier[block_bounds[:-1]] = 0
@@ -90,16 +108,25 @@ def from_blocks(blocks: pa.Table, words: int, counts: int) -> tuple[np.ndarray,
 def add_up(
     blocks: DataFrame, shards: int, words: int, counts: int, store: Callable[[int, np.ndarray, Counts], list[Counts]]
 ) -> DataFrame:
-    """Call ``store(shard, hashes, sums)`` for every shard, even an empty one, and return its results as blocks."""
+    """Call ``store(shard, hashes, sums)`` for every shard, even an empty one, and return its results as blocks.
+
+    Both the given and the returned blocks are packed for their first hop.
+    """
+    first_modulus, *later_moduli = hop_moduli(shards)
+
+    def hop(arriving: DataFrame, handle: Callable, modulus: int) -> DataFrame:
+        def reduce(group: pa.Table) -> pa.Table:
+            reuse_freed_memory()
+            shard = group["shard"][0].as_py()
+            passed_on = handle(shard, *from_blocks(group.drop_null(), words, counts))
+            return pa.Table.from_batches([to_blocks(rows, modulus, shard) for rows in passed_on], BLOCK_TYPES)
 
-    def reduce(group: pa.Table) -> pa.Table:
-        reuse_freed_memory()
-        passed_on = store(group["shard"][0].as_py(), *from_blocks(group.drop_null(), words, counts))
-        return pa.Table.from_batches([to_blocks(rows, shards) for rows in passed_on], BLOCK_TYPES)
+        return deal(arriving, "shard", shards).groupBy("shard").applyInArrow(reduce, BLOCKS)
 
+    for modulus in later_moduli:
+        blocks = hop(blocks, lambda shard, hashes, sums: [sums], modulus)
     every_shard = blocks.sparkSession.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
-    dealt = deal(blocks.unionByName(every_shard, allowMissingColumns=True), "shard", shards)
-    return dealt.groupBy("shard").applyInArrow(reduce, BLOCKS)
+    return hop(blocks.unionByName(every_shard, allowMissingColumns=True), store, first_modulus)
 
 
 def finish(blocks: DataFrame) -> None:

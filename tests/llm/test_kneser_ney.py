@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reeltally.llm import ngram_counts
 from reeltally.llm.hash_arrays import HashArrays, write_shard
 from reeltally.llm.kneser_ney import FALLBACK_DISCOUNTS, load_language_model, score_texts, train_language_model
 from reeltally.llm.ngram_counts import Counts, from_blocks, to_blocks
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import awkward_rows, documents, prose
 
 START, END = " start", " end"
@@ -70,6 +71,15 @@ def test_scores_of_awkward_rows_equal_brute_force(spark, tmp_path, order, shard_
     assert_rows(score_texts(documents(spark, rows), model), expected)
 
 
+def test_counts_that_travel_in_hops_give_the_same_model(spark, monkeypatch):
+    rows = documents(spark, [(n, prose(n % 50, 30 + n)) for n in range(120)])
+    direct = rows_of(score_texts(rows, train_language_model(rows)))
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", 3)
+    model = train_language_model(rows, shard_bytes=5_000)
+    assert ngram_counts.hop_moduli(model.shards) == [3, 9, 18]
+    assert_rows(score_texts(rows, model), direct)
+
+
 def test_empty_tables_are_defined(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).count() == 0
@@ -78,7 +88,7 @@ def test_empty_tables_are_defined(spark):
 
 def test_blocks_add_up_counts_of_any_size():
     def block(words: list[int], counts: list[int]) -> pa.RecordBatch:
-        return to_blocks(Counts([np.array(words, np.uint64)], [np.array(counts)]), 1)
+        return to_blocks(Counts([np.array(words, np.uint64)], [np.array(counts)]), 1, 0)
 
     _, sums = from_blocks(pa.Table.from_batches([block([1, 1, 2**60], [200, 100, 1]), block([1], [2**40])]), 1, 1)
     assert dict(zip(sums.words[0].tolist(), sums.counts[0].tolist())) == {1: 2**40 + 300, 2**60: 1}
