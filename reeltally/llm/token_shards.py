@@ -81,7 +81,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def _write_shard(
-    uri: str, doc_ids: pa.Array, token_ids: list[np.ndarray], sequence_length: int, end_id: int
+    uri: str, doc_ids: list[int | None], token_ids: list[np.ndarray], sequence_length: int, end_id: int
 ) -> pa.RecordBatch:
     """Pack and write the documents with these token ids, and return their rows of the manifest."""
     pieces = cut_into_pieces(np.fromiter(map(len, token_ids), np.int64), sequence_length)
@@ -98,7 +98,7 @@ def _write_shard(
     ends = np.zeros((len(matrix), np.diff(segments).max() + 1), np.int32)
     ends[rows[order], np.arange(len(order)) - segments[rows[order]] + 1] = (offsets + pieces.length)[order]
 
-    digest = hashlib.sha256(str(doc_ids.to_pylist()).encode())
+    digest = hashlib.sha256(str(doc_ids).encode())
     for content in (matrix, ends):
         digest.update(content)
     shard = digest.hexdigest()[:32]
@@ -110,7 +110,7 @@ def _write_shard(
         {
             "shard": [shard] * len(matrix),
             "row": np.arange(len(matrix)),
-            "doc_ids": lists(segments, doc_ids.take(pieces.document[order])),
+            "doc_ids": lists(segments, pa.array(doc_ids, pa.int64()).take(pieces.document[order])),
             "starts": lists(segments, pieces.start[order]),
         }
     )
@@ -137,14 +137,15 @@ def write_token_shards(
         encoder, doc_ids, token_ids, held = Encoder(definition), [], [], 0
         for batch in text_slices(batches):
             ids, bounds = encoder.encode(batch["text"], end_id)
-            doc_ids += batch["doc_id"].to_pylist()
-            token_ids += np.split(ids, bounds[1:-1])
-            held += len(ids)
-            if held >= shard_tokens:
-                yield _write_shard(uri, pa.array(doc_ids, pa.int64()), token_ids, sequence_length, end_id)
-                doc_ids, token_ids, held = [], [], 0
+            for doc_id, own_ids in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
+                doc_ids.append(doc_id)
+                token_ids.append(own_ids)
+                held += len(own_ids)
+                if held >= shard_tokens:
+                    yield _write_shard(uri, doc_ids, token_ids, sequence_length, end_id)
+                    doc_ids, token_ids, held = [], [], 0
         if held:
-            yield _write_shard(uri, pa.array(doc_ids, pa.int64()), token_ids, sequence_length, end_id)
+            yield _write_shard(uri, doc_ids, token_ids, sequence_length, end_id)
 
     map_texts(documents, pack, MANIFEST).write.parquet(f"{folder}/manifest")
 

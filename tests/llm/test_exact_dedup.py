@@ -36,6 +36,8 @@ def test_groups_equal_brute_force_despite_collisions_and_a_hot_text(spark, tmp_p
     found = find_exact_copies(documents(spark, rows), folder=str(tmp_path), key_bits=key_bits)
     assert_rows(found.select(COLUMNS), by_brute_force(rows))
     assert read_entries(spark, str(tmp_path)).where("link > 1").isEmpty() == (key_bits == 64)
+    with pytest.raises(ValueError, match="store_texts"):
+        find_exact_copies(documents(spark, []), earlier_index=str(tmp_path))
 
 
 def test_the_directory_doubles_only_when_a_deepest_bucket_splits():
@@ -55,14 +57,12 @@ def test_an_index_grows_by_splitting_and_earlier_documents_stay(spark, tmp_path)
     first, second = f"{tmp_path}/first", f"{tmp_path}/second"
     find_exact_copies(documents(spark, [(1_000 + n, prose(n, 10)) for n in range(50)]), folder=first, store_texts=True)
     later = documents(spark, [(n, prose(n, 10)) for n in range(400)])
-    found = find_exact_copies(later, folder=second, earlier_index=first, bucket_bytes=2_500)
+    found = find_exact_copies(later, folder=second, store_texts=True, earlier_index=first, bucket_bytes=2_500)
     expected = [(n, 1_000 + n, 2, False) if n < 50 else (n, n, 1, True) for n in range(400)]
     assert_rows(found.select(COLUMNS[:4]), expected)
     assert Directory.read(spark, second).global_depth > Directory.read(spark, first).global_depth
     loads = read_entries(spark, second).groupBy("bucket").agg(F.sum(F.octet_length("text") + ROW_BYTES))
     assert max(load for _, load in loads.collect()) <= 2_500
-    with pytest.raises(ValueError, match="store_texts"):
-        find_exact_copies(later, earlier_index=second)
 
 
 def test_one_whole_row_of_each_text_stays(spark):
