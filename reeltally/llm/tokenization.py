@@ -94,8 +94,8 @@ class Encoded(NamedTuple):
     bounds: np.ndarray
 
 
-class Encoder:
-    """One task's tokenizer."""
+class _StretchEncoder:
+    """Gives the list of ids of each stretch of pre-tokens."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -107,9 +107,8 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._id_type = np.uint16 if len(self._token_bytes) <= 1 << 16 else np.uint32
-        self._memo = WordMemo(self._encode_new)
 
-    def _encode_new(self, stretches: pa.Array) -> pa.Array:
+    def __call__(self, stretches: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(stretches.cast(pa.large_string()), PLAIN_WORD)
         words, others = stretches.filter(is_plain), stretches.filter(pc.invert(is_plain))
         ids = np.fromiter(chain(self._word_ids(words), self._other_ids(others)), self._id_type)
@@ -129,6 +128,13 @@ class Encoder:
             options = {"is_pretokenized": True, "add_special_tokens": False}
             yield from self._tokenizer.encode_batch_fast([texts[call].tolist()], **options)[0].ids
 
+
+class Encoder:
+    """One task's tokenizer, with what it has met so far."""
+
+    def __init__(self, definition: str):
+        self._memo = WordMemo(_StretchEncoder(definition))
+
     def _stretch_ids(self, data: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         coded = byte_strings(data, cuts).dictionary_encode()
         places = self._memo.places(coded.dictionary)
