@@ -7,8 +7,12 @@ the words around it.
 The corpus is read once and neither its texts nor its positions are shuffled. A Bloom filter of the benchmark's
 seeds, of fixed greatest size, is broadcast; only the few positions that pass it go on to the join, each with
 its surrounding words. The benchmark itself may therefore be of any size.
+
+A template that many items and many documents share would pair them all. Such a *crowded* seed is replaced by
+longer ones whose agreement already makes an overlap, so that one passage can stand for all that have it.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -57,6 +61,12 @@ class OverlapRule:
         """How many words before a seed a window that holds it may start."""
         return self.window - self.shortest_mask
 
+    @property
+    def tolerated_changes(self) -> list[tuple[int, ...]]:
+        """Every choice of a window's words that may be changed, the empty one first."""
+        places = range(self.window)
+        return [changed for count in range(self.substitutions + 1) for changed in combinations(places, count)]
+
 
 def _word_at(offset: int) -> Column:
     return F.get("words", F.col("position") + offset)
@@ -82,9 +92,14 @@ def _surroundings(rule: OverlapRule) -> Column:
     return F.array(*(_word_at(offset) for offset in range(-rule.reach, rule.window)))
 
 
+def _overlap_length(rule: OverlapRule) -> Column:
+    """How many words an overlap with the item has: a window, or all of a shorter item."""
+    return F.least(F.size(F.array_compact("item_words")), F.lit(rule.window))
+
+
 def _fewest_substitutions(rule: OverlapRule) -> Column:
     """Over the windows around a hit that keep the rule. Null if none does."""
-    length = F.least(F.size(F.array_compact("item_words")), F.lit(rule.window))
+    length = _overlap_length(rule)
     allowed = F.when(length == rule.window, rule.substitutions).otherwise(0)
 
     def in_window(start: Column) -> Column:
@@ -95,24 +110,71 @@ def _fewest_substitutions(rule: OverlapRule) -> Column:
     return F.array_min(F.transform(F.sequence(F.lit(1), F.lit(rule.reach + 1)), in_window))
 
 
-def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The documents that overlap a benchmark of ``item_id`` and ``text``, by identity, with the evidence.
+def _spans(rows: DataFrame, words: str, rule: OverlapRule) -> DataFrame:
+    """A row for each ``span`` of the words around a seed that has a ``length`` which an overlap may have."""
+    sized = rows.withColumn("length", F.explode(F.sequence(F.lit(rule.shortest_mask), F.lit(rule.window))))
+    placed = sized.withColumn("start", F.explode(F.sequence(rule.window - F.col("length"), F.lit(rule.reach))))
+    return placed.withColumn("span", F.slice(words, F.col("start") + 1, "length"))
 
-    ``verified_hits`` counts their seeds that passed verification, ``first_word`` and ``last_word`` are the
-    positions of the first and last, and ``item_id`` and ``substitutions`` describe the closest overlap; the
-    smallest item wins a tie. Null and short texts overlap nothing. Repeated items count once, and rows
-    repeated in both id and text give one row that counts the hits of all.
-    """
+
+def _lengthened(spans: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row with a new ``seed`` for each choice of a span's words whose agreement makes an overlap."""
+    choices = F.from_json(F.lit(json.dumps(rule.tolerated_changes)), "array<array<int>>")
+    allowed = F.when(F.col("length") == rule.window, choices).otherwise(F.slice(choices, 1, 1))
+    picked = [F.when(~F.array_contains("changed", offset), F.get("span", offset)) for offset in range(rule.window)]
+    varied = spans.withColumn("changed", F.explode(allowed))
+    return varied.withColumn("seed", F.xxhash64("seed", "start", "length", "changed", *picked))
+
+
+def _frequent_seeds(rows: DataFrame, crowd: int) -> DataFrame:
+    return rows.groupBy("seed").count().where(F.col("count") > crowd).select("seed")
+
+
+def _join_on_seeds(candidates: DataFrame, passages: DataFrame, rule: OverlapRule, crowd: int) -> DataFrame:
+    """Pairs among which each candidate finds its closest passage. Their number is linear in the two sides."""
+    templates = _frequent_seeds(passages, crowd)
+    if templates.isEmpty():
+        return lookup(candidates, passages, "seed")
+    candidates = materialize(candidates, "candidates")
+    crowded = materialize(templates.join(_frequent_seeds(candidates, crowd), "seed"), "crowded")
+
+    spans = _spans(lookup(passages, crowded, "seed", "left_semi"), "item_words", rule)
+    whole = spans.where(F.col("length") == _overlap_length(rule)).where("length = size(array_compact(span))")
+    firsts = _lengthened(whole, rule).groupBy("seed").agg(F.min(F.struct("item_id", "item_words")).alias("first"))
+    index = lookup(passages, crowded, "seed", "left_anti").unionByName(firsts.select("seed", "first.*"))
+    index = materialize(index, "seeds")
+
+    longer = _lengthened(_spans(lookup(candidates, crowded, "seed", "left_semi"), "own_words", rule), rule)
+    longer = mark_maybe_among(longer, index, "seed").where("maybe").select(candidates.columns)
+    return lookup(lookup(candidates, crowded, "seed", "left_anti").unionByName(longer), index, "seed")
+
+
+def seed_hits(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, crowd: int) -> DataFrame:
+    """The places where a document shares a seed with an item, with the ``own_words`` and ``item_words`` around it."""
     seeded = _seeds(benchmark.select("item_id", "text"), rule)
     passages = seeded.groupBy("seed", _surroundings(rule).alias("item_words"))
-    item_seeds = materialize(passages.agg(F.min("item_id").alias("item_id")), "seeds")
+    passages = materialize(passages.agg(F.min("item_id").alias("item_id")), "seeds")
 
-    positions = mark_maybe_among(_seeds(documents.select(*identity(), "text"), rule), item_seeds, "seed")
+    positions = mark_maybe_among(_seeds(documents.select(*identity(), "text"), rule), passages, "seed")
     candidates = positions.where("maybe").select(*IDENTITY, "position", "seed", _surroundings(rule).alias("own_words"))
-    hits = lookup(candidates, item_seeds, "seed").withColumn("substitutions", _fewest_substitutions(rule))
+    return _join_on_seeds(candidates, passages, rule, crowd)
+
+
+def benchmark_overlaps(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), *, crowd: int = 512
+) -> DataFrame:
+    """The documents that overlap a benchmark of ``item_id`` and ``text``, by identity, with the evidence.
+
+    ``verified_hits`` counts the word positions at which a seed passed verification, ``first_word`` and
+    ``last_word`` are the first and last of them, and ``item_id`` and ``substitutions`` describe the closest overlap;
+    the smallest item wins a tie. Null and short texts overlap nothing. Repeated items count once, and so do rows
+    repeated in both id and text. A seed is crowded if both sides have it more than ``crowd`` times, which doesn't
+    affect the result.
+    """
+    hits = seed_hits(documents, benchmark, rule, crowd).withColumn("substitutions", _fewest_substitutions(rule))
     verified = F.when(F.col("substitutions").isNotNull(), F.col("position"))
     evidence = hits.groupBy(IDENTITY).agg(
-        F.count(verified).alias("verified_hits"),
+        F.count_distinct(verified).alias("verified_hits"),
         F.min(verified).alias("first_word"),
         F.max(verified).alias("last_word"),
         F.min(F.when(verified.isNotNull(), F.struct("substitutions", "item_id"))).alias("closest"),

@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reeltally.llm.decontamination import OverlapRule, benchmark_overlaps, drop_contaminated, flag_contaminated
+from reeltally.llm.decontamination import (
+    OverlapRule,
+    benchmark_overlaps,
+    drop_contaminated,
+    flag_contaminated,
+    seed_hits,
+)
 from tests.comparing import assert_rows
 from tests.llm.made_up import awkward_rows, benchmark, documents, prose
 
@@ -43,6 +49,31 @@ def test_overlaps_among_few_words_equal_brute_force(spark):
     assert_rows(flags.select("doc_id", "substitutions"), expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 1])
+def test_crowded_seeds_give_the_same_evidence(spark, crowd):
+    rng = random.Random(1)
+    items = [" ".join(rng.choices("abc", k=size)) for size in (7, 8, 12, 13, 16)]
+    texts = [" ".join(word if rng.random() < 0.85 else "d" for word in item.split()) for item in items * 8]
+    texts += [*items, *(item[2:] for item in items), *(item[:-4] for item in items)]
+    tables = documents(spark, enumerate(texts)), benchmark(spark, [*items, *(f"{item[:-1]}d" for item in items)])
+    paired = benchmark_overlaps(*tables).collect()
+    assert {row.substitutions for row in paired} == {0, 1, 2}
+    assert_rows(benchmark_overlaps(*tables, crowd=crowd), list(map(tuple, paired)))
+
+
+def test_a_shared_template_doesnt_pair_all_items_with_all_documents(spark):
+    size, template = 600, " ".join(ITEM[:7])
+
+    def question(number: int) -> str:
+        return " ".join([template, *(f"part{part}of{number}" for part in range(6))])
+
+    rows = [(n, question(size + n)) for n in range(size)] + [(-1, question(17).replace("part3of17", "other"))]
+    tables = documents(spark, rows), benchmark(spark, map(question, range(size)))
+    assert seed_hits(*tables, OverlapRule(), crowd=size).count() >= size**2
+    assert seed_hits(*tables, OverlapRule(), crowd=size - 1).count() < size
+    assert_rows(benchmark_overlaps(*tables).select("doc_id", "item_id", "substitutions"), [(-1, 17, 1)])
+
+
 def test_awkward_rows_are_judged_by_their_own_whole_text(spark):
     leaks = [(None, ",\n".join(ITEM).upper()), (5, f"{prose(9, 40_000)} {' '.join(ITEM)}")]
     rows, items = documents(spark, awkward_rows() + leaks), benchmark(spark, [None, "", "One", *[" ".join(ITEM)] * 2])
