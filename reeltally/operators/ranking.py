@@ -36,6 +36,11 @@ def assign_codes(rows: DataFrame, order: Order, name: str = "code") -> DataFrame
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
+def cut_into_ranges(rows: DataFrame, order: Order, name: str = "range") -> DataFrame:
+    """A written table of the rows, cut along an order into numbered ranges that each fit into a task."""
+    return assign_codes(rows, order, name).withColumn(name, F.shiftright(name, ROW_BITS))
+
+
 def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows from 1 in an order that has no ties.
 

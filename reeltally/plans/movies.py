@@ -15,7 +15,7 @@ from reeltally.functions.scores import (
 )
 from reeltally.functions.text import none_if_empty
 from reeltally.operators.dimensions import titles
-from reeltally.operators.ranking import best_rated_first, number_rows, top_per_group
+from reeltally.operators.ranking import best_rated_first, cut_into_ranges, number_rows, top_per_group
 from reeltally.operators.ratings import movie_totals, usable
 
 SUPPORT_LEVELS = (1, 5, 50, 500, 5_000, 500_000)
@@ -110,21 +110,33 @@ def catalog_long_tail(ratings: DataFrame, *, movies: DataFrame, groups: int = 20
     )
 
 
-def movie_rating_spread(ratings: DataFrame) -> DataFrame:
-    """How far raters agree on each movie: standard deviation, exact quartiles, low and high shares.
+def _cumulative_histogram(ratings: DataFrame) -> DataFrame:
+    """Each movie's ``votes`` for each score and ``votes_so_far`` up to it, beside the movie's totals.
 
-    Everything is read off the movie's histogram of scores, so a hit with a billion ratings is
-    sorted as a few dozen rows.
+    The scores are cut into ranges, and only the ranges' totals meet in a window over the whole movie.
     """
-    rating, votes = F.col("rating"), F.col("votes")
-    movie = Window.partitionBy("movie_id")
     histogram = usable(ratings, "movie_id").groupBy("movie_id", "rating").agg(F.count("*").alias("votes"))
-    histogram = histogram.select(
-        "*",
-        F.sum(votes).over(movie.orderBy("rating")).alias("votes_so_far"),
+    histogram, part = cut_into_ranges(histogram, ["movie_id", "rating"]), ["movie_id", "range"]
+    votes, movie = F.col("votes"), Window.partitionBy("movie_id")
+    units = score_units(F.col("rating")) * votes
+    ranges = histogram.groupBy(part).agg(F.sum(votes).alias("votes"), F.sum(units).alias("score_units"))
+    ranges = ranges.select(
+        *part,
+        (F.sum(votes).over(movie.orderBy("range")) - votes).alias("votes_before"),
         F.sum(votes).over(movie).alias("rating_count"),
-        F.sum(score_units(rating) * votes).over(movie).alias("score_units"),
+        F.sum("score_units").over(movie).alias("score_units"),
     )
+    so_far = F.col("votes_before") + F.sum(votes).over(Window.partitionBy(part).orderBy("rating"))
+    return histogram.join(ranges, part).withColumn("votes_so_far", so_far)
+
+
+def movie_rating_spread(ratings: DataFrame) -> DataFrame:
+    """How far raters agree on each movie: standard deviation, exact quartiles, low and high shares.
+
+    Everything is read off the movie's histogram of scores, so a hit with a billion ratings is
+    sorted as a few dozen rows. If its scores all differ, they are spread over many tasks.
+    """
+    histogram, rating, votes = _cumulative_histogram(ratings), F.col("rating"), F.col("votes")
 
     def quantile(fraction: float) -> Column:
         position = (F.col("rating_count") - 1) * fraction

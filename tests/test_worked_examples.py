@@ -112,6 +112,14 @@ def test_quartiles_interpolate_between_neighbours(spark):
     assert_rows(movie_rating_spread(ratings), expected)
 
 
+def test_quartiles_of_a_hit_whose_scores_all_differ_span_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ratings = [rating(1, "hit", step / 200) for step in range(1_001)] + [rating(1, movie, 3.0) for movie in "az"]
+    hit = ("hit", 1_001, (1_001 * 1_002 / 12) ** 0.5 / 200, 1.25, 2.5, 3.75, 401 / 1_001, 201 / 1_001)
+    expected = [hit, *((movie, 1, None, 3.0, 3.0, 3.0, 0, 0) for movie in "az")]
+    assert_rows(movie_rating_spread(table(spark, "ratings", ratings)), expected)
+
+
 def test_a_frequent_set_needs_one_in_two_hundred_fans(spark):
     ratings = [rating(user, movie, 4.0) for user in range(6) for movie in ("9", "10", "a")]
     ratings += [rating(user, movie, 4.0 if user else 3.5) for user in range(6) for movie in ("five fans", "five fans")]
