@@ -1,5 +1,6 @@
 """Segments of users with a similar mix of genres. Profiles are sparse, so there may be any number of genres."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from reeltally.operators.ratings import PAIR, usable
 from reeltally.operators.users import per_user
 from reeltally.scratch import materialize
 
+# The segments are final once a pass moves at most this share of the users.
+SETTLED_SHARE = 0.01
+
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """MLlib has no function for this, but it reads the stored form of its vectors, in which type 0 is sparse."""
@@ -41,23 +45,56 @@ def taste_profiles(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     return found.withColumn("features", _sparse_vector(codes.count(), F.col("profile.code"), F.col("profile.share")))
 
 
-def user_taste_clusters(ratings: DataFrame, *, movies: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+def _first_centres(profiles: DataFrame, clusters: int, count: int, seed: int) -> np.ndarray:
+    """Those of the ``count`` different profiles with the lowest hashes, which MLlib gets in one fixed order."""
+    distinct = profiles.groupBy("profile").agg(F.first("features").alias("features"), F.count("*").alias("users"))
+    drawn = materialize(distinct.orderBy(F.xxhash64(F.lit(seed), "profile"), "profile").limit(count), "drawn")
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, weightCol="users")
+    return np.array(kmeans.fit(drawn.coalesce(1).sortWithinPartitions("profile")).clusterCenters())
+
+
+def _squared_distances(centres: np.ndarray) -> Column:
+    """From ``profile`` to each centre: the centre's squared length, corrected in the few genres that the user has."""
+
+    def to(centre: np.ndarray) -> Column:
+        means = F.split(F.lit(",".join(map(str, centre))), ",").cast("array<double>")
+        length = F.lit(float(centre @ centre))
+        return F.aggregate("profile", length, lambda total, own: total + own.share * (own.share - 2 * means[own.code]))
+
+    return F.array(*map(to, centres))
+
+
+def _with_nearest(profiles: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
+    """Add the squared ``distances`` to the centres, and the number of the nearest."""
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    return profiles.withColumn("distances", _squared_distances(centres)).withColumn(name, nearest)
+
+
+def _mean_profiles(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean of each cluster. Shares add up to 1, so their sum counts the users. An empty cluster stays put."""
+    shares = assigned.select("cluster_id", F.inline("profile")).groupBy("cluster_id", "code")
+    cluster, code, total = (column.to_numpy() for column in shares.sum("share").toArrow().columns)
+    sums = np.zeros_like(centres)
+    sums[cluster, code] = total
+    users = sums.sum(axis=1, keepdims=True).round()
+    return np.divide(sums, users, out=centres.copy(), where=users > 0)
+
+
+def user_taste_clusters(
+    ratings: DataFrame, *, movies: DataFrame, clusters: int = 8, start_profiles: int = 10_000, seed: int = 0
+) -> DataFrame:
     """Group the users' genre profiles by k-means. ``distance`` is to the mean profile of the user's cluster.
 
-    MLlib draws the first centres per partition, so another partitioning may give other, equally good segments.
+    The first centres come from at most ``start_profiles`` profiles, drawn by hash, so the segments don't depend
+    on the partitioning. Passes over all users then move the centres until they have settled.
     """
     profiles = materialize(taste_profiles(ratings, movies=movies), "profiles")
     if profiles.isEmpty():
         return profiles.select("user_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster_id").fit(profiles)
-    assigned = materialize(model.transform(profiles).drop("features"), "segments")
-    shares = assigned.select("user_id", "cluster_id", F.inline("profile"))
-    sums = shares.groupBy("cluster_id", "code").agg(F.sum("share").alias("total"))
-    centres = sums.join(F.broadcast(assigned.groupBy("cluster_id").count()), "cluster_id")
-    centres = materialize(centres.selectExpr("cluster_id", "code", "total / count as mean"), "centres")
-
-    # The squared distance is the centre's squared length, corrected in the few genres that the user has.
-    lengths = centres.groupBy("cluster_id").agg(F.expr("sum(mean * mean) as length"))
-    own = lookup(shares, centres, ["cluster_id", "code"]).groupBy("user_id", "cluster_id")
-    corrected = own.agg(F.expr("sum(share * (share - 2 * mean)) as change")).join(F.broadcast(lengths), "cluster_id")
-    return corrected.selectExpr("user_id", "cluster_id", "sqrt(greatest(length + change, 0)) as distance")
+    centres, moving = _first_centres(profiles, clusters, start_profiles, seed), 1.0
+    while moving > SETTLED_SHARE:
+        assigned = _with_nearest(profiles, centres, "cluster_id")
+        centres = _mean_profiles(assigned, centres)
+        assigned = _with_nearest(assigned, centres, "next_id")
+        moving = assigned.agg(F.expr("avg(int(cluster_id <> next_id))")).first()[0]
+    return assigned.selectExpr("user_id", "cluster_id", "sqrt(greatest(distances[cluster_id], 0)) as distance")
