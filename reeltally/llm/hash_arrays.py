@@ -102,22 +102,23 @@ class HashArrays:
     """
 
     def __init__(self, table_uri: str, shards: int, columns: int, derive: Callable | None = None):
-        self._uri, self._shards, self._columns, self._derive = table_uri, shards, columns, derive
-        self._mapped = {}
+        self._uri, self.shards, self._columns, self._derive = table_uri, shards, columns, derive
+        self._open = {}
 
     def _rows(self, counts: np.ndarray) -> np.ndarray:
         rows = counts.reshape(-1, self._columns)
         return self._derive(rows.astype(np.int64)) if self._derive else rows
 
     def _shard(self, number: int) -> _Shard:
-        if number in self._mapped:
-            return self._mapped[number]
+        """Mapped shards stay open. Of those that had to be read into memory, only the latest does."""
+        if number in self._open:
+            return self._open[number]
         with open_mapped(f"{self._uri}/{number}.arrow") as source:
             *arrays, counts = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
-        shard = _Shard(*arrays, self._rows(counts))
-        if isinstance(source, pa.MemoryMappedFile) and len(self._mapped) < MAX_MAPPED_SHARDS:
-            self._mapped[number] = shard
-        return shard
+        if len(self._open) >= (MAX_MAPPED_SHARDS if isinstance(source, pa.MemoryMappedFile) else 1):
+            self._open.popitem()
+        self._open[number] = _Shard(*arrays, self._rows(counts))
+        return self._open[number]
 
     def tally(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """Values of a shard's first column, and how many entries have each. A value may be listed repeatedly."""
@@ -128,7 +129,7 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash. An unknown one has counts of zero."""
-        shards, example = narrowed(hashes % self._shards), self._rows(np.zeros(self._columns, np.int64))
+        shards, example = narrowed(hashes % self.shards), self._rows(np.zeros(self._columns, np.int64))
         order = np.argsort(shards, kind="stable")
         asked, found = hashes[order], np.empty((len(hashes), example.size), example.dtype)
         for start, stop in pairwise(run_bounds(shards[order]).tolist()):

@@ -6,8 +6,10 @@ starts from a context of start marks. Nothing is pruned.
 Spark counts the vocabulary and then the longest n-grams. Each order's shards write their part of the model
 and pass two things to the order below: a continuation count for every n-gram's ending, and its count towards
 the statistics of its beginning. All of these add up, so no word or context is ever gathered in one task.
-Scoring tasks map the model's sorted hash arrays and shuffle nothing. That needs a mounted shared folder; from
-any other store the arrays are read again for every batch, which suits only small models.
+
+While the model lies in a mounted folder and fits into a machine's memory, scoring tasks map all its sorted hash
+arrays and shuffle nothing. Any other model is *routed*: each shard is opened by just one task, to which the
+lookups are sent. The scores are the same either way.
 """
 
 import json
@@ -27,6 +29,7 @@ from reeltally.llm.batches import find_words, flat_bytes, owners, scramble, text
 from reeltally.llm.corpus import map_texts
 from reeltally.llm.hash_arrays import HashArrays, hash_rows, narrowed, write_shard
 from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, finish, hop_moduli, to_blocks
+from reeltally.llm.routed_lookups import map_with_lookups
 from reeltally.llm.shared_files import folder_uri, new_folder, open_mapped, publish
 from reeltally.operators.layout import piece_count
 from reeltally.scratch import work_folder
@@ -49,7 +52,10 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where a model's tables are, and the few numbers that go with them."""
+    """Where a model's tables are, and the few numbers that go with them.
+
+    The n-grams of a ``routed`` model are made of word hashes instead of ids, so no task needs the whole vocabulary.
+    """
 
     uri: str
     shards: int
@@ -57,6 +63,7 @@ class LanguageModel:
     vocabulary_size: int
     empty_context: list[int]
     discounts: list[list[float]]
+    routed: bool = False
 
     @property
     def order(self) -> int:
@@ -143,13 +150,19 @@ def estimate_discounts(entries: list[int]) -> list[float]:
 
 
 def train_language_model(
-    documents: DataFrame, *, order: int = 3, folder: str | None = None, shard_bytes: int = 6 << 20
+    documents: DataFrame,
+    *,
+    order: int = 3,
+    folder: str | None = None,
+    shard_bytes: int = 6 << 20,
+    max_mapped_bytes: int = 8 << 30,
 ) -> LanguageModel:
     """Count all n-grams of every ``text`` into a new or empty folder, by default a work folder.
 
     Null and empty texts are just the end token, repeated rows count each time, and other columns are ignored.
     A model of no rows gives every token the probability 1. A task handles about ``shard_bytes`` of text at once,
-    with some 40 times as much memory; raise it as far as that allows for large corpora.
+    with some 40 times as much memory; raise it as far as that allows for large corpora. A trigram model is about
+    as large as its text, and is routed if that has more than ``max_mapped_bytes``.
     """
     spark = documents.sparkSession
     folder = folder or work_folder(spark, "language-model")
@@ -158,7 +171,7 @@ def train_language_model(
         new_folder(spark, f"{folder}/{table}")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     moduli = hop_moduli(piece_count(documents, text_bytes, shard_bytes))
-    shards = moduli[-1]
+    shards, routed = moduli[-1], text_bytes > max_mapped_bytes or not uri.startswith("file:")
 
     def send(rows: Counts) -> pa.RecordBatch:
         return to_blocks(rows, moduli[0], TaskContext.get().partitionId() * moduli[0] % shards)
@@ -172,7 +185,7 @@ def train_language_model(
         vocabulary = _table(uri, shards, order, VOCABULARY)
         for batch in text_slices(batches, shard_bytes):
             hashes, codes, bounds = _tokens(batch["text"])
-            _, ids = vocabulary.look_up(hash_rows([hashes])).T
+            ids = hashes if routed else vocabulary.look_up(hash_rows([hashes]))[:, 1]
             marked, places = _with_start_marks(narrowed(ids)[codes], bounds, order, START_ID)
             words = [marked[places - back] for back in reversed(range(order))]
             yield send(Counts(words, [np.ones(len(places), np.uint8)]))
@@ -191,6 +204,7 @@ def train_language_model(
         vocabulary_size=sum(entries[VOCABULARY]),
         empty_context=[totals[1], *entries[1][1:3], sum(entries[1][3:])],
         discounts=[estimate_discounts(numbers[1:5]) for numbers in entries[1:]],
+        routed=routed,
     )
     with publish(f"{uri}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
@@ -210,23 +224,51 @@ def _terms(discounts: list[list[float]], counts: np.ndarray) -> np.ndarray:
     return np.column_stack([kept, *(_context_terms(counts[:, 1:], higher[0]) if higher else [])])
 
 
+def _ngram_hashes(ids: np.ndarray, marked: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """Those of the different ``ids`` and the start mark, and then, by length, of the n-gram that ends at each place."""
+    ids = np.append(ids.astype(np.uint64), np.uint64(START_ID))
+    yield (hashes := hash_rows([ids]))
+    hashes, ids = hashes.take(marked), ids.take(marked)
+    for _ in range(order - 1):
+        yield (hashes := scramble(np.roll(hashes, 1) + ids))
+
+
 def _probabilities(
     model: LanguageModel, tables: list[HashArrays], ids: np.ndarray, codes: np.ndarray, bounds: np.ndarray
 ) -> np.ndarray:
     """Those of the tokens ``ids[codes]``. An n-gram's entry is also the context of the token after it."""
     marked, places = _with_start_marks(codes, bounds, model.order, mark=len(ids))
-    ids = np.append(ids, START_ID).astype(np.uint64)
-    terms = tables[0].look_up(hash_rows([ids]))
+    entries = (table.look_up(hashes) for table, hashes in zip(tables, _ngram_hashes(ids, marked, model.order)))
+    terms = next(entries)
     share, backoff = _context_terms(np.array(model.empty_context), model.discounts[0])
     chances = terms[:, 0] * share + backoff / (model.vocabulary_size + 1)
-    hashes, ids, chances, terms = (values.take(marked, axis=0) for values in (hash_rows([ids]), ids, chances, terms))
-    for table in tables[1:]:
-        hashes = scramble(np.roll(hashes, 1) + ids)
-        (_, share, backoff), terms = terms[:-1].T, table.look_up(hashes)
+    chances, terms = chances.take(marked), terms.take(marked, axis=0)
+    for longer in entries:
+        (_, share, backoff), terms = terms[:-1].T, longer
         chances[1:] = terms[1:, 0] * share + backoff * chances[1:]
     return chances[places]
 
 
+def _needed_hashes(model: LanguageModel, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """By table, what :func:`_score_batch` looks up in a routed model."""
+    hashes, codes, bounds = _tokens(batch["text"])
+    marked, _ = _with_start_marks(codes, bounds, model.order, mark=len(hashes))
+    return [hash_rows([hashes]), *_ngram_hashes(hashes, marked, model.order)]
+
+
+def _score_batch(model: LanguageModel, batch: pa.RecordBatch, tables: list[HashArrays]) -> pa.RecordBatch:
+    hashes, codes, bounds = _tokens(batch["text"])
+    counts, ids = tables[VOCABULARY].look_up(hash_rows([hashes])).T
+    smoothed_total = model.tokens + BASELINE_SMOOTHING * (model.vocabulary_size + 1)
+    by_token = {
+        "n_known": (counts > 0).astype(np.int64)[codes],
+        "base_score": np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)[codes],
+        "score": np.log10(_probabilities(model, tables[1:], hashes if model.routed else ids, codes, bounds)),
+    }
+    sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in by_token.items()}
+    return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums})
+
+
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -234,22 +276,16 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     in both, all unknown words count as one more token. Null and empty texts are just the end token. Rows with
     null or repeated ids are scored like any other, other columns are ignored, and an empty table gives no rows.
     """
+    table = partial(_table, model.uri, model.shards, model.order)
+    tables = [table(VOCABULARY)]
+    tables += [table(lower + 1, derive=partial(_terms, model.discounts[lower:])) for lower in range(model.order)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = partial(_table, model.uri, model.shards, model.order)
-        vocabulary = table(VOCABULARY)
-        tables = [table(lower + 1, derive=partial(_terms, model.discounts[lower:])) for lower in range(model.order)]
-        smoothed_total = model.tokens + BASELINE_SMOOTHING * (model.vocabulary_size + 1)
-        for batch in text_slices(batches):
-            hashes, codes, bounds = _tokens(batch["text"])
-            counts, ids = vocabulary.look_up(hash_rows([hashes])).T
-            by_token = {
-                "n_known": np.sign(counts)[codes],
-                "base_score": np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)[codes],
-                "score": np.log10(_probabilities(model, tables, ids, codes, bounds)),
-            }
-            sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in by_token.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums})
-
-    scores = map_texts(documents, score, SCORES)
+        return (_score_batch(model, batch, tables) for batch in text_slices(batches))
+
+    if model.routed:
+        ask, work = partial(_needed_hashes, model), partial(_score_batch, model)
+        scores = map_with_lookups(documents, tables, ask, work, SCORES)
+    else:
+        scores = map_texts(documents, score, SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

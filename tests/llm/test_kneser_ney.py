@@ -3,12 +3,13 @@
 import math
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reeltally.llm import ngram_counts
+from reeltally.llm import hash_arrays, ngram_counts, routed_lookups
 from reeltally.llm.hash_arrays import HashArrays, write_shard
 from reeltally.llm.kneser_ney import FALLBACK_DISCOUNTS, load_language_model, score_texts, train_language_model
 from reeltally.llm.ngram_counts import Counts, from_blocks, to_blocks
@@ -80,8 +81,35 @@ def test_counts_that_travel_in_hops_give_the_same_model(spark, monkeypatch):
     assert_rows(score_texts(rows, model), direct)
 
 
-def test_empty_tables_are_defined(spark):
-    model = train_language_model(documents(spark, []))
+def test_lookups_that_travel_to_the_shards_give_the_same_scores(spark, monkeypatch, tmp_path):
+    seen = [*awkward_rows(), *((100 + n, prose(n % 50, 30 + n)) for n in range(120))]
+    training, rows = documents(spark, seen), documents(spark, [*seen, (10, prose(777, 500)), (11, prose(1, 50, "bb"))])
+    mapped = train_language_model(training)
+    train_language_model(training, folder=str(tmp_path), shard_bytes=20_000, max_mapped_bytes=1_000)
+    routed = load_language_model(spark, str(tmp_path))
+    assert routed.routed and not mapped.routed
+    monkeypatch.setattr(routed_lookups, "BLOCK_BYTES", 5_000)
+    assert_rows(score_texts(rows, routed), rows_of(score_texts(rows, mapped)))
+
+
+def test_a_shard_that_cant_be_mapped_is_read_once_while_it_is_in_turn(tmp_path, monkeypatch):
+    opened = []
+
+    def open_plainly(uri: str) -> pa.NativeFile:
+        opened.append(uri.rpartition("/")[2])
+        return pa.OSFile(str(tmp_path / opened[-1]))
+
+    for shard in range(2):
+        write_shard(tmp_path.as_uri(), shard, np.array([shard], np.uint64), [np.array([7], np.uint64)], 64)
+    monkeypatch.setattr(hash_arrays, "open_mapped", open_plainly)
+    table = HashArrays(tmp_path.as_uri(), 2, 1)
+    assert [table.look_up(np.array([value], np.uint64)).item() for value in (0, 2, 1, 3, 0)] == [7, 0, 7, 0, 7]
+    assert opened == ["0.arrow", "1.arrow", "0.arrow"]
+
+
+@pytest.mark.parametrize("routed", [False, True])
+def test_empty_tables_are_defined(spark, routed):
+    model = replace(train_language_model(documents(spark, [])), routed=routed)
     assert score_texts(documents(spark, []), model).count() == 0
     assert_rows(score_texts(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
 
