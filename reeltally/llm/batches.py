@@ -94,6 +94,27 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def leading_order(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys by all but as many last bits as their number has.
+
+    Those bits carry each key's place through a plain sort, which is several times as fast as ``argsort``.
+    """
+    bits = len(keys).bit_length()
+    packed = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & (1 << bits) - 1).view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes, and where each was. Their leading bits nearly always settle the order."""
+    order = leading_order(hashes)
+    hashes = hashes.take(order)
+    if np.any(hashes[1:] < hashes[:-1]):
+        mended = np.argsort(hashes, kind="stable")
+        return hashes.take(mended), order.take(mended)
+    return hashes, order
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, and their bounds."""
     texts = texts.cast(pa.large_binary())

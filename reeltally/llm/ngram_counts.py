@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import bounds_of, reuse_freed_memory, run_bounds
+from reeltally.llm.batches import bounds_of, leading_order, reuse_freed_memory, run_bounds, sort_hashes
 from reeltally.llm.hash_arrays import hash_rows, narrowed
 from reeltally.operators.layout import deal
 
@@ -30,6 +30,9 @@ BLOCK_TYPES = pa.schema({"shard": pa.int32(), "size": pa.int32(), "widths": pa.b
 # A task's counts are cut into at most this many blocks.
 MAX_FAN_OUT = 256
 
+# Blocks are sorted by so many last bits of the first word.
+SORTED_WORD_BITS = 22
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,12 +44,13 @@ class Counts(NamedTuple):
 
     def merged(self, order: np.ndarray, bounds: np.ndarray) -> "Counts":
         """One row for each group of rows, taken in this order."""
-        firsts = order[bounds[:-1]]
-        sums = [
-            narrowed(np.diff(bounds_of(column[order])[bounds])) if column.any() else np.zeros(len(firsts), np.uint8)
-            for column in self.counts
-        ]
-        return Counts([column[firsts] for column in self.words], sums)
+        firsts = order.take(bounds[:-1])
+
+        def summed(column: np.ndarray) -> np.ndarray:
+            return narrowed(np.diff(bounds_of(column.take(order)).take(bounds)))
+
+        sums = [summed(column) if column.any() else np.zeros(len(firsts), np.uint8) for column in self.counts]
+        return Counts([column.take(firsts) for column in self.words], sums)
 
 
 def hop_moduli(shards: int) -> list[int]:
@@ -60,11 +64,13 @@ def hop_moduli(shards: int) -> list[int]:
 def to_blocks(rows: Counts, modulus: int, source: int) -> pa.RecordBatch:
     """Merge equal n-grams and pack them for a hop from the shard ``source``.
 
-    A block is sorted by first word, of which only the changed bits are sent.
+    A block is sorted by first word, of which only the changed bits are sent. The few equal n-grams that this
+    order leaves apart are merged on arrival.
     """
-    hashes = hash_rows(rows.words)
-    order = np.argsort((hashes % modulus) << 40 | (rows.words[0].astype(np.uint64) & 0x3FFFFF) << 18 | hashes >> 46)
-    hashes = hashes[order]
+    hashes, shard_bits = hash_rows(rows.words), modulus.bit_length()
+    within_shard = rows.words[0].astype(np.uint64) << 64 - SORTED_WORD_BITS | hashes >> SORTED_WORD_BITS
+    order = leading_order((hashes % modulus) << 64 - shard_bits | within_shard >> shard_bits)
+    hashes = hashes.take(order)
     bounds = run_bounds(hashes)
     words, counts = rows.merged(order, bounds)
     shard_of = hashes[bounds[:-1]] % modulus + (source - source % modulus)
@@ -98,9 +104,7 @@ def from_blocks(blocks: pa.Table, words: int, counts: int) -> tuple[np.ndarray,
     columns = [column.ravel().view(kind) for column, kind in zip(digits, types)]
     for changes in np.split(columns[0], bounds[1:-1]):
         np.bitwise_xor.accumulate(changes, out=changes)
-    hashes = hash_rows(columns[:words])
-    order = np.argsort(hashes)
-    hashes = hashes[order]
+    hashes, order = sort_hashes(hash_rows(columns[:words]))
     distinct = run_bounds(hashes)
     return hashes[distinct[:-1]], Counts(columns[:words], columns[words:]).merged(order, distinct)
 

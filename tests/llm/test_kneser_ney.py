@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from reeltally.llm import hash_arrays, ngram_counts, routed_lookups
+from reeltally.llm.batches import sort_hashes
 from reeltally.llm.hash_arrays import HashArrays, write_shard
 from reeltally.llm.kneser_ney import FALLBACK_DISCOUNTS, load_language_model, score_texts, train_language_model
 from reeltally.llm.ngram_counts import Counts, from_blocks, to_blocks
@@ -122,6 +123,14 @@ def test_blocks_add_up_counts_of_any_size():
     assert dict(zip(sums.words[0].tolist(), sums.counts[0].tolist())) == {1: 2**40 + 300, 2**60: 1}
 
 
+@pytest.mark.parametrize("size", [0, 1, 4_096])
+@pytest.mark.parametrize("limit", [50, 2**20, 2**64])
+def test_hashes_are_sorted_even_if_only_their_last_bits_differ(size, limit):
+    hashes = np.random.default_rng(size).integers(limit, size=size, dtype=np.uint64)
+    ordered, order = sort_hashes(hashes)
+    assert np.array_equal(ordered, np.sort(hashes)) and np.array_equal(order, np.argsort(hashes, kind="stable"))
+
+
 @pytest.mark.parametrize("stored_bits", [32, 64])
 @pytest.mark.parametrize("size", [0, 1, 40, 20_000])
 def test_hash_arrays_find_what_was_written(tmp_path, size, stored_bits):
