@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reeltally import filesystem
 from reeltally.llm.batches import find_words, flat_bytes, owners, scramble, text_slices
 from reeltally.llm.corpus import map_texts
 from reeltally.llm.hash_arrays import HashArrays, hash_rows, narrowed, write_shard
-from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, finish, hop_moduli, to_blocks
+from reeltally.llm.ngram_counts import BLOCKS, Counts, add_up, hop_moduli, to_blocks
 from reeltally.llm.routed_lookups import map_with_lookups
 from reeltally.llm.shared_files import folder_uri, new_folder, open_mapped, publish
 from reeltally.operators.layout import piece_count
@@ -54,7 +55,8 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 class LanguageModel:
     """Where a model's tables are, and the few numbers that go with them.
 
-    The n-grams of a ``routed`` model are made of word hashes instead of ids, so no task needs the whole vocabulary.
+    A ``routed`` model usually still has a ``mapped_vocabulary``. Otherwise its n-grams are made of word hashes
+    instead of ids, so no task needs the whole vocabulary.
     """
 
     uri: str
@@ -64,6 +66,12 @@ class LanguageModel:
     empty_context: list[int]
     discounts: list[list[float]]
     routed: bool = False
+    mapped_vocabulary: bool = False
+
+    @property
+    def hashes_words(self) -> bool:
+        """Whether the n-grams are made of word hashes."""
+        return self.routed and not self.mapped_vocabulary
 
     @property
     def order(self) -> int:
@@ -162,7 +170,7 @@ def train_language_model(
     Null and empty texts are just the end token, repeated rows count each time, and other columns are ignored.
     A model of no rows gives every token the probability 1. A task handles about ``shard_bytes`` of text at once,
     with some 40 times as much memory; raise it as far as that allows for large corpora. A trigram model is about
-    as large as its text, and is routed if that has more than ``max_mapped_bytes``.
+    as large as its text, and is routed if its files have more than ``max_mapped_bytes``.
     """
     spark = documents.sparkSession
     folder = folder or work_folder(spark, "language-model")
@@ -171,7 +179,12 @@ def train_language_model(
         new_folder(spark, f"{folder}/{table}")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     moduli = hop_moduli(piece_count(documents, text_bytes, shard_bytes))
-    shards, routed = moduli[-1], text_bytes > max_mapped_bytes or not uri.startswith("file:")
+    shards = moduli[-1]
+
+    def can_be_mapped() -> bool:
+        """Whether what has been written so far can."""
+        system, location = filesystem.locate(spark, folder)
+        return uri.startswith("file:") and system.getContentSummary(location).getLength() <= max_mapped_bytes
 
     def send(rows: Counts) -> pa.RecordBatch:
         return to_blocks(rows, moduli[0], TaskContext.get().partitionId() * moduli[0] % shards)
@@ -185,16 +198,15 @@ def train_language_model(
         vocabulary = _table(uri, shards, order, VOCABULARY)
         for batch in text_slices(batches, shard_bytes):
             hashes, codes, bounds = _tokens(batch["text"])
-            ids = hashes if routed else vocabulary.look_up(hash_rows([hashes]))[:, 1]
+            ids = vocabulary.look_up(hash_rows([hashes]))[:, 1] if mapped_vocabulary else hashes
             marked, places = _with_start_marks(narrowed(ids)[codes], bounds, order, START_ID)
             words = [marked[places - back] for back in reversed(range(order))]
             yield send(Counts(words, [np.ones(len(places), np.uint8)]))
 
-    finish(add_up(map_texts(documents, count_words, BLOCKS), shards, 1, 1, partial(_store_vocabulary, uri, shards)))
-    blocks = map_texts(documents, count_ngrams, BLOCKS)
-    for length in range(order, 0, -1):
-        blocks = add_up(blocks, shards, length, _columns(length, order), partial(_store_ngrams, uri))
-    finish(blocks)
+    add_up(map_texts(documents, count_words, BLOCKS), shards, [(1, 1)], partial(_store_vocabulary, uri, shards))
+    mapped_vocabulary = can_be_mapped()
+    shapes = [(length, _columns(length, order)) for length in range(order, 0, -1)]
+    add_up(map_texts(documents, count_ngrams, BLOCKS), shards, shapes, partial(_store_ngrams, uri))
 
     totals, entries = (numbers.tolist() for numbers in _counts_of_counts(spark, uri, shards, order))
     model = LanguageModel(
@@ -204,7 +216,8 @@ def train_language_model(
         vocabulary_size=sum(entries[VOCABULARY]),
         empty_context=[totals[1], *entries[1][1:3], sum(entries[1][3:])],
         discounts=[estimate_discounts(numbers[1:5]) for numbers in entries[1:]],
-        routed=routed,
+        routed=not can_be_mapped(),
+        mapped_vocabulary=mapped_vocabulary,
     )
     with publish(f"{uri}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
@@ -249,11 +262,12 @@ def _probabilities(
     return chances[places]
 
 
-def _needed_hashes(model: LanguageModel, batch: pa.RecordBatch) -> list[np.ndarray]:
+def _needed_hashes(model: LanguageModel, vocabulary: HashArrays, batch: pa.RecordBatch) -> list[np.ndarray]:
     """By table, what :func:`_score_batch` looks up in a routed model."""
     hashes, codes, bounds = _tokens(batch["text"])
     marked, _ = _with_start_marks(codes, bounds, model.order, mark=len(hashes))
-    return [hash_rows([hashes]), *_ngram_hashes(hashes, marked, model.order)]
+    ids = hashes if model.hashes_words else vocabulary.look_up(hash_rows([hashes]))[:, 1]
+    return [hash_rows([hashes]), *_ngram_hashes(ids, marked, model.order)]
 
 
 def _score_batch(model: LanguageModel, batch: pa.RecordBatch, tables: list[HashArrays]) -> pa.RecordBatch:
@@ -263,7 +277,7 @@ def _score_batch(model: LanguageModel, batch: pa.RecordBatch, tables: list[HashA
     by_token = {
         "n_known": (counts > 0).astype(np.int64)[codes],
         "base_score": np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)[codes],
-        "score": np.log10(_probabilities(model, tables[1:], hashes if model.routed else ids, codes, bounds)),
+        "score": np.log10(_probabilities(model, tables[1:], hashes if model.hashes_words else ids, codes, bounds)),
     }
     sums = {name: np.add.reduceat(values, bounds[:-1]) for name, values in by_token.items()}
     return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums})
@@ -284,7 +298,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return (_score_batch(model, batch, tables) for batch in text_slices(batches))
 
     if model.routed:
-        ask, work = partial(_needed_hashes, model), partial(_score_batch, model)
+        ask, work = partial(_needed_hashes, model, tables[VOCABULARY]), partial(_score_batch, model)
         scores = map_with_lookups(documents, tables, ask, work, SCORES)
     else:
         scores = map_texts(documents, score, SCORES)

@@ -5,10 +5,12 @@ their own counts first and send one compressed block of columns to each shard. A
 a hash of all its words, so even the most frequent one reaches it only once per block.
 
 With very many shards such blocks would be nearly empty. The counts then travel in hops, each of which settles
-one more digit of the shard's number and merges what has met so far.
+one more digit of the shard's number and merges what has met so far. Every hop is one more copy on disk, so
+these counts travel in *waves*, each for a part of the shards, and a wave's shuffles are freed before the next.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -16,12 +18,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally import filesystem
 from reeltally.llm.batches import bounds_of, leading_order, reuse_freed_memory, run_bounds, sort_hashes
 from reeltally.llm.hash_arrays import hash_rows, narrowed
 from reeltally.operators.layout import deal
+from reeltally.scratch import freeing_shuffles, temporary_folder
 
 # ``planes`` has the first byte of all ``size`` values of a column, then the second, up to its entry in ``widths``.
 BLOCKS = "shard int, size int, widths binary, planes binary"
@@ -33,7 +37,7 @@ MAX_FAN_OUT = 256
 # Blocks are sorted by so many last bits of the first word.
 SORTED_WORD_BITS = 22
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WAVES = 8
 
 
 class Counts(NamedTuple):
@@ -109,10 +113,11 @@ def from_blocks(blocks: pa.Table, words: int, counts: int) -> tuple[np.ndarray,
     return hashes[distinct[:-1]], Counts(columns[:words], columns[words:]).merged(order, distinct)
 
 
-def add_up(
-    blocks: DataFrame, shards: int, words: int, counts: int, store: Callable[[int, np.ndarray, Counts], list[Counts]]
-) -> DataFrame:
-    """Call ``store(shard, hashes, sums)`` for every shard, even an empty one, and return its results as blocks.
+Store = Callable[[int, np.ndarray, Counts], list[Counts]]
+
+
+def _add_up_order(blocks: DataFrame, shards: int, words: int, counts: int, store: Store, due: Column) -> DataFrame:
+    """Call ``store`` for every shard that is ``due``, even an empty one, and return its results as blocks.
 
     Both the given and the returned blocks are packed for their first hop.
     """
@@ -127,18 +132,41 @@ def add_up(
 
         return deal(arriving, "shard", shards).groupBy("shard").applyInArrow(reduce, BLOCKS)
 
+    blocks = blocks.where(due)
     for modulus in later_moduli:
         blocks = hop(blocks, lambda shard, hashes, sums: [sums], modulus)
     every_shard = blocks.sparkSession.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
-    return hop(blocks.unionByName(every_shard, allowMissingColumns=True), store, first_modulus)
-
-
-def finish(blocks: DataFrame) -> None:
-    """Run a chain of :func:`add_up`, and have Spark free its shuffle files at once rather than at some later time."""
-    settings = blocks.sparkSession.conf
-    earlier = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, True)
-    try:
+    return hop(blocks.unionByName(every_shard.where(due), allowMissingColumns=True), store, first_modulus)
+
+
+def _add_up_in_waves(blocks: DataFrame, shards: int, shapes: Sequence[tuple[int, int]], store: Store) -> None:
+    """Only the blocks of two orders and the shuffles of one wave are on disk at a time."""
+    spark, first_modulus = blocks.sparkSession, hop_moduli(shards)[0]
+    waves = min(WAVES, first_modulus)
+    # Later hops keep the first digit of a shard's number, so no count leaves its wave.
+    own_wave = F.floor(F.col("shard") % first_modulus * waves / first_modulus)
+    with ExitStack() as arriving, ExitStack() as leaving, freeing_shuffles(spark):
+        folder = arriving.enter_context(temporary_folder(spark, "counts"))
+        blocks.write.parquet(f"{folder}/all", compression="none")
+        for words, counts in shapes:
+            blocks = spark.read.schema(BLOCKS).parquet(filesystem.literal(folder), recursiveFileLookup=True)
+            folder = leaving.enter_context(temporary_folder(spark, "counts"))
+            for wave in range(waves):
+                passed_on = _add_up_order(blocks, shards, words, counts, store, own_wave == wave)
+                passed_on.write.parquet(f"{folder}/{wave}", compression="none")
+            arriving.close()
+            arriving.push(leaving.pop_all())
+
+
+def add_up(blocks: DataFrame, shards: int, shapes: Sequence[tuple[int, int]], store: Store) -> None:
+    """Call ``store(shard, hashes, sums)`` for every shard of each order. What it returns is the next order's input.
+
+    ``shapes`` has each order's numbers of words and of counts.
+    """
+    if len(hop_moduli(shards)) > 1:
+        _add_up_in_waves(blocks, shards, shapes, store)
+        return
+    for words, counts in shapes:
+        blocks = _add_up_order(blocks, shards, words, counts, store, F.lit(True))
+    with freeing_shuffles(blocks.sparkSession):
         blocks.count()
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, earlier)

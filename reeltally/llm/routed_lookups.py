@@ -3,9 +3,13 @@
 Texts are written in blocks of bounded size. A block asks for each of its different hashes once, so even the
 commonest reaches its shard only once per block. The task that owns a shard opens it once and answers all
 requests, and the answers meet their block again in a second shuffle.
+
+Requests and answers are many times as large as the texts. The blocks therefore take turns in *waves*, and a
+wave's shuffles are freed as soon as its results are written.
 """
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally import filesystem
 from reeltally.llm.batches import lists, text_slices
 from reeltally.llm.corpus import map_texts
 from reeltally.llm.hash_arrays import HashArrays
+from reeltally.operators.joins import own_slice
 from reeltally.operators.layout import deal
-from reeltally.scratch import materialize
+from reeltally.scratch import freeing_shuffles, temporary_folder, work_folder
 
 # A block's answers, which one task holds at once, are some 20 times as large as its text.
 BLOCK_BYTES = 2 << 20
 
+# Every wave opens all shards, so their number is limited. There are fewer if cores would be left without a block.
+MAX_WAVES = 64
+
 BLOCKS = "documents array<struct<doc_id: bigint, text: string>>"
 REQUESTS = "block bigint, table tinyint, hash bigint, shard int"
 ANSWERS = "block bigint, table tinyint, hash bigint, row array<double>"
@@ -41,13 +50,15 @@ class Answers:
         return self._rows[np.searchsorted(self._hashes, hashes)]
 
 
-def _write_blocks(documents: DataFrame) -> DataFrame:
+def _write_blocks(documents: DataFrame, path: str) -> DataFrame:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, BLOCK_BYTES):
             yield pa.record_batch({"documents": lists(np.array([0, len(batch)]), batch.to_struct_array())})
 
-    blocks = map_texts(documents, bundle, BLOCKS)
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = map_texts(documents, bundle, BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    blocks = blocks.withColumn("turn", own_slice(F.lit(MAX_WAVES), "block"))
+    blocks.write.partitionBy("turn").parquet(path)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(filesystem.literal(path))
 
 
 def _unpacked(documents: pa.ListScalar) -> pa.RecordBatch:
@@ -86,7 +97,16 @@ def map_with_lookups(
         by_table = [Answers(answers.filter(pc.equal(answers["table"], number))) for number in range(len(tables))]
         return pa.table(work(_unpacked(block["documents"][0]), by_table))
 
-    blocks = _write_blocks(documents)
-    requests = deal(blocks.mapInArrow(request, REQUESTS), "shard", max(table.shards for table in tables))
-    answers = requests.sortWithinPartitions("shard").mapInArrow(answer, ANSWERS)
-    return blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    def results(blocks: DataFrame) -> DataFrame:
+        requests = deal(blocks.mapInArrow(request, REQUESTS), "shard", max(table.shards for table in tables))
+        answers = requests.sortWithinPartitions("shard").mapInArrow(answer, ANSWERS).groupBy("block")
+        return blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers).applyInArrow(finish, schema)
+
+    spark = documents.sparkSession
+    folder = work_folder(spark, "results")
+    with temporary_folder(spark, "blocks") as texts, freeing_shuffles(spark):
+        written = _write_blocks(documents, f"{texts}/rows")
+        waves = min(max(ceil(written.count() / spark.sparkContext.defaultParallelism), 1), MAX_WAVES)
+        for wave in range(waves):
+            results(written.where(F.col("turn") % waves == wave).drop("turn")).write.parquet(f"{folder}/{wave}")
+    return spark.read.schema(schema).parquet(filesystem.literal(folder), recursiveFileLookup=True)

@@ -16,6 +16,7 @@ from reeltally.llm.kneser_ney import FALLBACK_DISCOUNTS, load_language_model, sc
 from reeltally.llm.ngram_counts import Counts, from_blocks, to_blocks
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import awkward_rows, documents, prose
+from tests.measuring import leaving_no_shuffles
 
 START, END = " start", " end"
 
@@ -93,6 +94,23 @@ def test_lookups_that_travel_to_the_shards_give_the_same_scores(spark, monkeypat
     assert_rows(score_texts(rows, routed), rows_of(score_texts(rows, mapped)))
 
 
+def test_a_model_is_routed_by_its_own_size_not_by_that_of_its_text(spark):
+    rows = documents(spark, [(n, prose(1, 200)) for n in range(500)])
+    assert not train_language_model(rows, max_mapped_bytes=200_000).routed
+
+
+def test_a_routed_model_keeps_word_ids_and_frees_each_wave(spark, monkeypatch, tmp_path):
+    seen = [(n, prose(n % 50, 30 + n)) for n in range(120)]
+    training, rows = documents(spark, seen), documents(spark, [*seen, (200, prose(1, 50, "bb"))])
+    expected = rows_of(score_texts(rows, train_language_model(training, folder=str(tmp_path))))
+    vocabulary_bytes = sum(file.stat().st_size for file in (tmp_path / "0").iterdir())
+    model = train_language_model(training, max_mapped_bytes=vocabulary_bytes)
+    assert model.routed and not model.hashes_words
+    monkeypatch.setattr(routed_lookups, "BLOCK_BYTES", 10_000)
+    with leaving_no_shuffles(spark):
+        assert_rows(score_texts(rows, model), expected)
+
+
 def test_a_shard_that_cant_be_mapped_is_read_once_while_it_is_in_turn(tmp_path, monkeypatch):
     opened = []
 

@@ -1,6 +1,8 @@
-"""How many rows the Spark jobs of a block read and shuffle, from the session's event log."""
+"""What the Spark jobs of a block read, shuffle and hold, from the session's event log and its folders."""
 
 import json
+import os
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -17,7 +19,7 @@ def _settled_log(spark: SparkSession) -> Path:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Gives an object that has ``read_rows`` and ``shuffled_rows`` after the block."""
+    """Gives an object that has the block's figures after it. ``task_rows`` is the most that a task got from shuffles."""
     work, start = SimpleNamespace(), _settled_log(spark).stat().st_size
     yield work
     with _settled_log(spark).open("rb") as log:
@@ -26,3 +28,23 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     tasks = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
     work.read_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work.shuffled_rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    work.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    work.task_rows = max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0)
+    work.task_memory = max((task["Peak Execution Memory"] for task in tasks), default=0)
+
+
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files that the session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.endswith(".data")}
+
+
+@contextmanager
+def leaving_no_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Fails unless the block's shuffle files are gone soon after it. Spark frees them in the background."""
+    earlier = shuffle_files(spark)
+    yield
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files(spark) - earlier
