@@ -1,7 +1,7 @@
 """Whether a user will like a movie, told from attributes alone, for newcomers on either side."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from reeltally.models.holdout import hold_out
 from reeltally.operators.dimensions import catalog, labelled_audiences
 from reeltally.operators.joins import lookup
 from reeltally.operators.ratings import PAIR, viewing_history
-from reeltally.scratch import materialize
+from reeltally.scratch import materialize, temporary_folder
 
 FEATURE_SLOTS = 1 << 14
 
@@ -38,7 +38,12 @@ def _fit(examples: DataFrame) -> PipelineModel:
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
     classifier = LogisticRegression(weightCol="count", regParam=0.02, maxIter=25, tol=1e-5)
     labelled = examples.select(_terms().alias("terms"), F.col("liked").cast("double").alias("label"), "count")
-    return Pipeline(stages=[features, classifier]).fit(labelled)
+    fitted = classifier.fit(features.transform(labelled))
+    # A fresh model's training summary holds the session, which can't be sent to tasks once it has observed any
+    # metrics. A saved model has no summary.
+    with temporary_folder(examples.sparkSession, "like_model") as folder:
+        fitted.save(f"{folder}/model")
+        return PipelineModel([features, LogisticRegressionModel.load(f"{folder}/model")])
 
 
 def cold_start_like_model(ratings: DataFrame, *, movies: DataFrame, users: DataFrame) -> DataFrame:
