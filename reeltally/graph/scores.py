@@ -2,12 +2,16 @@
 
 from math import inf
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.scores import MIN_RATINGS
 from reeltally.graph.bipartite import RatingGraph
+from reeltally.graph.packed import Fit, PackedGraph
 from reeltally.operators.ratings import PAIR, liked_pairs, mean_votes, usable
+from reeltally.operators.users import per_user
+from reeltally.scratch import IterationState
 
 # This many passes are chained in one plan before the values are written and the lineage is cut.
 PASSES_PER_CHECKPOINT = 3
@@ -56,6 +60,24 @@ def reputation_weighted_ratings(ratings: DataFrame, *, passes: int = 10, lenienc
     return movies.withColumnRenamed("degree", "voter_count")
 
 
+def _pair_sums(ratings: DataFrame) -> DataFrame:
+    return usable(ratings, *PAIR).groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
+
+
+def _best_bias(global_mean: float, penalty: float) -> Fit:
+    """A vertex's bias and its number of ratings, from the :func:`_pair_sums` and the other side's biases."""
+
+    def terms(numbers: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+        times, total = numbers
+        return [total - times * (global_mean + vectors[0]), times]
+
+    return Fit(terms, lambda _, sums: [sums[0] / (sums[1] + penalty), sums[1]])
+
+
+def _biases(fitted: DataFrame, name: str) -> DataFrame:
+    return fitted.selectExpr(fitted.columns[0], "bigint(vector[1]) as rating_count", f"vector[0] as {name}")
+
+
 def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, tolerance: float = 5e-4) -> DataFrame:
     """Explain each rating as the global mean plus a bias of its movie and one of its user.
 
@@ -64,11 +86,10 @@ def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, to
     from the last two (Anderson acceleration), since plain alternation crawls when one account casts
     most of a movie's ratings. Unless the steps have become shorter than ever, the next one is plain.
     """
-    pairs = usable(ratings, *PAIR).groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
-    with RatingGraph(pairs) as graph:
+    state = IterationState(ratings.sparkSession, "biases")
+    with PackedGraph(per_user(ratings, _pair_sums)) as graph:
         global_mean = graph.links.agg(F.zeroifnull(F.sum("total") / F.sum("times"))).first()[0]
-        unexplained = F.sum(F.col("total") - F.col("times") * (global_mean + F.col("bias")))
-        fit = (F.sum("times").alias("rating_count"), (unexplained / (F.sum("times") + penalty)).alias("bias"))
+        fit, as_vector = _best_bias(global_mean, penalty), F.array("bias").alias("vector")
 
         step, turn = F.col("step"), F.col("step") - F.col("last_step")
         weight = F.col("rating_count") + penalty
@@ -76,11 +97,10 @@ def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, to
         beyond_noise = F.max(F.abs(step)) - RELATIVE_NOISE * F.max(F.abs("fit"))
         unknown = F.lit(None).cast("double")
         movies = graph.vertices("movie_id").withColumns({"bias": F.lit(0.0), "last_fit": unknown, "last_step": unknown})
-        shortest = inf
+        movies, shortest = state.save(movies), inf
         while True:
-            refitted = graph.to_movies(graph.to_users(movies, *fit), *fit).withColumnRenamed("bias", "fit")
-            movies = movies.join(refitted.drop("degree"), "movie_id").withColumn("step", F.col("fit") - F.col("bias"))
-            movies = graph.state.save(movies)
+            refitted = _biases(graph.sweep(movies.select("movie_id", as_vector), fit, fit), "fit")
+            movies = state.save(movies.join(refitted, "movie_id").withColumn("step", F.col("fit") - F.col("bias")))
             figures = beyond_noise, overshoot, F.sum(weight * step * step)
             largest_step, mix, length = movies.agg(*map(F.zeroifnull, figures)).first()
             if not largest_step > tolerance:
@@ -89,7 +109,7 @@ def movie_rater_bias_fit(ratings: DataFrame, *, penalty: float = MIN_RATINGS, to
             extrapolated = F.col("fit") - F.zeroifnull(mix * (F.col("fit") - F.col("last_fit")))
             movies = movies.select("movie_id", "degree", extrapolated, "fit", step)
             movies = movies.toDF("movie_id", "degree", "bias", "last_fit", "last_step")
-        users = graph.state.save(graph.to_users(movies.select("movie_id", "degree", "bias"), *fit))
+        users = state.save(_biases(graph.fit_users(movies.select("movie_id", as_vector), fit), "bias"))
 
     def labelled(kind: str, biases: DataFrame) -> DataFrame:
         identity = F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")
