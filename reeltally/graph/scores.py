@@ -11,7 +11,7 @@ from reeltally.graph.bipartite import RatingGraph
 from reeltally.graph.packed import Fit, PackedGraph
 from reeltally.operators.ratings import PAIR, liked_pairs, mean_votes, usable
 from reeltally.operators.users import per_user
-from reeltally.scratch import IterationState
+from reeltally.scratch import IterationState, materialize
 
 # This many passes are chained in one plan before the values are written and the lineage is cut.
 PASSES_PER_CHECKPOINT = 3
@@ -47,17 +47,16 @@ def reputation_weighted_ratings(ratings: DataFrame, *, passes: int = 10, lenienc
     Each user has one vote per movie. A user's weight is 1 / (``leniency`` + their mean squared distance
     from the movies' scores). The first pass is the plain mean.
     """
-    vote, weight = F.col("vote"), F.col("weight")
-    reputation = (1 / (leniency + F.avg((vote - F.col("weighted_avg")) ** 2))).alias("weight")
-    plain = F.avg(vote).alias("plain_avg")
-    weighted = (F.sum(weight * vote) / F.sum(weight)).alias("weighted_avg")
-    with RatingGraph(mean_votes(ratings)) as graph:
-        movies = graph.vertices("movie_id", plain, F.avg(vote).alias("weighted_avg"))
-        for done in range(2, passes + 1):
-            movies = graph.to_movies(graph.to_users(movies, reputation), plain, weighted)
-            if _is_checkpoint(done, passes):
-                movies = graph.state.save(movies)
-    return movies.withColumnRenamed("degree", "voter_count")
+    reputation = Fit(lambda votes, means: (votes - means) ** 2, lambda counts, sums: 1 / (leniency + sums / counts))
+    weighted = Fit(lambda votes, weights: [weights[0] * votes[0], weights[0]], lambda _, sums: [sums[0] / sums[1]])
+    state = IterationState(ratings.sparkSession, "scores")
+    with PackedGraph(per_user(ratings, mean_votes)) as graph:
+        plain = materialize(graph.vertices("movie_id", F.avg("vote").alias("plain_avg")), "means")
+        movies = plain.withColumn("vector", F.array("plain_avg"))
+        for _ in range(passes - 1):
+            movies = state.save(graph.sweep(movies, reputation, weighted))
+    final = movies.selectExpr("movie_id", "vector[0] as weighted_avg")
+    return plain.withColumnRenamed("degree", "voter_count").join(final, "movie_id")
 
 
 def _pair_sums(ratings: DataFrame) -> DataFrame:
