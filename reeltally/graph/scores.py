@@ -7,38 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.scores import MIN_RATINGS
-from reeltally.graph.bipartite import RatingGraph
 from reeltally.graph.packed import Fit, PackedGraph
 from reeltally.operators.ratings import PAIR, liked_pairs, mean_votes, usable
 from reeltally.operators.users import per_user
 from reeltally.scratch import IterationState, materialize
 
-# This many passes are chained in one plan before the values are written and the lineage is cut.
-PASSES_PER_CHECKPOINT = 3
-
 # Next to absurdly large scores, doubles can't resolve steps below this share of the largest bias.
 RELATIVE_NOISE = 1e-12
 
 
-def _is_checkpoint(done: int, passes: int) -> bool:
-    return (passes - done) % PASSES_PER_CHECKPOINT == 0
-
-
 def movie_random_walk_rank(ratings: DataFrame, *, passes: int = 10, damping: float = 0.85) -> DataFrame:
     """Score the liked movies by how central they are, as PageRank does for web pages.
 
     In a pass, each movie shares its score among its fans, and each fan shares what they got among
     the movies they like. The scores average 1.
     """
-    with RatingGraph(liked_pairs(ratings)) as graph:
-        movies = graph.vertices("movie_id").withColumn("score", F.lit(1.0))
-        received = F.sum(F.col("score") / F.col("degree"))
-        for done in range(1, passes + 1):
-            users = graph.to_users(movies, received.alias("score"))
-            movies = graph.to_movies(users, (1 - damping + damping * received).alias("score"))
-            if _is_checkpoint(done, passes):
-                movies = graph.state.save(movies)
-    return movies.select("movie_id", F.col("degree").alias("fan_count"), "score")
+    pass_on = Fit(lambda _, shares: shares, lambda degrees, received: received / degrees)
+    rescore = Fit(lambda _, shares: shares, lambda _, received: 1 - damping + damping * received)
+    state, share = IterationState(ratings.sparkSession, "scores"), F.expr("array(vector[0] / degree)")
+    with PackedGraph(per_user(ratings, liked_pairs)) as graph:
+        movies = state.save(graph.vertices("movie_id").withColumn("vector", F.array(F.lit(1.0))))
+        for _ in range(passes):
+            movies = state.save(graph.sweep(movies.withColumn("vector", share), pass_on, rescore))
+    return movies.selectExpr("movie_id", "degree as fan_count", "vector[0] as score")
 
 
 def reputation_weighted_ratings(ratings: DataFrame, *, passes: int = 10, leniency: float = 0.5) -> DataFrame:
