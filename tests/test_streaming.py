@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reeltally.equivalent_sql import statement
+from reeltally.session import STATE_SETTINGS
 from reeltally.sources.tables import table_path
 from reeltally.streaming.charts import LeaderLog
 from reeltally.streaming.deliveries import DailyTotals, FirstCopies
@@ -209,3 +210,15 @@ def test_a_stream_comes_through_a_stop_in_a_compaction(spark, folders, tmp_path,
     job = run()
     assert_matches_sql(job.result(), statement("stream_rating_sessions"), folders["awkward"])
     assert any(commit.kind == "snapshot" and commit.version > 2 for commit in job.table.commits())
+
+
+def test_state_stays_off_the_heap_in_a_session_that_names_no_store(spark, tmp_path):
+    plain = spark.newSession()
+    for key in STATE_SETTINGS:
+        plain.conf.unset(key)
+    feed = Feed(plain, tmp_path, "first-copies")
+    feed.deliver([rating(1, 1, 3.0), rating(1, 1, 3.0)])
+    assert_rows(feed.run(), [rating(1, 1, 3.0)])
+    kinds = {file.suffix for file in Path(feed.folder).glob("checkpoint/state/**/*")}
+    assert ".sst" in kinds and ".delta" not in kinds
+    assert all(plain.conf.get(key, None) is None for key in STATE_SETTINGS)
