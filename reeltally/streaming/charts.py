@@ -3,16 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import utc_date
-from reeltally.functions.scores import MIN_RATINGS, TOTALS_SCHEMA, added_totals, avg_rating, round_score, totals
+from reeltally.functions.dates import day_number
+from reeltally.functions.scores import (
+    MIN_RATINGS,
+    TOTALS_SCHEMA,
+    added_totals,
+    avg_rating,
+    round_score,
+    score_units,
+    totals,
+)
 from reeltally.operators.dimensions import one_row_per_key
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.ratings import is_usable, usable
 from reeltally.scratch import materialize
 from reeltally.streaming.job import AggregatingJob, StreamJob
 
-# Time windows are counted from 1970-01-01, a Thursday.
-EPOCH_TO_MONDAY = "4 days"
+# Days are counted from 1970-01-01, a Thursday, and weeks from the Monday after it.
+FIRST_MONDAY = 4
+
+# A row of state has a movie's totals in so many successive periods.
+SEASON_PERIODS = 13
 
 
 class LeaderLog(StreamJob):
@@ -66,7 +77,8 @@ class TrendingMovies(AggregatingJob):
     """Keeps the most-rated movies of the periods that start each Monday and last ``weeks`` weeks.
 
     Counts only grow, so a period's new list lies within its old list and the movies that a
-    micro-batch touched. The counts of all other movies stay in the state store, unread.
+    micro-batch touched. The counts of all other movies stay in the state store, unread. That has a row
+    per movie and *season* of periods, so a rating updates one or two keys instead of one per period.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, count: int = 10, weeks: int = 4):
@@ -77,9 +89,21 @@ class TrendingMovies(AggregatingJob):
         self.table = self._keyed_table("lists", schema, "period_start", "place")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        period = F.window("rated_at", f"{self.weeks} weeks", "1 week", EPOCH_TO_MONDAY)
-        counts = usable(stream, "movie_id", "rated_at").groupBy(period, "movie_id").agg(*totals())
-        return counts.select(utc_date("window.start").alias("period_start"), "movie_id", "rating_count", avg_rating())
+        week, season = F.col("week"), F.col("season")
+        dated = usable(stream, "movie_id", "rated_at").select(
+            "movie_id",
+            F.floor((day_number("rated_at") - FIRST_MONDAY) / 7).alias("week"),
+            score_units(F.col("rating")).alias("units"),
+        )
+        seasons = F.sequence(F.floor((week - self.weeks + 1) / SEASON_PERIODS), F.floor(week / SEASON_PERIODS))
+        dated = dated.withColumn("season", F.explode(seasons)).withColumn("week", week - season * SEASON_PERIODS)
+        units = [F.when(week.between(first, first + self.weeks - 1), F.col("units")) for first in range(SEASON_PERIODS)]
+        sums = [F.struct(F.sum(own).alias("score_units"), F.count(own).alias("rating_count")) for own in units]
+        kept = dated.groupBy("movie_id", "season").agg(F.array(*sums).alias("periods"))
+        counts = kept.select("movie_id", "season", F.posexplode("periods")).select("*", "col.*")
+        start = F.date_from_unix_date(((season * SEASON_PERIODS + F.col("pos")) * 7 + FIRST_MONDAY).cast("int"))
+        rated = counts.where(F.col("rating_count") > 0)
+        return rated.select(start.alias("period_start"), "movie_id", "rating_count", avg_rating())
 
     def write_changes(self, changed: DataFrame, version: int) -> None:
         with self.table.compare(self._top(changed), on=["period_start"], before=version) as (risers, listed):

@@ -10,7 +10,7 @@ import pytest
 from reeltally.equivalent_sql import statement
 from reeltally.session import STATE_SETTINGS
 from reeltally.sources.tables import table_path
-from reeltally.streaming.charts import LeaderLog
+from reeltally.streaming.charts import LeaderLog, TrendingMovies
 from reeltally.streaming.deliveries import DailyTotals, FirstCopies
 from reeltally.streaming.feeds import replay_ratings
 from reeltally.streaming.recommendations import FreshRecommendations
@@ -222,3 +222,13 @@ def test_state_stays_off_the_heap_in_a_session_that_names_no_store(spark, tmp_pa
     kinds = {file.suffix for file in Path(feed.folder).glob("checkpoint/state/**/*")}
     assert ".sst" in kinds and ".delta" not in kinds
     assert all(plain.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_year_of_a_trending_movie_takes_a_few_rows_of_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "trending")
+    feed.deliver([rating(1, 1, 3.0, week * 7 * DAY) for week in range(52)])
+    job = TrendingMovies(spark, feed.folder)
+    stream = job.start(job.source(spark, str(feed.inbox)), availableNow=True)
+    stream.awaitTermination()
+    assert 0 < stream.recentProgress[0].stateOperators[0].numRowsUpdated <= 6
+    assert [row[3] for row in rows_of(job.result())] == [1, 2, 3, *[4] * 49, 3, 2, 1]
