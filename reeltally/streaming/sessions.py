@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,75 +13,82 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reeltally.functions.dates import MICROS_PER_SECOND
 from reeltally.functions.scores import TOTALS_SCHEMA, avg_rating, score_units
+from reeltally.operators.joins import own_slice
 from reeltally.operators.ratings import usable
 from reeltally.sinks.versioned import DELETED
 from reeltally.streaming.job import AggregatingJob
 
 # Ratings that surely share a session: the first and last time, in microseconds, and their totals.
-SPAN = np.dtype([("first", "<i8"), ("last", "<i8"), ("score_units", "<f8"), ("rating_count", "<i8")])
 SPANS = f"user_id string, first bigint, last bigint, {TOTALS_SCHEMA}"
-
-# Spark converts every column for every user on its own, so a user's spans pass the state function as one value.
-PACKED_SPANS = "user_id string, spans binary"
+SPAN_TYPES = pa.schema(
+    {"user_id": "string", "first": "int64", "last": "int64", "score_units": "double", "rating_count": "int64"}
+)
 
 # Tasks get these functions with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _packed_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = [("instant", "min"), ("instant", "max"), ("units", "sum"), ("units", "count")]
     for batch in batches:
-        slots = pa.table(batch).group_by(["user_id", "slot"], use_threads=False).aggregate(sums).sort_by("user_id")
-        spans = np.rec.fromarrays([slots["_".join(name)].to_numpy() for name in sums], SPAN)
-        users = pc.run_end_encode(slots["user_id"].combine_chunks())
-        packed = [own.tobytes() for own in np.split(np.asarray(spans), users.run_ends.to_numpy()[:-1])]
-        yield pa.record_batch({"user_id": users.values, "spans": packed})
+        slots = pa.table(batch).group_by(["user_id", "slot"], use_threads=False).aggregate(sums)
+        yield from slots.select(["user_id", *map("_".join, sums)]).rename_columns(SPAN_TYPES.names).to_batches()
+
+
+def _joined(parts: list[pa.RecordBatch], gap: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The sessions that the spans form, and the place among them of each span's own."""
+    ids, *numbers = pa.Table.from_batches(parts).columns
+    users = ids.combine_chunks().dictionary_encode()
+    codes, (first, last, units, counts) = users.indices.to_numpy(), (column.to_numpy() for column in numbers)
+    # With a user's starts and ends sorted apart, a pause lies between an end and the next start.
+    order, last = np.lexsort((first, codes)), last[np.lexsort((last, codes))]
+    codes, first = codes[order], first[order]
+    opens = np.append(True, (codes[1:] != codes[:-1]) | (first[1:] - last[:-1] > gap))
+    holders = np.empty_like(order)
+    holders[order] = np.cumsum(opens) - 1
+    sums = [np.add.reduceat(column[order], np.flatnonzero(opens)) for column in (units, counts)]
+    columns = [users.dictionary.take(codes[opens]), first[opens], last[np.roll(opens, -1)], *sums]
+    return pa.record_batch(columns, schema=SPAN_TYPES), holders
+
+
+def _update_bucket(arriving: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
+    """The sessions that hold a new span, and with a count of 0 the stored ones that they swallowed."""
+    fresh = stored = pa.RecordBatch.from_pylist([], SPAN_TYPES)
+    if state.exists:
+        stored = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), SPAN_TYPES)
+    for rows in arriving:
+        spans = pa.record_batch([rows[name].to_numpy() for name in SPAN_TYPES.names], schema=SPAN_TYPES)
+        fresh = _joined([fresh, spans], gap)[0] if len(fresh) else spans
+    sessions, holders = _joined([stored, fresh], gap)
+    state.update((sessions.serialize().to_pybytes(),))
+    of_stored, of_fresh = np.split(holders, [len(stored)])
+    swallowed = stored.filter(sessions["first"].to_numpy()[of_stored] != stored["first"].to_numpy())
+    emptied = pa.record_batch([*swallowed.columns[:-1], np.zeros(len(swallowed), np.int64)], schema=SPAN_TYPES)
+    changes = [sessions.take(np.unique(of_fresh)), emptied]
+    # Spark converts every column for every group on its own, so the changes leave as serialized batches.
+    yield pd.DataFrame({"spans": [part.serialize().to_pybytes() for part in changes if len(part)]})
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = batch["spans"].to_pylist()
-        spans, counts = np.frombuffer(b"".join(packed), SPAN), [len(own) // SPAN.itemsize for own in packed]
-        users = batch["user_id"].take(np.repeat(np.arange(len(batch)), counts))
-        yield pa.record_batch({"user_id": users, **{name: spans[name] for name in SPAN.names}})
-
-
-def _joined(spans: np.ndarray, gap: int) -> np.ndarray:
-    """The sessions, in order, that the spans form."""
-    spans = spans[np.argsort(spans["first"])]
-    pauses = spans["first"][1:] - np.maximum.accumulate(spans["last"])[:-1]
-    openings = np.flatnonzero(np.append(True, pauses > gap))
-    sessions = spans[openings]
-    for name, combine in (("last", np.maximum), ("score_units", np.add), ("rating_count", np.add)):
-        sessions[name] = combine.reduceat(spans[name], openings)
-    return sessions
-
-
-def _update_user(user: str, arriving: Iterator[pd.DataFrame], state: GroupState, gap: int) -> Iterator[pd.DataFrame]:
-    """The sessions that hold a new span, and with a count of 0 the stored ones that they swallowed."""
-    sessions = stored = np.frombuffer(state.get[0] if state.exists else b"", SPAN)
-    for rows in arriving:
-        sessions = _joined(np.frombuffer(b"".join([sessions.tobytes(), *rows["spans"]]), SPAN), gap)
-    state.update((sessions.tobytes(),))
-    holders = np.searchsorted(sessions["first"], stored["first"], side="right") - 1
-    swallowed = stored[sessions["first"][holders] != stored["first"]]
-    swallowed["rating_count"] = 0
-    untouched = holders[sessions["rating_count"][holders] == stored["rating_count"]]
-    changes = np.delete(sessions, untouched).tobytes() + swallowed.tobytes()
-    yield pd.DataFrame(np.array([[user, changes]], object), columns=rows.columns)
+        parts = [pa.ipc.read_record_batch(pa.py_buffer(own), SPAN_TYPES) for own in batch["spans"].to_pylist()]
+        yield from pa.Table.from_batches(parts, SPAN_TYPES).combine_chunks().to_batches()
 
 
 class RatingSessions(AggregatingJob):
     """Keeps a table of sessions: runs of a user's ratings with no pause above ``gap_seconds``.
 
     A rating of any age may extend a session or join two, so there is no watermark. Spark's state store has each
-    user's sessions, whose number is bounded by the calendar, and reads only those of arriving users. Ratings are
-    first summed per slot of the gap's length, so that a flood from one account reaches its task as a few rows.
+    user's sessions, whose number is bounded by the calendar. A call of the state function costs as much as hundreds
+    of ratings, so users are hashed into ``user_buckets`` rows of state, and only those of arriving users are read.
+    Allow a bucket for every few thousand users to come; the number must stay as it is for the life of a folder.
+    Ratings are first summed per slot of the gap's length, so that a flood from one account arrives as a few rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, gap_seconds: int = 1800):
+    def __init__(self, spark: SparkSession, folder: str, *, gap_seconds: int = 1800, user_buckets: int = 4096):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
+        self.user_buckets = user_buckets
         schema = f"user_id string, session_start timestamp, session_end timestamp, {TOTALS_SCHEMA}"
         self.table = self._keyed_table("sessions", schema, "user_id", "session_start")
 
@@ -94,10 +100,11 @@ class RatingSessions(AggregatingJob):
             F.unix_micros("rated_at").alias("instant"),
             score_units(F.col("rating")).alias("units"),
         )
-        per_user = timed.mapInArrow(_packed_slots, PACKED_SPANS).groupBy("user_id")
-        changes = per_user.applyInPandasWithState(
-            lambda key, arriving, state: _update_user(*key, arriving, state, gap),
-            outputStructType=PACKED_SPANS,
+        bucket = own_slice(F.lit(self.user_buckets), "user_id")
+        per_bucket = timed.mapInArrow(_slot_spans, SPANS).withColumn("bucket", bucket).groupBy("bucket")
+        changes = per_bucket.applyInPandasWithState(
+            lambda _, arriving, state: _update_bucket(arriving, state, gap),
+            outputStructType="spans binary",
             stateStructType="sessions binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,

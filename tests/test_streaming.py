@@ -232,3 +232,16 @@ def test_a_year_of_a_trending_movie_takes_a_few_rows_of_state(spark, tmp_path):
     stream.awaitTermination()
     assert 0 < stream.recentProgress[0].stateOperators[0].numRowsUpdated <= 6
     assert [row[3] for row in rows_of(job.result())] == [1, 2, 3, *[4] * 49, 3, 2, 1]
+
+
+def test_users_who_share_a_row_of_state_keep_their_own_sessions(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "sessions")
+    job = RatingSessions(spark, feed.folder, user_buckets=2)
+    for users, seconds in ((range(50), (0, 3_600)), (range(20), (1_800,))):
+        feed.deliver([rating(user, 1, 3.0, user + second) for user in users for second in seconds])
+        stream = job.start(job.source(spark, str(feed.inbox)), availableNow=True)
+        stream.awaitTermination()
+        assert stream.recentProgress[0].stateOperators[0].numRowsUpdated == 2
+    joined = [(str(user), at(user), at(user + 3_600), 3, 3.0) for user in range(20)]
+    apart = [(str(user), at(user + n), at(user + n), 1, 3.0) for user in range(20, 50) for n in (0, 3_600)]
+    assert_rows(job.result(), joined + apart)
