@@ -4,6 +4,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+# A task that sorts or groups narrow rows is planned for this many.
+ROWS_PER_TASK = 500_000
+
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
@@ -24,6 +27,17 @@ def piece_count(rows: DataFrame, work: int, work_per_piece: int) -> int:
     return max(ceil(work / work_per_piece / _cores(rows)), 1) * _cores(rows)
 
 
+def gather(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition about ``row_count`` rows by the keys, into tasks of bounded size.
+
+    Spark never adds to the session's number of partitions, and merges them by their compressed size, which for
+    ratings means millions of rows. Only tables that fit into one task are left to it.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(piece_count(rows, row_count, ROWS_PER_TASK), *keys)
+
+
 def partitions_for(rows: DataFrame, pieces: int) -> int:
     """One partition per piece of work, up to what the session gives a shuffle or the cluster can run at once."""
     return min(pieces, max(shuffle_partitions(rows), _cores(rows)))

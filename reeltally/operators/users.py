@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.layout import shuffle_partitions
+from reeltally.operators.layout import gather, shuffle_partitions
 from reeltally.operators.ranking import Order, number_within
 from reeltally.scratch import materialize
 
@@ -24,13 +24,18 @@ PARTITION_PARTS = 8
 PROBE_SHARE = 0.001
 
 
-def busiest_users(rows: DataFrame) -> list[str]:
-    """The busy users. By their definition, there are at most ``PARTITION_PARTS`` per shuffle partition."""
+def _probe(rows: DataFrame) -> tuple[int, list[str]]:
+    """About how many rows have a user, and the busy users."""
     parts = PARTITION_PARTS * shuffle_partitions(rows)
     counts = rows.select("user_id").sample(PROBE_SHARE, seed=0).dropna().rollup("user_id").count()
     largest = dict(counts.where(F.col("count") >= BUSY_FROM * PROBE_SHARE).orderBy(F.desc("count")).take(parts + 1))
     total = largest.pop(None, 0)
-    return [user for user, count in largest.items() if count * parts >= total]
+    return round(total / PROBE_SHARE), [user for user, count in largest.items() if count * parts >= total]
+
+
+def busiest_users(rows: DataFrame) -> list[str]:
+    """The busy users. By their definition, there are at most ``PARTITION_PARTS`` per shuffle partition."""
+    return _probe(rows)[1]
 
 
 def per_user(rows: DataFrame, step: Step, *, for_busy: Step | None = None, probe: DataFrame | None = None) -> DataFrame:
@@ -39,11 +44,12 @@ def per_user(rows: DataFrame, step: Step, *, for_busy: Step | None = None, probe
     A step that only groups is safe for busy users as it is. One that runs a window over the user
     needs an equivalent ``for_busy``. If ``rows`` are costly to compute, name their source as ``probe``.
     """
-    busy = busiest_users(rows if probe is None else probe)
+    row_count, busy = _probe(rows if probe is None else probe)
     if not busy:
-        return step(rows.where(F.isnotnull("user_id")).repartition("user_id"))
+        return step(gather(rows.where(F.isnotnull("user_id")), row_count, "user_id"))
     is_busy = F.col("user_id").isin(busy)
-    return step(rows.where(~is_busy).repartition("user_id")).unionByName((for_busy or step)(rows.where(is_busy)))
+    ordinary = step(gather(rows.where(~is_busy), row_count, "user_id"))
+    return ordinary.unionByName((for_busy or step)(rows.where(is_busy)))
 
 
 def stored_history(ratings: DataFrame, to_pairs: Step, **aggregates: Column) -> DataFrame:
