@@ -55,3 +55,7 @@ def user_partitions(plan: str) -> int:
 def test_votes_are_vetted_in_small_tasks(run):
     work = run("vetted_movie_stats")
     assert work.task_rows < RATINGS / 7 and user_partitions(work.plan) >= 8
+
+
+def test_accounts_are_judged_in_small_tasks(run):
+    assert run("suspicious_raters").task_rows < RATINGS / 7
