@@ -59,3 +59,8 @@ def test_votes_are_vetted_in_small_tasks(run):
 
 def test_accounts_are_judged_in_small_tasks(run):
     assert run("suspicious_raters").task_rows < RATINGS / 7
+
+
+def test_the_cube_sorts_no_ratings_and_groups_them_in_small_tasks(run):
+    plan = run("genre_audience_cube").plan
+    assert "SortMergeJoin" not in plan and user_partitions(plan) >= 8
