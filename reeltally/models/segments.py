@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reeltally.operators.dimensions import explode_genres, genre_sets
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import attach, lookup
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.ratings import PAIR, usable
 from reeltally.operators.users import per_user
@@ -41,14 +41,18 @@ def taste_profiles(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
         shares = F.expr("transform(counts, own -> struct(own.code as code, own.count / total as share)) as profile")
         return per_user_counts.agg(counts, F.sum("count").alias("total")).select("user_id", shares)
 
-    found = per_user(lookup(usable(ratings, *PAIR), coded, "movie_id"), profiles, probe=ratings)
+    found = per_user(attach(usable(ratings, *PAIR), coded, "movie_id"), profiles, probe=ratings)
     return found.withColumn("features", _sparse_vector(codes.count(), F.col("profile.code"), F.col("profile.share")))
 
 
 def _first_centres(profiles: DataFrame, clusters: int, count: int, seed: int) -> np.ndarray:
     """Those of the ``count`` different profiles with the lowest hashes, which MLlib gets in one fixed order."""
-    distinct = profiles.groupBy("profile").agg(F.first("features").alias("features"), F.count("*").alias("users"))
-    drawn = materialize(distinct.orderBy(F.xxhash64(F.lit(seed), "profile"), "profile").limit(count), "drawn")
+    lot = F.xxhash64(F.lit(seed), "profile")
+    # Grouping sorts whole profiles, so the hashes alone first tell which can be drawn.
+    last_lot = profiles.select(lot.alias("lot")).distinct().orderBy("lot").limit(count).agg(F.max("lot")).first()[0]
+    contenders = profiles.where(lot <= last_lot).groupBy("profile")
+    distinct = contenders.agg(F.first("features").alias("features"), F.count("*").alias("users"))
+    drawn = materialize(distinct.orderBy(lot, "profile").limit(count), "drawn")
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=2e-3, weightCol="users")
     return np.array(kmeans.fit(drawn.coalesce(1).sortWithinPartitions("profile")).clusterCenters())
 

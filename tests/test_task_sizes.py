@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from reeltally.models.segments import taste_profiles
 from reeltally.operators import layout
 from reeltally.registry import all_queries
-from reeltally.sources.tables import table_path
+from reeltally.sources.tables import read_tables, table_path
 from tests.measuring import measured
 
 RATINGS = 120_000
@@ -64,3 +65,9 @@ def test_accounts_are_judged_in_small_tasks(run):
 def test_the_cube_sorts_no_ratings_and_groups_them_in_small_tasks(run):
     plan = run("genre_audience_cube").plan
     assert "SortMergeJoin" not in plan and user_partitions(plan) >= 8
+
+
+@pytest.mark.usefixtures("run")
+def test_taste_profiles_are_built_in_small_tasks(spark, data):
+    plan = taste_profiles(**read_tables(spark, data, "ratings", "movies"))._jdf.queryExecution().simpleString()
+    assert "SortMergeJoin [movie_id" not in plan and user_partitions(plan) >= 8
