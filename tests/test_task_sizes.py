@@ -71,3 +71,8 @@ def test_the_cube_sorts_no_ratings_and_groups_them_in_small_tasks(run):
 def test_taste_profiles_are_built_in_small_tasks(spark, data):
     plan = taste_profiles(**read_tables(spark, data, "ratings", "movies"))._jdf.queryExecution().simpleString()
     assert "SortMergeJoin [movie_id" not in plan and user_partitions(plan) >= 8
+
+
+def test_histories_are_packed_in_small_tasks(run):
+    plan = run("similar_movies").plan
+    assert "SortMergeJoin [movie_id" not in plan and user_partitions(plan) >= 8
