@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.models.segments import taste_profiles
 from reeltally.operators import layout
@@ -76,3 +77,8 @@ def test_taste_profiles_are_built_in_small_tasks(spark, data):
 def test_histories_are_packed_in_small_tasks(run):
     plan = run("similar_movies").plan
     assert "SortMergeJoin [movie_id" not in plan and user_partitions(plan) >= 8
+
+
+def test_a_task_gets_few_tiles_or_buckets_however_many_there_are(spark):
+    dealt = layout.deal(spark.range(100).selectExpr("int(id) as piece"), "piece", 100)
+    assert max(row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 4
