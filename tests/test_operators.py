@@ -18,6 +18,7 @@ from reeltally.operators.unseen import first_unseen
 from reeltally.operators.voting import ballots_from, best_voted
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import ODD_IDS, frame, table
+from tests.measuring import measured
 
 MOVIES = [*map(str, range(25)), *ODD_IDS]
 
@@ -127,6 +128,20 @@ def test_votes_equal_brute_force(spark, histories, entries, monkeypatch, long_hi
     assert_rows(best_voted(entries, ballots, 3), expected)
 
 
+def test_ballots_too_large_to_broadcast_are_not_copied_to_every_voter(spark, monkeypatch):
+    history = spark.range(20_000).selectExpr(
+        "string(id div 4) as user_id", "string(id % 397) as movie_id", "1d as weight", "4L as history_size"
+    )
+    entry = "struct(md5(string(id * 7 + n)) as candidate, double(pmod(hash(id, n), 999)) as strength)"
+    ballots = spark.range(397).selectExpr("string(id) movie_id", f"transform(sequence(1, 20), n -> {entry}) ballot")
+    expected = rows_of(best_voted(history, ballots, 2))
+    monkeypatch.setattr(voting, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(voting, "BUCKET_ROWS", 1_000)
+    with measured(spark) as work:
+        assert_rows(best_voted(history, ballots, 2), expected)
+    assert work.shuffled_bytes < 150 * 20_000
+
+
 @pytest.mark.parametrize("count", [3, 40])
 def test_unseen_movies_are_found_however_far_down(spark, count):
     ranks = range(1, 151)
