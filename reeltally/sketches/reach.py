@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.dates import month_label, month_number, year_label
 from reeltally.operators.dimensions import genre_sets
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import attach
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.ratings import PAIR, usable
 
@@ -23,7 +23,7 @@ def _rater_sketch() -> Column:
 
 
 def _by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    return lookup(usable(ratings, *PAIR), genre_sets(movies), "movie_id").withColumn("genre", F.explode("genres"))
+    return attach(usable(ratings, *PAIR), genre_sets(movies), "movie_id").withColumn("genre", F.explode("genres"))
 
 
 def approx_movie_reach(ratings: DataFrame) -> DataFrame:

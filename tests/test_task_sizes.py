@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.models.segments import taste_profiles
 from reeltally.operators import layout
 from reeltally.registry import all_queries
+from reeltally.sketches import reach
 from reeltally.sources.tables import read_tables, table_path
 from tests.measuring import measured
 
@@ -82,3 +83,11 @@ def test_histories_are_packed_in_small_tasks(run):
 def test_a_task_gets_few_tiles_or_buckets_however_many_there_are(spark):
     dealt = layout.deal(spark.range(100).selectExpr("int(id) as piece"), "piece", 100)
     assert max(row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 4
+
+
+def test_genre_audiences_are_sketched_without_sorting_ratings(spark, data, configure):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
+    )
+    plan = reach._by_genre(**read_tables(spark, data, "ratings", "movies"))._jdf.queryExecution().simpleString()
+    assert "SortMergeJoin" not in plan
