@@ -30,13 +30,18 @@ def piece_count(rows: DataFrame, work: int, work_per_piece: int) -> int:
     return max(ceil(work / work_per_piece / _cores(rows)), 1) * _cores(rows)
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether so many narrow rows may be sorted or grouped together."""
+    return row_count <= ROWS_PER_TASK
+
+
 def gather(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """Partition about ``row_count`` rows by the keys, into tasks of bounded size.
 
     Spark never adds to the session's number of partitions, and merges them by their compressed size, which for
     ratings means millions of rows. Only tables that fit into one task are left to it.
     """
-    if row_count <= ROWS_PER_TASK:
+    if fits_one_task(row_count):
         return rows.repartition(*keys)
     return rows.repartition(piece_count(rows, row_count, ROWS_PER_TASK), *keys)
 

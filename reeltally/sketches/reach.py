@@ -1,7 +1,7 @@
 """Distinct raters from HyperLogLog sketches, which are merged in place of lists of users.
 
 Per movie, only sketches are shuffled. Per genre that holds while the catalogue is small enough to broadcast;
-beyond that, every rating is shuffled once to meet its genres.
+beyond that, every rating is shuffled once to meet its genres. Monthly sketches of many ratings take one more shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import month_label, month_number, year_label
 from reeltally.operators.dimensions import genre_sets
 from reeltally.operators.joins import attach
+from reeltally.operators.layout import fits_one_task, gather
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.ratings import PAIR, usable
 
@@ -36,6 +37,9 @@ def approx_movie_reach(ratings: DataFrame) -> DataFrame:
 def monthly_genre_sketches(ratings: DataFrame, *, movies: DataFrame) -> DataFrame:
     """One sketch of ``raters`` per genre and month, to be stored and rolled up later."""
     dated = _by_genre(ratings.dropna(subset="rated_at").withColumn("month", month_number("rated_at")), movies)
+    # Spark sorts a task's rows when they feed more than a few sketches, so the tasks must be small.
+    if not fits_one_task(row_count := ratings.count()):
+        dated = gather(dated.select("user_id", "genre", "month"), row_count, "user_id", "genre", "month")
     return dated.groupBy("genre", "month").agg(_rater_sketch())
 
 

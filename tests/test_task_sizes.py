@@ -91,3 +91,9 @@ def test_genre_audiences_are_sketched_without_sorting_ratings(spark, data, confi
     )
     plan = reach._by_genre(**read_tables(spark, data, "ratings", "movies"))._jdf.queryExecution().simpleString()
     assert "SortMergeJoin" not in plan
+
+
+def test_monthly_sketches_are_filled_in_small_tasks(spark, data, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", RATINGS // 10)
+    sketches = reach.monthly_genre_sketches(**read_tables(spark, data, "ratings", "movies"))
+    assert user_partitions(sketches._jdf.queryExecution().simpleString()) >= 8
