@@ -5,16 +5,19 @@ it is guessed. One pass thus gives an honest guess for everyone, and the rows th
 show how accurate the guesses are.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.demographics import age_band_labels
 from reeltally.functions.scores import MIN_RATINGS
 from reeltally.operators.dimensions import audiences, explode_genres, genre_sets
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import attach, lookup
 from reeltally.operators.ranking import number_rows
-from reeltally.operators.ratings import rated_pairs
-from reeltally.operators.users import stored_history
+from reeltally.operators.ratings import PAIR, rated_pairs
+from reeltally.operators.users import per_user, stored_history
 from reeltally.scratch import materialize
 
 # A rater's genre shares are damped as if by this many further movies without a genre.
@@ -36,26 +39,30 @@ def suggest_movie_genres(
     listed = materialize(genre_sets(movies).where(F.size("genres") > 0), "genres")
     history = stored_history(ratings, rated_pairs)
     times, needed = F.col("count"), (F.col("history_size") - 1) * min_share
-    tastes = explode_genres(lookup(history, listed, "movie_id")).groupBy("user_id", "history_size", "genre").count()
     # A say is in whole millionths, so that sums of votes and any ties don't depend on the order of the rows.
     say = F.ceil(1e6 / (F.col("history_size") + GENRE_SMOOTHING))
-    backing = tastes.where(times >= needed).select(
-        "user_id",
-        "genre",
-        (times * say).alias("if_unlisted"),
-        F.when(times - 1 >= needed, (times - 1) * say).alias("if_listed"),
-    )
 
+    def backed(own: DataFrame, join: Callable = lambda left, right, key: left.join(right, key)) -> DataFrame:
+        tastes = explode_genres(own).groupBy("user_id", "history_size", "genre").count()
+        backing = tastes.where(times >= needed).select(
+            "user_id",
+            "genre",
+            (times * say).alias("if_unlisted"),
+            F.when(times - 1 >= needed, (times - 1) * say).alias("if_listed"),
+        )
+        return join(own.select(*PAIR), backing, "user_id")
+
+    described = attach(history, listed, "movie_id", "left")
     rated = history.groupBy("movie_id").count().where(times >= min_raters)
     known = materialize(rated.join(listed, "movie_id", "left").drop("count"), "rated_movies")
     ranking = number_rows(explode_genres(listed).groupBy("genre").count(), [F.desc("count"), F.desc("genre")])
     # One of the first n + 1 genres isn't among a movie's n, and beats all later ones that have no votes.
     fallbacks = known.withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull(F.size("genres")) + 1)))
-    options = lookup(history, backing, "user_id").unionByName(
+    options = per_user(described, backed, for_busy=partial(backed, join=lookup), probe=history).unionByName(
         lookup(fallbacks.withColumn("place", F.col("place").cast("bigint")), ranking, "place"), allowMissingColumns=True
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("if_listed", "if_unlisted")]
-    options = lookup(lookup(options.groupBy("movie_id", "genre").agg(*sums), ranking, "genre"), known, "movie_id")
+    options = attach(attach(options.groupBy("movie_id", "genre").agg(*sums), ranking, "genre"), known, "movie_id")
 
     is_own = F.array_contains("genres", F.col("genre")).eqNullSafe(True)
     votes, other_movies = F.when(is_own, F.col("if_listed")).otherwise(F.col("if_unlisted")), times - is_own.cast("int")

@@ -97,3 +97,7 @@ def test_monthly_sketches_are_filled_in_small_tasks(spark, data, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_TASK", RATINGS // 10)
     sketches = reach.monthly_genre_sketches(**read_tables(spark, data, "ratings", "movies"))
     assert user_partitions(sketches._jdf.queryExecution().simpleString()) >= 8
+
+
+def test_genres_are_backed_in_small_tasks(run):
+    assert user_partitions(run("suggest_movie_genres").plan) >= 8
