@@ -10,10 +10,11 @@ in common meet, and yet no qualifying pair is missed.
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import every_slice, lookup, own_slice, slice_count
+from reeltally.operators.joins import attach, every_slice, lookup, own_slice, slice_count
+from reeltally.operators.layout import gather
 from reeltally.operators.ratings import rated_pairs
 from reeltally.operators.users import number_per_user, per_user
 from reeltally.scratch import materialize
@@ -55,7 +56,7 @@ def _fold_copies(rated: DataFrame, min_movies: int) -> DataFrame:
     accounts = rated.groupBy("user_id").agg(F.count("*").alias("size"), _set_hash()).where(F.col("size") >= min_movies)
     firsts = accounts.groupBy("size", "hash").agg(F.min("user_id").alias("set"))
     proposed = materialize(lookup(accounts, firsts, ["size", "hash"]).drop("hash"), "copies")
-    claimed = lookup(rated, proposed.where("user_id <> set"), "user_id")
+    claimed = attach(rated, proposed.where("user_id <> set"), "user_id")
     unmatched = lookup(claimed, rated.selectExpr("user_id as set", "movie_id"), ["set", "movie_id"], "left_anti")
     differing = unmatched.selectExpr("user_id", "user_id as own_set").distinct()
     folded = proposed.join(differing, "user_id", "left")
@@ -66,7 +67,7 @@ def _fold_copies(rated: DataFrame, min_movies: int) -> DataFrame:
 def _rarest_first(rated: DataFrame, sets: DataFrame) -> DataFrame:
     """The movies of each ``set``, with their ``place`` from the least to the most rated."""
     popularity = rated.groupBy("movie_id").agg(F.count("*").alias("popularity"))
-    elements = lookup(lookup(rated, sets.selectExpr("set as user_id", "size"), "user_id"), popularity, "movie_id")
+    elements = attach(attach(rated, sets.selectExpr("set as user_id", "size"), "user_id"), popularity, "movie_id")
     ordered = number_per_user(elements, ["popularity", "movie_id"], probe=rated)
     return ordered.selectExpr("user_id as set", "size", "movie_id", "place")
 
@@ -103,8 +104,11 @@ def _signatures(elements: DataFrame, threshold: Fraction, width: int) -> DataFra
 
 def _meetings(signatures: DataFrame) -> DataFrame:
     """The pairs of sets with a signature in common that counts for the first as the smaller."""
-    counts = signatures.groupBy("signature").agg(F.count_if("as_smaller").alias("crowd"), F.count("*").alias("sets"))
-    shared = materialize(lookup(signatures, counts.where("crowd > 0 and sets > 1").drop("sets"), "signature"), "shared")
+    # Nearly all signatures are unique, so counting them before their shuffle would only add a second one.
+    equal = Window.partitionBy("signature")
+    counts = {"crowd": F.count_if("as_smaller").over(equal), "sets": F.count("*").over(equal)}
+    counted = gather(signatures, signatures.count(), "signature").withColumns(counts)
+    shared = materialize(counted.where("crowd > 0 and sets > 1").drop("sets"), "shared")
     smaller, larger = (
         _suffixed(rows.drop("as_smaller"), side, "set", "size")
         for side, rows in (("a", shared.where("as_smaller")), ("b", shared))

@@ -130,3 +130,11 @@ def test_a_crowd_around_few_movies_is_hardly_paired_up(spark):
     with measured(spark) as work:
         lookalikes.lookalike_raters(table(spark, "ratings", ratings)).count()
     assert work.shuffled_rows < 30 * len(ratings)
+
+
+def test_signatures_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    signatures = spark.range(9_000).selectExpr("id as set", "10 as size", "id % 8990 signature", "true as as_smaller")
+    with measured(spark) as work:
+        assert lookalikes._meetings(signatures).count() == 40
+    assert work.shuffled_rows < 10_000
