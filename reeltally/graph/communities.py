@@ -2,15 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.graph.bipartite import RatingGraph
 from reeltally.operators.joins import lookup
+from reeltally.operators.layout import gather
 from reeltally.operators.ratings import rated_pairs
 
 log = logging.getLogger(__name__)
 
+# The links of a user or movie meet in one task up to this number.
+GATHERED_LINKS = 50_000
+
 
 def _seed_users(graph: RatingGraph) -> DataFrame:
     """Start each user with the least hash of their movies: two users start together as likely as those overlap."""
@@ -21,15 +25,30 @@ def _follow(graph: RatingGraph, members: DataFrame, followers: DataFrame) -> Dat
     """Put each follower in the community where it has the most links to members beyond chance.
 
     One table holds users and the other movies. Each begins with their id, and has their ``degree``.
+    An ordinary follower's links are shuffled once. Those of a hit are counted where they lie, and stay spread.
     """
     side, other_side = members.columns[0], followers.columns[0]
     shares = members.groupBy("community").agg((F.sum("degree") / graph.link_count).alias("share"))
     links = graph.spread(lookup(members, shares, "community"), side)
-    options = links.groupBy(other_side, "community", "share").agg(F.count("*").alias("links"))
-    surplus = (F.col("links") - F.col("degree") * F.col("share")).alias("surplus")
-    weighed = lookup(options, followers.select(other_side, "degree"), other_side).groupBy(other_side, "degree")
-    chosen = weighed.agg(F.max(F.struct(surplus, "community", "links")).alias("best"))
-    return chosen.select(other_side, "degree", "best.*")
+    links = links.select(other_side, "community", "share")
+
+    def options(own: DataFrame) -> DataFrame:
+        return own.groupBy(own.columns).agg(F.count("*").alias("links"))
+
+    def chosen(weighed: DataFrame) -> DataFrame:
+        surplus = (F.col("links") - F.col("degree") * F.col("share")).alias("surplus")
+        best = weighed.groupBy(other_side, "degree").agg(F.max(F.struct(surplus, "community", "links")).alias("best"))
+        return best.select(other_side, "degree", "best.*")
+
+    def chosen_in_place(own: DataFrame) -> DataFrame:
+        degree = F.sum("links").over(Window.partitionBy(other_side))
+        return chosen(options(gather(own, graph.link_count, other_side)).withColumn("degree", degree))
+
+    if graph.top_degree(other_side) <= GATHERED_LINKS:
+        return chosen_in_place(links)
+    hot = F.broadcast(followers.where(F.col("degree") > GATHERED_LINKS).select(other_side, "degree"))
+    of_hot = chosen(options(links.join(hot, other_side, "left_semi")).join(hot, other_side))
+    return chosen_in_place(links.join(hot, other_side, "left_anti")).union(of_hot)
 
 
 def movie_communities(ratings: DataFrame, *, min_gain: float = 0.005) -> DataFrame:

@@ -5,13 +5,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.equivalent_sql import statement
-from reeltally.graph import bipartite, core, lookalikes, queries
+from reeltally.graph import bipartite, communities, core, lookalikes, queries
 from reeltally.graph.communities import movie_communities
 from reeltally.graph.components import connected_components
 from reeltally.graph.core import dense_rating_core
-from tests.comparing import assert_matches_sql, assert_rows, examine
+from tests.comparing import assert_matches_sql, assert_rows, examine, rows_of
 from tests.made_up import rating, table
 from tests.measuring import measured
 
@@ -86,6 +87,20 @@ def test_communities_follow_audiences_despite_a_universal_hit(spark):
     assert len({(row.movie_id[0], row.community_id) for row in found}) == len({row.community_id for row in found}) == 3
 
 
+def test_a_turn_shuffles_each_link_once_and_hits_choose_alike(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = spark.range(20_000).selectExpr("string(id % 499) as user_id", "string(int(sqrt(id))) as movie_id")
+    with bipartite.RatingGraph(links) as graph:
+        users = graph.state.save(graph.vertices("user_id").withColumn("community", F.xxhash64("user_id") % 900))
+        movies = graph.state.save(graph.vertices("movie_id"))
+        graph.spread(users, "user_id").count()
+        with measured(spark) as work:
+            expected = rows_of(communities._follow(graph, users, movies))
+        assert work.shuffled_rows < 26_000
+        monkeypatch.setattr(communities, "GATHERED_LINKS", 100)
+        assert_rows(communities._follow(graph, users, movies), expected)
+
+
 @pytest.mark.parametrize("min_similarity", [0.5, 0.7, 1.0])
 def test_lookalikes_equal_brute_force(spark, monkeypatch, min_similarity):
     monkeypatch.setattr(lookalikes, "SLICE_ROWS", 4)
