@@ -19,7 +19,7 @@ def _settled_log(spark: SparkSession) -> Path:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Gives an object that has the block's figures after it. ``task_rows`` is the most that a task got from shuffles."""
+    """Gives an object with the block's figures after it. ``task_rows`` is the most a task got from shuffles."""
     work, start = SimpleNamespace(), _settled_log(spark).stat().st_size
     yield work
     with _settled_log(spark).open("rb") as log:
