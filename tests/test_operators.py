@@ -110,6 +110,17 @@ def test_shared_raters_equal_brute_force(spark, histories, entries, monkeypatch,
     assert_rows(shared_raters(entries, 6, involving=wanted and frame(spark, movie_id=wanted)), expected)
 
 
+def test_a_history_doesnt_travel_to_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TILE_WORK", 60_000)
+    rated = spark.range(30_000).selectExpr("string(id div 150) user_id", "string(pmod(hash(id), 3000)) movie_id")
+    history = users.stored_history(rated, lambda rows: rows.distinct()).withColumn("weight", F.lit(1.0))
+    both = history.join(history.select("user_id", F.col("movie_id").alias("other")), "user_id")
+    expected = rows_of(both.groupBy("movie_id", "other").count().where("movie_id != other and count >= 5"))
+    with measured(spark) as work:
+        assert_rows(shared_raters(history, 5).select("movie_id", "other_movie_id", "common"), expected)
+    assert expected and work.shuffled_bytes < 100 * 30_000
+
+
 @pytest.mark.parametrize("long_history", [0, 8, 1_000], ids=["shuffled", "mixed", "in memory"])
 def test_votes_equal_brute_force(spark, histories, entries, monkeypatch, long_history):
     monkeypatch.setattr(voting, "LONG_HISTORY", long_history)

@@ -160,6 +160,24 @@ def test_between_sweeps_a_micro_batch_learns_from_its_own_users(spark, tmp_path)
     assert FreshRecommendations(spark, feed.folder).sweeps.versions() == {0}
 
 
+def test_a_sweep_counts_a_pair_once_and_leaves_no_lists_to_reconcile(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "recommendations")
+    feed.deliver([*(rating(user, movie, 5.0) for user in range(6) for movie in "ab"), rating("convert", "a", 1.0)])
+    feed.run()
+    feed.deliver([rating("convert", "a", 5.0), rating("fan", "a", 5.0), rating("critic", "a", 1.0)])
+    lists = feed.run()
+    scores = {user: score for user, _, _, score in rows_of(lists)}
+    assert scores["convert"] == scores["fan"] == 2 * scores["critic"] > 0
+    assert "Join" not in lists._jdf.queryExecution().simpleString()
+
+
+def test_scattered_ratings_dont_reach_the_state_in_a_row_per_slice(spark, tmp_path):
+    ratings = spark.range(0, 8_000, 1, 40).selectExpr("string(id % 200) user_id", "string(id) movie_id", "4d rating")
+    with measured(spark) as work:
+        assert len(FreshRecommendations(spark, str(tmp_path)).transform(ratings).collect()) == 8_000
+    assert work.shuffled_rows < 1.5 * 8_000
+
+
 @pytest.mark.parametrize("job", ["vote-stats", "first-copies", "sessions", "recommendations"])
 def test_a_micro_batch_reads_no_more_from_a_longer_history(spark, tmp_path, job):
     def rows_read(users: int) -> int:

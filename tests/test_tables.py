@@ -38,6 +38,14 @@ def test_upserts_and_deletions_lie_over_the_snapshot(spark, tmp_path):
     assert_rows(table.read(matching=frame(spark, key="ccdb")), [("b", 20), ("c", 3)])
 
 
+def test_an_unreconciled_read_has_every_row_since_the_last_snapshot(spark, tmp_path):
+    table = keyed(spark, tmp_path)
+    table.replace(frame(spark, key="z", total=[9]))
+    table.replace(frame(spark, key="ab", total=[1, 2]))
+    table.upsert(frame(spark, key="ab", total=[0, 20], deleted=[True, False]))
+    assert_rows(table.read_unreconciled(), [("a", 1), ("b", 2), ("b", 20)])
+
+
 def test_an_unfinished_write_is_invisible(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.replace(frame(spark, key="a", total=[1]))
