@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.models.segments import taste_profiles
-from reeltally.operators import layout
+from reeltally.operators import layout, voting
 from reeltally.registry import all_queries
 from reeltally.sketches import reach
 from reeltally.sources.tables import read_tables, table_path
@@ -85,6 +85,22 @@ def test_a_task_gets_few_tiles_or_buckets_however_many_there_are(spark):
     assert max(row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 4
 
 
+def test_a_task_holds_no_shuffled_ballot_twice(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history = spark.range(40_000).selectExpr(
+        "string(id div 4) as user_id", "string(id % 97) as movie_id", "1d as weight", "4L as history_size"
+    )
+    entry = "struct(string(-id - n) as candidate, double(n) as strength)"
+    ballots = spark.range(97).selectExpr("string(id) movie_id", f"transform(sequence(1, 3), n -> {entry}) ballot")
+    expected = sorted(voting.best_voted(history, ballots, 2).collect())
+    monkeypatch.setattr(voting, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(voting, "BUCKET_ROWS", 300)
+    monkeypatch.setattr(voting, "SHARING_FACTOR", 2)
+    with measured(spark) as work:
+        assert sorted(voting.best_voted(history, ballots, 2).collect()) == expected
+    assert work.task_rows < 1_000
+
+
 def test_genre_audiences_are_sketched_without_sorting_ratings(spark, data, configure):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
