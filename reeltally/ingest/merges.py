@@ -46,24 +46,28 @@ def take_filled(delivered: Column, stored: Column) -> Column:
     return F.when(delivered.cast("string") != "", delivered).otherwise(stored)
 
 
-def decide_merge(current: DataFrame, delivery: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
-    """A written table of each delivered id's merged row and ``action``. The id is the first column of ``current``.
+def decide_merge(
+    current: DataFrame, delivery: DataFrame, choose: Callable[[Column, Column], Column], *, whole: bool = False
+) -> DataFrame:
+    """Each delivered id's merged row and ``action``. The id is the first column of ``current``.
 
-    For an id on both sides, ``choose`` picks each value from the delivered and the stored one.
+    For an id on both sides, ``choose`` picks each value from the delivered and the stored one. With ``whole``,
+    the ids that weren't delivered are retained, so that the one join gives the whole merged table.
     """
     key, *columns = current.columns
     delivered, stored, merged = F.col("delivered"), F.col("stored"), F.col("merged")
     new = one_row_per_key(delivery.select(key, *columns), key).select(key, F.struct(*columns).alias("delivered"))
-    both = new.join(current.select(key, F.struct(*columns).alias("stored")), key, "left")
+    both = new.join(current.select(key, F.struct(*columns).alias("stored")), key, "full" if whole else "left")
     chosen = F.struct(*(choose(delivered[column], stored[column]).alias(column) for column in columns))
-    action = F.when(stored.isNull(), "inserted").when(merged.eqNullSafe(stored), "unchanged").otherwise("updated")
-    both = both.withColumn("merged", F.when(stored.isNull(), delivered).otherwise(chosen))
-    return materialize(both.select(key, "merged.*", action.alias("action")), "merge")
+    action = F.when(stored.isNull(), "inserted").when(delivered.isNull(), "retained")
+    action = action.when(merged.eqNullSafe(stored), "unchanged").otherwise("updated")
+    row = F.when(stored.isNull(), delivered).when(delivered.isNull(), stored).otherwise(chosen)
+    return both.withColumn("merged", row).select(key, "merged.*", action.alias("action"))
 
 
 def _merge_dimension(table: KeyedTable, delivery: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
     """Upsert a delivery and return the merged table with the ``action`` taken on each row."""
-    decided = decide_merge(table.read(), delivery, choose)
+    decided = materialize(decide_merge(table.read(), delivery, choose), "merge")
     table.upsert(decided.where(F.col("action") != "unchanged"))
     return table.read().join(decided.select(*table.keys, "action"), table.keys, "left").fillna({"action": "retained"})
 

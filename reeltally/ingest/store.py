@@ -22,7 +22,7 @@ from reeltally.ingest.restatement import FIGURES_SCHEMA, Change, restate_figures
 from reeltally.operators.dimensions import one_row_per_key
 from reeltally.operators.joins import lookup
 from reeltally.quality.files import misplaced_files
-from reeltally.scratch import scope
+from reeltally.scratch import materialize, scope
 from reeltally.sinks.versioned import AppendTable, no_rows
 from reeltally.sources.parsing import parse_movies, parse_users
 from reeltally.sources.tables import SCHEMAS
@@ -102,14 +102,17 @@ class RatingStore:
         """
         offered = {"ratings": ratings, "movies": movies, "users": users}
         lines = {name: read_lines(self.spark, paths) for name, paths in offered.items()}
-        digests = [rows.agg(content_digest("file_name", "line_text")).first for rows in lines.values()]
-        delivery, entered = " ".join(str(row[0]) for row in side_by_side(self.spark, digests)), self._entered()
-        old = Release(self.spark, self.path, list(entered.values()))
-        if delivery in entered:
-            return Release(self.spark, self.path, old.names[: list(entered).index(delivery) + 1])
-
-        new = old.successor()
-        held_back = new.write("held_back", misplaced_files(**lines).where("misplaced"))
+        with scope(self.spark):
+            # A digest is a sum over lines, so those of the files add up to that of their input.
+            checked = materialize(misplaced_files(**lines, digest=content_digest("file_name", "line_text")), "checked")
+            digests = dict(checked.groupBy("input").sum("digest").collect())
+            delivery, entered = " ".join(str(digests.get(name)) for name in offered), self._entered()
+            old = Release(self.spark, self.path, list(entered.values()))
+            if delivery in entered:
+                return Release(self.spark, self.path, old.names[: list(entered).index(delivery) + 1])
+
+            new = old.successor()
+            held_back = new.write("held_back", checked.where("misplaced"))
         refused = {name: held_back.where(F.col("input") == name).select("file_name") for name in offered}
 
         def add_ratings() -> DataFrame:
@@ -120,12 +123,10 @@ class RatingStore:
 
         def merge(name: str, parse: Callable, choose: Callable) -> Change:
             before, accepted = old.read(name), lookup(lines[name], refused[name], "file_name", "left_anti")
-            decided = decide_merge(before, parse(accepted), choose).drop("action")
-            return Change(before, new.write(name, before.join(decided, before.columns[0], "left_anti").union(decided)))
+            return Change(before, new.write(name, decide_merge(before, parse(accepted), choose, whole=True)))
 
-        with scope(self.spark):
-            merges = [("movies", parse_movies, take_delivered), ("users", parse_users, take_filled)]
-            added, catalog, raters = side_by_side(self.spark, [add_ratings, *(partial(merge, *how) for how in merges)])
+        merges = [("movies", parse_movies, take_delivered), ("users", parse_users, take_filled)]
+        added, catalog, raters = side_by_side(self.spark, [add_ratings, *(partial(merge, *how) for how in merges)])
         new.write("figures", restate_figures(old.read("ratings"), added, movies=catalog, users=raters))
         self._enter(new, delivery)
         return new

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.demographics import gender_code
@@ -41,11 +41,12 @@ def input_line_audit(
     return verdicts.groupBy("input", "file_name", "verdict").agg(F.count("*").alias("line_count"))
 
 
-def misplaced_files(*, ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+def misplaced_files(*, ratings: DataFrame, movies: DataFrame, users: DataFrame, **aggregates: Column) -> DataFrame:
     """Tell what most lines of each file look like, and flag the files handed to another input.
 
-    The arguments are tables of lines. A users file passed as movies would otherwise load without
-    complaint, and give a report in which every title is M or F.
+    The inputs are tables of lines. A users file passed as movies would otherwise load without
+    complaint, and give a report in which every title is M or F. Each file also gets the named
+    aggregates over its lines, which spares a caller another pass.
     """
     lines = _stacked("file_name", "line_text", ratings=ratings, movies=movies, users=users)
     shape = (
@@ -57,11 +58,12 @@ def misplaced_files(*, ratings: DataFrame, movies: DataFrame, users: DataFrame)
     per_file = shaped.groupBy("input", "file_name").agg(
         F.count_if(trim("line_text") != "").alias("line_count"),
         *(F.count_if(F.col("shape") == name).alias(name) for name in INPUTS),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     looks_like = F.coalesce(*(F.when(F.col(name) * 2 > F.col("line_count"), name) for name in INPUTS))
     misplaced = F.coalesce(looks_like != F.col("input"), F.lit(False))
     return per_file.select(
-        "input", "file_name", "line_count", looks_like.alias("looks_like"), misplaced.alias("misplaced")
+        "input", "file_name", "line_count", looks_like.alias("looks_like"), misplaced.alias("misplaced"), *aggregates
     )
 
 

@@ -2,11 +2,14 @@
 
 import pytest
 
+from reeltally.ingest.ledger import content_digest
 from reeltally.ingest.movie_stats import StoredMovieStats
 from reeltally.ingest.store import TABLES, RatingStore
 from reeltally.ingest.updates import apply_delivery, update_history
+from reeltally.sources.text_files import read_lines
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import rating, table, write_text
+from tests.measuring import measured
 from tests.stopping import stopped_at_write
 
 
@@ -58,6 +61,51 @@ def test_a_later_delivery_skips_known_rating_files_but_takes_new_catalogue_lines
         store.seed(**{name: table(spark, name, []) for name in delivery})
 
 
+def test_delivered_lines_are_read_once_to_check_and_once_to_load(spark, tmp_path, delivery):
+    write_text(tmp_path / "ratings/first.txt", [f"{user}, a, 4.0" for user in range(2_000)])
+    with measured(spark) as work:
+        RatingStore(spark, f"{tmp_path}/store").apply(**delivery)
+    # The figures read the loaded ratings once more.
+    assert work.read_rows < 3.1 * 2_000
+
+
+def test_stored_users_are_read_once_to_merge(spark, tmp_path, delivery):
+    store, users = RatingStore(spark, f"{tmp_path}/store"), [(str(user), "F", 30) for user in range(2_000)]
+    store.seed(table(spark, "ratings", []), movies=table(spark, "movies", []), users=table(spark, "users", users))
+    with measured(spark) as work:
+        store.apply(**delivery)
+    # The figures read the old and the new users once more.
+    assert work.read_rows < 3.1 * 2_000
+
+
+def test_a_delivery_retains_what_it_does_not_name_through_nulls_and_repeats(spark, tmp_path, delivery):
+    store = RatingStore(spark, f"{tmp_path}/store")
+    movies = [("a", "A", ["War"]), ("b", None, None), ("c", "C", [None]), ("c", "C", [None]), (None, "X", [])]
+    users = [("1", "M", 34, "4"), ("3",), ("4", "F", 20), ("4", "M", None), (None, "F", 50)]
+    store.seed(table(spark, "ratings", []), movies=table(spark, "movies", movies), users=table(spark, "users", users))
+    write_text(tmp_path / "users/more.txt", ["2, F, 21", "2, F, 21", "", ", M, n/a"])
+    release = store.apply(**delivery)
+    assert_rows(release.read("movies"), [("a", "A (1999)", ["Comedy"]), ("b", None, None), ("c", "C", [None])])
+    assert_rows(
+        release.read("users").drop("zip_code"),
+        [
+            ("", "M", None, None),
+            ("1", "M", 35, "4"),
+            ("2", "F", 21, None),
+            ("3", None, None, None),
+            ("4", "M", None, None),
+        ],
+    )
+
+
+def test_a_delivery_is_known_by_the_digests_of_its_whole_inputs_even_empty_ones(spark, tmp_path, delivery):
+    write_text(tmp_path / "users/users.txt", [])
+    RatingStore(spark, f"{tmp_path}/store").apply(**delivery)
+    whole = [read_lines(spark, path).agg(content_digest("file_name", "line_text")) for path in delivery.values()]
+    entered = spark.read.parquet(f"{tmp_path}/store/releases").select("delivery")
+    assert_rows(entered, [(" ".join(str(digest.first()[0]) for digest in whole),)])
+
+
 def test_different_files_of_one_name_are_refused(spark, tmp_path):
     paths = [write_text(tmp_path / month / "ratings_1.txt", [f"1, {month}, 4.0"]) for month in ("feb", "jan")]
     with pytest.raises(FileExistsError, match="feb/ratings_1.txt and .*jan/ratings_1.txt"):
