audience_recommendations: shuffle ratings only once

Symptom: audience_recommendations shuffled 348 MB for 0.06 GB of input.
Evidence: After the join with users for the means (92 MB), all 5 million ratings were shuffled by user (83 MB) and by movie (90 MB) to find seen movies, though only those near the top of a ranking can change a list.
Fix: Ratings are first filtered by the heads of the eight rankings, a broadcast of fixed size; users who may have seen a whole head are still searched in full, and the means are written once instead of summed again for the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 470 s, shuffle 3.06 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.68 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 3374 -> 1694 s, shuffle 19.76 -> 8.05 GB, spill 0.30 -> 0.00 GB, read 5.59 -> 4.07 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 948 -> 608 MB; with hot keys, at 1 GB of input CPU 752 -> 646 s, shuffle 2.73 -> 1.20 GB, spill 0.09 -> 0.08 GB, read 0.88 -> 0.97 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.scores import MIN_RATINGS, avg_rating
 from reeltally.operators.cooccurrence import shared_raters
 from reeltally.operators.dimensions import audiences
+from reeltally.operators.joins import narrowed_to
 from reeltally.operators.ranking import best_rated_first, number_within
 from reeltally.operators.ratings import PAIR, usable, viewing_history
 from reeltally.operators.unseen import first_unseen
@@ -14,6 +15,9 @@ from reeltally.operators.voting import ballots_from, best_voted
 from reeltally.plans.audiences import AUDIENCE, audience_movie_totals
 from reeltally.scratch import materialize
 
+# The head of a ranking has this many places beyond the length of a list. The lists don't depend on it.
+SPARE_PLACES = 256
+
 
 def also_liked_recommendations(
     ratings: DataFrame, *, count: int = 10, neighbours: int = 20, min_common: int = MIN_RATINGS
@@ -30,14 +34,37 @@ def also_liked_recommendations(
     return best.withColumn("score", F.col("score").cast("bigint"))
 
 
+def _with_history_size(members: DataFrame, seen: DataFrame) -> DataFrame:
+    activity = seen.groupBy("user_id").agg(F.count("*").alias("history_size"))
+    return materialize(members.join(activity, "user_id", "left").fillna(0), "sized_members")
+
+
+def _unseen_in_audience(members: DataFrame, ranking: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+    """:func:`first_unseen` in each member's audience, without shuffling the ratings that can't change a list.
+
+    Whoever has at most ``SPARE_PLACES`` ratings in the heads of the rankings finds a full list there, whatever else
+    they rated. Only the other, avid users are searched with their whole history in the whole ranking.
+    """
+    head = materialize(ranking.where(F.col("rank") <= SPARE_PLACES + count), "head")
+    # There is one head per gender and age band, so the broadcast has a fixed size.
+    seen_in_head = materialize(seen.join(F.broadcast(head.select("movie_id")), "movie_id", "left_semi"), "seen")
+    sized, is_avid = _with_history_size(members, seen_in_head), F.col("history_size") > SPARE_PLACES
+    picks = first_unseen(sized.where(~is_avid), head, seen_in_head, count, AUDIENCE)
+    avid = sized.where(is_avid).drop("history_size")
+    if avid.isEmpty():
+        return picks
+    history = materialize(narrowed_to(seen, avid, "user_id"), "history")
+    return picks.unionByName(first_unseen(_with_history_size(avid, history), ranking, history, count, AUDIENCE))
+
+
 def audience_recommendations(
     ratings: DataFrame, *, users: DataFrame, count: int = 5, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
     """For each user with a gender and an age, rater or not, the unseen movies that their peers rate best."""
-    seen = usable(ratings, *PAIR).select(*PAIR)
-    activity = seen.groupBy("user_id").agg(F.count("*").alias("history_size"))
-    members = materialize(audiences(users).dropna().join(activity, "user_id", "left").fillna(0), "members")
+    members = materialize(audiences(users).dropna(), "members")
     stats = audience_movie_totals(ratings, members).where(F.col("rating_count") >= min_ratings)
-    ranking = number_within(stats.select(*AUDIENCE, "movie_id", avg_rating()), AUDIENCE, best_rated_first(), "rank")
-    picks = first_unseen(members, ranking, seen, count, AUDIENCE)
+    # Ranking samples its rows before it sorts them, which would add up the totals twice.
+    means = materialize(stats.select(*AUDIENCE, "movie_id", avg_rating()), "means")
+    ranking = number_within(means, AUDIENCE, best_rated_first(), "rank")
+    picks = _unseen_in_audience(members, ranking, usable(ratings, *PAIR).select(*PAIR), count)
     return picks.select("user_id", "place", "movie_id", F.col("avg_rating").alias("audience_avg"))
