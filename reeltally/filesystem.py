stream_drop_redeliveries: write first copies only once

Symptom: stream_drop_redeliveries wrote every micro-batch to an intermediate table, then read nearly all of it back to write it again.
Evidence: On 5 million ratings, two stages did nothing but copy 4.89 million first copies from the intermediate table into the stored one.
Fix: The micro-batch is written split into passed and set-aside rows, without a sort, and the passed files are moved into the table's new commit; across file systems they are rewritten as before. State and checkpoints are unchanged.
Effect: at 1 GB of input CPU 1237 -> 1081 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.36 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10565 -> 7719 s, shuffle 8.42 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 35.17 -> 28.79 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1120 -> 1089 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.32 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -39,6 +40,15 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def move(spark: SparkSession, folder: str, target: str) -> bool:
+    """Give a folder a new path. False if its file system doesn't reach there or refuses, as across mount points."""
+    (system, old), (target_system, new) = locate(spark, folder), locate(spark, target)
+    try:
+        return system.getUri() == target_system.getUri() and system.mkdirs(new.getParent()) and system.rename(old, new)
+    except Py4JJavaError:
+        return False
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, location = locate(spark, path)

@@ -13,6 +13,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from posixpath import basename, dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,7 @@ from reeltally.session import lent_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -82,15 +85,34 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return lent_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     with freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
-    """Compute the rows once and return them as a scan of a written table."""
-    return _write_and_read(rows, f"{work_folder(rows.sparkSession, purpose)}/rows")
+def materialize(rows: DataFrame, purpose: str = "table", *, split_by: str | None = None) -> DataFrame:
+    """Compute the rows once and return them as a scan of a written table.
+
+    ``split_by`` names a boolean column. Each of its values gets a folder of its own, a *part* such as ``flag=true``.
+    """
+    path = f"{work_folder(rows.sparkSession, purpose)}/rows"
+    if split_by is None:
+        return _write_and_read(rows, path)
+    # A task would sort its rows by the column, unless it may open more files than that has values.
+    with lent_settings(rows.sparkSession, {OPEN_FILES_SETTING: "4"}):
+        return _write_and_read(rows, path, split_by)
+
+
+def move_part(rows: DataFrame, part: str, target: str) -> bool:
+    """Move a part of the split table that the rows are read from, and tell whether that could be done.
+
+    Only the intermediate tables of the current :func:`scope` give up their files.
+    """
+    own = _scope_folder.get()
+    folders = {dirname(unquote(file)) for file in rows.inputFiles()}
+    found = [folder for folder in folders if own and basename(own) in folder and basename(folder) == part]
+    return len(found) == 1 and filesystem.move(rows.sparkSession, found[0], target)
 
 
 @contextmanager

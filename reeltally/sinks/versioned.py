@@ -1,7 +1,7 @@
 """Parquet tables that take appends and upserts without ever showing a half-finished write.
 
 Every write goes to a new folder ``commit=<version>-<kind>-<attempt>`` and counts from the moment
-Spark marks that folder complete. Nothing is renamed or overwritten, so:
+Spark marks that folder complete. Nothing in a table is renamed or overwritten, so:
 
 * a stopped write leaves the table as it was, on object stores too;
 * writing a version that exists does nothing, which makes retries and replayed batches harmless;
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally import filesystem
-from reeltally.scratch import materialize, scope
+from reeltally.scratch import materialize, move_part, scope
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -82,13 +82,18 @@ class VersionedTable:
             found.append(Commit(int(version), kind, folder))
         return sorted(found)
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, version: int | None, kind: str, partition_by: Sequence[str] = (), part: str | None = None
+    ) -> None:
         version = self.next_version() if version is None else version
         name = f"{version:012d}-{kind}"
         if self._find(f"{name}-*"):
             return
         folder = f"{self.path}/commit={name}-{uuid.uuid4().hex}"
-        rows.write.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
+        moved = part and not partition_by and move_part(rows, part, folder)
+        # Once the files are in place, a write of no rows marks the folder complete.
+        writer = rows.limit(0).write.mode("append") if moved else rows.write
+        writer.options(**filesystem.MARK_SUCCESS).partitionBy(*partition_by).parquet(folder)
         self._own_commits.append(Commit(version, kind, folder))
         if self._remembered is not None:
             insort(self._remembered, self._own_commits[-1])
@@ -109,12 +114,16 @@ class AppendTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add the rows. Rebalancing gives a small partition one file and spreads a huge one over many."""
+    def append(self, rows: DataFrame, version: int | None = None, *, part: str | None = None) -> None:
+        """Add the rows. Rebalancing gives a small partition one file and spreads a huge one over many.
+
+        If the rows are one whole ``part`` of a split intermediate table, name it. Where they can be, its files
+        are then moved here instead of being read and written again, and the intermediate table loses them.
+        """
         rows = rows.select(*self.columns)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        self._write(rows, version, CHANGES, self.partition_by)
+        self._write(rows, version, CHANGES, self.partition_by, part)
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """All rows, or those of the versions below ``before``."""

@@ -66,6 +66,7 @@ class FirstCopies(RememberingJob):
     """
 
     needs_rising_batches = True
+    split_by = "passes"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -80,7 +81,7 @@ class FirstCopies(RememberingJob):
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.set_aside.append(batch.where("not passes"), version)
-        self.passed.append(batch.where("passes"), version)
+        self.passed.append(batch.where("passes"), version, part="passes=true")
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -102,7 +102,10 @@ class RememberingJob(StreamJob):
 
     output_mode = "update"
 
+    # The boolean column, if any, by which write_batch shares out the rows between tables.
+    split_by: str | None = None
+
     def _process(self, batch: DataFrame, version: int) -> None:
         with scope(self.spark):
             # The state store advances when the batch is computed, which has to happen once and in full.
-            self.write_batch(materialize(batch, "arrived"), version)
+            self.write_batch(materialize(batch, "arrived", split_by=self.split_by), version)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from reeltally import filesystem
 from reeltally.equivalent_sql import statement
 from reeltally.session import STATE_SETTINGS
 from reeltally.sources.tables import table_path
@@ -128,6 +129,30 @@ def test_unrecognisable_rows_are_set_aside(spark, tmp_path):
     assert_rows(FirstCopies(spark, feed.folder).set_aside.read(), incomplete)
 
 
+def test_first_copies_are_not_read_back_to_be_stored(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "first-copies")
+    feed.deliver([rating(None, 1, 3.0), *(rating(user, 1, 3.0) for user in range(2_000))])
+    with measured(spark) as work:
+        passed = feed.run()
+    # The source is scanned for complete and for incomplete rows.
+    assert work.read_rows < 2.1 * 2_000
+    assert passed.count() == 2_000
+
+
+@pytest.mark.parametrize("can_move", [True, False])
+def test_both_tables_get_their_own_rows_from_any_mix(spark, tmp_path, monkeypatch, can_move):
+    if not can_move:
+        monkeypatch.setattr(filesystem, "move", lambda *_: False)
+    feed = Feed(spark, tmp_path, "first-copies")
+    incomplete = [rating(None, 1, 3.0), rating(None, 1, 3.0), rating(1, None, NAN), rating(1, 1, None, None)]
+    first, later = [rating(1, 1, 3.0), rating("", 1, 3.0)], rating(1, 1, 4.0, batch_no=2)
+    for arriving in (incomplete, first * 2, [], [rating(1, 1, 3.0, batch_no=2), later, *incomplete]):
+        feed.deliver(arriving)
+    assert_rows(feed.run(batch_bytes=1), [*first, later])
+    assert_rows(spark.read.parquet(f"{feed.folder}/ratings").drop("commit"), [*first, later])
+    assert_rows(FirstCopies(spark, feed.folder).set_aside.read(), incomplete * 2)
+
+
 def test_recommendations_take_in_new_users_and_movies_through_a_stop(spark, tmp_path):
     def circle(name: str, users: int, movies: list[str]) -> list[tuple]:
         return [rating(f"{name}{user}", movie, 5.0) for user in range(users) for movie in movies]

@@ -10,6 +10,7 @@ from reeltally.concurrency import side_by_side
 from reeltally.sinks.versioned import AppendTable, KeyedTable
 from tests.comparing import assert_rows
 from tests.made_up import frame
+from tests.measuring import measured
 from tests.stopping import stopped_at_write
 
 SCHEMA = "key string, total bigint"
@@ -90,6 +91,23 @@ def test_a_scope_removes_its_own_tables_only(spark):
     assert_rows(earlier, [(0,)])
 
 
+def test_a_split_table_is_written_without_a_sort(spark):
+    with measured(spark) as work:
+        split = scratch.materialize(spark.range(100).selectExpr("id", "id % 3 = 0 as flag"), split_by="flag")
+    assert work.task_memory == 0 and split.where("flag").count() == 34
+
+
+def test_only_a_scopes_own_table_gives_up_its_files(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id", "id < 2 as flag")
+    table = AppendTable(spark, f"{tmp_path}/table", "id bigint")
+    foreign = scratch.materialize(rows, split_by="flag")
+    with scratch.scope(spark):
+        for split in (foreign, scratch.materialize(rows, split_by="flag")):
+            table.append(split.where("flag"), part="flag=true")
+    assert_rows(table.read(), [(0,), (1,)] * 2)
+    assert len(foreign.collect()) == 4
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
